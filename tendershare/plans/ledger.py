@@ -26,28 +26,24 @@ class Ledger:
 
     def merge(self, batch: DataFrame) -> int:
         """Store the batch's new contracts and strictly later versions, all or nothing. Returns how many."""
-        rows = latest_versions(batch, version=self._version)
-        previous = f"struct({', '.join((self._version, *self._tracked))})"
-        if merges := self.last_merge():
-            touched = batch.select("numero_controle").distinct()
-            stored = self.warehouse.read_table(self.name).join(touched, "numero_controle", "left_semi")
-            stored = latest_versions(stored, version=self._version).selectExpr("numero_controle", f"{previous} AS previous")
-            rows = rows.join(stored, "numero_controle", "left").where(
-                f"previous IS NULL OR {self._version} > previous.{self._version}"
-            )
-        else:
-            rows = rows.selectExpr("*", f"IF(false, {previous}, NULL) AS previous")
-        entries = rows.selectExpr(*batch.columns, "previous", f"{merges + 1} AS merge_number")
+        version, merges = self._version, self.last_merge()
+        incoming, previous = latest_versions(batch, version=version), f"struct({', '.join((version, *self._tracked))})"
+        if not merges:
+            entries = incoming.selectExpr("*", f"IF(false, {previous}, NULL) AS previous", "1 AS merge_number")
+            return self.warehouse.append_table(entries, self.name)
+        log = self.warehouse.read_table(self.name)
+        touched = log.join(batch.select("numero_controle").distinct(), "numero_controle", "left_semi")
+        stored = latest_versions(touched, version=version).selectExpr("numero_controle", f"{previous} AS previous")
+        winners = incoming.join(stored, "numero_controle", "left").where(f"({version} <= previous.{version}) IS NOT TRUE")
+        entries = winners.selectExpr("*", f"{merges + 1} AS merge_number").selectExpr(*log.columns)
         return self.warehouse.append_table(entries, self.name)
 
     def current(self) -> DataFrame:
         """Each contract's current row, with the ``action`` that the last merge took: inserted, updated or kept."""
-        entries = self.warehouse.read_table(self.name)
-        superseded = entries.selectExpr("numero_controle", f"previous.{self._version}").dropna()
-        action = f"CASE WHEN merge_number < {self.last_merge()} THEN 'kept' WHEN previous IS NULL THEN 'inserted' ELSE 'updated' END"
-        return entries.join(superseded, superseded.columns, "left_anti").selectExpr(
-            *entries.columns[:-2], f"{action} AS action"
-        )
+        log = self.warehouse.read_table(self.name)
+        superseded = log.selectExpr("numero_controle", f"previous.{self._version}").dropna()
+        action = f"IF(merge_number < {self.last_merge()}, 'kept', IF(previous IS NULL, 'inserted', 'updated'))"
+        return log.join(superseded, superseded.columns, "left_anti").selectExpr(*log.columns[:-2], f"{action} AS action")
 
     def changes(self, after_merge: int = 0) -> DataFrame:
         """The tracked columns of rows that later merges added (``sign`` 1) and superseded (``sign`` -1)."""

@@ -3,3 +3,21 @@
 A query that stores tables on its way does so in a new folder under ``spark.checkpoint.dir``. To keep the tables,
 call the job behind it, in ``tendershare.plans`` or ``tendershare.streaming``, with a warehouse of your own.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and name[0] != "_" and "data_dir" in inspect.signature(function).parameters
+    }

@@ -5,6 +5,7 @@ small pieces and never held in memory.
 """
 
 import hashlib
+import io
 import lzma
 import zipfile
 import zlib
@@ -22,7 +23,7 @@ from tendershare.sources.landing import LandedFile, disk_name, draft_beside, loc
 EXPANDED, FAILED = "expanded", "failed"
 
 _SCHEMA = "archive_name string, member_name string, status string, n_bytes bigint, sha256 string, error string"
-_BYTES_PER_TASK = 32 << 20
+_BYTES_PER_TASK, _PIECE_BYTES = 32 << 20, 1 << 20
 # What a damaged, encrypted or unsupported archive raises. Storage errors are not among them: they fail the
 # task, so that Spark tries it again.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError)
@@ -60,7 +61,8 @@ def _expand(archive_uri: str, storage: fs.FileSystem, folder: str) -> list[dict]
     storage.create_dir(folder)
     with source.open_input_file(path) as file:
         try:
-            archive = zipfile.ZipFile(file)
+            # A small archive is fetched in one read. Looking for its index may also seek before its start.
+            archive = zipfile.ZipFile(file if file.size() > _PIECE_BYTES else io.BytesIO(file.read()))
             for name, member in {member.filename: member for member in archive.infolist()}.items():
                 if member.is_dir():
                     continue
@@ -83,7 +85,7 @@ def _copy(archive: zipfile.ZipFile, member: zipfile.ZipInfo, out: pa.NativeFile)
     digest = hashlib.sha256()
     with archive.open(member) as content:
         try:
-            while piece := content.read(1 << 20):
+            while piece := content.read(_PIECE_BYTES):
                 digest.update(piece)
                 out.write(piece)
         except OSError as error:

@@ -77,4 +77,7 @@ def append_shards(
             files = [file for file in listed if kind.matches(file.file_name)]
             warehouse.append_table(shards.read_shards(warehouse.spark, files, kind), kind.table, position=number)
 
+    if not warehouse.version(kind.table):
+        columns = (f"string(NULL) AS {name}" for name in ("file_name", *kind.layout.values()))
+        warehouse.replace_table(warehouse.spark.range(0).selectExpr(*columns), kind.table)
     return start(arrivals, warehouse, kind.table, store, interval)
