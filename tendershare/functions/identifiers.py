@@ -46,8 +46,12 @@ def has_person_type(person_type: Column, code: str) -> Column:
 
 def supplier_cnpj(person_type: Column, raw_id: Column) -> Column:
     """The digits of a legal entity's id if there are exactly 14, else null. Check digits are not verified."""
-    digits = digits_only(raw_id)
-    return F.when((F.octet_length(digits) == CNPJ_LENGTH) & has_person_type(person_type, LEGAL_ENTITY), digits)
+    is_entity, digits = has_person_type(person_type, LEGAL_ENTITY), digits_only(raw_id)
+    # Most ids are clean already. Only digits make a number when put between two ones, and that test is much cheaper
+    # than the regular expression.
+    is_number = F.concat(F.lit("1"), raw_id, F.lit("1")).try_cast("bigint").isNotNull()
+    is_clean = (F.octet_length(raw_id) == CNPJ_LENGTH) & is_number
+    return F.when(is_entity & is_clean, raw_id).when(is_entity & (F.octet_length(digits) == CNPJ_LENGTH), digits)
 
 
 def with_check_digits(cnpj: Column) -> Column:

@@ -1,11 +1,14 @@
-"""Micro-entrepreneurs whose public contracts alone pass the yearly revenue ceiling of their tax regime."""
+"""Contracts with micro-entrepreneurs that deserve a second look."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendershare.functions.dates import registry_date
+from tendershare.operators.joins import skew_safe_join
+from tendershare.operators.registry import with_cnpj
 from tendershare.operators.totals import tally
 
-# In reais per calendar year.
+# What a micro-entrepreneur may earn in a calendar year, in reais.
 REVENUE_CEILING = 81_000
 
 
@@ -23,3 +26,43 @@ def revenue_alerts(earnings: DataFrame, ceiling: float = REVENUE_CEILING) -> Dat
         F.expr("double(sum(valor_total)) AS valor_total"),
     )
     return years.where("crossed_on IS NOT NULL")
+
+
+def young_supplier_awards(mei: DataFrame, establishments: DataFrame, min_age_days: int = 90) -> DataFrame:
+    """The contracts signed less than ``min_age_days`` after the supplier opened, or even before it did.
+
+    Of several opening days for one id the earliest counts, so that a conflict in the registry raises no flag.
+    """
+    opened = with_cnpj(establishments).groupBy(F.expr("cnpj AS fornecedor_cnpj"))
+    opened = opened.agg(F.min(registry_date(F.col("opened_on"))).alias("opened_on"))
+    aged = skew_safe_join(mei, opened, "fornecedor_cnpj").selectExpr(
+        "numero_controle",
+        "fornecedor_cnpj",
+        "orgao_cnpj",
+        "valor_global",
+        "opened_on",
+        "data_assinatura",
+        "datediff(data_assinatura, opened_on) AS age_days",
+    )
+    return aged.where(f"age_days < {min_age_days:d}")
+
+
+def split_purchases(mei: DataFrame, limit: float = 50_000, period_days: int = 30) -> DataFrame:
+    """Agency and supplier pairs whose contracts each stay within ``limit`` but pass it together in a short period.
+
+    That is how a purchase looks when it was cut up to avoid a tender. One row per pair, for the period in which it
+    signed the most value. Contracts are summed per day first, so a pair's window is bounded by the calendar.
+    """
+    pair = ("orgao_cnpj", "fornecedor_cnpj")
+    small = mei.where(f"valor_global > 0 AND valor_global <= {limit}").dropna(subset=["orgao_cnpj", "data_assinatura"])
+    period = f"OVER (PARTITION BY {', '.join(pair)} ORDER BY data_assinatura RANGE {period_days - 1:d} PRECEDING)"
+    periods = tally(small, *pair, "data_assinatura").selectExpr(
+        *pair,
+        f"min(data_assinatura) {period} AS first_signed",
+        "data_assinatura AS last_signed",
+        f"sum(qtd_contratos) {period} AS qtd_contratos",
+        f"sum(valor_total) {period} AS valor_total",
+    )
+    peak = F.expr("max(struct(valor_total, last_signed, first_signed, qtd_contratos)) AS peak")
+    peaks = periods.where(f"valor_total > {limit}").groupBy(*pair).agg(peak).select(*pair, "peak.*")
+    return peaks.selectExpr(*pair, "first_signed", "last_signed", "qtd_contratos", "double(valor_total) AS valor_total")

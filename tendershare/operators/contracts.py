@@ -15,6 +15,7 @@ from tendershare.functions.identifiers import supplier_cnpj
 from tendershare.operators.joins import skew_safe_join
 from tendershare.operators.ranking import top_k_per_group
 from tendershare.operators.registry import distinct_suppliers
+from tendershare.operators.totals import weighted
 
 # A run looks this many days back from its date: about six months.
 WINDOW_DAYS = 184
@@ -32,7 +33,8 @@ _SHORT_NAMES = {
     "valorglobal": "valor_global",
     "objetocontrato": "objeto",
 }
-_SUPPLIER_COLUMNS = ("uf AS mei_uf", "municipio AS mei_municipio", "cnae_principal AS mei_cnae")
+_SUPPLIER_NAMES = {"uf": "mei_uf", "municipio": "mei_municipio", "cnae_principal": "mei_cnae"}
+_SUPPLIER_COLUMNS = [f"{name} AS {alias}" for name, alias in _SUPPLIER_NAMES.items()]
 
 
 def normalize_contracts(records: DataFrame) -> DataFrame:
@@ -91,6 +93,12 @@ def mei_contracts(valid: DataFrame, registry: DataFrame, cnaes: DataFrame | None
     return skew_safe_join(valid, suppliers if cnaes is None else describe_activity(suppliers, cnaes), "fornecedor_cnpj")
 
 
+def mei_tallies(valid: DataFrame, counted: DataFrame) -> DataFrame:
+    """Tallies that add up to ``mei_contracts``, from a registry with ``copies``. Repeats become a factor, not rows."""
+    names = {"cnpj": "fornecedor_cnpj", **_SUPPLIER_NAMES}
+    return weighted(skew_safe_join(valid, counted.withColumnsRenamed(names), "fornecedor_cnpj"), "copies")
+
+
 def describe_activity(rows: DataFrame, cnaes: DataFrame) -> DataFrame:
     """Add ``mei_cnae_descricao``: the description of exactly the code ``mei_cnae``, or else the code itself."""
     described = skew_safe_join(rows, cnaes.selectExpr("codigo AS mei_cnae", "descricao"), "mei_cnae", "left")

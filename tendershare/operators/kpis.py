@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tendershare.functions.measures import MILLION
 from tendershare.operators.ranking import numbered, ordering, top_k
-from tendershare.operators.totals import as_doubles, tally, with_shares
+from tendershare.operators.registry import copies_by
+from tendershare.operators.totals import as_doubles, counted_participation_measures, tally, with_shares
 from tendershare.operators.unions import union_shards, union_shards_by_name
 
 RANKING_LENGTH = 50
@@ -25,9 +26,14 @@ def combine_totals(*totals: DataFrame) -> DataFrame:
 
 def kpi_participation(valid: DataFrame, mei: DataFrame) -> DataFrame:
     """One row: count and value of the MEI contracts and of all valid ones, and both shares."""
-    return with_shares(
-        combine_totals(tally(mei).toDF("contratos_mei", "valor_mei"), tally(valid).toDF("contratos_total", "valor_total"))
-    )
+    part, whole = tally(mei).toDF("contratos_mei", "valor_mei"), tally(valid).toDF("contratos_total", "valor_total")
+    return with_shares(combine_totals(part, whole))
+
+
+def participation_in(valid: DataFrame, registry: DataFrame) -> DataFrame:
+    """``kpi_participation`` where the matches are not stored: one pass, and one shuffle of each side's totals."""
+    suppliers = tally(valid, F.expr("fornecedor_cnpj AS cnpj")).join(copies_by(registry, "cnpj"), "cnpj", "left")
+    return with_shares(suppliers.agg(*counted_participation_measures()))
 
 
 def kpi_by_state(mei: DataFrame) -> DataFrame:
@@ -80,9 +86,9 @@ def stack_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
     ).toDF("kpi", "group_code", "group_name", *measures)
 
 
-def match_funnel(raw: DataFrame, valid: DataFrame, mei: DataFrame) -> DataFrame:
+def match_funnel(raw: DataFrame, participation: DataFrame) -> DataFrame:
     """One row: how many contracts were read, valid and matched, with the MEI part in percent and millions."""
-    return combine_totals(raw.selectExpr("count(*) AS contratos_raw"), kpi_participation(valid, mei)).selectExpr(
+    return combine_totals(raw.selectExpr("count(*) AS contratos_raw"), participation).selectExpr(
         "contratos_raw",
         "contratos_total AS contratos_validos",
         "contratos_mei",

@@ -2,15 +2,19 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendershare.functions.dates import registry_date
+from tendershare.operators.timelines import fill_days
 from tendershare.sources.portal import HTTP_NO_CONTENT, is_failure, is_size_refusal, page_documents
 
-_JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
+_JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array"}
 
 
 def record_outcomes(records: DataFrame) -> DataFrame:
@@ -44,6 +48,26 @@ def registry_load_audit(files: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def layout_profile(records: DataFrame, layout: Mapping[int, str]) -> DataFrame:
+    """What each position of headerless records holds, beside the ``column_name`` that ``layout`` gives it.
+
+    Nothing in the files says what a position means. If the publisher moves a field, it shows here: a status with
+    thousands of values, say, or a state made of digits.
+    """
+    fields = ", ".join(column for column in records.columns if column != "file_name")
+    values = records.selectExpr(f"posexplode(array({fields})) AS (position, value)").groupBy("position", "value").count()
+    names = F.lit([layout.get(position) for position in range(len(records.columns))]).cast("array<string>")
+    return values.groupBy("position").agg(
+        F.get(names, "position").alias("column_name"),
+        F.expr("sum(count) AS n_records"),
+        F.expr("sum(IF(value IS NULL, 0, count)) AS n_filled"),
+        F.expr(r"sum(IF(value RLIKE '^[0-9]+\\z', count, 0)) AS n_numeric"),
+        F.expr("count(value) AS n_distinct"),
+        F.expr("max(length(value)) AS max_length"),
+        F.expr("min(IF(value IS NULL, NULL, struct(-count, value))).value AS most_common"),
+    )
+
+
 def collection_run_audit(responses: DataFrame) -> DataFrame:
     """Per collection run: its responses by kind, whether it reached the end, and how many records were repeats.
 
@@ -82,41 +106,71 @@ def collection_run_audit(responses: DataFrame) -> DataFrame:
     )
 
 
+def collection_coverage(responses: DataFrame, first: date, last: date) -> DataFrame:
+    """Per publication day of the range: the runs that asked for it, and those among them that reached their end.
+
+    A day without a complete run may lack contracts, and should be collected again.
+    """
+    is_end = F.col("http_status").eqNullSafe(HTTP_NO_CONTENT) | F.array_size(page_documents()).eqNullSafe(0)
+    runs = (
+        responses.withColumn("is_end", is_end)
+        .groupBy("run_id", *(registry_date(F.col(end)).alias(end) for end in ("data_inicial", "data_final")))
+        .agg(F.expr("int(any(is_end)) AS complete"))
+        .where(f"data_inicial <= data_final AND data_final >= DATE'{first}'")
+    )
+    steps = runs.selectExpr(
+        f"stack(2, greatest(data_inicial, DATE'{first}'), 1, complete, data_final + 1, -1, -complete) "
+        "AS (dia, runs, complete)"
+    )
+    return fill_days(steps, first, last).selectExpr(
+        "dia",
+        "sum(runs) OVER (ORDER BY dia) AS n_runs",
+        "sum(complete) OVER (ORDER BY dia) AS n_complete_runs",
+        "sum(complete) OVER (ORDER BY dia) > 0 AS is_covered",
+    )
+
+
 def contract_field_inventory(lines: DataFrame) -> DataFrame:
     """Which field paths occur with which JSON type, in how many lines and files. Arrays are not entered.
 
-    SQL cannot descend to an unknown depth in one pass, so each task lists the fields of its lines in Python and
-    hands Spark the counts per batch.
+    SQL cannot descend to an unknown depth in one pass, so each task reduces its lines to their shapes in Python.
+    Few shapes differ, and Spark adds up their fields.
     """
-    counts = lines.select("file_name", "document").mapInArrow(
-        _count_fields, "file_name string, field_path string, json_type string, n_lines bigint"
+    shapes = lines.select("file_name", "document").mapInArrow(
+        _count_shapes, "file_name string, fields array<array<string>>, n_lines bigint"
     )
-    return counts.groupBy("field_path", "json_type").agg(
+    counts = shapes.selectExpr("file_name", "n_lines", "explode(fields) AS field")
+    return counts.groupBy(F.expr("field[0] AS field_path"), F.expr("field[1] AS json_type")).agg(
         F.expr("sum(n_lines) AS n_lines"), F.expr("count(DISTINCT file_name) AS n_files")
     )
 
 
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # NaN and Infinity are not JSON; ``int`` refuses them.
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+    decoder = json.JSONDecoder(object_hook=_shape, parse_int=float, parse_constant=int)
     for batch in batches:
-        counts = Counter()
+        shapes = Counter()
         for file_name, text in zip(batch["file_name"].to_pylist(), batch["document"].to_pylist()):
-            try:
-                document = decoder.decode(text or "")
-            except ValueError:
-                continue
-            if isinstance(document, dict):
-                counts.update({(file_name, *field) for field in _fields(document, "")})
-        if counts:
-            files, paths, types = zip(*counts)
-            # A key may hold half a surrogate pair, which has no UTF-8 form.
-            paths = [path.encode(errors="replace").decode() for path in paths]
-            yield pa.record_batch([files, paths, types, list(counts.values())], ["file", "path", "type", "lines"])
-
-
-def _fields(document: dict, prefix: str) -> Iterator[tuple[str, str]]:
-    for key, value in document.items():
-        yield prefix + key, _JSON_TYPES[type(value)]
-        if isinstance(value, dict):
-            yield from _fields(value, f"{prefix}{key}.")
+            with suppress(ValueError):
+                if isinstance(shape := decoder.decode(text or ""), tuple):
+                    shapes[file_name, shape] += 1
+        if shapes:
+            numbers = {}
+            rows = [numbers.setdefault(shape, len(numbers)) for _, shape in shapes]
+            fields = pa.array([list(set(_fields(shape, ""))) for shape in numbers], pa.list_(pa.list_(pa.string())))
+            files = [file_name for file_name, _ in shapes]
+            yield pa.record_batch({"file_name": files, "fields": fields.take(rows), "n_lines": list(shapes.values())})
+
+
+def _shape(fields: dict) -> tuple:
+    """An object's keys and, for each, the type of its value or the shape of a nested object."""
+    return tuple(fields), tuple([value if type(value) is tuple else type(value) for value in fields.values()])
+
+
+def _fields(shape: tuple, prefix: str) -> Iterator[tuple[str, str]]:
+    for key, kind in zip(*shape):
+        # A key may hold half a surrogate pair, which has no UTF-8 form.
+        path = prefix + key.encode(errors="replace").decode()
+        yield path, _JSON_TYPES.get(kind, "object")
+        if isinstance(kind, tuple):
+            yield from _fields(kind, f"{path}.")

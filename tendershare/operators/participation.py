@@ -14,8 +14,15 @@ from tendershare.functions.identifiers import root_of
 from tendershare.functions.measures import safe_share
 from tendershare.operators.contracts import WINDOW_DAYS, published_between
 from tendershare.operators.joins import skew_safe_join
-from tendershare.operators.registry import distinct_suppliers, with_padded_root
-from tendershare.operators.totals import as_doubles, contract_measures, participation_measures, tally, with_shares
+from tendershare.operators.registry import copies_by, distinct_suppliers, with_padded_root
+from tendershare.operators.totals import (
+    as_doubles,
+    contract_measures,
+    counted_participation_measures,
+    participation_measures,
+    tally,
+    with_shares,
+)
 
 _SUMS = ("contratos_mei", "contratos_total", "valor_mei", "valor_total")
 
@@ -23,14 +30,14 @@ _SUMS = ("contratos_mei", "contratos_total", "valor_mei", "valor_total")
 def participation_by_status(valid: DataFrame, registry_of_all_statuses: DataFrame) -> DataFrame:
     """The participation that each establishment status code would give, were it the one that means active."""
     by_supplier = tally(valid, F.expr("fornecedor_cnpj AS cnpj"))
-    listed = registry_of_all_statuses.groupBy(F.expr("trim(situacao_cadastral) AS status_code"), "cnpj").count()
+    listed = copies_by(registry_of_all_statuses, F.expr("trim(situacao_cadastral) AS status_code"), "cnpj")
     by_status = (
         skew_safe_join(listed, by_supplier, "cnpj", "left")
         .groupBy("status_code")
         .agg(
-            F.expr("sum(count) AS registry_rows"),
-            F.expr("coalesce(sum(count * qtd_contratos), 0) AS contratos_mei"),
-            F.expr("double(coalesce(sum(count * valor_total), 0)) AS valor_mei"),
+            F.expr("sum(copies) AS registry_rows"),
+            F.expr("coalesce(sum(copies * qtd_contratos), 0) AS contratos_mei"),
+            F.expr("double(coalesce(sum(copies * valor_total), 0)) AS valor_mei"),
         )
     )
     overall = tally(by_supplier).selectExpr("struct(qtd_contratos, coalesce(valor_total, 0) AS valor_total)").scalar()
@@ -49,7 +56,7 @@ def participation_by_run_date(
     The windows overlap, so contracts are read once and reduced to days; only the days are copied into windows.
     """
     covered = published_between(valid, min(run_dates) - timedelta(days_back), max(run_dates))
-    listed = registry.groupBy(F.expr("cnpj AS fornecedor_cnpj")).agg(F.expr("count(*) AS copies"))
+    listed = copies_by(registry, F.expr("cnpj AS fornecedor_cnpj"))
     days = (
         skew_safe_join(covered, listed, "fornecedor_cnpj", "left")
         .groupBy("dia", "copies")
@@ -58,27 +65,20 @@ def participation_by_run_date(
         .where(f"datediff(run_date, dia) BETWEEN 0 AND {days_back:d}")
     )
     every_run = valid.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(run_dates))).alias("run_date"))
-    return with_shares(
-        days.unionByName(every_run, allowMissingColumns=True)
-        .groupBy("run_date")
-        .agg(
-            F.expr("coalesce(sum(copies * qtd_contratos), 0) AS contratos_mei"),
-            F.expr("coalesce(sum(qtd_contratos), 0) AS contratos_total"),
-            F.expr("sum(copies * valor_total) AS valor_mei"),
-            F.expr("sum(valor_total) AS valor_total"),
-        )
-    )
+    windows = days.unionByName(every_run, allowMissingColumns=True).groupBy("run_date")
+    return with_shares(windows.agg(*counted_participation_measures()))
 
 
 def participation_deduplicated(as_collected: DataFrame, current: DataFrame) -> DataFrame:
     """The participation KPI as collected, beside the same figures with each contract counted once."""
-    deduplicated = current.agg(*participation_measures()).withColumn(
-        "valor_mei", F.expr("IF(contratos_mei > 0, valor_mei, NULL)")
-    )
-    deduplicated = deduplicated.withColumn("valor_total", F.expr("IF(contratos_total > 0, valor_total, NULL)"))
-    return as_collected.selectExpr("'as_collected' AS basis", "*").unionByName(
-        with_shares(deduplicated.selectExpr("'deduplicated' AS basis", "*"))
+    deduplicated = current.agg(*participation_measures()).selectExpr(
+        "'deduplicated' AS basis",
+        "contratos_mei",
+        "contratos_total",
+        "IF(contratos_mei > 0, valor_mei, NULL) AS valor_mei",
+        "IF(contratos_total > 0, valor_total, NULL) AS valor_total",
     )
+    return as_collected.selectExpr("'as_collected' AS basis", "*").unionByName(with_shares(deduplicated))
 
 
 def mei_periods(tax_options: DataFrame) -> DataFrame:

@@ -48,9 +48,9 @@ def join_companies(tax_options: DataFrame, companies: DataFrame) -> DataFrame:
     return skew_safe_join(with_padded_root(tax_options), with_padded_root(companies), "cnpj_root")
 
 
-def join_establishments(companies: DataFrame, establishments: DataFrame) -> DataFrame:
-    """Pair companies with each of their establishments on the padded root."""
-    return skew_safe_join(with_padded_root(establishments), with_padded_root(companies), "cnpj_root")
+def join_establishments(firms: DataFrame, establishments: DataFrame) -> DataFrame:
+    """Pair firms, whose ``cnpj_root`` is padded already, with each of their establishments."""
+    return skew_safe_join(with_padded_root(establishments), firms, "cnpj_root")
 
 
 def active_mei(
@@ -61,18 +61,47 @@ def active_mei(
     Nothing is deduplicated: a repeated row in any of the three tables repeats the result.
     """
     opted = join_companies(filter_mei_option(tax_options).selectExpr("cnpj_root"), companies)
-    active = establishments if codes is None else filter_status(establishments, codes)
-    return with_cnpj(join_establishments(opted.selectExpr("cnpj_root", "legal_name"), active)).selectExpr(
+    named = opted.selectExpr("cnpj_root", "legal_name AS razao_social")
+    return _establishments_of(named, establishments, codes).selectExpr("*", f"'{MEI_FLAG}' AS flag_mei")
+
+
+def counted_mei(
+    companies: DataFrame, establishments: DataFrame, tax_options: DataFrame, codes: Sequence[str] | None = ACTIVE_CODES
+) -> DataFrame:
+    """``active_mei`` for those who need no names: each establishment row once, with the ``copies`` it would have.
+
+    Companies and tax options are counted per root instead of joined, so their repeats cannot multiply rows.
+    """
+    roots = root_counts(companies, tax_options).selectExpr("cnpj_root", "n_companies * n_options AS copies")
+    return _establishments_of(roots.where("copies > 0"), establishments, codes)
+
+
+def root_counts(companies: DataFrame, tax_options: DataFrame) -> DataFrame:
+    """Per padded root: ``n_companies`` company rows and ``n_options`` tax options with the MEI flag."""
+    marks = companies.selectExpr("cnpj_root", "true AS is_company").union(
+        filter_mei_option(tax_options).selectExpr("cnpj_root", "false")
+    )
+    counts = F.expr("count_if(is_company) AS n_companies"), F.expr("count_if(NOT is_company) AS n_options")
+    return with_padded_root(marks).groupBy("cnpj_root").agg(*counts)
+
+
+def _establishments_of(firms: DataFrame, establishments: DataFrame, codes: Sequence[str] | None) -> DataFrame:
+    chosen = establishments if codes is None else filter_status(establishments, codes)
+    return with_cnpj(join_establishments(firms, chosen)).selectExpr(
         "cnpj",
-        "legal_name AS razao_social",
+        *firms.columns[1:],
         "uf",
         "municipality_code AS municipio",
         "cnae_code AS cnae_principal",
         "status_code AS situacao_cadastral",
-        f"'{MEI_FLAG}' AS flag_mei",
     )
 
 
+def copies_by(registry: DataFrame, *keys: Column | str) -> DataFrame:
+    """How many rows of ``active_mei`` each key has, as ``copies``; from that table or from ``counted_mei``."""
+    return registry.groupBy(*keys).agg(F.expr(f"sum({'copies' if 'copies' in registry.columns else 1}) AS copies"))
+
+
 def distinct_suppliers(registry: DataFrame) -> DataFrame:
     """Each id of the registry once, with the smallest state, municipality and activity among its rows."""
     smallest = (F.expr(f"min({name}) AS {name}") for name in PLACE_AND_ACTIVITY)
@@ -81,4 +110,4 @@ def distinct_suppliers(registry: DataFrame) -> DataFrame:
 
 def registry_by_state(registry: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` states with the most registry rows."""
-    return top_k(registry.groupBy("uf").agg(F.expr("count(*) AS total")), "total", k, ["uf"])
+    return top_k(copies_by(registry, "uf").toDF("uf", "total"), "total", k, ["uf"])

@@ -23,6 +23,16 @@ def participation_measures() -> list[Column]:
     ]
 
 
+def counted_participation_measures() -> list[Column]:
+    """The same for tallies that match ``copies`` registry rows each, null for none. A value over no rows is null."""
+    return [
+        F.expr("coalesce(sum(copies * qtd_contratos), 0) AS contratos_mei"),
+        F.expr("coalesce(sum(qtd_contratos), 0) AS contratos_total"),
+        F.expr("sum(copies * valor_total) AS valor_mei"),
+        F.expr("sum(valor_total) AS valor_total"),
+    ]
+
+
 def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """``qtd_contratos`` and ``valor_total`` per key; without keys and rows, the value is null.
 
@@ -36,6 +46,13 @@ def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def weighted(rows: DataFrame, factor: str) -> DataFrame:
+    """Contracts or tallies as tallies in which each row counts as many times as its column ``factor`` says."""
+    count, value = ("qtd_contratos", "valor_total") if "qtd_contratos" in rows.columns else ("1L", "valor_global")
+    measures = {"qtd_contratos": f"{factor} * {count}", "valor_total": f"{factor} * coalesce({value}, 0)"}
+    return rows.withColumns({name: F.expr(product) for name, product in measures.items()})
+
+
 def with_shares(totals: DataFrame) -> DataFrame:
     """Finish participation measures: add both shares and turn the values into doubles. Other columns come first."""
     shares = {

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tendershare.operators.contracts import latest_versions
-from tendershare.operators.totals import tally
+from tendershare.operators.totals import tally, weighted
 from tendershare.sources.warehouse import Warehouse
 
 
@@ -60,15 +60,10 @@ class Ledger:
         """
         seen, merges = self.warehouse.position(name, 0), self.last_merge()
         if seen < merges:
-            changes = signed(self.changes(seen)).select(*keys, "qtd_contratos", "valor_total")
+            changes = weighted(self.changes(seen), "sign").select(*keys, "qtd_contratos", "valor_total")
             add_to_totals(self.warehouse, name, changes, keys, merges)
 
 
-def signed(changes: DataFrame) -> DataFrame:
-    """Ledger changes as tallies of one contract each, negative for a retraction."""
-    return changes.selectExpr("*", "bigint(sign) AS qtd_contratos", "sign * coalesce(valor_global, 0) AS valor_total")
-
-
 def add_to_totals(warehouse: Warehouse, name: str, tallies: DataFrame, keys: Sequence[str], position: int) -> None:
     """Add ``tallies`` to a stored tally. Groups left without contracts disappear."""
     if warehouse.version(name):

@@ -22,7 +22,7 @@ from tendershare.session import concurrently
 from tendershare.sources.folders import Journal
 from tendershare.sources.landing import list_files
 from tendershare.sources.portal import read_responses
-from tendershare.sources.schemas import SHARD_KINDS
+from tendershare.sources.schemas import SHARD_KINDS, ShardKind
 from tendershare.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,15 +36,17 @@ STARTED, SUCCEEDED, FAILED, UNFINISHED = "started", "succeeded", "failed", "unfi
 def refresh(
     spark: SparkSession,
     registry_dir: str,
-    responses_path: str,
+    contracts_path: str,
     out_dir: str,
     as_of: date,
     days_back: int = WINDOW_DAYS,
     codes: Sequence[str] = ACTIVE_CODES,
+    kinds: Sequence[ShardKind] = SHARD_KINDS,
     stop_after: str = PHASES[-1],
 ) -> Warehouse:
     """Rebuild all tables in ``out_dir`` for the run date ``as_of``. The first failure ends the run.
 
+    ``contracts_path`` is anything that ``read_responses`` takes, and ``kinds`` are the layouts of the registry's files.
     ``stop_after`` names the last of the ``PHASES`` to do now; a later call does the rest.
     """
     phases = PHASES[: PHASES.index(stop_after) + 1]
@@ -54,8 +56,8 @@ def refresh(
     # The steps of a phase do not depend on each other and share the cluster.
     steps = {
         "load": {
-            **{f"import {k.table}": partial(registry.import_shards, warehouse, registry_dir, k) for k in SHARD_KINDS},
-            "land contracts": lambda: contracts.land_contracts(warehouse, read_responses(spark, responses_path), window),
+            **{f"import {k.table}": partial(registry.import_shards, warehouse, registry_dir, k) for k in kinds},
+            "land contracts": lambda: contracts.land_contracts(warehouse, read_responses(spark, contracts_path), window),
         },
         "prepare": {
             "build registry": lambda: registry.build_registry(warehouse, warehouse, codes),
@@ -72,7 +74,7 @@ def refresh(
         "kpis": {"publish KPIs": lambda: publishing.publish_kpis(warehouse)},
         "report": {"publish report": lambda: publishing.publish_report(warehouse, as_of)},
     }
-    inputs = (list_files(spark, registry_dir), list_files(spark, responses_path), window, tuple(codes))
+    inputs = (list_files(spark, registry_dir), list_files(spark, contracts_path), window, tuple(codes), tuple(kinds))
     run = _Run(warehouse, as_of, hashlib.sha256(repr(inputs).encode()).hexdigest())
     try:
         for phase in phases:
@@ -90,7 +92,7 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def run_log(warehouse: Warehouse) -> list[dict]:
-    """The entries of the latest run, oldest first. It is complete only if the last says that the run succeeded."""
+    """The entries of the latest run, oldest first."""
     journal, entries = _journal(warehouse), []
     for number in range(len(journal), 0, -1):
         entries.insert(0, journal.entry(number))
@@ -99,6 +101,11 @@ def run_log(warehouse: Warehouse) -> list[dict]:
     return entries
 
 
+def is_complete(warehouse: Warehouse) -> bool:
+    """Whether the latest run stored all its tables. Until then, tables of two runs may lie side by side."""
+    return any(entry["step"] == "run" and entry["outcome"] == SUCCEEDED for entry in run_log(warehouse))
+
+
 def _journal(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.folder, "_runs")
 

@@ -12,10 +12,11 @@ from tendershare.operators import load_audits
 from tendershare.operators.ranking import preview
 from tendershare.operators.registry import ACTIVE_CODES, active_mei, registry_by_state
 from tendershare.operators.unions import union_shards
-from tendershare.session import materialize
+from tendershare.session import materialize, scratch_folder
 from tendershare.sources import archives, shards
 from tendershare.sources.dataset import Dataset
-from tendershare.sources.landing import LandedFile, list_files
+from tendershare.sources.landing import list_files
+from tendershare.sources.registry_files import as_table, find_shards
 from tendershare.sources.schemas import SHARD_KINDS, ShardKind
 from tendershare.sources.warehouse import Warehouse
 
@@ -40,14 +41,14 @@ def expand_batch(warehouse: Warehouse, archive_dir: str, landing_dir: str) -> Da
     return warehouse.read_table("archive_members")
 
 
-def find_shards(spark: SparkSession, landing_dir: str, kind: ShardKind) -> list[LandedFile]:
-    """The landed files of one kind. Only the activity lookup may have none."""
-    files = [file for file in list_files(spark, landing_dir) if kind.matches(file.file_name)]
-    if not files:
-        if not kind.is_lookup:
-            raise MissingInputError(f"No {kind.table} file matching {kind.pattern} in {landing_dir}")
-        log.warning("No activity file in %s; activities will be shown by their codes", landing_dir)
-    return files
+def read_zipped_csv(spark: SparkSession, archive_dir: str, pattern: str, width: int | None = None) -> DataFrame:
+    """``read_positional_csv`` for the members of the good archives, each in its own encoding.
+
+    They are expanded into scratch space first, so that a large member is parsed by many tasks.
+    """
+    landing_dir = scratch_folder(spark, "landing")
+    expand_batch(Warehouse(spark, scratch_folder(spark, "warehouse")), archive_dir, landing_dir)
+    return shards.read_positional_csv(spark, landing_dir, pattern, width, encoding=None)
 
 
 def import_shards(warehouse: Warehouse, landing_dir: str, kind: ShardKind) -> int:
@@ -55,8 +56,7 @@ def import_shards(warehouse: Warehouse, landing_dir: str, kind: ShardKind) -> in
     files, seen = find_shards(warehouse.spark, landing_dir, kind), Observation()
     records = shards.scan_records(warehouse.spark, files, kind.layout, kind.encoding)
     watched = records.observe(seen, F.expr("count(rejected_text) AS n_rejected"))
-    rows = shards.apply_layout(shards.accepted(watched), kind.layout)
-    n_rows = warehouse.replace_table(rows.drop("file_name") if kind.is_lookup else rows, kind.table)
+    n_rows = warehouse.replace_table(as_table(watched, kind), kind.table)
     if n_rows and (n_rejected := seen.get["n_rejected"]):
         log.info("%s: skipped %d malformed records", kind.table, n_rejected)
     return n_rows

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendershare.operators import markets, participation, rivals, timelines
+from tendershare.operators import alerts, markets, participation, rivals, timelines
 from tendershare.queries.inputs import RUN_DATE, Inputs
 
 
@@ -54,6 +54,17 @@ def contract_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.contract_value_outliers(Inputs(spark, data_dir).current_mei)
 
 
+def young_supplier_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts won by micro-entrepreneurs that were less than 90 days old at signing."""
+    data = Inputs(spark, data_dir)
+    return alerts.young_supplier_awards(data.current_mei, data.read_table("establishments"))
+
+
+def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of small contracts between one agency and one micro-entrepreneur that add up to a large purchase."""
+    return alerts.split_purchases(Inputs(spark, data_dir).current_mei)
+
+
 def daily_trend(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """MEI contracts on every day of the last six months, with running and seven-day figures."""
     return timelines.daily_trend(Inputs(spark, data_dir).current, as_of)

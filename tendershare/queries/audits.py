@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.operators import kpis, participation, quality
-from tendershare.operators.registry import active_mei
+from tendershare.operators.registry import counted_mei
 from tendershare.queries.inputs import Inputs
 
 
@@ -32,13 +32,13 @@ def agency_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def participation_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the MEI share depends on which status code is taken to mean active."""
     data = Inputs(spark, data_dir)
-    return participation.participation_by_status(data.valid, active_mei(*data.registry_tables, codes=None))
+    return participation.participation_by_status(data.valid, counted_mei(*data.registry_tables, codes=None))
 
 
 def participation_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repeated records, old versions and repeated registry rows distort the MEI share."""
     data = Inputs(spark, data_dir)
-    as_collected = kpis.kpi_participation(data.valid_by_supplier, data.matched_by_supplier)
+    as_collected = kpis.participation_in(data.valid, data.registry)
     return participation.participation_deduplicated(as_collected, data.current)
 
 

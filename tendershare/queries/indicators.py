@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.operators import kpis, registry
-from tendershare.operators.contracts import describe_activity
+from tendershare.operators.contracts import describe_activity, mei_contracts
 from tendershare.operators.totals import tally
 from tendershare.plans.registry import import_shards
 from tendershare.queries.inputs import Inputs, scratch_warehouse
@@ -14,7 +14,7 @@ from tendershare.sources.schemas import CNAES
 def kpi_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of public contracts, by count and by value, that goes to active micro-entrepreneurs."""
     data = Inputs(spark, data_dir)
-    return kpis.kpi_participation(data.valid_by_supplier, data.matched_by_supplier)
+    return kpis.participation_in(data.valid, data.registry)
 
 
 def kpi_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def kpi_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contracts were read, how many were valid, and how many went to micro-entrepreneurs."""
     data = Inputs(spark, data_dir)
-    return kpis.match_funnel(data.contracts, data.valid_by_supplier, data.matched_by_supplier)
+    return kpis.match_funnel(data.contracts, kpis.participation_in(data.valid, data.registry))
 
 
 def registry_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def registry_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each micro-entrepreneur is awarded, in total and per contract."""
-    return kpis.supplier_revenue(Inputs(spark, data_dir).matched_by_supplier)
+    data = Inputs(spark, data_dir)
+    return kpis.supplier_revenue(mei_contracts(data.valid_by_supplier, data.named_registry))
 
 
 def _top_activities(data: Inputs, cnaes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendershare.operators import contracts, registry
 from tendershare.operators.totals import tally
 from tendershare.plans.registry import REGISTRY_SOURCES
-from tendershare.session import scratch_folder
+from tendershare.session import TUNING, scratch_folder, set_defaults
 from tendershare.sources.dataset import Dataset
 from tendershare.sources.landing import land_files, land_lines
 from tendershare.sources.warehouse import Warehouse
@@ -26,6 +26,10 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 class Inputs(Dataset):
     """An input folder. The views are lazy, so a query reads only the columns that it ends up using."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        set_defaults(spark, TUNING)
+        super().__init__(spark, path)
+
     @cached_property
     def registry_tables(self) -> list[DataFrame]:
         """Companies, establishments and tax options."""
@@ -33,12 +37,16 @@ class Inputs(Dataset):
         return [self.read_table(name) for name in REGISTRY_SOURCES]
 
     @cached_property
-    def registry(self) -> DataFrame:
+    def named_registry(self) -> DataFrame:
         return registry.active_mei(*self.registry_tables)
 
+    @cached_property
+    def registry(self) -> DataFrame:
+        return registry.counted_mei(*self.registry_tables)
+
     @cached_property
     def prior_registry(self) -> DataFrame:
-        return registry.active_mei(*map(self.read_table, ("companies", "establishments_prior", "tax_options_prior")))
+        return registry.counted_mei(*map(self.read_table, ("companies", "establishments_prior", "tax_options_prior")))
 
     @cached_property
     def contracts(self) -> DataFrame:
@@ -58,12 +66,13 @@ class Inputs(Dataset):
 
     @cached_property
     def matched(self) -> DataFrame:
-        return contracts.mei_contracts(self.valid, self.registry)
+        """The MEI contracts as tallies, for totals by a property of the contract."""
+        return contracts.mei_tallies(self.valid, registry.copies_by(self.registry, "cnpj"))
 
     @cached_property
     def matched_by_supplier(self) -> DataFrame:
-        """Like ``matched``, but summed per supplier before the join."""
-        return contracts.mei_contracts(self.valid_by_supplier, self.registry)
+        """The same for totals by a property of the supplier. Contracts are summed before the join."""
+        return contracts.mei_tallies(self.valid_by_supplier, self.registry)
 
     @cached_property
     def latest_valid(self) -> DataFrame:

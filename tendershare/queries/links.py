@@ -26,4 +26,4 @@ def procurement_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_suppliers_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely micro-entrepreneurs, by name, for the contracts that are lost to an invalid supplier id."""
     data = Inputs(spark, data_dir)
-    return names.recover_suppliers_by_name(latest_versions(data.contracts), data.registry)
+    return names.recover_suppliers_by_name(latest_versions(data.contracts), data.named_registry)

@@ -1,11 +1,13 @@
 """Raw deliveries into tables, and the audits of that loading."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.operators import load_audits
-from tendershare.operators.contracts import normalize_contracts
+from tendershare.operators.contracts import WINDOW_DAYS, normalize_contracts
 from tendershare.plans import contracts, registry
-from tendershare.queries.inputs import Inputs, scratch_warehouse
+from tendershare.queries.inputs import RUN_DATE, Inputs, scratch_warehouse
 from tendershare.session import scratch_folder
 from tendershare.sources import portal, schemas, shards
 from tendershare.sources.landing import list_files
@@ -60,6 +62,12 @@ def registry_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.audit_landing(scratch_warehouse(spark), Inputs(spark, data_dir).unpack("registry_files"))
 
 
+def establishment_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each position of the establishment shards holds, to check the assumed layout against a new batch."""
+    kind, landing = schemas.ESTABLISHMENTS, Inputs(spark, data_dir).unpack("registry_files")
+    return load_audits.layout_profile(shards.read_positional_csv(spark, landing, kind.pattern, None, None), kind.layout)
+
+
 def land_contract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the contracts of the portal's responses as JSON Lines, and show what was landed."""
     warehouse = scratch_warehouse(spark)
@@ -80,6 +88,12 @@ def collection_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.collection_run_audit(Inputs(spark, data_dir).read_table("contract_pages"))
 
 
+def collection_coverage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Which days of the last six months a finished collection covers, and so which must be collected again."""
+    responses = Inputs(spark, data_dir).read_table("contract_pages")
+    return load_audits.collection_coverage(responses, as_of - timedelta(WINDOW_DAYS), as_of)
+
+
 def contract_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that occurs in the landed JSON, by type, to notice when the portal changes its format."""
     lines = Inputs(spark, data_dir).read_table("contract_lines")

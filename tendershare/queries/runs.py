@@ -17,7 +17,7 @@ from tendershare.sources.landing import list_files
 def publish_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed JSON Lines and the registry to the five stored KPI tables, returned as one long table."""
     data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    registry, cnaes = data.registry, data.read_table("cnaes")
+    registry, cnaes = data.named_registry, data.read_table("cnaes")
     publishing.publish_kpis_from_lines(warehouse, data.unpack("contract_lines"), registry, cnaes)
     return stack_kpis(publishing.read_kpis(warehouse))
 
@@ -25,7 +25,7 @@ def publish_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_report_data(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Store the KPI tables, then the report's datasets from them, and list the report's sections."""
     data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    matched = mei_contracts(data.valid, data.registry, data.read_table("cnaes"))
+    matched = mei_contracts(data.valid, data.named_registry, data.read_table("cnaes"))
     warehouse.replace_tables(kpi_tables(data.valid, materialize(matched.selectExpr(*KPI_COLUMNS), "matched")))
     publishing.publish_report(warehouse, as_of)
     return publishing.read_report_manifest(warehouse, as_of)

@@ -93,6 +93,16 @@ headline AS (
            coalesce(share_contratos, 0) AS by_count, coalesce(share_valor, 0) AS by_value
     FROM participation
 ),
+agency_valid_shares AS (
+    SELECT orgao_cnpj, if(sum(valor_global) = 0, 0,
+                          sum(if(fornecedor_cnpj IS NULL, 0, valor_global))::DOUBLE / sum(valor_global)::DOUBLE) AS share
+    FROM records GROUP BY orgao_cnpj
+),
+supplier_ranking AS (
+    SELECT row_number() OVER (ORDER BY sum(amount) DESC, fornecedor_cnpj)::INT AS position, fornecedor_cnpj,
+           count(*) AS qtd_contratos, sum(amount)::DOUBLE AS valor_total
+    FROM valid GROUP BY fornecedor_cnpj
+),
 responses AS (
     SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN
                    CASE WHEN json_type(body) = 'OBJECT' THEN

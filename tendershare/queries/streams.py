@@ -29,7 +29,7 @@ def stream_shard_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily MEI series current as contracts arrive, however late."""
     data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    contracts.track_daily_series(_arriving(data), materialize(data.registry, "registry"), warehouse).awaitTermination()
+    contracts.track_daily_series(_arriving(data), data.registry, warehouse).awaitTermination()
     return as_doubles(warehouse.read_table("live_daily_series"), "valor_total")
 
 

@@ -13,24 +13,42 @@ from tendershare.errors import TenderShareError
 
 T = TypeVar("T")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hashing instead of sorting once every partition of one side is measured to be this small.
+# Settings that only affect speed, and that a running session can take on.
+TUNING = {
+    # Split a join partition once it is twice the median, instead of five times and 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Broadcast a side that is measured at run time to be this small, and hash it instead of sorting it if each of its
+    # partitions is. Anything larger is joined by sort and merge.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM's own case mapping covers Portuguese, and loading ICU's takes seconds in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+_AT_STARTUP = {
+    "spark.ui.enabled": "false",
     # Recording the Python call site of each Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes; by default only a hundred stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them; any session will do."""
-    builder = SparkSession.builder.appName("tendershare").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tendershare").config(map={**_AT_STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, TUNING)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings on which the session has made no choice of its own, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

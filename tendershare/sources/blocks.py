@@ -5,6 +5,7 @@ a doubled quote is one quote. Records end in LF or CRLF. Everything here works o
 """
 
 import codecs
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -123,21 +124,28 @@ class Records:
         self._first, self._last = first[is_filled], last[is_filled]
         self.n_fields = (self._last - self._first + 1).astype(np.int32)
 
-    def field(self, position: int) -> pa.Array:
-        """One unquoted value per record; null where it is empty or the record has no such position."""
-        index = np.minimum(self._first + position, self._last)
-        starts, ends = self._starts[index], self._ends[index]
+    def columns(self, positions: Sequence[int]) -> list[pa.Array]:
+        """The unquoted values at each of the ascending positions; null where empty or beyond the record's end."""
+        last = self._last[:, None]
+        wanted = self._first[:, None] + np.array(positions, np.int64)
+        index = np.minimum(wanted, last)
+        ends = self._ends[index]
+        starts = np.where(wanted > last, ends, self._starts[index])
         is_quoted = self._text[starts] == _QUOTE
-        starts = starts + is_quoted
-        ends = ends - (is_quoted & (ends > starts) & (self._text[ends - 1] == _QUOTE))
-        values = self._slices(starts, ends, (position < self.n_fields) & (ends > starts))
-        return pc.if_else(is_quoted, pc.replace_substring(values, '""', '"'), values)
+        starts += is_quoted
+        ends -= is_quoted & (ends > starts) & (self._text[ends - 1] == _QUOTE)
+        values = self._slices(starts, ends, ends > starts)
+        if b'"' in values.buffers()[2].to_pybytes():
+            values = pc.if_else(is_quoted.ravel("F"), pc.replace_substring(values, '""', '"'), values)
+        return [values.slice(n * len(last), len(last)) for n in range(len(positions))]
 
     def raw(self, wanted: np.ndarray) -> pa.Array:
         """The wanted records as they were written; null for the others."""
         return self._slices(self._starts[self._first], self._ends[self._last], wanted)
 
     def _slices(self, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> pa.Array:
-        offsets = np.append(np.column_stack([starts, ends]), self._text.size).astype(np.int32)
+        """Pieces of the text, column after column, from bounds that have a row per record."""
+        offsets = np.append(np.stack([starts, ends], -1), self._text.size).astype(np.int32)
         with_gaps = pa.StringArray.from_buffers(offsets.size - 1, pa.py_buffer(offsets), pa.py_buffer(self._text))
-        return with_gaps.take(pa.array(np.arange(starts.size) * 2, mask=~wanted))
+        pieces = np.arange(0, 2 * starts.size, 2).reshape(starts.shape)
+        return with_gaps.take(pa.array(pieces.ravel("F"), mask=~wanted.ravel("F")))

@@ -12,6 +12,7 @@ from tendershare.functions.documents import add_fields, is_json_object, objects_
 from tendershare.functions.identifiers import supplier_cnpj
 from tendershare.sources.landing import PIECE_MARK, list_files
 from tendershare.sources.schemas import CONTRACT_FIELDS, TABLES
+from tendershare.sources.warehouse import Warehouse
 
 # The portal's answers: a page, no more data, and a refused parameter. A refusal that has the word for "size" in
 # it asks for smaller pages.
@@ -28,17 +29,19 @@ _TIMES = {name: kind for name, kind in CONTRACT_FIELDS.items() if kind in ("date
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Saved portal responses, with at least ``response_id``, ``http_status`` and ``body``.
 
-    ``path`` is either the collector's Parquet log of all its requests, or a folder of ``.json`` files that each
-    hold one page.
+    ``path`` is the collector's Parquet log of all its requests, or a folder of ``.json`` files that each hold one
+    page. It may also be ``.jsonl`` files of contracts that were collected earlier; each line then counts as a page.
     """
-    files = list_files(spark, path)
-    if not files:
+    names = [file.file_name for file in list_files(spark, path)]
+    if not names:
         raise MissingInputError(f"No portal responses in {path}")
-    if not all(file.file_name.endswith(".json") for file in files):
+    if all(name.endswith(".jsonl") for name in names):
+        bodies = read_json_lines(spark, path).selectExpr("""'{"data":[' || document || ']}' AS body""")
+    elif all(name.endswith(".json") for name in names):
+        bodies = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).toDF("body")
+    else:
         return spark.read.schema(TABLES["contract_pages"]).parquet(str(path))
-    return spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS response_id", f"{HTTP_OK} AS http_status", "value AS body"
-    )
+    return bodies.selectExpr("xxhash64(body) AS response_id", f"{HTTP_OK} AS http_status", "body")
 
 
 def page_documents() -> Column:
@@ -91,6 +94,16 @@ def as_landed_lines(contracts: DataFrame, days: tuple[date, date] | None = None)
     return fields.select(add_fields(F.col("document"), added).alias("document"))
 
 
+def write_contracts_jsonl(records: DataFrame, warehouse: Warehouse, name: str = "landed_contracts") -> int:
+    """Replace a JSON Lines table with typed portal records, in the portal's spelling and with ``_fornecedor_cnpj``."""
+    known = {field.lower(): f"CAST({field} AS {kind}) AS {field}" for field, kind in CONTRACT_FIELDS.items()}
+    spelled = records.selectExpr(*(known.get(column.lower(), f"`{column}`") for column in records.columns))
+    cleaned = spelled.withColumn("_fornecedor_cnpj", supplier_cnpj(F.col("tipoPessoa"), F.col("niFornecedor")))
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    lines = cleaned.select(F.to_json(F.struct("*"), options).alias("document"))
+    return warehouse.replace_table(lines, name, file_format="text")
+
+
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-blank lines of a JSON Lines file, or a folder of them, as ``file_name`` and ``document``."""
     if not list_files(spark, path):
@@ -121,9 +134,14 @@ def parse_contracts(lines: DataFrame) -> DataFrame:
     return parsed.selectExpr(*lines.columns, *fields)
 
 
-def read_contracts(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """A strict scan of JSON Lines contracts. ``infer_schema`` makes a column of every field, at one more pass."""
+def read_contracts(
+    spark: SparkSession, path: str, infer_schema: bool = False, skip_broken_files: bool = False
+) -> DataFrame:
+    """JSON Lines contracts. A broken line fails the job, unless its whole file is to be skipped.
+
+    ``infer_schema`` makes a column of every field that occurs, at the cost of one more pass, and is always strict.
+    """
     lines = read_json_lines(spark, path)
     if infer_schema:
         return spark.read.json(str(path), mode="FAILFAST", lineSep="\n", prefersDecimal=True, recursiveFileLookup=True)
-    return parse_contracts(lines)
+    return parse_contracts(lines.join(broken_files(lines), "file_name", "left_anti") if skip_broken_files else lines)

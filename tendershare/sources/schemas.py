@@ -1,7 +1,7 @@
 """The shape of every input. Ids and codes are text throughout, because their leading zeros matter."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 
 LATIN_1 = "ISO-8859-1"
@@ -22,6 +22,12 @@ class ShardKind:
     def matches(self, file_name: str) -> bool:
         return fnmatchcase(file_name, self.pattern) and not (self.excluded and fnmatchcase(file_name, self.excluded))
 
+    def moved(self, column: str, position: int) -> "ShardKind":
+        """This kind with ``column``, if it has one, read from another position. The two positions swap names."""
+        swap = {old: position for old, name in self.layout.items() if name == column}
+        swap |= {new: old for old, new in swap.items()}
+        return replace(self, layout={swap.get(old, old): name for old, name in self.layout.items()})
+
 
 # The registry publisher's file names and zero-based field positions. Establishment files have no fixed
 # encoding, so it is detected per file.

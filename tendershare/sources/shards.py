@@ -26,7 +26,7 @@ from tendershare.errors import MissingInputError
 from tendershare.session import materialize
 from tendershare.sources import blocks
 from tendershare.sources.landing import LandedFile, list_files, locate
-from tendershare.sources.schemas import LATIN_1, ShardKind, all_text
+from tendershare.sources.schemas import LATIN_1, all_text
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 32
@@ -48,11 +48,6 @@ def read_positional_csv(
     return accepted(scan_records(spark, files, range(width), encoding))
 
 
-def read_shards(spark: SparkSession, files: Sequence[LandedFile], kind: ShardKind) -> DataFrame:
-    """The well-formed records of files of one kind, with ``file_name`` and the kind's named columns."""
-    return apply_layout(accepted(scan_records(spark, files, kind.layout, kind.encoding)), kind.layout)
-
-
 def apply_layout(records: DataFrame, layout: Mapping[int, str]) -> DataFrame:
     """``file_name`` and the positional columns that ``layout`` names."""
     return records.selectExpr("file_name", *(f"_c{position} AS `{name}`" for position, name in layout.items()))
@@ -74,7 +69,7 @@ def scan_records(
 
     ``rejected_text`` is the whole record if its field count is not the file's width, else null.
     """
-    positions = list(positions)
+    positions = sorted(positions)
     plan = _cut(spark, [file for file in files if file.size <= block_bytes], block_bytes).withColumns(
         {"encoding": F.lit(encoding).cast("string"), "starts_quoted": F.lit(False), "width": F.expr("int(NULL)")}
     )
@@ -86,7 +81,7 @@ def scan_records(
         n_fields, counts = records.n_fields, np.bincount(records.n_fields, minlength=1)
         width = block["width"] or np.flatnonzero(counts == counts.max())[-1]
         about = [pa.repeat(block["file_name"], n_fields.size), np.full_like(n_fields, width), n_fields]
-        return [*about, records.raw(n_fields != width), *map(records.field, positions)]
+        return [*about, records.raw(n_fields != width), *records.columns(positions)]
 
     texts = all_text(["rejected_text", *(f"_c{position}" for position in positions)])
     return _map_blocks(plan, files, block_bytes, parse, f"file_name string, width int, n_fields int, {texts}")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tendershare.operators.alerts import REVENUE_CEILING, revenue_alerts
-from tendershare.operators.contracts import flag_mei, mei_contracts, valid_contracts
+from tendershare.operators.contracts import flag_mei, mei_tallies, valid_contracts
 from tendershare.operators.joins import skew_safe_join
-from tendershare.operators.totals import tally, with_shares
-from tendershare.plans.ledger import Ledger, add_to_totals, signed
+from tendershare.operators.registry import copies_by
+from tendershare.operators.totals import tally, weighted, with_shares
+from tendershare.plans.ledger import Ledger, add_to_totals
 from tendershare.session import materialize
 from tendershare.sources.warehouse import Warehouse
 from tendershare.streaming.sink import start
@@ -24,11 +25,11 @@ def track_daily_series(
     contracts: DataFrame, registry: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_daily_series`` equal to the daily KPI of all records so far. A late record revises its own day."""
-    table = "live_daily_series"
+    table, listed = "live_daily_series", materialize(copies_by(registry, "cnpj"), "registry")
 
     def store(batch: DataFrame, number: int) -> None:
         if warehouse.position(table) < number:
-            add_to_totals(warehouse, table, tally(mei_contracts(batch, registry), "dia"), ["dia"], number)
+            add_to_totals(warehouse, table, tally(mei_tallies(batch, listed), "dia"), ["dia"], number)
 
     valid = valid_contracts(contracts).selectExpr("fornecedor_cnpj", "dia", "valor_global")
     return start(valid, warehouse, table, store, interval)
@@ -109,7 +110,7 @@ def track_revenue_alerts(
     ledger = Ledger(warehouse, "mei_earnings", tracked=("fornecedor_cnpj", "dia", "valor_global", "is_mei"))
 
     def earnings(after_merge: int) -> DataFrame:
-        return signed(ledger.changes(after_merge).where("is_mei AND dia IS NOT NULL AND valor_global > 0"))
+        return weighted(ledger.changes(after_merge).where("is_mei AND dia IS NOT NULL AND valor_global > 0"), "sign")
 
     def store(batch: DataFrame, number: int) -> None:
         ledger.merge(flag_mei(batch, suppliers).selectExpr(*_CONTRIBUTION, "is_mei"))

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tendershare.functions.identifiers import supplier_cnpj
 from tendershare.session import materialize
-from tendershare.sources import portal, shards
+from tendershare.sources import portal
 from tendershare.sources.landing import LandedFile, file_name_of
+from tendershare.sources.registry_files import read_shards
 from tendershare.sources.schemas import ESTABLISHMENTS, ShardKind
 from tendershare.sources.warehouse import Warehouse
 from tendershare.streaming.sink import start
@@ -75,9 +76,8 @@ def append_shards(
         if warehouse.position(kind.table) < number:
             listed = (LandedFile(row.path, file_name_of(row.path), row.length) for row in batch.collect())
             files = [file for file in listed if kind.matches(file.file_name)]
-            warehouse.append_table(shards.read_shards(warehouse.spark, files, kind), kind.table, position=number)
+            warehouse.append_table(read_shards(warehouse.spark, files, kind), kind.table, position=number)
 
     if not warehouse.version(kind.table):
-        columns = (f"string(NULL) AS {name}" for name in ("file_name", *kind.layout.values()))
-        warehouse.replace_table(warehouse.spark.range(0).selectExpr(*columns), kind.table)
+        warehouse.replace_table(read_shards(warehouse.spark, [], kind), kind.table)
     return start(arrivals, warehouse, kind.table, store, interval)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tendershare.session import set_defaults
 from tendershare.sources.warehouse import Warehouse
 
 # Without a watermark, state grows with the data, so it is kept on disk instead of on the heap.
@@ -30,13 +31,10 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
-    conf = stream.sparkSession.conf
     # A stream copies the session's settings when it starts, so they need to hold only for that moment.
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
-    for key, value in defaults.items():
-        conf.set(key, value)
+    borrowed = set_defaults(stream.sparkSession, _STATE_ON_DISK)
     try:
         return writer.start(checkpointLocation=f"{warehouse.folder.uri}/{table}/_checkpoint")
     finally:
-        for key in defaults:
-            conf.unset(key)
+        for key in borrowed:
+            stream.sparkSession.conf.unset(key)

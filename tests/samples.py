@@ -113,6 +113,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "cnpj_check": pick(*[f"{number:02d}"] * 9, None),
             "status_code": pick(*["1"] * 8, " 1 ", "01", "2", "", None),
             "trade_name": pick(None, None, "Loja\r\nNova", "Fim\\"),
+            "opened_on": pick("20200101", "20251015", "20260201", "00000000", "20250230", None),
             "cnae_code": pick(*["0111301"] * 6, "0111302", "0121101", "4711302", "111301", "0111301\n", None),
             "uf": pick(*["SP"] * 6, "RJ", "sp", "É", None),
             "municipality_code": pick("0001", "0002", None),
@@ -141,7 +142,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return contract(
             number,
             pick(*[plain] * 8, dotted, dotted, plain[1:], "0" * 14, "１" * 14, "", None),
-            pick(*[rng.randrange(1, 9) * 100] * 8, Decimal(rng.randrange(10**9)) / 10**4, 81000, 0, -50, None),
+            pick(*[rng.randrange(1, 9) * 100] * 8, Decimal(rng.randrange(10**9)) / 10**4, 81000, 25000, 0, -50, None),
             pick(*[f"{published}T23:30:00-03:00"] * 12, str(published), "2026-02-30", "10/05/2026", "2026-05", "", None),
             version,
             tipopessoa=pick(*["PJ"] * 12, "pj", "Pj", " PJ", "PF", "pf", "PE", None),

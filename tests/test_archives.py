@@ -8,6 +8,7 @@ import pytest
 
 from tendershare.errors import MissingInputError
 from tendershare.plans.registry import expand_batch
+from tendershare.queries import basics
 from tendershare.sources.landing import file_name_of
 from tests.compare import assert_same_rows
 from tests.samples import zipped
@@ -76,6 +77,10 @@ def test_a_rerun_leaves_the_same_files_and_keeps_the_downloads(expand, tmp_path)
     assert (tmp_path / "downloads" / "fine.zip").exists()
 
 
+def test_zipped_files_read_like_landed_ones(spark, awkward_dir):
+    assert_same_rows(basics.read_zipped_csv(spark, awkward_dir), basics.read_positional_csv(spark, awkward_dir))
+
+
 @pytest.mark.parametrize("archives", [DAMAGED, {}], ids=["all damaged", "none"])
 def test_fails_without_a_good_archive(expand, archives):
     with pytest.raises(MissingInputError, match="could be expanded"):

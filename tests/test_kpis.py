@@ -79,7 +79,7 @@ def test_indicators(sources, raw, match):
     assert rows(tables["kpi_top_agencies"]) == [(1, *A.values(), 2, 400.0), (2, *B.values(), 1, 0.0)]
     days = ranking.sort_by(tables["kpi_daily_series"], "dia")
     assert rows(days) == [(date(2026, 5, 1), 2, 100.0), (date(2026, 5, 3), 1, 300.0)]
-    assert rows(kpis.match_funnel(raw, valid, mei)) == [(8, 5, 3, 60.0, 40.0, 0.0004)]
+    assert rows(kpis.match_funnel(raw, tables["kpi_participation"])) == [(8, 5, 3, 60.0, 40.0, 0.0004)]
     assert_same_rows(
         kpis.supplier_revenue(mei),
         [("00000001000107", "JOÃO ALVES", 2, 100.0, 50.0), ("00000002000122", "MARIA; DOCES", 1, 300.0, 300.0)],

@@ -12,6 +12,7 @@ from tendershare.errors import MissingInputError
 from tendershare.functions.documents import is_json_object, parse_object
 from tendershare.operators.load_audits import contract_field_inventory
 from tendershare.plans.contracts import land_contracts, stage_contracts
+from tendershare.queries import basics, loading
 from tendershare.sources import portal
 from tendershare.sources.landing import locate
 from tests.compare import assert_same_rows
@@ -99,6 +100,14 @@ def test_a_broken_line_refuses_its_file_by_name(warehouse, tmp_path, caplog):
     assert warehouse.read_table("contracts").count() == 1
 
 
+def test_readers_agree_with_the_jobs_built_on_them(spark, awkward_dir):
+    staged = loading.stage_contracts(spark, awkward_dir).drop("file_name")
+    assert_same_rows(basics.read_contracts(spark, awkward_dir).select(*staged.columns), staged)
+    landed = loading.land_contract_pages(spark, awkward_dir).select("response_id", "position", "numero_controle")
+    pages = basics.read_contract_pages(spark, awkward_dir).collect()
+    assert_same_rows([(*row[:2], json.loads(row.document)["numeroControlePNCP"]) for row in pages], landed)
+
+
 def test_schema_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.jsonl").write_text('{"valorGlobal": 1.25, "novo": true}\n')
     assert portal.read_contracts(spark, str(tmp_path / "a.jsonl")).first().valorGlobal == Decimal("1.25")

@@ -1,6 +1,8 @@
 """Reading registry files. All file contents are made up, the malformed ones on purpose."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 
 from tendershare.errors import MissingInputError
 from tendershare.plans.registry import audit_landing, import_shards
-from tendershare.queries import loading
+from tendershare.queries import basics, loading
 from tendershare.sources import blocks, shards
 from tendershare.sources.landing import disk_name, file_name_of, list_files
 from tendershare.sources.schemas import CNAES, COMPANIES, ESTABLISHMENTS, SHARD_KINDS, TAX_OPTIONS
@@ -22,6 +24,11 @@ IMPORTS = [
     (loading.import_establishments, ESTABLISHMENTS),
     (loading.import_tax_options, TAX_OPTIONS),
     (loading.import_cnaes, CNAES),
+    (basics.read_companies, COMPANIES),
+    (basics.read_establishments, ESTABLISHMENTS),
+    (basics.read_tax_options, TAX_OPTIONS),
+    (basics.read_cnaes, CNAES),
+    (basics.apply_layout, COMPANIES),
 ]
 
 
@@ -127,7 +134,7 @@ def test_import_without_files_names_the_pattern(warehouse, tmp_path, kind):
 def test_activity_lookup_is_optional(warehouse, tmp_path, caplog):
     assert import_shards(warehouse, land(tmp_path, {"Cnaes.zip": b"1;2"}), CNAES) == 0
     assert warehouse.read_table("cnaes").columns == ["codigo", "descricao"]
-    assert "No activity file" in caplog.text
+    assert "No cnaes file" in caplog.text
 
 
 def test_rejected_records_are_quarantined(warehouse, tmp_path):
@@ -152,13 +159,32 @@ class TestDeliveredFiles:
     def data_dir(self, request, tables):
         return request.getfixturevalue(tables)
 
-    @pytest.mark.parametrize(("query", "kind"), IMPORTS, ids=[kind.table for _, kind in IMPORTS])
+    @pytest.mark.parametrize(("query", "kind"), IMPORTS, ids=[query.__name__ for query, _ in IMPORTS])
     def test_import(self, spark, data_dir, query, kind):
         found = query(spark, data_dir)
         expected = plain_csv.rows_of(plain_csv.packed_files(data_dir), kind)
         assert expected
         assert_same_rows(found, [tuple(row[column] for column in found.columns) for row in expected])
 
+    def test_optional_lookup(self, spark, data_dir):
+        assert_same_rows(basics.optional_dimension(spark, data_dir), basics.read_cnaes(spark, data_dir))
+        assert basics.optional_dimension(spark, data_dir, "*MUNICCSV*").isEmpty()
+
+    def test_layout_profile(self, spark, data_dir):
+        every_position = replace(ESTABLISHMENTS, layout={position: position for position in range(30)})
+        rows, expected = plain_csv.rows_of(plain_csv.packed_files(data_dir), every_position), []
+        for position in range(30):
+            values = Counter(row[position] for row in rows if row[position])
+            numeric = sum(n for value, n in values.items() if value.isascii() and value.isdigit())
+            extremes = max(map(len, values), default=None), min(values, key=lambda v: (-values[v], v), default=None)
+            name = ESTABLISHMENTS.layout.get(position)
+            expected.append((position, name, len(rows), values.total(), numeric, len(values), *extremes))
+        assert_same_rows(loading.establishment_layout_profile(spark, data_dir), expected)
+
+    def test_encodings_of_all_files(self, spark, data_dir):
+        expected = [(name, plain_csv.encoding_of(content)) for name, content in plain_csv.packed_files(data_dir).items()]
+        assert_same_rows(basics.detect_encodings(spark, data_dir).select("file_name", "encoding"), expected)
+
     def test_encodings(self, spark, data_dir):
         expected = [
             (name, plain_csv.encoding_of(content), len(content), len(text), sum(ord(c) > 127 for c in text))
