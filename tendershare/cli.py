@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     rebuild = commands.add_parser("refresh", help="rebuild all tables and report datasets, or resume doing so")
     rebuild.add_argument("--registry", required=True, help="landing folder with the registry's files")
-    rebuild.add_argument("--contracts", required=True, help="portal responses (Parquet or .json pages), or .jsonl files")
+    rebuild.add_argument("--contracts", required=True, help="portal responses (Parquet or .json), or .jsonl files")
     rebuild.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="run date; today by default")
     rebuild.add_argument("--days-back", type=int, default=WINDOW_DAYS, help="length of the publication window")
     rebuild.add_argument("--status-codes", nargs="+", default=ACTIVE_CODES, help="the codes that mean active")

@@ -57,11 +57,11 @@ def supplier_cnpj(person_type: Column, raw_id: Column) -> Column:
 def with_check_digits(cnpj: Column) -> Column:
     """The first twelve digits of ``cnpj``, followed by the check digits they call for."""
     stem = F.substring(cnpj, 1, ROOT_LENGTH + ORDER_LENGTH)
-    return _append_check_digit(_append_check_digit(stem, FIRST_CHECK_WEIGHTS), SECOND_CHECK_WEIGHTS)
+    weights = F.expr(f"array(array{FIRST_CHECK_WEIGHTS}, array{SECOND_CHECK_WEIGHTS})")
+    return F.array_join(F.aggregate(weights, F.split(stem, "").try_cast("array<int>"), _append_check_digit), "")
 
 
-def _append_check_digit(digits: Column, weights: tuple[int, ...]) -> Column:
-    terms = F.zip_with(F.split(digits, "").cast("array<int>"), F.lit(list(weights)), lambda d, w: d * w)
+def _append_check_digit(digits: Column, weights: Column) -> Column:
+    total = F.aggregate(F.zip_with(digits, weights, lambda d, w: d * w), F.lit(0), lambda so_far, term: so_far + term)
     # Ten times the sum is its complement modulo 11; the complement 10 is written as 0.
-    check = F.aggregate(terms, F.lit(0), lambda total, term: total + term) * 10 % 11 % 10
-    return F.concat(digits, check.cast("string"))
+    return F.array_append(digits, total * 10 % 11 % 10)

@@ -40,7 +40,8 @@ def contract_tokens(*fields: str) -> Column:
 def split_by_day(contracts: DataFrame, label: str, tokens: Column, cutoff: date, *kept: str) -> Split:
     """Contracts published before ``cutoff`` train, the others are scored, and undated ones are not used."""
     examples = contracts.where("dia IS NOT NULL").withColumn("tokens", tokens)
-    examples = materialize(examples.selectExpr("numero_controle", "dia", "tokens", f"{label} AS label", *kept), "examples")
+    examples = examples.selectExpr("numero_controle", "dia", "tokens", f"{label} AS label", *kept)
+    examples = materialize(examples, "examples")
     training = examples.where(f"dia < DATE'{cutoff}'").select("label", "tokens")
     summary = training.selectExpr("count(*)", "IF(min(label) = max(label), min(label), NULL)").first()
     return Split(training, examples.where(f"dia >= DATE'{cutoff}'"), *summary)

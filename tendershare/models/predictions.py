@@ -26,7 +26,9 @@ def mei_award_model(current: DataFrame, cutoff: date) -> DataFrame:
         scored = split.scored.withColumn("probability", F.lit(split.only_label if split.n_training else 0.5))
     else:
         training, scored = vectorize(split)
-        learner = LogisticRegression(regParam=_AWARD_PRIOR / split.n_training, standardization=False, maxIter=_ITERATIONS)
+        learner = LogisticRegression(
+            regParam=_AWARD_PRIOR / split.n_training, standardization=False, maxIter=_ITERATIONS
+        )
         scored = _with_margin(scored, learner.fit(training)).selectExpr("*", "1 / (1 + exp(-margin)) AS probability")
     return scored.select("numero_controle", "is_mei", "probability")
 

@@ -13,7 +13,6 @@ from tendershare.session import materialize
 _CIRCLES = {
     "town": ("concat_ws('/', mei_uf, mei_municipio)", 1.0),
     "state": ("mei_uf", 1.0),
-    "activity": ("mei_cnae", 0.2),
     "country": ("''", 0.6),
 }
 # Imagined sales added to every circle, so that a circle of two suppliers does not speak with certainty.

@@ -16,7 +16,8 @@ def supplier_segments(mei: DataFrame, n_segments: int = 5, seed: int = 7) -> Dat
 
     The figures are heavy-tailed, so they are clustered as standardised logarithms.
     """
-    figures = mei.groupBy("fornecedor_cnpj").agg(*contract_measures(), F.expr("count(DISTINCT orgao_cnpj) AS n_agencies"))
+    reach = F.expr("count(DISTINCT orgao_cnpj) AS n_agencies")
+    figures = mei.groupBy("fornecedor_cnpj").agg(*contract_measures(), reach)
     suppliers = materialize(as_doubles(figures, "valor_total"), "suppliers")
     logs = [f"log1p(greatest({trait}, 0))" for trait in _TRAITS]
     scales = suppliers.selectExpr(*(f"struct(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), 0))" for x in logs))

@@ -11,7 +11,7 @@ from tendershare.operators.totals import tally
 
 
 def refetch_changes(stored: DataFrame, refetched: DataFrame, first: date, last: date) -> DataFrame:
-    """The contracts added, withdrawn, corrected or served stale by a new collection of the days ``first`` to ``last``."""
+    """The contracts added, withdrawn, corrected or served stale by a new collection of a range of days."""
 
     def side(contracts: DataFrame, name: str) -> DataFrame:
         version = f"struct(atualizado_em, dia, ni_fornecedor, valor_global) AS {name}"

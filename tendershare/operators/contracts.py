@@ -90,7 +90,8 @@ def mei_contracts(valid: DataFrame, registry: DataFrame, cnaes: DataFrame | None
     With ``cnaes`` the supplier's activity is also described.
     """
     suppliers = registry.selectExpr("cnpj AS fornecedor_cnpj", "razao_social AS mei_razao_social", *_SUPPLIER_COLUMNS)
-    return skew_safe_join(valid, suppliers if cnaes is None else describe_activity(suppliers, cnaes), "fornecedor_cnpj")
+    matches = skew_safe_join(valid, suppliers, "fornecedor_cnpj")
+    return matches if cnaes is None else describe_activity(matches, cnaes)
 
 
 def mei_tallies(valid: DataFrame, counted: DataFrame) -> DataFrame:

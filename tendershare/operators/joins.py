@@ -1,8 +1,11 @@
-"""Joins that survive a key holding a large part of all rows."""
+"""Joins that survive a key holding a large part of all rows, and that shuffle little that cannot match."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has a 64-bit word per four keys, which lets about one stranger in a hundred through, and at most this many.
+_KEYS_PER_WORD, _MOST_WORDS = 4, 1 << 22
+
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over many tasks.
@@ -18,3 +21,18 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: str | list[str], how
     key_hash = F.xxhash64(*keys)
     left, right = left.withColumn("key_hash", key_hash), right.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def sieve(rows: DataFrame, key: str, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not in the one column of ``wanted``. No match is dropped.
+
+    This is a Bloom filter kept as a small table of bit masks. Its size is capped, so it can always be broadcast. With
+    so many keys that nearly all bits would be set, it is not worth building and ``rows`` come back as they are.
+    """
+    if n_wanted > 8 * _KEYS_PER_WORD * _MOST_WORDS:
+        return rows
+    n_words = min(n_wanted // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    word = f"pmod(xxhash64({key}), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
+    masks = wanted.toDF(key).groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS mask"))
+    return rows.join(F.broadcast(masks), F.expr(f"word = {word} AND (({bits}) & ~mask) = 0"), "left_semi")

@@ -55,7 +55,8 @@ def layout_profile(records: DataFrame, layout: Mapping[int, str]) -> DataFrame:
     thousands of values, say, or a state made of digits.
     """
     fields = ", ".join(column for column in records.columns if column != "file_name")
-    values = records.selectExpr(f"posexplode(array({fields})) AS (position, value)").groupBy("position", "value").count()
+    values = records.selectExpr(f"posexplode(array({fields})) AS (position, value)")
+    values = values.groupBy("position", "value").count()
     names = F.lit([layout.get(position) for position in range(len(records.columns))]).cast("array<string>")
     return values.groupBy("position").agg(
         F.get(names, "position").alias("column_name"),
@@ -97,8 +98,9 @@ def collection_run_audit(responses: DataFrame) -> DataFrame:
             F.expr("any(is_end) AS is_complete"),
         )
     )
+    response_counts = ("n_responses", "n_data_pages", "n_size_refusals", "n_failures")
     return per_contract.groupBy("run_id").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n_responses", "n_data_pages", "n_size_refusals", "n_failures")),
+        *(F.expr(f"sum({name}) AS {name}") for name in response_counts),
         F.expr("min(min_page_size) AS min_page_size"),
         F.expr("sum(n_records) AS n_records"),
         F.expr("count(numero_controle) AS n_contracts"),

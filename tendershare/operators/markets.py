@@ -41,8 +41,9 @@ def activity_hierarchy_totals(mei: DataFrame) -> DataFrame:
         *contract_measures()
     )
     tiers = ", ".join(f"'{tier}', left(mei_cnae, {digits})" for tier, digits in ACTIVITY_TIERS.items())
+    codes = f"IF({IS_CLASSIFIED}, map({tiers}), map('unclassified', NULL))"
     return (
-        members.selectExpr("*", f"explode(IF({IS_CLASSIFIED}, map({tiers}), map('unclassified', NULL))) AS (tier, code)")
+        members.selectExpr("*", f"explode({codes}) AS (tier, code)")
         .groupBy("tier", "code")
         .agg(
             F.expr("sum(IF(fornecedor_cnpj IS NULL, 0, qtd_contratos)) AS qtd_contratos"),

@@ -14,6 +14,9 @@ from tendershare.session import materialize
 
 log = logging.getLogger(__name__)
 
+_SIDES = ("supplier", "agency")
+_UPDATES_PER_CHECKPOINT = 5
+
 
 def linked_supplier_groups(establishments: DataFrame, mei: DataFrame, max_sharers: int = 20) -> DataFrame:
     """The companies connected by chains of shared phones or e-mails, with their group's size and MEI contract value.
@@ -49,37 +52,38 @@ def linked_supplier_groups(establishments: DataFrame, mei: DataFrame, max_sharer
 
 
 def trade_links(mei: DataFrame) -> DataFrame:
-    """Who sells to whom: ``supplier``, ``agency``, their contracts as ``weight``, and each end's total of these."""
+    """Who sells to whom: ``supplier``, ``agency``, and their number of contracts as ``weight``."""
     named = mei.where("orgao_cnpj IS NOT NULL").selectExpr("fornecedor_cnpj AS supplier", "orgao_cnpj AS agency")
-    links = weighed = materialize(named.groupBy("supplier", "agency").agg(F.expr("count(*) AS weight")), "links")
-    for side in ("supplier", "agency"):
-        weighed = skew_safe_join(weighed, links.groupBy(side).agg(F.expr(f"sum(weight) AS {side}_strength")), side)
-    return materialize(weighed, "weighed-links")
+    return materialize(named.groupBy("supplier", "agency").agg(F.expr("count(*) AS weight")), "links")
 
 
 def procurement_network_rank(mei: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of suppliers and agencies, after a fixed number of simultaneous updates."""
-    # A prefix keeps apart an id that is both a supplier and an agency.
-    steps = trade_links(mei).selectExpr(
-        """stack(2,
-            's' || supplier, 'a' || agency, weight / supplier_strength,
-            'a' || agency, 's' || supplier, weight / agency_strength
-        ) AS (node, neighbour, chance)"""
+    links = trade_links(mei)
+    # Nodes are numbered, and the numbers stored, so that the updates shuffle integers instead of text.
+    nodes = (
+        links.selectExpr("stack(2, 'supplier', supplier, 'agency', agency) AS (node_type, node_id)", "weight")
+        .groupBy("node_type", "node_id")
+        .agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
     )
-    n_nodes = max(steps.select("node").distinct().count(), 1)
-    scores = steps.groupBy("node").agg(F.expr("count(*) AS degree"), F.lit(1 / n_nodes).alias("score"))
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    for side in _SIDES:
+        ends = nodes.where(f"node_type = '{side}'").selectExpr("node_id", "node", "strength")
+        links = skew_safe_join(links, ends.toDF(side, f"{side}_node", f"{side}_strength"), side)
+    both_ways = """stack(2,
+        supplier_node, agency_node, weight / supplier_strength,
+        agency_node, supplier_node, weight / agency_strength
+    ) AS (node, neighbour, chance)"""
+    steps, n_nodes = materialize(links.selectExpr(both_ways), "steps"), max(nodes.count(), 1)
+
+    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
     receiver = F.expr("neighbour AS node")
-    received = (
-        F.expr("count(*) AS degree"),
-        ((1 - damping) / n_nodes + damping * F.expr("sum(score * chance)")).alias("score"),
-    )
+    received = ((1 - damping) / n_nodes + damping * F.expr("sum(score * chance)")).alias("score")
     for done in range(iterations):
-        if done and done % 5 == 0:
+        if done and done % _UPDATES_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
-        scores = skew_safe_join(steps, scores, "node").groupBy(receiver).agg(*received)
-    return scores.selectExpr(
-        "IF(node LIKE 's%', 'supplier', 'agency') AS node_type", "substr(node, 2) AS node_id", "degree", "score"
-    )
+        scores = skew_safe_join(steps, scores, "node").groupBy(receiver).agg(received)
+    return nodes.join(scores, "node").select("node_type", "node_id", "degree", "score")
 
 
 def procurement_communities(mei: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -92,8 +96,10 @@ def procurement_communities(mei: DataFrame, min_gain: float = 0.02) -> DataFrame
     One row per node: its contracts, its community (named after its busiest agency), that community's numbers of
     agencies and suppliers, and ``internal_share``, the part of the members' contracts that stay inside it.
     """
-    links = trade_links(mei)
-    total = links.agg(F.sum("weight")).first()[0] or 1
+    links = plain = trade_links(mei)
+    for side in _SIDES:
+        links = skew_safe_join(links, plain.groupBy(side).agg(F.expr(f"sum(weight) AS {side}_strength")), side)
+    links, total = materialize(links, "weighed-links"), plain.agg(F.sum("weight")).first()[0] or 1
     agencies = links.groupBy("agency").agg(F.expr("agency AS community"), F.expr("sum(weight) AS strength"))
     modularity = -1.0
     while True:
@@ -148,7 +154,7 @@ def _trade_between(links: DataFrame, suppliers: DataFrame, agencies: DataFrame)
 
 
 def _mergers(trade: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
-    """``community, partner``: the communities whose best partner is larger than they are and stays where it is."""
+    """``community, partner``: each community whose best partner is larger joins it, or the one that it joins."""
     sized = skew_safe_join(trade.where("community != partner"), volumes.select("community", "volume"), "community")
     sized = skew_safe_join(sized, volumes.selectExpr("community AS partner", "volume AS partner_volume"), "partner")
     wishes = (
@@ -160,4 +166,5 @@ def _mergers(trade: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
         .selectExpr("community", "best.partner")
     )
     wishes = materialize(wishes, "mergers")
-    return skew_safe_join(wishes, wishes.selectExpr("community AS partner"), "partner", "left_anti")
+    onward = skew_safe_join(wishes, wishes.toDF("partner", "further"), "partner", "left")
+    return onward.selectExpr("community", "coalesce(further, partner) AS partner")

@@ -98,9 +98,8 @@ def mei_periods(tax_options: DataFrame) -> DataFrame:
 def participation_at_signing(current: DataFrame, tax_options: DataFrame) -> DataFrame:
     """Contracts by whether their supplier was an MEI on the signing day, and whether it is one now."""
     # Disjoint periods are as bounded as the calendar, and as one list per root they cannot multiply contracts.
-    periods = (
-        mei_periods(tax_options).groupBy("cnpj_root").agg(F.expr("collect_list(struct(mei_from, mei_until)) AS periods"))
-    )
+    by_root = mei_periods(tax_options).groupBy("cnpj_root")
+    periods = by_root.agg(F.expr("collect_list(struct(mei_from, mei_until)) AS periods"))
     rooted = current.withColumn("cnpj_root", root_of(F.col("fornecedor_cnpj")))
     was_mei = "exists(periods, p -> data_assinatura BETWEEN p.mei_from AND p.mei_until) IS TRUE AS mei_at_signing"
     groups = (

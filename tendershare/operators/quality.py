@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tendershare.functions.identifiers import LEGAL_ENTITY, NATURAL_PERSON, has_person_type, root_of, with_check_digits
 from tendershare.operators.joins import skew_safe_join
-from tendershare.operators.registry import filter_mei_option, has_status, with_cnpj, with_padded_root
+from tendershare.operators.registry import has_status, root_counts, with_cnpj, with_padded_root
 from tendershare.operators.totals import as_doubles, tally
 from tendershare.operators.unions import union_shards
 
@@ -44,25 +44,22 @@ def registry_key_audit(companies: DataFrame, establishments: DataFrame, tax_opti
         "repeated_keys": "int(key IS NOT NULL AND copies > 1)",
         "conflicting_keys": "int(key IS NOT NULL AND conflicts)",
     }
-    # At most three rows per root are left, so the window is tiny even for a company with countless branches.
-    per_root = (
-        per_key.groupBy("source", "cnpj_root")
-        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in measures.items()))
-        .selectExpr("*", "collect_list(source) OVER (PARTITION BY cnpj_root) AS sources")
-    )
-    parent = f"CASE source {' '.join(f'WHEN {child!r} THEN {name!r}' for child, name in _PARENTS.items())} END"
-    audited = per_root.selectExpr(
-        "source AS table_name",
-        *measures,
-        f"IF(cnpj_root IS NULL OR array_contains(sources, {parent}), 0, n_rows) AS orphan_rows",
-    )
-    every_table = companies.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(_PARENTS))).alias("table_name"))
-    return (
-        audited.unionByName(every_table, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*measures, "orphan_rows")))
+    per_root = per_key.groupBy("cnpj_root").agg(
+        *(
+            F.expr(f"sum(IF(source = '{table}', {value}, 0)) AS {table}_{name}")
+            for table in _PARENTS
+            for name, value in measures.items()
+        )
     )
 
+    def totals(table: str) -> str:
+        orphans = f"IF(cnpj_root IS NOT NULL AND {_PARENTS[table]}_n_rows = 0, {table}_n_rows, 0)"
+        sums = (f"coalesce(sum({value}), 0)" for value in (*(f"{table}_{name}" for name in measures), orphans))
+        return f"struct('{table}', {', '.join(sums)})"
+
+    audits = per_root.selectExpr(f"array({', '.join(map(totals, _PARENTS))}) AS audits")
+    return audits.selectExpr("inline(audits)").toDF("table_name", *measures, "orphan_rows")
+
 
 def contract_exclusion_reasons(
     contracts: DataFrame, companies: DataFrame, establishments: DataFrame, tax_options: DataFrame
@@ -73,19 +70,13 @@ def contract_exclusion_reasons(
     """
     by_supplier = tally(contracts, _unusable_supplier().alias("unusable"), F.expr("fornecedor_cnpj AS cnpj"))
     known = with_cnpj(establishments).groupBy("cnpj").agg(F.bool_or(has_status().eqNullSafe(True)).alias("is_active"))
-    roots = (
-        with_padded_root(companies)
-        .selectExpr("cnpj_root", "true AS has_company", "false AS has_option")
-        .union(with_padded_root(filter_mei_option(tax_options)).selectExpr("cnpj_root", "false", "true"))
-        .groupBy("cnpj_root")
-        .agg(F.expr("any(has_company) AS has_company"), F.expr("any(has_option) AS has_option"))
-    )
+    roots = root_counts(companies, tax_options)
     located = by_supplier.join(known, "cnpj", "left").withColumn("cnpj_root", root_of(F.col("cnpj")))
     reason = """CASE
         WHEN unusable IS NOT NULL THEN unusable
         WHEN is_active IS NULL THEN 'unknown_establishment'
-        WHEN has_company IS NOT TRUE THEN 'no_company'
-        WHEN NOT has_option THEN 'not_mei'
+        WHEN coalesce(n_companies, 0) = 0 THEN 'no_company'
+        WHEN n_options = 0 THEN 'not_mei'
         WHEN NOT is_active THEN 'inactive'
         ELSE 'matched'
     END AS reason"""
@@ -94,11 +85,10 @@ def contract_exclusion_reasons(
 
 def supplier_check_digit_audit(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """The supplier ids whose check digits are wrong, and whether the corrected id belongs to an active MEI."""
-    wrong = (
-        tally(valid, "fornecedor_cnpj")
-        .withColumn("corrected_cnpj", with_check_digits(F.col("fornecedor_cnpj")))
-        .where("corrected_cnpj != fornecedor_cnpj")
-    )
+    # As a generated column the correction is worked out once per id; a plain one is pushed down to every contract.
+    corrected = F.explode(F.array(with_check_digits(F.col("fornecedor_cnpj"))))
+    wrong = tally(valid, "fornecedor_cnpj").withColumn("corrected_cnpj", corrected)
+    wrong = wrong.where("corrected_cnpj != fornecedor_cnpj")
     ids = registry.selectExpr("cnpj AS corrected_cnpj", "true AS is_listed").distinct()
     return wrong.join(ids, "corrected_cnpj", "left").selectExpr(
         "fornecedor_cnpj",
@@ -128,7 +118,10 @@ def agency_data_quality(contracts: DataFrame) -> DataFrame:
     partial = (
         contracts.withColumns(faults)
         .groupingSets([[agency, contract], [agency, name]], agency, contract, name)
-        .agg(F.expr("grouping(numero_controle) = 1 AS by_name"), *(F.expr(f"{n} AS {as_}") for as_, n in counts.items()))
+        .agg(
+            F.expr("grouping(numero_controle) = 1 AS by_name"),
+            *(F.expr(f"{aggregate} AS {count}") for count, aggregate in counts.items()),
+        )
     )
     totals = partial.groupBy("orgao_cnpj").agg(
         F.expr("count(numero_controle) AS n_contracts"),

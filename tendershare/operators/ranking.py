@@ -47,7 +47,7 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return rows.withColumn("position", position).where(f"position <= {k:d}")
 
 
-def rank_per_group(rows: DataFrame, group: Sequence[str], count: str, tie: str, slices: int = 64) -> DataFrame:
+def rank_per_group(rows: DataFrame, group: Sequence[str], count: str, tie: str, slices: int = 256) -> DataFrame:
     """Give every row its ``position`` in its non-null group, by ``count`` descending, however large the group.
 
     Rows are numbered within hashed slices of equal count and shifted by the sizes of the slices before theirs, so

@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tendershare.operators.contracts import mei_contracts, normalize_contracts, valid_contracts
-from tendershare.operators.joins import skew_safe_join
+from tendershare.operators.joins import sieve, skew_safe_join
 from tendershare.session import concurrently
 from tendershare.sources import portal
 from tendershare.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_SMALL_REGISTRY, _FILES_LOGGED = 20_000, 20
+
 
 def land_contracts(warehouse: Warehouse, responses: DataFrame, days: tuple[date, date] | None = None) -> int:
     """Replace the JSON Lines output ``landed_contracts`` and return how many contracts it holds.
@@ -39,10 +41,10 @@ def stage_contracts(warehouse: Warehouse, landed_dir: str, refuse_broken_files:
     takes a pass of its own. Without ``refuse_broken_files`` that pass is saved and a broken line fails the job.
     """
     lines = portal.read_json_lines(warehouse.spark, landed_dir)
-    if refuse_broken_files and warehouse.replace_table(portal.broken_files(lines), "refused_files"):
+    if refuse_broken_files and (n_refused := warehouse.replace_table(portal.broken_files(lines), "refused_files")):
         refused = warehouse.read_table("refused_files")
-        for file in refused.toLocalIterator():
-            log.warning("Refused %s: %d line(s) are not complete JSON objects", file.file_name, file.n_broken_lines)
+        names = ", ".join(file.file_name for file in refused.take(_FILES_LOGGED))
+        log.warning("Refused %s for broken lines; the table refused_files names all %d", names, n_refused)
         lines = skew_safe_join(lines, refused, "file_name", "left_anti")
     return warehouse.replace_table(normalize_contracts(portal.parse_contracts(lines)), "contracts")
 
@@ -55,6 +57,10 @@ def store_valid_contracts(warehouse: Warehouse, contracts: DataFrame) -> int:
     return n_valid
 
 
-def store_mei_contracts(warehouse: Warehouse, contracts: DataFrame, registry: DataFrame, cnaes: DataFrame) -> int:
-    """Replace ``mei_contracts`` and return its row count."""
-    return warehouse.replace_table(mei_contracts(valid_contracts(contracts), registry, cnaes), "mei_contracts")
+def store_mei_contracts(warehouse: Warehouse, contracts: DataFrame, cnaes: DataFrame) -> int:
+    """Replace ``mei_contracts`` with the matches against the stored ``active_mei``, and return their number."""
+    valid, registry = valid_contracts(contracts), warehouse.read_table("active_mei")
+    # Contract rows are wide and most have no match, so they are sifted before a join that would shuffle them.
+    if (n_suppliers := registry.count()) > _SMALL_REGISTRY:
+        valid = sieve(valid, "fornecedor_cnpj", registry.select("cnpj"), n_suppliers)
+    return warehouse.replace_table(mei_contracts(valid, registry, cnaes), "mei_contracts")

@@ -26,8 +26,9 @@ def update_daily_series(warehouse: Warehouse, batch: DataFrame, suppliers: DataF
 
     ``suppliers`` is ``distinct_suppliers`` of the registry, and should stay the same for the life of the series.
     """
-    ledger = Ledger(warehouse, "daily_contributions", tracked=("dia", "is_mei", "valor_global"))
-    ledger.merge(flag_mei(batch, suppliers).selectExpr("numero_controle", "atualizado_em", "dia", "is_mei", "valor_global"))
+    tracked = ("dia", "is_mei", "valor_global")
+    ledger = Ledger(warehouse, "daily_contributions", tracked)
+    ledger.merge(flag_mei(batch, suppliers).selectExpr("numero_controle", "atualizado_em", *tracked))
     ledger.update_totals("daily_totals", ["dia", "is_mei"])
     return warehouse.read_table("daily_totals").where("is_mei").drop("is_mei")
 

@@ -1,6 +1,6 @@
 """Upserts that write only what changed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,8 @@ from tendershare.operators.contracts import latest_versions
 from tendershare.operators.totals import tally, weighted
 from tendershare.sources.warehouse import Warehouse
 
+_KEY = "numero_controle"
+
 
 class Ledger:
     """A stored table with one current row per contract, kept as a log that is only appended to.
@@ -24,31 +26,40 @@ class Ledger:
     def last_merge(self) -> int:
         return self.warehouse.version(self.name)
 
-    def merge(self, batch: DataFrame) -> int:
-        """Store the batch's new contracts and strictly later versions, all or nothing. Returns how many."""
+    def merge(self, batch: DataFrame, position: int | None = None, combine: Mapping[str, str] | None = None) -> int:
+        """Store the batch's new contracts and strictly later versions, all or nothing. Returns how many.
+
+        ``combine`` first recomputes columns of an incoming row, by SQL that may refer to the stored ``previous``.
+        """
         version, merges = self._version, self.last_merge()
-        incoming, previous = latest_versions(batch, version=version), f"struct({', '.join((version, *self._tracked))})"
+        incoming = latest_versions(batch, version=version)
+        previous = f"struct({', '.join((version, *self._tracked))})"
         if not merges:
             entries = incoming.selectExpr("*", f"IF(false, {previous}, NULL) AS previous", "1 AS merge_number")
-            return self.warehouse.append_table(entries, self.name)
+            return self.warehouse.append_table(entries, self.name, position)
         log = self.warehouse.read_table(self.name)
-        touched = log.join(batch.select("numero_controle").distinct(), "numero_controle", "left_semi")
-        stored = latest_versions(touched, version=version).selectExpr("numero_controle", f"{previous} AS previous")
-        winners = incoming.join(stored, "numero_controle", "left").where(f"({version} <= previous.{version}) IS NOT TRUE")
-        entries = winners.selectExpr("*", f"{merges + 1} AS merge_number").selectExpr(*log.columns)
-        return self.warehouse.append_table(entries, self.name)
+        touched = log.join(batch.select(_KEY).distinct(), _KEY, "left_semi")
+        stored = latest_versions(touched, version=version).selectExpr(_KEY, f"{previous} AS previous")
+        changed = {"merge_number": f"{merges + 1}", **(combine or {})}
+        entries = (
+            incoming.join(stored, _KEY, "left")
+            .selectExpr(*(f"{changed.get(name, name)} AS {name}" for name in log.columns))
+            .where(f"previous IS NULL OR {version} > previous.{version}")
+        )
+        return self.warehouse.append_table(entries, self.name, position)
 
     def current(self) -> DataFrame:
         """Each contract's current row, with the ``action`` that the last merge took: inserted, updated or kept."""
         log = self.warehouse.read_table(self.name)
-        superseded = log.selectExpr("numero_controle", f"previous.{self._version}").dropna()
+        superseded = log.selectExpr(_KEY, f"previous.{self._version}").dropna()
         action = f"IF(merge_number < {self.last_merge()}, 'kept', IF(previous IS NULL, 'inserted', 'updated'))"
-        return log.join(superseded, superseded.columns, "left_anti").selectExpr(*log.columns[:-2], f"{action} AS action")
+        rows = log.join(superseded, superseded.columns, "left_anti")
+        return rows.selectExpr(*log.columns, f"{action} AS action").drop("previous", "merge_number")
 
     def changes(self, after_merge: int = 0) -> DataFrame:
         """The tracked columns of rows that later merges added (``sign`` 1) and superseded (``sign`` -1)."""
         added, superseded = ", ".join(self._tracked), ", ".join(f"previous.{name}" for name in self._tracked)
-        entries = self.warehouse.read_table(self.name, after_version=after_merge)
+        entries = self.warehouse.read_table(self.name, after_version=after_merge).where(f"merge_number > {after_merge}")
         both = f"stack(2, 1, {added}, IF(previous IS NULL, 0, -1), {superseded}) AS (sign, {added})"
         return entries.selectExpr(both).where("sign != 0")
 

@@ -9,21 +9,30 @@ from tendershare.errors import EmptyTableError
 from tendershare.operators.kpis import KPI_TABLES, kpi_tables
 from tendershare.operators.reports import SECTIONS, report_manifest, report_sections
 from tendershare.plans.contracts import stage_contracts, store_mei_contracts, store_valid_contracts
+from tendershare.plans.registry import REGISTRY_SOURCES, build_registry
 from tendershare.session import concurrently
+from tendershare.sources.dataset import Dataset
 from tendershare.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def publish_kpis_from_lines(warehouse: Warehouse, landed_dir: str, registry: DataFrame, cnaes: DataFrame) -> None:
-    """Stage, validate and match landed JSON Lines, then replace the five KPI tables."""
-    stage_contracts(warehouse, landed_dir)
+def publish_kpis_from_lines(warehouse: Warehouse, landed_dir: str, source: Dataset | Warehouse) -> None:
+    """Match landed JSON Lines with the registry tables of ``source``, then replace the five KPI tables."""
+    source.require(*REGISTRY_SOURCES, "cnaes")
+    concurrently(
+        warehouse.spark,
+        {
+            "registry": lambda: build_registry(warehouse, source),
+            "staged": lambda: stage_contracts(warehouse, landed_dir),
+        },
+    )
     contracts = warehouse.read_table("contracts")
     concurrently(
         warehouse.spark,
         {
             "valid": lambda: store_valid_contracts(warehouse, contracts),
-            "matched": lambda: store_mei_contracts(warehouse, contracts, registry, cnaes),
+            "matched": lambda: store_mei_contracts(warehouse, contracts, source.read_table("cnaes")),
         },
     )
     publish_kpis(warehouse)

@@ -28,7 +28,8 @@ from tendershare.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 PHASES = ("load", "prepare", "match", "kpis", "report")
-TABLES = (*(kind.table for kind in SHARD_KINDS), "active_mei", "contracts", "valid_contracts", "mei_contracts", *KPI_TABLES)
+CONTRACT_TABLES = ("contracts", "valid_contracts", "mei_contracts")
+TABLES = (*(kind.table for kind in SHARD_KINDS), "active_mei", *CONTRACT_TABLES, *KPI_TABLES)
 
 STARTED, SUCCEEDED, FAILED, UNFINISHED = "started", "succeeded", "failed", "unfinished"
 
@@ -57,7 +58,9 @@ def refresh(
     steps = {
         "load": {
             **{f"import {k.table}": partial(registry.import_shards, warehouse, registry_dir, k) for k in kinds},
-            "land contracts": lambda: contracts.land_contracts(warehouse, read_responses(spark, contracts_path), window),
+            "land contracts": lambda: contracts.land_contracts(
+                warehouse, read_responses(spark, contracts_path), window
+            ),
         },
         "prepare": {
             "build registry": lambda: registry.build_registry(warehouse, warehouse, codes),
@@ -67,9 +70,7 @@ def refresh(
         },
         "match": {
             "validate contracts": lambda: contracts.store_valid_contracts(warehouse, read("contracts")),
-            "match contracts": lambda: contracts.store_mei_contracts(
-                warehouse, read("contracts"), read("active_mei"), read("cnaes")
-            ),
+            "match contracts": lambda: contracts.store_mei_contracts(warehouse, read("contracts"), read("cnaes")),
         },
         "kpis": {"publish KPIs": lambda: publishing.publish_kpis(warehouse)},
         "report": {"publish report": lambda: publishing.publish_report(warehouse, as_of)},

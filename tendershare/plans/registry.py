@@ -72,9 +72,8 @@ def audit_landing(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     )
     outcomes = materialize(load_audits.record_outcomes(union_shards(scans)), "record-outcomes")
     warehouse.replace_table(load_audits.rejected_records(outcomes), "rejected_records")
-    listing = pa.table(
-        {"file_name": [f.file_name for f in files], "kind": [kind.table if kind else "ignored" for kind in kinds.values()]}
-    )
+    tables = [kind.table if kind else "ignored" for kind in kinds.values()]
+    listing = pa.table({"file_name": [file.file_name for file in files], "kind": tables})
     return load_audits.registry_load_audit(spark.createDataFrame(listing, "file_name string, kind string"), outcomes)
 
 

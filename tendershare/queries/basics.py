@@ -10,7 +10,7 @@ from tendershare.plans import registry as registry_jobs
 from tendershare.queries.inputs import Inputs, scratch_warehouse
 from tendershare.sources import portal, registry_files, shards
 from tendershare.sources.landing import list_files
-from tendershare.sources.schemas import CNAES, COMPANIES, TAX_OPTIONS
+from tendershare.sources.schemas import CNAES, COMPANIES
 
 # Reading and writing
 
@@ -63,7 +63,7 @@ def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_contract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract of the portal's responses as a JSON text of its own."""
-    return portal.read_contract_pages(Inputs(spark, data_dir).read_table("contract_pages"))
+    return portal.read_contract_pages(Inputs(spark, data_dir).responses)
 
 
 def write_contracts_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,8 @@ def supplier_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_supplier_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its cleaned supplier id, which is null for those that the KPIs leave out."""
-    return Inputs(spark, data_dir).contracts.select("numero_controle", "tipo_pessoa", "ni_fornecedor", "fornecedor_cnpj")
+    records = Inputs(spark, data_dir).contracts
+    return records.select("numero_controle", "tipo_pessoa", "ni_fornecedor", "fornecedor_cnpj")
 
 
 def publication_day(spark: SparkSession, data_dir: str) -> DataFrame:

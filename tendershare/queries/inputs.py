@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendershare.operators import contracts, registry
 from tendershare.operators.totals import tally
 from tendershare.plans.registry import REGISTRY_SOURCES
-from tendershare.session import TUNING, scratch_folder, set_defaults
+from tendershare.session import TUNING, scratch_folder, set_defaults, spread
 from tendershare.sources.dataset import Dataset
 from tendershare.sources.landing import land_files, land_lines
 from tendershare.sources.warehouse import Warehouse
@@ -48,6 +48,10 @@ class Inputs(Dataset):
     def prior_registry(self) -> DataFrame:
         return registry.counted_mei(*map(self.read_table, ("companies", "establishments_prior", "tax_options_prior")))
 
+    @cached_property
+    def responses(self) -> DataFrame:
+        return spread(self.read_table("contract_pages"))
+
     @cached_property
     def contracts(self) -> DataFrame:
         return contracts.normalize_contracts(self.read_table("contracts"))

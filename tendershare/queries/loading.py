@@ -8,7 +8,7 @@ from tendershare.operators import load_audits
 from tendershare.operators.contracts import WINDOW_DAYS, normalize_contracts
 from tendershare.plans import contracts, registry
 from tendershare.queries.inputs import RUN_DATE, Inputs, scratch_warehouse
-from tendershare.session import scratch_folder
+from tendershare.session import scratch_folder, spread
 from tendershare.sources import portal, schemas, shards
 from tendershare.sources.landing import list_files
 
@@ -71,7 +71,7 @@ def establishment_layout_profile(spark: SparkSession, data_dir: str) -> DataFram
 def land_contract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the contracts of the portal's responses as JSON Lines, and show what was landed."""
     warehouse = scratch_warehouse(spark)
-    contracts.land_contracts(warehouse, Inputs(spark, data_dir).read_table("contract_pages"))
+    contracts.land_contracts(warehouse, Inputs(spark, data_dir).responses)
     landed = normalize_contracts(portal.parse_contracts(warehouse.read_table("landed_contracts")))
     return landed.selectExpr("_response_id AS response_id", "_position AS position", *_LANDED_COLUMNS)
 
@@ -85,18 +85,18 @@ def stage_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which collections from the portal reached their end, and which fetched contracts twice."""
-    return load_audits.collection_run_audit(Inputs(spark, data_dir).read_table("contract_pages"))
+    return load_audits.collection_run_audit(Inputs(spark, data_dir).responses)
 
 
 def collection_coverage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Which days of the last six months a finished collection covers, and so which must be collected again."""
-    responses = Inputs(spark, data_dir).read_table("contract_pages")
+    responses = Inputs(spark, data_dir).responses
     return load_audits.collection_coverage(responses, as_of - timedelta(WINDOW_DAYS), as_of)
 
 
 def contract_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that occurs in the landed JSON, by type, to notice when the portal changes its format."""
-    lines = Inputs(spark, data_dir).read_table("contract_lines")
+    lines = spread(Inputs(spark, data_dir).read_table("contract_lines"))
     return load_audits.contract_field_inventory(lines.withColumnRenamed("json_text", "document"))
 
 

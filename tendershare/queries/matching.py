@@ -31,7 +31,8 @@ def valid_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mei_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the contracts of active micro-entrepreneurs, with each supplier's name, place and activity."""
     data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    contracts.store_mei_contracts(warehouse, data.contracts, data.named_registry, data.read_table("cnaes"))
+    registry.build_registry(warehouse, data)
+    contracts.store_mei_contracts(warehouse, data.contracts, data.read_table("cnaes"))
     return warehouse.read_table("mei_contracts").selectExpr(
         "numero_controle", *_VALID_COLUMNS, "orgao_razao", "mei_razao_social", *_SUPPLIER_COLUMNS, "mei_cnae_descricao"
     )

@@ -17,8 +17,7 @@ from tendershare.sources.landing import list_files
 def publish_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed JSON Lines and the registry to the five stored KPI tables, returned as one long table."""
     data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    registry, cnaes = data.named_registry, data.read_table("cnaes")
-    publishing.publish_kpis_from_lines(warehouse, data.unpack("contract_lines"), registry, cnaes)
+    publishing.publish_kpis_from_lines(warehouse, data.unpack("contract_lines"), data)
     return stack_kpis(publishing.read_kpis(warehouse))
 
 

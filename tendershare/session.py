@@ -18,6 +18,8 @@ TUNING = {
     # Split a join partition once it is twice the median, instead of five times and 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Sizes estimated from compressed files can be ten times too low, so they justify a broadcast only if tiny.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
     # Broadcast a side that is measured at run time to be this small, and hash it instead of sorting it if each of its
     # partitions is. Anything larger is joined by sort and merge.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
@@ -75,6 +77,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Give every core a part of a scan that has fewer splits than that. For rows that are costly to process."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions together. Waits for all of them, then raises the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -69,7 +69,7 @@ def _expand(archive_uri: str, storage: fs.FileSystem, folder: str) -> list[dict]
                 if not 0 <= member.header_offset < file.size():
                     raise zipfile.BadZipFile(f"{name} lies outside the archive")
                 target = f"{folder}/{disk_name(name)}"
-                drafts[target] = draft_beside(target)
+                drafts[target] = draft_beside(storage, target)
                 with storage.open_output_stream(drafts[target], compression=None) as out:
                     outcomes.append({"member_name": name, "status": EXPANDED, **_copy(archive, member, out)})
         except _DAMAGE as damage:

@@ -21,6 +21,8 @@ from tendershare.sources.folders import Folder
 
 # On disk, whatever follows this mark is not part of the file's name. It numbers the pieces of a text file.
 PIECE_MARK = "@@"
+# A name too long for one path segment continues in a subfolder after this mark.
+CONTINUATION, _SEGMENT_LENGTH = "@-/-", 200
 
 
 class LandedFile(NamedTuple):
@@ -31,14 +33,15 @@ class LandedFile(NamedTuple):
 
 
 def disk_name(file_name: str) -> str:
-    """``file_name`` as one path segment that Spark does not take for a hidden file."""
+    """``file_name`` as a relative path that stays inside its folder and that Spark does not take for hidden."""
     encoded = quote(file_name, safe="") or PIECE_MARK
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
+    visible = f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
+    return CONTINUATION.join(visible[n : n + _SEGMENT_LENGTH] for n in range(0, len(visible), _SEGMENT_LENGTH))
 
 
 def file_name_of(path: str) -> str:
     """The name under which the file at ``path`` was landed."""
-    return unquote(path.rpartition("/")[2].partition(PIECE_MARK)[0])
+    return unquote(path.replace(CONTINUATION, "").rpartition("/")[2].partition(PIECE_MARK)[0])
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -49,9 +52,12 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def draft_beside(path: str) -> str:
+def draft_beside(storage: fs.FileSystem, path: str) -> str:
     """A hidden path in the same folder, to be renamed to ``path`` once it is complete."""
-    return f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+    folder = path.rpartition("/")[0]
+    if CONTINUATION in path:
+        storage.create_dir(folder)
+    return f"{folder}/.{uuid.uuid4().hex}.draft"
 
 
 def list_files(spark: SparkSession, folder: str) -> list[LandedFile]:
@@ -117,7 +123,7 @@ def _create(spark: SparkSession, folder: str) -> str:
 
 @contextmanager
 def _whole_file(storage: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    draft = draft_beside(path)
+    draft = draft_beside(storage, path)
     with storage.open_output_stream(draft, compression=None, buffer_size=1 << 20) as out:
         yield out
     storage.move(draft, path)

@@ -10,7 +10,8 @@ from tendershare.errors import MissingInputError
 from tendershare.functions.dates import publication_day
 from tendershare.functions.documents import add_fields, is_json_object, objects_under, parse_object
 from tendershare.functions.identifiers import supplier_cnpj
-from tendershare.sources.landing import PIECE_MARK, list_files
+from tendershare.session import spread
+from tendershare.sources.landing import CONTINUATION, PIECE_MARK, list_files
 from tendershare.sources.schemas import CONTRACT_FIELDS, TABLES
 from tendershare.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     elif all(name.endswith(".json") for name in names):
         bodies = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).toDF("body")
     else:
-        return spark.read.schema(TABLES["contract_pages"]).parquet(str(path))
+        return spread(spark.read.schema(TABLES["contract_pages"]).parquet(str(path)))
     return bodies.selectExpr("xxhash64(body) AS response_id", f"{HTTP_OK} AS http_status", "body")
 
 
@@ -109,9 +110,9 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     if not list_files(spark, path):
         raise MissingInputError(f"No landed contracts in {path}")
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(r"value RLIKE '\\S'")
-    # Spark reports the name URL-encoded, on top of the encoding that it has on disk. A plus is never a space.
-    on_disk = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    encoded = f"substring_index({on_disk}, '{PIECE_MARK}', 1)"
+    # Spark reports the path URL-encoded, on top of the encoding that the name has on disk. A plus is never a space.
+    reported = f"substring_index(replace(_metadata.file_path, '{CONTINUATION}', ''), '/', -1)"
+    encoded = f"substring_index(url_decode(replace({reported}, '+', '%2B')), '{PIECE_MARK}', 1)"
     name = f"coalesce(try_url_decode(replace({encoded}, '+', '%2B')), {encoded})"
     return lines.selectExpr(f"{name} AS file_name", "value AS document")
 

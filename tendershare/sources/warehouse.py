@@ -7,7 +7,7 @@ now make up the table::
     <root>/<table>/data-<id>/...           ordinary Spark output
     <root>/<table>/_commits/00000002.json  the highest number is the current version
 
-A stopped write is never seen by readers. Nothing is deleted; retention is left to the storage's own rules.
+A stopped write is never seen by readers. Nothing is deleted here; ``stale_folders`` tells what may be.
 """
 
 import logging
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendershare.errors import MissingTableError
+from tendershare.errors import MissingTableError, TenderShareError
 from tendershare.session import concurrently
 from tendershare.sources.folders import Folder, Journal
 
@@ -60,6 +60,12 @@ class Warehouse:
         """The folders that hold the table's current files, for readers outside this class."""
         return [f"{self.folder.uri}/{part['path']}" for part in self._current(name)["parts"]]
 
+    def stale_folders(self, name: str) -> list[str]:
+        """The data folders of earlier versions and of stopped writes. Remove them only while no job uses the table."""
+        live = {part["path"].split("/")[1] for part in self._current(name)["parts"]}
+        folders = (folder for folder in self.folder.names(name) if folder.startswith("data-"))
+        return [f"{self.folder.uri}/{name}/{folder}" for folder in folders if folder not in live]
+
     def read_table(self, name: str, partitions: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
         """The table as of now, or only some partitions of it, or only the rows added after a version."""
         commit = self._current(name)
@@ -100,6 +106,14 @@ class Warehouse:
         """Drop the ``replaced`` partitions and add ``rows``, in one step. Other partitions are not rewritten."""
         return self._write(rows, name, lambda part: part["partition"] not in replaced, partition, position)
 
+    def compact(self, name: str) -> int:
+        """Rewrite a table that many small appends have built into a few large files. Its rows and position stay."""
+        commit = self._current(name)
+        if any(part["partition"] for part in commit["parts"]):
+            raise TenderShareError(f"{name} is partitioned; replace its partitions instead")
+        rows = self.read_table(name).hint("rebalance")
+        return self.replace_table(rows, name, position=commit["position"], file_format=commit["format"])
+
     def _write(
         self,
         rows: DataFrame,

@@ -16,9 +16,10 @@ from tendershare.operators.totals import tally, weighted, with_shares
 from tendershare.plans.ledger import Ledger, add_to_totals
 from tendershare.session import materialize
 from tendershare.sources.warehouse import Warehouse
-from tendershare.streaming.sink import start
+from tendershare.streaming.sink import computed, start
 
 _CONTRIBUTION = ("numero_controle", "atualizado_em", "fornecedor_cnpj", "dia", "valor_global")
+_LATEST = ("atualizado_em", "fornecedor_cnpj", "valor_global")
 
 
 def track_daily_series(
@@ -72,30 +73,39 @@ def weekly_participation(warehouse: Warehouse) -> DataFrame:
 
 def versions_ledger(warehouse: Warehouse) -> Ledger:
     """The table of ``track_versions``. A contract's row is newer exactly when it has seen more versions."""
-    return Ledger(warehouse, "contract_versions", version="n_versions")
+    return Ledger(warehouse, "contract_versions", (*_LATEST, "first_version_at"), version="n_versions")
 
 
 def track_versions(contracts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each contract's latest version, and the number and first time of its versions, in ``versions_ledger``."""
     ledger = versions_ledger(warehouse)
-    summaries = (
-        contracts.selectExpr("numero_controle", "atualizado_em", "fornecedor_cnpj", "valor_global")
-        .dropDuplicates(["numero_controle", "atualizado_em"])
-        .groupBy("numero_controle")
-        .agg(
-            F.expr("max(atualizado_em) AS atualizado_em"),
-            F.expr("min(atualizado_em) AS first_version_at"),
-            F.expr("count(*) AS n_versions"),
-            F.expr("max_by(fornecedor_cnpj, atualizado_em) AS fornecedor_cnpj"),
-            F.expr("max_by(valor_global, atualizado_em) AS valor_global"),
-        )
+    # A version is new if it has been seen in one micro-batch only. Unlike ``dropDuplicates``, an aggregation
+    # combines copies before the shuffle, so a flood of them does not meet in one task.
+    new_versions = (
+        contracts.withColumn("batch_time", F.current_timestamp())
+        .groupBy("numero_controle", *_LATEST)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
     )
+    with_stored = {
+        **{name: f"IF(previous.atualizado_em > atualizado_em, previous.{name}, {name})" for name in _LATEST},
+        "first_version_at": "least(previous.first_version_at, first_version_at)",
+        "n_versions": "coalesce(previous.n_versions, 0) + n_versions",
+    }
 
     def store(batch: DataFrame, number: int) -> None:
-        # The merge reads its input twice, while the stream's state must advance only once.
-        ledger.merge(materialize(batch, "changed-contracts"))
-
-    return start(summaries, warehouse, ledger.name, store, interval)
+        with computed(batch) as versions:
+            if warehouse.position(ledger.name) < number:
+                summaries = versions.groupBy("numero_controle").agg(
+                    F.expr("max(atualizado_em) AS atualizado_em"),
+                    F.expr("min(atualizado_em) AS first_version_at"),
+                    F.expr("count(*) AS n_versions"),
+                    F.expr("max_by(fornecedor_cnpj, atualizado_em) AS fornecedor_cnpj"),
+                    F.expr("max_by(valor_global, atualizado_em) AS valor_global"),
+                )
+                ledger.merge(summaries, number, with_stored)
+
+    return start(new_versions, warehouse, ledger.name, store, interval)
 
 
 def track_revenue_alerts(

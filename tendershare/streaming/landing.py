@@ -5,32 +5,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tendershare.functions.identifiers import supplier_cnpj
-from tendershare.session import materialize
 from tendershare.sources import portal
 from tendershare.sources.landing import LandedFile, file_name_of
 from tendershare.sources.registry_files import read_shards
 from tendershare.sources.schemas import ESTABLISHMENTS, ShardKind
 from tendershare.sources.warehouse import Warehouse
-from tendershare.streaming.sink import start
+from tendershare.streaming.sink import computed, start
 
-CONTRACT_VERSION = ("numero_controle", "data_atualizacao", "data_publicacao", "valor_global", "fornecedor_cnpj")
+# What tells one version of a contract from another, besides its cleaned supplier id.
+_VERSION_FIELDS = {
+    "numeroControlePNCP": "numero_controle",
+    "dataAtualizacao": "data_atualizacao",
+    "dataPublicacaoPncp": "data_publicacao",
+    "valorGlobal": "valor_global",
+}
+CONTRACT_VERSION = (*_VERSION_FIELDS.values(), "fornecedor_cnpj")
 
 
 def land_pages(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each contract version once to ``landed_versions``, and failed responses to ``set_aside_responses``.
 
     Both travel through one stream, so a response is parsed once. Only the five identifying values enter the state.
+    Repeats within a page are dropped before the shuffle, so no version reaches it more than once per response.
     """
-    fields = ["numeroControlePNCP", "dataAtualizacao", "dataPublicacaoPncp", "valorGlobal", "tipoPessoa", "niFornecedor"]
+    fields = [*_VERSION_FIELDS, "tipoPessoa", "niFornecedor"]
     arrivals = (
         responses.withColumn("documents", portal.page_documents())
         .withColumn("failure", F.when(portal.is_failure(F.expr("documents IS NOT NULL")), F.struct(*responses.columns)))
-        .selectExpr("failure", "explode_outer(documents) AS document")
+        .selectExpr("failure", "explode_outer(array_distinct(documents)) AS document")
         .where("failure IS NOT NULL OR document IS NOT NULL")
         .withColumn("contract", F.from_json("document", portal.contract_schema(fields)))
         .withColumn("fornecedor_cnpj", supplier_cnpj(F.col("contract.tipoPessoa"), F.col("contract.niFornecedor")))
         .selectExpr(
-            *(f"contract.{field} AS {name}" for field, name in zip(fields, CONTRACT_VERSION[:-1])),
+            *(f"contract.{field} AS {name}" for field, name in _VERSION_FIELDS.items()),
             "fornecedor_cnpj",
             "document",
             "failure",
@@ -40,15 +47,14 @@ def land_pages(responses: DataFrame, warehouse: Warehouse, interval: str | None
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        # Computing the batch also commits its state, so that is done even if both tables have it already.
-        new = materialize(batch, "arrivals")
-        outputs = {
-            "landed_versions": new.where("failure IS NULL").select(*CONTRACT_VERSION, "document"),
-            "set_aside_responses": new.where("failure IS NOT NULL").select("failure.*"),
-        }
-        for table, rows in outputs.items():
-            if warehouse.position(table) < number:
-                warehouse.append_table(rows, table, position=number)
+        with computed(batch) as new:
+            outputs = {
+                "landed_versions": new.where("failure IS NULL").select(*CONTRACT_VERSION, "document"),
+                "set_aside_responses": new.where("failure IS NOT NULL").select("failure.*"),
+            }
+            for table, rows in outputs.items():
+                if warehouse.position(table) < number:
+                    warehouse.append_table(rows, table, position=number)
 
     return start(arrivals, warehouse, "landed_versions", store, interval)
 

@@ -1,6 +1,7 @@
 """Starting a stream that writes to a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -38,3 +39,13 @@ def start(
     finally:
         for key in borrowed:
             stream.sparkSession.conf.unset(key)
+
+
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """A stateful micro-batch that can be read several times. Its state advances even if no row is read."""
+    batch.persist().count()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()

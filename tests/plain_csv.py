@@ -19,7 +19,7 @@ def encoding_of(content: bytes) -> str:
 
 
 def text_of(content: bytes, encoding: str | None = None) -> str:
-    return content.decode(encoding or encoding_of(content)).removeprefix("﻿")
+    return content.decode(encoding or encoding_of(content)).removeprefix("\ufeff")
 
 
 def records_of(content: bytes, encoding: str | None = None) -> tuple[list[list[str]], int | None]:

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.operators.contracts import normalize_contracts
+from tendershare.sources.landing import disk_name
 from tendershare.sources.schemas import CONTRACT_FIELDS, TABLES
 
 REGISTRY_SCHEMA = "cnpj string, razao_social string, uf string, municipio string, cnae_principal string"
@@ -43,6 +44,14 @@ def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def land(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        path = folder / disk_name(name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return str(folder)
+
+
 def contract(number, supplier=None, value=None, day="2026-05-01", version=1, **fields) -> dict:
     return {
         "numerocontrolepncp": str(number),
@@ -100,7 +109,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return rows + rng.sample(rows, len(rows) // 10)
 
     def name() -> str | None:
-        letters = list(pick("JOÃO ALVES DA CONCEIÇÃO", "Maria; Doces \"Finos\"", "ANA LIMA", " Oficina São Jorge 12 "))
+        letters = list(pick("JOÃO ALVES DA CONCEIÇÃO", 'Maria; Doces "Finos"', "ANA LIMA", " Oficina São Jorge 12 "))
         for _ in range(pick(0, 0, 1, 2)):
             place = rng.randrange(len(letters))
             letters[place : place + pick(0, 1)] = pick("", "X", "é")
@@ -118,7 +127,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "uf": pick(*["SP"] * 6, "RJ", "sp", "É", None),
             "municipality_code": pick("0001", "0002", None),
             "phone": pick(None, "", "(11) 0000-0000", "1100000000", f"11 {rng.randrange(60)}"),
-            "email": pick(None, " ", "1100000000", f" Loja{rng.randrange(60)}@example.org", f"loja{number}@example.org"),
+            "email": pick(
+                None, " ", "1100000000", f" Loja{rng.randrange(60)}@example.org", f"loja{number}@example.org"
+            ),
         }
 
     def tax_option(number: int) -> dict:
@@ -135,15 +146,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         plain, dotted = f"{firm:08d}0001{firm:02d}", f"00.000.{firm:03d}/0001-{firm:02d}"
         agency = {
             "cnpj": pick(*(f"{rng.randrange(n):014d}" for n in (2, 4, 30)), "00000001000101", None),
-            "razaosocial": pick("Órgão A", " Órgão A\t", " " + "Secretaria " * 7, "Órgão B", None),
+            "razaosocial": pick("Órgão A", " Órgão A\t", "\u00a0" + "Secretaria " * 7, "Órgão B", None),
             "poderid": pick("E", "L", None),
             "esferaid": pick("F", "M", None),
         }
+        unreadable = ("2026-02-30", "10/05/2026", "2026-05", "", None)
         return contract(
             number,
             pick(*[plain] * 8, dotted, dotted, plain[1:], "0" * 14, "１" * 14, "", None),
             pick(*[rng.randrange(1, 9) * 100] * 8, Decimal(rng.randrange(10**9)) / 10**4, 81000, 25000, 0, -50, None),
-            pick(*[f"{published}T23:30:00-03:00"] * 12, str(published), "2026-02-30", "10/05/2026", "2026-05", "", None),
+            pick(*[f"{published}T23:30:00-03:00"] * 12, str(published), *unreadable),
             version,
             tipopessoa=pick(*["PJ"] * 12, "pj", "Pj", " PJ", "PF", "pf", "PE", None),
             nomerazaosocialfornecedor=name(),
@@ -166,8 +178,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "cnpj": row["orgaoentidade"]["cnpj"],
             "razaoSocial": row["orgaoentidade"]["razaosocial"],
         }
-        fields |= pick({}, {}, {"niFornecedor": 12345678000195}, {"extra": {"list": [{"a": 1}], "deep": {"flag": True}}})
-        return json.loads(json.dumps({k: v for k, v in fields.items() if v is not None or pick(True, False)}, default=str))
+        unknown = {"extra": {"list": [{"a": 1}], "deep": {"flag": True}}}
+        fields |= pick({}, {}, {"niFornecedor": 12345678000195}, unknown)
+        written = {field: value for field, value in fields.items() if value is not None or pick(True, False)}
+        return json.loads(json.dumps(written, default=str))
 
     def firms(make) -> list[dict]:
         return sometimes_twice([make(number) for number in [*range(60), *rng.sample(range(64), 12)]])
@@ -180,7 +194,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "tax_options_prior": firms(tax_option),
         "cnaes": [
             {"codigo": "0111301", "descricao": " Cultivo de arroz" + ", milho" * 9},
-            {"codigo": "0111302", "descricao": "  "},
+            {"codigo": "0111302", "descricao": " \u00a0"},
             {"codigo": "0121101", "descricao": None},
         ],
         "contracts": versions(range(900)),
@@ -203,7 +217,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         response(number, body, status, rng.randrange(9), pick(500, 50))
         for number, (body, status) in enumerate([*((page, 200) for page in pages), *odd_answers])
     ]
-    file_names = ("a.jsonl", "_b 1+1.jsonl.gz", "dir/ç%41.jsonl", "")
+    file_names = ("a.jsonl", "_b 1+1.jsonl.gz", "dir/ç%41.jsonl", "", "ç." * 90)
     lines = [(pick(*file_names), json.dumps(item, ensure_ascii=pick(True, False))) for item in documents]
     lines += [("a.jsonl", ""), ("a.jsonl", " \t"), ("a.jsonl", "{\n}"), ("cut", lines[0][1]), ("cut", lines[1][1][:-1])]
     lines += [("list", "[{}]"), ("twice", "{} {}"), ("quotes", "{'a': 1}")]
@@ -222,10 +236,11 @@ def _as_registry_files(tables: dict[str, list[dict]]) -> dict[str, bytes]:
 
     columns = ("cnpj_root", "cnpj_order", "cnpj_check", "status_code", "trade_name", "cnae_code", "uf")
     establishments = [establishment_line(*map(row.get, columns)) for row in tables["establishments"]]
-    encodings = (("latin-1", ""), ("utf-8", ""), ("utf-8", "﻿"), ("utf-16-le", "﻿"), ("utf-16-be", "﻿"))
+    encodings = (("latin-1", ""), ("utf-8", ""), ("utf-8", "\ufeff"), ("utf-16-le", "\ufeff"), ("utf-16-be", "\ufeff"))
     return {
         "0.EMPRECSV": "\n".join([*lines("companies", "cnpj_root", "legal_name", ""), "", "short"]).encode("latin-1"),
         "_sub/1 ç.EMPRECSV": b"1;A\n2;B;C\n",
+        "ç." * 90 + "EMPRECSV": b"3;LONG NAME",
         "empty.EMPRECSV": b"",
         "0.SIMPLES.CSV": "\r\n".join(lines("tax_options", "cnpj_root", "", "", "", "mei_option")).encode("latin-1"),
         "0.cnaeCSV": "\n".join(lines("cnaes", "codigo", "descricao") + ["0111302;Outra"]).encode("latin-1"),

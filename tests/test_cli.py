@@ -14,8 +14,8 @@ def test_from_archives_and_json_lines_to_an_exported_table(spark, tmp_path, caps
     (tmp_path / "archives" / "batch.zip").write_bytes(
         zipped(("EMPRECSV", b"1;ANA"), ("SIMPLES", b"1;;;;S"), ("ESTABELE", establishment.encode()))
     )
-    sale = {"tipoPessoa": "PJ", "niFornecedor": "00000001000107", "valorGlobal": 10.5, "dataPublicacaoPncp": "2026-05-01"}
-    (tmp_path / "contracts.jsonl").write_text(json.dumps(sale) + "\n")
+    sale = {"tipoPessoa": "PJ", "niFornecedor": "00000001000107", "valorGlobal": 10.5}
+    (tmp_path / "contracts.jsonl").write_text(json.dumps(sale | {"dataPublicacaoPncp": "2026-05-01"}) + "\n")
 
     assert main(["--quiet", "expand", "--archives", archives, "--registry", registry, "--warehouse", warehouse]) == 0
     assert main(["--quiet", "status", "--warehouse", warehouse]) == 1

@@ -31,7 +31,8 @@ ESTIMATES = [
 
 @cache
 def current(data_dir: str) -> pd.DataFrame:
-    return connect(data_dir).sql(statement("current_contracts")).df().astype({"dia": "datetime64[s]", "valor_global": float})
+    facts = connect(data_dir).sql(statement("current_contracts")).df()
+    return facts.astype({"dia": "datetime64[s]", "valor_global": float})
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -51,8 +52,8 @@ def test_distinct_suppliers_are_within_five_percent(spark, data_dir):
     for breakdown, by_month, by_state in [("month_state", 1, 1), ("month", 1, 0), ("state", 0, 1), ("all", 0, 0)]:
         keyed = facts.assign(month=months if by_month else "", state=facts.orgao_uf if by_state else "")
         for (month, state), rows in keyed.groupby(["month", "state"]):
-            suppliers = rows.fornecedor_cnpj
-            exact[breakdown, month or None, state or None] = (len(rows), suppliers.nunique(), suppliers[rows.is_mei].nunique())
+            suppliers = rows.fornecedor_cnpj.nunique(), rows.fornecedor_cnpj[rows.is_mei].nunique()
+            exact[breakdown, month or None, state or None] = (len(rows), *suppliers)
     found = {row[:3]: row[3:] for row in estimates.approx_distinct_suppliers(spark, data_dir).collect()}
     assert found.keys() == exact.keys()
     for key, (n, *suppliers) in exact.items():
@@ -166,7 +167,11 @@ def test_later_outcomes_do_not_influence_estimates(awkward, model, outcome, alte
 
 @pytest.mark.parametrize(
     ("model", "expected"),
-    [(predictions.mei_award_model, 0.5), (predictions.activity_from_object_model, None), (predictions.contract_value_model, None)],
+    [
+        (predictions.mei_award_model, 0.5),
+        (predictions.activity_from_object_model, None),
+        (predictions.contract_value_model, None),
+    ],
 )
 def test_contracts_are_scored_even_without_examples(awkward, model, expected):
     recent = awkward.where(F.col("dia") >= FORECAST_START)

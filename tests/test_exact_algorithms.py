@@ -1,4 +1,4 @@
-"""The algorithms that avoid pairing or sorting whole groups, against brute force on made-up data that is hard for them."""
+"""The algorithms that avoid pairing or sorting whole groups, against brute force on hard, made-up data."""
 
 import random
 from collections import defaultdict
@@ -37,7 +37,8 @@ def test_rivals_in_crowded_markets(spark, k):
     state = {supplier: rng.choice("AAAAAAB") for supplier in buyers}
     expected = []
     for supplier, own in buyers.items():
-        others = ((r, len(own & b), len(own | b)) for r, b in buyers.items() if r != supplier and state[r] == state[supplier])
+        market = (rival for rival in buyers if rival != supplier and state[rival] == state[supplier])
+        others = ((rival, len(own & buyers[rival]), len(own | buyers[rival])) for rival in market)
         closest = sorted((-shared, -shared / either, rival) for rival, shared, either in others if shared)[:k]
         expected += [(supplier, n, rival, -shared, -overlap) for n, (shared, overlap, rival) in enumerate(closest, 1)]
     sales = [("1", state[supplier], supplier, agency) for supplier, own in buyers.items() for agency in [*own, None]]

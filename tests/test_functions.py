@@ -85,7 +85,8 @@ def test_percent_labels_equal_exact_binary_formatting(check):
 
 
 def test_money_labels(check):
-    cases = [(None, "R$ 0.00"), (2.675, "R$ 2.67"), (0.125, "R$ 0.12"), (1000.0, "R$ 1.0 mil"), (999999.0, "R$ 1000.0 mil")]
+    cases = [(None, "R$ 0.00"), (2.675, "R$ 2.67"), (0.125, "R$ 0.12")]
+    cases += [(1000.0, "R$ 1.0 mil"), (999999.0, "R$ 1000.0 mil")]
     cases += [(2.5e6, "R$ 2.50 mi"), (1e9, "R$ 1.00 bi"), (1.2345e13, "R$ 12345.00 bi"), (-2000.0, "R$ -2000.00")]
     cases += [(n / 1000, f"R$ {n / 1000:.2f}") for n in range(-95, 3000, 10)]
     check(labels.format_brl, "double", cases)
@@ -95,10 +96,11 @@ def test_other_labels(check):
     check(labels.format_count, "bigint", [(0, "0"), (1234567, "1,234,567")])
     check(labels.clamp_share, "double", [(None, 0.0001), (-1.0, 0.0001), (0.5, 0.5), (1.5, 0.9999)])
     long = " " + "\U0001f60a" * 70
-    check(labels.activity_label, "string", [(long, "1", long[:50]), (" \t ", "1", "1"), (None, None, None)])
-    check(labels.agency_label, "string", [("\t Órgão A \n", "Órgão A"), (long, long[1:61]), (None, None)])
+    check(labels.activity_label, "string", [(long, "1", long[:50]), (" \t\u00a0", "1", "1"), (None, None, None)])
+    check(labels.agency_label, "string", [("\t\u00a0Órgão A \n", "Órgão A"), (long, long[1:61]), (None, None)])
 
 
 def test_text_keys(check):
-    check(text.name_key, "string", [(" João  Conceição-ME 12", "JOAOCONCEICAOME"), ("José", "JOSE"), (None, None)])
+    names = [(" João  Conceição-ME 12", "JOAOCONCEICAOME"), ("Jose\u0301", "JOSE"), (None, None)]
+    check(text.name_key, "string", names)
     check(text.words, "string", [("PÃES, pães e\ncafé 12", ["pães", "e", "café"]), (None, [])])

@@ -38,7 +38,7 @@ def test_a_stopped_merge_loses_nothing(spark, warehouse):
     ledger = incremental.upsert_contracts(warehouse, contracts(spark, contract(1, value=1)))
     doomed = contracts(spark, contract(1, value=2, version=2)).repartition(2)
     with pytest.raises(Exception, match="made-up outage"):
-        ledger.merge(doomed.selectExpr("* EXCEPT (objeto)", "coalesce(objeto, raise_error('made-up outage')) AS objeto"))
+        ledger.merge(doomed.selectExpr("* EXCEPT (objeto)", "nvl(objeto, raise_error('made-up outage')) AS objeto"))
     assert_same_rows(ledger.current().select("valor_global"), [(1,)])
 
 
@@ -56,13 +56,14 @@ def test_corrections_add_remove_move_and_revalue_days_even_across_a_stop(spark,
     second = [contract(3, MEI, 35, "2026-05-01", 2), contract(4, MEI, None, "2026-05-01", 2)]
     for _ in range(2):
         assert_same_rows(apply(*second), [(None, 1, 20), (MAY, 2, 35)])
+        warehouse.compact("daily_contributions")
 
 
 def test_replacing_days_touches_only_their_months(spark, warehouse):
     days = ["2026-03-31", "2026-04-09", "2026-04-10", "2026-05-05", "2026-06-01", "2026-06-02", None]
     incremental.store_history(warehouse, contracts(spark, *(contract("old", day=day) for day in days)))
     untouched = sorted(warehouse.read_table("contract_history", ["2026-03", "undated"]).inputFiles())
-    refetched = contracts(spark, *(contract("new", day=day) for day in ["2026-04-09", "2026-04-10", "2026-04-10", None]))
+    refetched = contracts(spark, *(contract("new", day=day) for day in [days[1], days[2], days[2], None]))
     for _ in range(2):
         incremental.replace_history_days(warehouse, refetched, date(2026, 4, 10), JUNE)
         assert_same_rows(

@@ -33,7 +33,8 @@ def sources(spark):
     names = ("cnpj_root", "legal_name", "mei_option", "cnpj_order", "cnpj_check", "status_code", "cnae_code", "uf")
     firms = [dict(zip(names, firm)) for firm in FIRMS]
     companies = [{**firm, "cnpj_root": firm["cnpj_root"].zfill(8)} for firm in firms if firm["legal_name"]]
-    return table(spark, "companies", companies), table(spark, "establishments", firms), table(spark, "tax_options", firms)
+    tables = {"companies": companies, "establishments": firms, "tax_options": firms}
+    return [table(spark, name, content) for name, content in tables.items()]
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +94,8 @@ def test_another_status_code_can_mean_active(sources, match):
 def test_a_repeated_registry_row_counts_again_also_in_tallies(sources, raw):
     registry, valid = union_shards([active_mei(*sources)] * 2), valid_contracts(raw)
     for contracts in (valid, tally(valid, "fornecedor_cnpj")):
-        assert rows(kpis.kpi_participation(contracts, mei_contracts(contracts, registry))) == [(6, 5, 1.2, 800, 1000, 0.8)]
+        participation = kpis.kpi_participation(contracts, mei_contracts(contracts, registry))
+        assert rows(participation) == rows(kpis.participation_in(contracts, registry)) == [(6, 5, 1.2, 800, 1000, 0.8)]
 
 
 def test_report(sources, match):

@@ -32,7 +32,8 @@ def landed_text(warehouse):
 
 def test_only_one_complete_object_is_an_object(spark):
     texts, text = frame(spark, "text string", list(zip(OBJECTS + NOT_OBJECTS))), F.col("text")
-    found = texts.select(text, is_json_object(text), parse_object(text, "struct<a: int, b: struct<c: int>>").isNotNull())
+    parsed = parse_object(text, "struct<a: int, b: struct<c: int>>")
+    found = texts.select(text, is_json_object(text), parsed.isNotNull())
     assert_same_rows(found, [(text, text in OBJECTS, text in OBJECTS) for text in OBJECTS + NOT_OBJECTS])
 
 
@@ -123,4 +124,5 @@ def test_missing_input_is_an_error(spark, tmp_path, read):
 def test_field_inventory_counts_a_path_once_per_line(spark):
     lines = ['{"a": 1, "a": {"b": "1"}, "a.b": "2"}', '{"A": [{"hidden": 1}], "a": {"b": null}}', '{"a": NaN}', "[1]"]
     found = contract_field_inventory(frame(spark, "file_name string, document string", [("f", line) for line in lines]))
-    assert_same_rows(found, [("a", "object", 2, 1), ("a.b", "string", 1, 1), ("a.b", "null", 1, 1), ("A", "array", 1, 1)])
+    expected = [("a", "object", 2, 1), ("a.b", "string", 1, 1), ("a.b", "null", 1, 1), ("A", "array", 1, 1)]
+    assert_same_rows(found, expected)

@@ -15,7 +15,6 @@ from tendershare.plans import publishing
 from tendershare.plans.refresh import TABLES, refresh, refresh_summary, run_log
 from tendershare.queries import loading, runs
 from tendershare.queries.sql import statement
-from tendershare.sources.landing import disk_name
 from tendershare.sources.schemas import SHARD_KINDS
 from tendershare.sources.warehouse import Warehouse
 from tests import plain_csv, samples
@@ -93,7 +92,8 @@ class TestDeliveredInputs:
             ("day", "kpi_daily_series", "dia", None),
         ]:
             for row in tables[table]:
-                expected.append((kpi, row[code] and str(row[code]), row.get(name), row["qtd_contratos"], row["valor_total"]))
+                group = row[code] and str(row[code]), row.get(name)
+                expected.append((kpi, *group, row["qtd_contratos"], row["valor_total"]))
         assert_same_rows(runs.monthly_refresh_restart(spark, data_dir), expected)
 
     def test_expansion(self, spark, data_dir):
@@ -110,15 +110,14 @@ class TestDeliveredInputs:
         files = {name: content for members in archives for name, content in (members or {}).items()}
         tables, n_failed = expected_tables(files, data_dir, tmp_path), archives.count(None)
         figures = (len(tables["active_mei"]), *tables["kpi_participation"][0].values())
-        assert_same_rows(runs.first_run_from_archives(spark, data_dir), [(len(archives) - n_failed, n_failed, *figures)])
+        found = runs.first_run_from_archives(spark, data_dir)
+        assert_same_rows(found, [(len(archives) - n_failed, n_failed, *figures)])
 
 
 @pytest.fixture
 def folders(awkward_dir, tmp_path):
-    (tmp_path / "landing").mkdir()
-    for name, content in plain_csv.packed_files(awkward_dir).items():
-        (tmp_path / "landing" / disk_name(name)).write_bytes(content)
-    return str(tmp_path / "landing"), f"{awkward_dir}/contract_pages.parquet", str(tmp_path / "out")
+    landing = samples.land(tmp_path / "landing", plain_csv.packed_files(awkward_dir))
+    return landing, f"{awkward_dir}/contract_pages.parquet", str(tmp_path / "out")
 
 
 def test_a_run_that_is_stopped_then_fails_then_resumes_equals_a_fresh_one(spark, folders, monkeypatch):

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from tendershare.operators import contracts, registry
+from tendershare.operators.joins import sieve
+from tendershare.plans.contracts import store_mei_contracts
 from tendershare.queries import analyses, audits, indicators, matching, report
 from tendershare.queries.inputs import Inputs
+from tests.samples import table
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -32,7 +35,9 @@ def largest_task_share(rows) -> float:
 @pytest.fixture(scope="module")
 def registry_tables(spark):
     """A third of all establishments belong to company 0."""
-    firms = spark.range(20_000).selectExpr("string(id) AS cnpj_root", "md5(string(id)) AS legal_name", "'S' AS mei_option")
+    firms = spark.range(20_000).selectExpr(
+        "string(id) AS cnpj_root", "md5(string(id)) AS legal_name", "'S' AS mei_option"
+    )
     establishments = spark.range(0, 20_000, 1, 16).selectExpr(
         "string(IF(id % 3 = 0, 0, id)) AS cnpj_root",
         "string(IF(id % 3 = 0, id DIV 3, 0)) AS cnpj_order",
@@ -74,6 +79,19 @@ def test_a_plain_join_with_an_aggregate_would_not_be_split(registry_tables, skew
         assert largest_task_share(plain) > 0.33
 
 
+def test_the_sieve_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(200_000).selectExpr("id", "string(id) AS key")
+    kept = sieve(rows, "key", rows.where("id < 30000").select("key"), 30_000)
+    assert kept.where("id < 30000").count() == 30_000 and kept.count() < 33_000
+
+
+def test_matching_against_a_large_stored_registry(spark, warehouse, registry_tables, skewed_contracts):
+    listed = registry.active_mei(*registry_tables)
+    warehouse.replace_table(listed.union(listed), "active_mei")
+    n_matches = store_mei_contracts(warehouse, skewed_contracts, table(spark, "cnaes", []))
+    assert n_matches == 2 * contracts.mei_contracts(skewed_contracts, listed).count() > 0
+
+
 def test_copies_of_a_contract_are_dropped_before_the_shuffle(spark, typical_dir, capsys):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(Inputs(spark, typical_dir).current, capsys))
 

@@ -17,8 +17,9 @@ from tendershare.sources.landing import disk_name, file_name_of, list_files
 from tendershare.sources.schemas import CNAES, COMPANIES, ESTABLISHMENTS, SHARD_KINDS, TAX_OPTIONS
 from tests import plain_csv
 from tests.compare import assert_same_rows
+from tests.samples import land
 
-ENCODINGS = (("ISO-8859-1", ""), ("UTF-8", ""), ("UTF-8", "﻿"), ("UTF-16LE", "﻿"), ("UTF-16BE", "﻿"))
+ENCODINGS = (("ISO-8859-1", ""), ("UTF-8", ""), ("UTF-8", "\ufeff"), ("UTF-16LE", "\ufeff"), ("UTF-16BE", "\ufeff"))
 IMPORTS = [
     (loading.import_companies, COMPANIES),
     (loading.import_establishments, ESTABLISHMENTS),
@@ -32,12 +33,6 @@ IMPORTS = [
 ]
 
 
-def land(folder, files):
-    for name, content in files.items():
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 @settings(max_examples=400, deadline=None, database=None)
 @given(
     pieces=st.lists(st.sampled_from(['"', '"', ";", "\n", "\r\n", "a", "é", "\\", " "]), max_size=40),
@@ -61,7 +56,7 @@ def test_block_size_does_not_change_the_records(spark, tmp_path, block_bytes):
         fields = ["", '""', "JOÃO", " 007 ", '"A;B"', '"SAY ""HI"""', '"END\\"', '"\n;\n"', '"1;2;3\r\n4;5;6\n\n7"']
         if encoding != "ISO-8859-1":
             # In UTF-16 these contain the bytes of a line feed, a quote and a separator.
-            fields.append("ਅĀĊ∢㬻\U0001f60a")
+            fields.append("\u0a05\u0100\u010a\u2222\u3b3b\U0001f60a")
         lines = [";".join(rng.choices(fields, k=rng.choice([3, 3, 3, 2, 4, 0]))) for _ in range(150)]
         files[f"{number}.csv"] = (mark + rng.choice(["\n", "\r\n"]).join(lines)).encode(encoding)
     found = shards.scan_records(spark, list_files(spark, land(tmp_path, files)), range(4), None, block_bytes)
@@ -105,10 +100,10 @@ def test_the_whole_file_decides_its_encoding(spark, tmp_path, block_bytes):
         "empty": b"",
         "ascii": b"a\n" * 9,
         "late utf8": b"a\n" * 9 + "é".encode(),
-        "late latin": "﻿é\n".encode() + b"a\n" * 9 + b"\xe9",
-        "mark only": "﻿".encode(),
-        "wide": "﻿é\n\U0001f60a\nabc".encode("utf-16-be"),
-        "cut": "﻿abc\ndef".encode("utf-16-le")[:-1],
+        "late latin": "\ufeffé\n".encode() + b"a\n" * 9 + b"\xe9",
+        "mark only": "\ufeff".encode(),
+        "wide": "\ufeffé\n\U0001f60a\nabc".encode("utf-16-be"),
+        "cut": "\ufeffabc\ndef".encode("utf-16-le")[:-1],
     }
     found = shards.detect_encodings(spark, list_files(spark, land(tmp_path, files)), block_bytes)
     assert_same_rows(
@@ -146,11 +141,12 @@ def test_rejected_records_are_quarantined(warehouse, tmp_path):
     )
 
 
-@given(st.text(max_size=12) | st.sampled_from(["..", "../x", "_a", ".b", "a@@1", "%41"]))
+@given(st.text(max_size=300) | st.sampled_from(["..", "../x", "_a", ".b", "a@@1", "%41", "." * 401]))
 @settings(database=None)
-def test_any_name_survives_landing_as_one_visible_segment(name):
-    segment = disk_name(name)
-    assert file_name_of(f"folder/{segment}") == name and "/" not in segment and segment[0] not in "._"
+def test_any_name_survives_landing_in_visible_segments(name):
+    path = disk_name(name)
+    assert file_name_of(f"folder/{path}") == name
+    assert all(0 < len(segment) < 240 and segment[0] not in "._" for segment in path.split("/"))
 
 
 @pytest.mark.parametrize("tables", ["typical_dir", "awkward_dir"])
@@ -182,7 +178,7 @@ class TestDeliveredFiles:
         assert_same_rows(loading.establishment_layout_profile(spark, data_dir), expected)
 
     def test_encodings_of_all_files(self, spark, data_dir):
-        expected = [(name, plain_csv.encoding_of(content)) for name, content in plain_csv.packed_files(data_dir).items()]
+        expected = [(name, plain_csv.encoding_of(data)) for name, data in plain_csv.packed_files(data_dir).items()]
         assert_same_rows(basics.detect_encodings(spark, data_dir).select("file_name", "encoding"), expected)
 
     def test_encodings(self, spark, data_dir):

@@ -3,19 +3,18 @@
 import random
 import shutil
 from collections import Counter
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tendershare.queries import streams
-from tendershare.sources.landing import disk_name
 from tendershare.sources.schemas import ESTABLISHMENTS
 from tendershare.sources.warehouse import Warehouse
 from tendershare.streaming.landing import append_shards
 from tests import plain_csv
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.samples import land
 
 
 class Unreliable(Warehouse):
@@ -72,11 +71,9 @@ def test_stream_counts_every_row_once(spark, awkward_dir, tmp_path, monkeypatch,
 
 def test_each_shard_is_appended_once(spark, awkward_dir, tmp_path):
     files, warehouse = plain_csv.packed_files(awkward_dir), Unreliable(spark, str(tmp_path / "warehouse"))
-    (tmp_path / "landing").mkdir()
 
     def deliver(part):
-        for name in list(files)[part::3]:
-            Path(tmp_path, "landing", disk_name(name)).write_bytes(files[name])
+        land(tmp_path / "landing", dict(list(files.items())[part::3]))
 
     def run():
         append_shards(str(tmp_path / "landing"), warehouse, files_per_batch=2).awaitTermination()

@@ -48,6 +48,16 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     assert sorted(warehouse.read_table("t", ["0"]).inputFiles()) == untouched
 
 
+def test_compaction_keeps_rows_and_position_and_leaves_old_folders_stale(spark, warehouse):
+    for number in range(3):
+        warehouse.append_table(spark.range(2), "t", position=number)
+    appended = warehouse.locations("t")
+    assert not warehouse.stale_folders("t")
+    assert warehouse.compact("t") == 6
+    assert len(warehouse.read_table("t").inputFiles()) == 1 and warehouse.position("t") == 2
+    assert warehouse.stale_folders("t") == sorted(appended)
+
+
 def test_missing_tables_are_named(spark, warehouse, tmp_path):
     with pytest.raises(MissingTableError, match="absent"):
         warehouse.read_table("absent")
