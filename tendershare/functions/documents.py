@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one complete JSON object. Never null."""
-    return _once(_parse_framed(text, "struct<>"), _is_clean)
+def is_json_object(text: Column, schema: str = "struct<>") -> Column:
+    """Whether ``text`` is exactly one complete JSON object, with no field that contradicts ``schema``. Never null."""
+    return _once(_parse_framed(text, schema), _is_clean)
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -30,20 +30,20 @@ def parse_object(text: Column, schema: str) -> Column:
 
 
 def objects_under(text: Column, key: str) -> Column:
-    """The objects in the array under ``key``, each as JSON text on one line with all its fields.
+    """The array under ``key``, with each object as one line of JSON that has all its fields, and null for other items.
 
-    Empty if there is no such array; null unless ``text`` is exactly one complete JSON object.
+    Empty if the key is absent or null. Null if it holds no array, or ``text`` is not exactly one complete JSON object.
     """
     exact = F.transform(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "array<variant>"), lambda v: F.to_json(v))
 
-    def objects(parsed: Column) -> Column:
+    def objects(frame: Column) -> Column:
+        copied = frame["items"][0][key]
         # The fast parser copies fractions through a double. From 1E10 on that can cost a decimal place, so
         # those rare arrays are read again by the slower, exact one.
-        is_lossy = F.exists(parsed[key], lambda item: item.contains("E1"))
-        items = F.coalesce(F.when(is_lossy, exact), parsed[key], F.array())
-        return F.when(parsed.isNotNull(), F.filter(items, lambda item: item.startswith("{")))
+        items = F.coalesce(F.when(F.exists(copied, lambda item: item.contains("E1")), exact), copied, F.array())
+        return F.when(_is_clean(frame), F.transform(items, lambda item: F.when(item.startswith("{"), item)))
 
-    return _once(parse_object(text, f"struct<{key}: array<string>>"), objects)
+    return _once(_parse_framed(text, f"struct<{key}: array<string>>"), objects)
 
 
 def add_fields(document: Column, fields: Column) -> Column:

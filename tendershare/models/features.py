@@ -3,21 +3,18 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendershare.functions.text import words
 from tendershare.session import materialize
 
-# The most frequent tokens that a model gets a coefficient for. This bounds its size whatever the data's.
-VOCABULARY_SIZE = 1 << 16
-
 BUYER_FIELDS = ("categoria", "esfera", "poder", "orgao_uf", "orgao_cnpj")
 
 
 class Split(NamedTuple):
-    """Rows with ``label`` and ``tokens``, and how many examples and different labels there are to learn from."""
+    """Rows with ``label`` and ``features``; how many of them train; and their label, if they all have the same."""
 
     training: DataFrame
     scored: DataFrame
@@ -26,29 +23,24 @@ class Split(NamedTuple):
 
     @property
     def is_trivial(self) -> bool:
-        """Whether there is nothing to learn: no examples, or all with ``only_label``."""
+        """Whether there is nothing to learn."""
         return not self.n_training or self.only_label is not None
 
 
-def contract_tokens(*fields: str) -> Column:
-    """The words of the whole description, and a ``<n>=<value>`` token per field or SQL expression."""
-    # The constant token keeps the vocabulary from being empty.
-    tags = ", ".join(["'='", *(f"concat_ws('=', '{number}', {field})" for number, field in enumerate(fields))])
-    return F.concat(words(F.col("objeto")), F.expr(f"array({tags})"))
+def with_features(contracts: DataFrame, *fields: str, n_features: int = 1 << 15) -> DataFrame:
+    """Add ``features``: which words the whole description has, and the value of each field or SQL expression.
+
+    They are hashed, which takes no pass over the data and bounds a model's size whatever the vocabulary.
+    """
+    tags = ", ".join(f"concat_ws('=', '{number}', {field})" for number, field in enumerate(fields))
+    tokens = contracts.withColumn("tokens", F.concat(words(F.col("objeto")), F.expr(f"array({tags})")))
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True).transform(tokens)
 
 
-def split_by_day(contracts: DataFrame, label: str, tokens: Column, cutoff: date, *kept: str) -> Split:
+def split_by_day(contracts: DataFrame, label: str, cutoff: date, *kept: str) -> Split:
     """Contracts published before ``cutoff`` train, the others are scored, and undated ones are not used."""
-    examples = contracts.where("dia IS NOT NULL").withColumn("tokens", tokens)
-    examples = examples.selectExpr("numero_controle", "dia", "tokens", f"{label} AS label", *kept)
-    examples = materialize(examples, "examples")
-    training = examples.where(f"dia < DATE'{cutoff}'").select("label", "tokens")
+    dated = contracts.where("dia IS NOT NULL")
+    rows = materialize(dated.selectExpr("numero_controle", "dia", "features", f"{label} AS label", *kept), "examples")
+    training = rows.where(f"dia < DATE'{cutoff}'").select("label", "features")
     summary = training.selectExpr("count(*)", "IF(min(label) = max(label), min(label), NULL)").first()
-    return Split(training, examples.where(f"dia >= DATE'{cutoff}'"), *summary)
-
-
-def vectorize(split: Split) -> tuple[DataFrame, DataFrame]:
-    """Both parts with a ``features`` vector. The vocabulary comes from the training part alone."""
-    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    encoder = vocabulary.fit(split.training)
-    return encoder.transform(split.training), encoder.transform(split.scored)
+    return Split(training, rows.where(f"dia >= DATE'{cutoff}'"), *summary)

@@ -3,65 +3,67 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import ElementwiseProduct, StringIndexer
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, StringIndexer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendershare.models.features import BUYER_FIELDS, contract_tokens, split_by_day, vectorize
+from tendershare.functions.text import words
+from tendershare.models.features import BUYER_FIELDS, split_by_day, with_features
 from tendershare.operators.markets import ACTIVITY_TIERS, IS_CLASSIFIED
 
-_ITERATIONS = 25
 # Ridge penalties, as the weight of imagined examples that pull a coefficient to zero. Rare tokens, such as a
 # small agency, then count for little, and the penalty fades as the data grows.
 _AWARD_PRIOR, _VALUE_PRIOR = 8.0, 15.0
-_WORD_SMOOTHING = 0.3
+_SOLVER = {"standardization": False, "maxIter": 25, "tol": 1e-3}
+# Naive Bayes keeps a number per word and class, for the most frequent words. Hashing would spread its smoothing
+# over empty slots.
+_VOCABULARY_SIZE, _WORD_SMOOTHING = 1 << 16, 0.3
 
 
 def mei_award_model(current: DataFrame, cutoff: date) -> DataFrame:
     """The probability that each contract from ``cutoff`` on goes to a micro-entrepreneur (logistic regression)."""
-    value_band = "floor(2 * ln(valor_global))"
-    split = split_by_day(current, "double(is_mei)", contract_tokens(*BUYER_FIELDS, value_band), cutoff, "is_mei")
+    described = with_features(current, *BUYER_FIELDS, "floor(2 * ln(valor_global))")
+    split = split_by_day(described, "double(is_mei)", cutoff, "is_mei")
     if split.is_trivial:
         scored = split.scored.withColumn("probability", F.lit(split.only_label if split.n_training else 0.5))
     else:
-        training, scored = vectorize(split)
-        learner = LogisticRegression(
-            regParam=_AWARD_PRIOR / split.n_training, standardization=False, maxIter=_ITERATIONS
-        )
-        scored = _with_margin(scored, learner.fit(training)).selectExpr("*", "1 / (1 + exp(-margin)) AS probability")
+        model = LogisticRegression(regParam=_AWARD_PRIOR / split.n_training, **_SOLVER).fit(split.training)
+        scored = _with_margin(split.scored, model).selectExpr("*", "1 / (1 + exp(-margin)) AS probability")
     return scored.select("numero_controle", "is_mei", "probability")
 
 
 def activity_from_object_model(mei: DataFrame, cutoff: date) -> DataFrame:
     """The activity division that each contract from ``cutoff`` on calls for, by its description (naive Bayes)."""
     division = f"left(mei_cnae, {ACTIVITY_TIERS['division']})"
-    split = split_by_day(mei.where(IS_CLASSIFIED), division, contract_tokens(), cutoff)
+    # The constant token keeps the vocabulary from being empty.
+    described = mei.where(IS_CLASSIFIED).withColumn("features", F.array_append(words(F.col("objeto")), "="))
+    split = split_by_day(described, division, cutoff)
     if split.is_trivial:
         scored, predicted = split.scored, F.lit(split.only_label).cast("string")
     else:
-        training, scored = vectorize(split)
-        divisions = StringIndexer(inputCol="label", outputCol="index", stringOrderType="alphabetAsc").fit(training)
-        model = NaiveBayes(labelCol="index", smoothing=_WORD_SMOOTHING).fit(divisions.transform(training))
-        scored, predicted = model.transform(scored), F.lit(list(divisions.labels))[F.expr("int(prediction)")]
+        counter = CountVectorizer(inputCol="features", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
+        counter = counter.fit(split.training)
+        indexer = StringIndexer(inputCol="label", outputCol="index", stringOrderType="alphabetAsc").fit(split.training)
+        learner = NaiveBayes(featuresCol="counts", labelCol="index", smoothing=_WORD_SMOOTHING)
+        model = learner.fit(indexer.transform(counter.transform(split.training)))
+        scored = model.transform(counter.transform(split.scored))
+        predicted = F.lit(list(indexer.labels))[F.expr("int(prediction)")]
     return scored.select("numero_controle", F.expr("label AS division"), predicted.alias("predicted_division"))
 
 
 def contract_value_model(latest_valid: DataFrame, cutoff: date) -> DataFrame:
     """The likely value of each priced contract from ``cutoff`` on (ridge regression on the logarithm)."""
-    priced = latest_valid.where("valor_global > 0")
-    split = split_by_day(priced, "ln(valor_global)", contract_tokens(*BUYER_FIELDS), cutoff, "valor_global")
+    described = with_features(latest_valid.where("valor_global > 0"), *BUYER_FIELDS)
+    split = split_by_day(described, "ln(valor_global)", cutoff, "valor_global")
     if split.is_trivial:
-        scored = split.scored.withColumn("prediction", F.lit(split.only_label).cast("double"))
+        scored, log_value = split.scored, F.lit(split.only_label).cast("double")
     else:
-        training, scored = vectorize(split)
-        learner = LinearRegression(
-            regParam=_VALUE_PRIOR / split.n_training, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS
-        )
+        learner = LinearRegression(regParam=_VALUE_PRIOR / split.n_training, solver="l-bfgs", **_SOLVER)
+        scored = _with_margin(split.scored, learner.fit(split.training))
         # However long a description, its estimate stays within what a contract value can hold.
-        bounded = F.expr("least(greatest(margin, ln(1e-4)), ln(1e16))")
-        scored = _with_margin(scored, learner.fit(training)).withColumn("prediction", bounded)
-    return scored.selectExpr("numero_controle", "valor_global", "exp(prediction) AS predicted_valor")
+        log_value = F.expr("least(greatest(margin, ln(1e-4)), ln(1e16))")
+    return scored.select("numero_controle", "valor_global", F.exp(log_value).alias("predicted_valor"))
 
 
 def _with_margin(rows: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> DataFrame:

@@ -82,19 +82,19 @@ def collection_run_audit(responses: DataFrame) -> DataFrame:
         F.expr(f"(http_status = {HTTP_NO_CONTENT} OR array_size(documents) = 0) IS TRUE AS is_end"),
         is_size_refusal().alias("is_size_refusal"),
         is_failure(documents.isNotNull()).alias("is_failure"),
-        F.expr("transform(documents, d -> from_json(d, 'numeroControlePNCP string').numeroControlePNCP) AS numbers"),
+        F.expr("transform(documents, d -> from_json(d, 'numeroControlePNCP string')) AS contracts"),
     )
     is_first = "coalesce(index, 0) = 0"
     per_contract = (
-        described.selectExpr("* EXCEPT (numbers)", "posexplode_outer(numbers) AS (index, numero_controle)")
-        .groupBy("run_id", "numero_controle")
+        described.selectExpr("* EXCEPT (contracts)", "posexplode_outer(contracts) AS (index, contract)")
+        .groupBy("run_id", F.expr("contract.numeroControlePNCP AS numero_controle"))
         .agg(
             F.expr(f"count_if({is_first}) AS n_responses"),
             F.expr(f"count_if({is_first} AND is_data_page) AS n_data_pages"),
             F.expr("count_if(is_size_refusal) AS n_size_refusals"),
             F.expr("count_if(is_failure) AS n_failures"),
             F.expr("min(tamanho_pagina) AS min_page_size"),
-            F.expr("count(index) AS n_records"),
+            F.expr("count(contract) AS n_records"),
             F.expr("any(is_end) AS is_complete"),
         )
     )

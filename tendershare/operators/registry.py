@@ -17,7 +17,7 @@ PLACE_AND_ACTIVITY = ("uf", "municipio", "cnae_principal")
 
 
 def has_mei_option(flag: str = MEI_FLAG) -> Column:
-    return F.expr("trim(mei_option)").isin(flag.upper(), flag.lower())
+    return F.expr("upper(trim(mei_option))") == flag
 
 
 def has_status(codes: Sequence[str] = ACTIVE_CODES) -> Column:

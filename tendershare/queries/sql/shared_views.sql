@@ -105,8 +105,8 @@ supplier_ranking AS (
 ),
 responses AS (
     SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN
-                   CASE WHEN json_type(body) = 'OBJECT' THEN
-                        list_filter(json_extract(body, '$.data[*]'), lambda item: json_type(item) = 'OBJECT') END
+                   CASE WHEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data'), 'NULL') IN ('ARRAY', 'NULL')
+                        THEN json_extract(body, '$.data[*]') END
               END AS documents
     FROM contract_pages
 ),
@@ -127,6 +127,7 @@ json_contracts AS (
           UNION ALL
           SELECT file_name, NULL, NULL, document FROM json_lines
           WHERE file_name NOT IN (SELECT file_name FROM json_lines WHERE document IS NULL))
+    WHERE json_type(document) = 'OBJECT'
 ),
 landed AS (SELECT * EXCLUDE (file_name) FROM json_contracts WHERE file_name IS NULL),
 staged AS (SELECT * EXCLUDE (response_id, position) FROM json_contracts WHERE file_name IS NOT NULL),

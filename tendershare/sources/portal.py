@@ -46,7 +46,7 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_documents() -> Column:
-    """A response's contracts as JSON texts. Null unless the response is a readable page."""
+    """A response's contracts as JSON texts, with null for stray items. Null unless the response is a readable page."""
     return F.when(F.col("http_status") == HTTP_OK, objects_under(F.col("body"), "data"))
 
 
@@ -61,14 +61,16 @@ def is_failure(is_readable: Column) -> Column:
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that never came, reported an error, or cannot be read."""
-    return responses.where(is_failure(F.col("http_status").eqNullSafe(HTTP_OK) & is_json_object(F.col("body"))))
+    # Checking a page without copying its contracts is much cheaper, and settles all but the oddest bodies.
+    is_page = F.col("http_status").eqNullSafe(HTTP_OK) & is_json_object(F.col("body"), "struct<data: array<struct<>>>")
+    return responses.where(is_failure(is_page | page_documents().isNotNull()))
 
 
 def read_contract_pages(responses: DataFrame) -> DataFrame:
     """One row per contract of each readable page: ``response_id``, ``position`` from 1, and its JSON ``document``."""
     pages = responses.where(f"http_status = {HTTP_OK}")
     documents = pages.select("response_id", F.posexplode(page_documents()).alias("index", "document"))
-    return documents.selectExpr("response_id", "index + 1 AS position", "document")
+    return documents.where("document IS NOT NULL").selectExpr("response_id", "index + 1 AS position", "document")
 
 
 def contract_schema(names: Iterable[str]) -> str:

@@ -16,7 +16,7 @@ from tendershare.operators.totals import tally, weighted, with_shares
 from tendershare.plans.ledger import Ledger, add_to_totals
 from tendershare.session import materialize
 from tendershare.sources.warehouse import Warehouse
-from tendershare.streaming.sink import computed, start
+from tendershare.streaming.sink import start
 
 _CONTRIBUTION = ("numero_controle", "atualizado_em", "fornecedor_cnpj", "dia", "valor_global")
 _LATEST = ("atualizado_em", "fornecedor_cnpj", "valor_global")
@@ -77,16 +77,12 @@ def versions_ledger(warehouse: Warehouse) -> Ledger:
 
 
 def track_versions(contracts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep each contract's latest version, and the number and first time of its versions, in ``versions_ledger``."""
-    ledger = versions_ledger(warehouse)
-    # A version is new if it has been seen in one micro-batch only. Unlike ``dropDuplicates``, an aggregation
-    # combines copies before the shuffle, so a flood of them does not meet in one task.
-    new_versions = (
-        contracts.withColumn("batch_time", F.current_timestamp())
-        .groupBy("numero_controle", *_LATEST)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-    )
+    """Keep each contract's latest version, and the number and first time of its versions, in ``versions_ledger``.
+
+    A repeat may come at any time, so every version must be remembered. They are kept in the table ``seen_versions``,
+    which holds a version far more cheaply than a state store does, and the ledger follows that table's appends.
+    """
+    ledger, seen, version = versions_ledger(warehouse), "seen_versions", ["numero_controle", "atualizado_em"]
     with_stored = {
         **{name: f"IF(previous.atualizado_em > atualizado_em, previous.{name}, {name})" for name in _LATEST},
         "first_version_at": "least(previous.first_version_at, first_version_at)",
@@ -94,18 +90,23 @@ def track_versions(contracts: DataFrame, warehouse: Warehouse, interval: str | N
     }
 
     def store(batch: DataFrame, number: int) -> None:
-        with computed(batch) as versions:
-            if warehouse.position(ledger.name) < number:
-                summaries = versions.groupBy("numero_controle").agg(
-                    F.expr("max(atualizado_em) AS atualizado_em"),
-                    F.expr("min(atualizado_em) AS first_version_at"),
-                    F.expr("count(*) AS n_versions"),
-                    F.expr("max_by(fornecedor_cnpj, atualizado_em) AS fornecedor_cnpj"),
-                    F.expr("max_by(valor_global, atualizado_em) AS valor_global"),
-                )
-                ledger.merge(summaries, number, with_stored)
-
-    return start(new_versions, warehouse, ledger.name, store, interval)
+        if warehouse.position(seen) < number:
+            fresh = batch.distinct()
+            if warehouse.version(seen):
+                fresh = fresh.join(warehouse.read_table(seen), version, "left_anti")
+            warehouse.append_table(fresh.selectExpr(*batch.columns, f"{number}L AS batch"), seen, position=number)
+        if warehouse.position(ledger.name) < number:
+            added = warehouse.read_table(seen, after_version=warehouse.version(seen) - 1).where(f"batch = {number}")
+            summaries = added.groupBy("numero_controle").agg(
+                F.expr("max(atualizado_em) AS atualizado_em"),
+                F.expr("min(atualizado_em) AS first_version_at"),
+                F.expr("count(*) AS n_versions"),
+                F.expr("max_by(fornecedor_cnpj, atualizado_em) AS fornecedor_cnpj"),
+                F.expr("max_by(valor_global, atualizado_em) AS valor_global"),
+            )
+            ledger.merge(summaries, number, with_stored)
+
+    return start(contracts.selectExpr("numero_controle", *_LATEST), warehouse, ledger.name, store, interval)
 
 
 def track_revenue_alerts(

@@ -208,6 +208,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         (json.dumps({"data": pages[2]}) + "{}", 200),
         (json.dumps({"data": pages[3]}), 500),
         *((body, 200) for body in ('{"data": null}', '{"data": []}', "{}", "[]", "<html>", "", None)),
+        *((json.dumps({"data": data}), 200) for data in ([None], [7, documents[0], "x", [], documents[1]], "none")),
         ('{"mensagem": "TAMANHO inválido"}', 400),
         (None, 400),
         (None, 204),

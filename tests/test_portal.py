@@ -48,7 +48,7 @@ def test_landing_keeps_every_field(spark, warehouse):
         for position, item, cnpj in [
             (1, full, "00000001000107"),
             (2, {}, None),
-            (3, {"tipoPessoa": "PJ", "niFornecedor": 12345678000195}, "12345678000195"),
+            (5, {"tipoPessoa": "PJ", "niFornecedor": 12345678000195}, "12345678000195"),
         ]
     ]
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tendershare.queries import streams
+from tendershare.queries.sql import statement
 from tendershare.sources.schemas import ESTABLISHMENTS
 from tendershare.sources.warehouse import Warehouse
 from tendershare.streaming.landing import append_shards
 from tests import plain_csv
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.samples import land
 
 
@@ -66,7 +67,8 @@ def test_stream_counts_every_row_once(spark, awkward_dir, tmp_path, monkeypatch,
     )
     assert_matches_sql(result, name, awkward_dir)
     if name == "stream_page_landing":
-        assert warehouse.read_table("set_aside_responses").count() == 9
+        n_failures = connect(awkward_dir).sql(statement("collection_run_audit")).df().n_failures.sum()
+        assert warehouse.read_table("set_aside_responses").count() == n_failures > 0
 
 
 def test_each_shard_is_appended_once(spark, awkward_dir, tmp_path):
