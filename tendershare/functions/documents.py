@@ -5,17 +5,17 @@ accepts text that is not one complete object. Here the text is parsed inside a f
 the parser reaches the end of that frame having seen exactly one object.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tendershare.functions.evaluation import once
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def is_json_object(text: Column, schema: str = "struct<>") -> Column:
     """Whether ``text`` is exactly one complete JSON object, with no field that contradicts ``schema``. Never null."""
-    return _once(_parse_framed(text, schema), _is_clean)
+    return once(_parse_framed(text, schema), _is_clean)
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -23,7 +23,7 @@ def parse_object(text: Column, schema: str) -> Column:
 
     A field of an unexpected type becomes null and leaves the other fields intact.
     """
-    return _once(
+    return once(
         _parse_framed(text, schema),
         lambda frame: F.when(_is_clean(frame) | is_json_object(text), F.get(frame["items"], 0)),
     )
@@ -43,7 +43,7 @@ def objects_under(text: Column, key: str) -> Column:
         items = F.coalesce(F.when(F.exists(copied, lambda item: item.contains("E1")), exact), copied, F.array())
         return F.when(_is_clean(frame), F.transform(items, lambda item: F.when(item.startswith("{"), item)))
 
-    return _once(_parse_framed(text, f"struct<{key}: array<string>>"), objects)
+    return once(_parse_framed(text, f"struct<{key}: array<string>>"), objects)
 
 
 def add_fields(document: Column, fields: Column) -> Column:
@@ -60,8 +60,3 @@ def _parse_framed(text: Column, schema: str) -> Column:
 def _is_clean(frame: Column) -> Column:
     has_one_object = (F.size(frame["items"]) == 1) & F.get(frame["items"], 0).isNotNull()
     return (frame["fault"].isNull() & frame["closed"] & has_one_object).eqNullSafe(True)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated a single time however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]

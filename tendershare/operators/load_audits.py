@@ -159,7 +159,7 @@ def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if shapes:
             numbers = {}
             rows = [numbers.setdefault(shape, len(numbers)) for _, shape in shapes]
-            fields = pa.array([list(set(_fields(shape, ""))) for shape in numbers], pa.list_(pa.list_(pa.string())))
+            fields = pa.array([list(set(_fields(shape))) for shape in numbers], pa.list_(pa.list_(pa.string())))
             files = [file_name for file_name, _ in shapes]
             yield pa.record_batch({"file_name": files, "fields": fields.take(rows), "n_lines": list(shapes.values())})
 
@@ -169,10 +169,13 @@ def _shape(fields: dict) -> tuple:
     return tuple(fields), tuple([value if type(value) is tuple else type(value) for value in fields.values()])
 
 
-def _fields(shape: tuple, prefix: str) -> Iterator[tuple[str, str]]:
-    for key, kind in zip(*shape):
-        # A key may hold half a surrogate pair, which has no UTF-8 form.
-        path = prefix + key.encode(errors="replace").decode()
-        yield path, _JSON_TYPES.get(kind, "object")
-        if isinstance(kind, tuple):
-            yield from _fields(kind, f"{path}.")
+def _fields(shape: tuple) -> Iterator[tuple[str, str]]:
+    pending = [("", shape)]
+    while pending:
+        prefix, shape = pending.pop()
+        for key, kind in zip(*shape):
+            # A key may hold half a surrogate pair, which has no UTF-8 form.
+            path = prefix + key.encode(errors="replace").decode()
+            yield path, _JSON_TYPES.get(kind, "object")
+            if isinstance(kind, tuple):
+                pending.append((f"{path}.", kind))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendershare.functions.evaluation import pinned
 from tendershare.functions.identifiers import LEGAL_ENTITY, NATURAL_PERSON, has_person_type, root_of, with_check_digits
 from tendershare.operators.joins import skew_safe_join
 from tendershare.operators.registry import has_status, root_counts, with_cnpj, with_padded_root
@@ -85,10 +86,11 @@ def contract_exclusion_reasons(
 
 def supplier_check_digit_audit(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """The supplier ids whose check digits are wrong, and whether the corrected id belongs to an active MEI."""
-    # As a generated column the correction is worked out once per id; a plain one is pushed down to every contract.
-    corrected = F.explode(F.array(with_check_digits(F.col("fornecedor_cnpj"))))
-    wrong = tally(valid, "fornecedor_cnpj").withColumn("corrected_cnpj", corrected)
-    wrong = wrong.where("corrected_cnpj != fornecedor_cnpj")
+    wrong = (
+        tally(valid, "fornecedor_cnpj")
+        .withColumn("corrected_cnpj", pinned(with_check_digits(F.col("fornecedor_cnpj"))))
+        .where("corrected_cnpj != fornecedor_cnpj")
+    )
     ids = registry.selectExpr("cnpj AS corrected_cnpj", "true AS is_listed").distinct()
     return wrong.join(ids, "corrected_cnpj", "left").selectExpr(
         "fornecedor_cnpj",

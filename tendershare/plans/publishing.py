@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tendershare.errors import EmptyTableError
-from tendershare.operators.kpis import KPI_TABLES, kpi_tables
+from tendershare.operators.kpis import KPI_TABLES, kpi_tables, match_funnel
 from tendershare.operators.reports import SECTIONS, report_manifest, report_sections
 from tendershare.plans.contracts import stage_contracts, store_mei_contracts, store_valid_contracts
 from tendershare.plans.registry import REGISTRY_SOURCES, build_registry
@@ -40,11 +40,12 @@ def publish_kpis_from_lines(warehouse: Warehouse, landed_dir: str, source: Datas
 
 def publish_kpis(warehouse: Warehouse) -> int:
     """Replace the five KPI tables from the stored valid and matched contracts. Returns the rows written."""
-    warehouse.require("valid_contracts", "mei_contracts")
+    warehouse.require("contracts", "valid_contracts", "mei_contracts")
     tables = kpi_tables(warehouse.read_table("valid_contracts"), warehouse.read_table("mei_contracts"))
     n_rows = warehouse.replace_tables(tables)
     if log.isEnabledFor(logging.INFO):
-        log.info("participation: %s", warehouse.read_table("kpi_participation").first().asDict())
+        funnel = match_funnel(warehouse.read_table("contracts"), warehouse.read_table("kpi_participation"))
+        log.info("matching summary: %s", funnel.first().asDict())
     return n_rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendershare.operators import contracts, registry
 from tendershare.operators.totals import tally
 from tendershare.plans.registry import REGISTRY_SOURCES
-from tendershare.session import TUNING, scratch_folder, set_defaults, spread
+from tendershare.session import scratch_folder, spread, tune
 from tendershare.sources.dataset import Dataset
 from tendershare.sources.landing import land_files, land_lines
 from tendershare.sources.warehouse import Warehouse
@@ -27,8 +27,7 @@ class Inputs(Dataset):
     """An input folder. The views are lazy, so a query reads only the columns that it ends up using."""
 
     def __init__(self, spark: SparkSession, path: str):
-        set_defaults(spark, TUNING)
-        super().__init__(spark, path)
+        super().__init__(tune(spark), path)
 
     @cached_property
     def registry_tables(self) -> list[DataFrame]:

@@ -18,14 +18,18 @@ TUNING = {
     # Split a join partition once it is twice the median, instead of five times and 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Sizes estimated from compressed files can be ten times too low, so they justify a broadcast only if tiny.
-    "spark.sql.autoBroadcastJoinThreshold": "2m",
-    # Broadcast a side that is measured at run time to be this small, and hash it instead of sorting it if each of its
-    # partitions is. Anything larger is joined by sort and merge.
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Join by hashing instead of sorting if every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM's own case mapping covers Portuguese, and loading ICU's takes seconds in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Listing files starts a task for each, up to this many.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+# Sizes estimated from compressed files can be ten times too low, so they justify a broadcast only if tiny. Sizes
+# measured at run time can be trusted further. Any larger side is shuffled.
+BROADCAST_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
 }
 
 _AT_STARTUP = {
@@ -40,8 +44,14 @@ _AT_STARTUP = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them; any session will do."""
     builder = SparkSession.builder.appName("tendershare").config(map={**_AT_STARTUP, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the recommended settings where the session has none. Broadcast limits are set both or not at all."""
     set_defaults(spark, TUNING)
+    if not any(spark.conf.get(key, None) for key in BROADCAST_LIMITS):
+        set_defaults(spark, BROADCAST_LIMITS)
     return spark
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from tendershare.errors import MissingInputError
 from tendershare.functions.dates import publication_day
 from tendershare.functions.documents import add_fields, is_json_object, objects_under, parse_object
+from tendershare.functions.evaluation import pinned
 from tendershare.functions.identifiers import supplier_cnpj
 from tendershare.session import spread
+from tendershare.sources.folders import Folder
 from tendershare.sources.landing import CONTINUATION, PIECE_MARK, list_files
 from tendershare.sources.schemas import CONTRACT_FIELDS, TABLES
 from tendershare.sources.warehouse import Warehouse
@@ -63,7 +66,8 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that never came, reported an error, or cannot be read."""
     # Checking a page without copying its contracts is much cheaper, and settles all but the oddest bodies.
     is_page = F.col("http_status").eqNullSafe(HTTP_OK) & is_json_object(F.col("body"), "struct<data: array<struct<>>>")
-    return responses.where(is_failure(is_page | page_documents().isNotNull()))
+    judged = responses.withColumn("has_failed", pinned(is_failure(is_page | page_documents().isNotNull())))
+    return judged.where("has_failed").drop("has_failed")
 
 
 def read_contract_pages(responses: DataFrame) -> DataFrame:
@@ -85,8 +89,7 @@ def as_landed_lines(contracts: DataFrame, days: tuple[date, date] | None = None)
     ``days`` keeps only the contracts published in that range.
     """
     schema = contract_schema(["tipoPessoa", "niFornecedor", "dataPublicacaoPncp"])
-    # A filter on generated columns stays above the generator, so the document is parsed only once.
-    fields = contracts.select("*", F.inline(F.array(F.from_json("document", schema))))
+    fields = contracts.withColumn("contract", pinned(F.from_json("document", schema))).selectExpr("*", "contract.*")
     if days:
         fields = fields.where(publication_day(F.col("dataPublicacaoPncp")).between(*days))
     added = F.struct(
@@ -108,13 +111,17 @@ def write_contracts_jsonl(records: DataFrame, warehouse: Warehouse, name: str =
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-blank lines of a JSON Lines file, or a folder of them, as ``file_name`` and ``document``."""
-    if not list_files(spark, path):
+    """The non-blank lines of a JSON Lines file or folder, as ``document`` and the ``file_name`` below that folder."""
+    files = list_files(spark, path)
+    if not files:
         raise MissingInputError(f"No landed contracts in {path}")
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(r"value RLIKE '\\S'")
+    root = Folder(spark, path).uri
+    depth = urlsplit(quote(root, safe="/:")).path.count("/") - (files[0].path == root)
+    below = f"regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
     # Spark reports the path URL-encoded, on top of the encoding that the name has on disk. A plus is never a space.
-    reported = f"substring_index(replace(_metadata.file_path, '{CONTINUATION}', ''), '/', -1)"
-    encoded = f"substring_index(url_decode(replace({reported}, '+', '%2B')), '{PIECE_MARK}', 1)"
+    on_disk = f"replace(url_decode(replace({below}, '+', '%2B')), '{CONTINUATION}', '')"
+    encoded = f"substring_index({on_disk}, '{PIECE_MARK}', 1)"
     name = f"coalesce(try_url_decode(replace({encoded}, '+', '%2B')), {encoded})"
     return lines.selectExpr(f"{name} AS file_name", "value AS document")
 

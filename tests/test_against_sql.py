@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that statement: on typical, on awkward and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tendershare.errors import MissingInputError
@@ -11,12 +13,27 @@ QUERIES = catalog()
 NEED_LANDED_LINES = ("stage_contracts", "publish_kpi_tables")
 
 
-@pytest.mark.parametrize("name", statement_names())
-@pytest.mark.parametrize("tables", ["typical_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, data_dir, tables, name):
     if tables == "empty_dir" and name in NEED_LANDED_LINES:
         with pytest.raises(MissingInputError, match="No landed contracts"):
             QUERIES[name](spark, data_dir)
     else:
         assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, started a few at a time: on tables this small, one query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(compare, spark, request.getfixturevalue(case["tables"]), **case)
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", statement_names())
+@pytest.mark.parametrize("tables", ["typical_dir", "awkward_dir", "empty_dir"])
+def test_query_equals_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -101,6 +101,15 @@ def test_a_broken_line_refuses_its_file_by_name(warehouse, tmp_path, caplog):
     assert warehouse.read_table("contracts").count() == 1
 
 
+def test_files_of_the_same_name_in_different_folders_are_judged_apart(spark, tmp_path):
+    for month, text in [("april", "{"), ("may", "{}")]:
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "contracts.jsonl").write_text(text)
+    found = portal.read_contracts(spark, str(tmp_path), skip_broken_files=True)
+    assert_same_rows(found.select("file_name"), [("may/contracts.jsonl",)])
+    assert portal.read_json_lines(spark, f"{tmp_path}/may/contracts.jsonl").first().file_name == "contracts.jsonl"
+
+
 def test_readers_agree_with_the_jobs_built_on_them(spark, awkward_dir):
     staged = loading.stage_contracts(spark, awkward_dir).drop("file_name")
     assert_same_rows(basics.read_contracts(spark, awkward_dir).select(*staged.columns), staged)
