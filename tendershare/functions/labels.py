@@ -9,6 +9,7 @@ MONEY_SCALES = ((1e9, 2, " bi"), (1e6, 2, " mi"), (1e3, 1, " mil"))
 # A pie cannot draw an empty or a full slice.
 SMALLEST_SLICE, LARGEST_SLICE = 0.0001, 0.9999
 
+# How many characters fit beside a bar.
 ACTIVITY_LABEL_LENGTH, AGENCY_LABEL_LENGTH = 50, 60
 
 

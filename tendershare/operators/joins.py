@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A sieve has a 64-bit word per four keys, which lets about one stranger in a hundred through, and at most this many.
-_KEYS_PER_WORD, _MOST_WORDS = 4, 1 << 22
+# A sieve has one 64-bit word per key, up to this many. With 32 keys per word it lets half of all strangers through.
+_MOST_WORDS, _MOST_KEYS_PER_WORD = 1 << 22, 32
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
@@ -23,16 +23,16 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: str | list[str], how
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def sieve(rows: DataFrame, key: str, wanted: DataFrame, n_wanted: int) -> DataFrame:
-    """Drop, without a shuffle, most rows whose ``key`` is not in the one column of ``wanted``. No match is dropped.
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, min_keys: int = 0) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not in ``wanted``. No row that is there is dropped.
 
-    This is a Bloom filter kept as a small table of bit masks. Its size is capped, so it can always be broadcast. With
-    so many keys that nearly all bits would be set, it is not worth building and ``rows`` come back as they are.
+    This is a Bloom filter kept as a table of bit masks. Its size is capped, so it can always be broadcast. ``rows``
+    come back as they are if ``wanted`` has fewer than ``min_keys`` rows, or so many that little would be dropped.
     """
-    if n_wanted > 8 * _KEYS_PER_WORD * _MOST_WORDS:
+    n_keys = wanted.count()
+    if not min_keys <= n_keys <= _MOST_WORDS * _MOST_KEYS_PER_WORD:
         return rows
-    n_words = min(n_wanted // _KEYS_PER_WORD + 1, _MOST_WORDS)
-    word = f"pmod(xxhash64({key}), {n_words})"
+    word = f"pmod(xxhash64({key}), {min(n_keys + 1, _MOST_WORDS)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
-    masks = wanted.toDF(key).groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS mask"))
+    masks = wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS mask"))
     return rows.join(F.broadcast(masks), F.expr(f"word = {word} AND (({bits}) & ~mask) = 0"), "left_semi")

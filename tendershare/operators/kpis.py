@@ -11,6 +11,7 @@ from tendershare.operators.registry import copies_by
 from tendershare.operators.totals import as_doubles, counted_participation_measures, tally, with_shares
 from tendershare.operators.unions import union_shards, union_shards_by_name
 
+# How many activities and agencies the rankings keep.
 RANKING_LENGTH = 50
 
 KPI_TABLES = ("kpi_participation", "kpi_by_state", "kpi_top_activities", "kpi_top_agencies", "kpi_daily_series")

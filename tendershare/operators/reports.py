@@ -20,6 +20,7 @@ from tendershare.operators.unions import union_shards
 
 SECTIONS = ("cards", "share_slices", "states", "daily", "activities", "agencies")
 
+# How many bars each chart has.
 STATES_SHOWN, ACTIVITIES_SHOWN, AGENCIES_SHOWN = 10, 15, 15
 
 

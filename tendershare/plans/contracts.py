@@ -13,7 +13,9 @@ from tendershare.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_SMALL_REGISTRY, _FILES_LOGGED = 20_000, 20
+# Spark broadcasts a registry of fewer rows by itself.
+_SMALL_REGISTRY = 20_000
+_FILES_LOGGED = 20
 
 
 def land_contracts(warehouse: Warehouse, responses: DataFrame, days: tuple[date, date] | None = None) -> int:
@@ -59,8 +61,8 @@ def store_valid_contracts(warehouse: Warehouse, contracts: DataFrame) -> int:
 
 def store_mei_contracts(warehouse: Warehouse, contracts: DataFrame, cnaes: DataFrame) -> int:
     """Replace ``mei_contracts`` with the matches against the stored ``active_mei``, and return their number."""
-    valid, registry = valid_contracts(contracts), warehouse.read_table("active_mei")
+    registry = warehouse.read_table("active_mei")
     # Contract rows are wide and most have no match, so they are sifted before a join that would shuffle them.
-    if (n_suppliers := registry.count()) > _SMALL_REGISTRY:
-        valid = sieve(valid, "fornecedor_cnpj", registry.select("cnpj"), n_suppliers)
-    return warehouse.replace_table(mei_contracts(valid, registry, cnaes), "mei_contracts")
+    listed = registry.selectExpr("cnpj AS fornecedor_cnpj")
+    likely = sieve(valid_contracts(contracts), listed, "fornecedor_cnpj", min_keys=_SMALL_REGISTRY)
+    return warehouse.replace_table(mei_contracts(likely, registry, cnaes), "mei_contracts")

@@ -3,8 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tendershare.operators.contracts import latest_versions
+from tendershare.operators.joins import sieve
 from tendershare.operators.totals import tally, weighted
 from tendershare.sources.warehouse import Warehouse
 
@@ -38,8 +40,8 @@ class Ledger:
             entries = incoming.selectExpr("*", f"IF(false, {previous}, NULL) AS previous", "1 AS merge_number")
             return self.warehouse.append_table(entries, self.name, position)
         log = self.warehouse.read_table(self.name)
-        touched = log.join(batch.select(_KEY).distinct(), _KEY, "left_semi")
-        stored = latest_versions(touched, version=version).selectExpr(_KEY, f"{previous} AS previous")
+        # Of the log, only a few columns are read, and only rows that the batch may touch are shuffled.
+        stored = latest_versions(sieve(log, batch, _KEY), version=version).selectExpr(_KEY, f"{previous} AS previous")
         changed = {"merge_number": f"{merges + 1}", **(combine or {})}
         entries = (
             incoming.join(stored, _KEY, "left")
@@ -51,10 +53,16 @@ class Ledger:
     def current(self) -> DataFrame:
         """Each contract's current row, with the ``action`` that the last merge took: inserted, updated or kept."""
         log = self.warehouse.read_table(self.name)
-        superseded = log.selectExpr(_KEY, f"previous.{self._version}").dropna()
         action = f"IF(merge_number < {self.last_merge()}, 'kept', IF(previous IS NULL, 'inserted', 'updated'))"
-        rows = log.join(superseded, superseded.columns, "left_anti")
-        return rows.selectExpr(*log.columns, f"{action} AS action").drop("previous", "merge_number")
+        return self._without_superseded(log, log).withColumn("action", F.expr(action)).drop("previous", "merge_number")
+
+    def compact(self, *followers: str) -> int:
+        """Rewrite the log without superseded rows, except those that the ``followers`` have yet to take back."""
+        log = self.warehouse.read_table(self.name)
+        settled = min((self.warehouse.position(table, 0) for table in followers), default=self.last_merge())
+        rows = self._without_superseded(log, log.where(f"merge_number <= {settled}"))
+        rows = rows.withColumn("previous", F.expr(f"IF(merge_number <= {settled}, NULL, previous)"))
+        return self.warehouse.replace_table(rows, self.name, position=self.warehouse.position(self.name))
 
     def changes(self, after_merge: int = 0) -> DataFrame:
         """The tracked columns of rows that later merges added (``sign`` 1) and superseded (``sign`` -1)."""
@@ -74,6 +82,10 @@ class Ledger:
             changes = weighted(self.changes(seen), "sign").select(*keys, "qtd_contratos", "valor_total")
             add_to_totals(self.warehouse, name, changes, keys, merges)
 
+    def _without_superseded(self, log: DataFrame, successors: DataFrame) -> DataFrame:
+        superseded = successors.selectExpr(_KEY, f"previous.{self._version}").where(f"{self._version} IS NOT NULL")
+        return log.join(superseded, superseded.columns, "left_anti").selectExpr(*log.columns)
+
 
 def add_to_totals(warehouse: Warehouse, name: str, tallies: DataFrame, keys: Sequence[str], position: int) -> None:
     """Add ``tallies`` to a stored tally. Groups left without contracts disappear."""

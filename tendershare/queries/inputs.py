@@ -94,4 +94,4 @@ class Inputs(Dataset):
         packed, folder = self.read_table(name), scratch_folder(self.spark, name)
         if name == "contract_lines":
             return land_lines(packed, folder)
-        return land_files(packed.toDF("file_name", "content"), folder)
+        return land_files(spread(packed).toDF("file_name", "content"), folder)

@@ -57,28 +57,30 @@ def expand_archives(spark: SparkSession, archives: Sequence[LandedFile], landing
 
 def _expand(archive_uri: str, storage: fs.FileSystem, folder: str) -> list[dict]:
     source, path = locate(archive_uri)
-    outcomes, drafts = [], {}
+    outcomes, drafts = {}, {}
     storage.create_dir(folder)
     with source.open_input_file(path) as file:
         try:
             # A small archive is fetched in one read. Looking for its index may also seek before its start.
             archive = zipfile.ZipFile(file if file.size() > _PIECE_BYTES else io.BytesIO(file.read()))
-            for name, member in {member.filename: member for member in archive.infolist()}.items():
+            for member in archive.infolist():
+                name = member.filename
                 if member.is_dir():
                     continue
                 if not 0 <= member.header_offset < file.size():
                     raise zipfile.BadZipFile(f"{name} lies outside the archive")
+                # Of members with the same name, the last overwrites the others.
                 target = f"{folder}/{disk_name(name)}"
-                drafts[target] = draft_beside(storage, target)
-                with storage.open_output_stream(drafts[target], compression=None) as out:
-                    outcomes.append({"member_name": name, "status": EXPANDED, **_copy(archive, member, out)})
+                draft = drafts.setdefault(target, draft_beside(storage, target))
+                with storage.open_output_stream(draft, compression=None) as out:
+                    outcomes[name] = {"member_name": name, "status": EXPANDED, **_copy(archive, member, out)}
         except _DAMAGE as damage:
             for draft in drafts.values():
                 storage.delete_file(draft)
             return [{"status": FAILED, "error": repr(damage)}]
     for target, draft in drafts.items():
         storage.move(draft, target)
-    return outcomes
+    return list(outcomes.values())
 
 
 def _copy(archive: zipfile.ZipFile, member: zipfile.ZipInfo, out: pa.NativeFile) -> dict:

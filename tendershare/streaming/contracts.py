@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tendershare.operators.alerts import REVENUE_CEILING, revenue_alerts
 from tendershare.operators.contracts import flag_mei, mei_tallies, valid_contracts
-from tendershare.operators.joins import skew_safe_join
+from tendershare.operators.joins import sieve, skew_safe_join
 from tendershare.operators.registry import copies_by
 from tendershare.operators.totals import tally, weighted, with_shares
 from tendershare.plans.ledger import Ledger, add_to_totals
@@ -93,7 +93,7 @@ def track_versions(contracts: DataFrame, warehouse: Warehouse, interval: str | N
         if warehouse.position(seen) < number:
             fresh = batch.distinct()
             if warehouse.version(seen):
-                fresh = fresh.join(warehouse.read_table(seen), version, "left_anti")
+                fresh = fresh.join(sieve(warehouse.read_table(seen), batch, "numero_controle"), version, "left_anti")
             warehouse.append_table(fresh.selectExpr(*batch.columns, f"{number}L AS batch"), seen, position=number)
         if warehouse.position(ledger.name) < number:
             added = warehouse.read_table(seen, after_version=warehouse.version(seen) - 1).where(f"batch = {number}")
@@ -127,7 +127,8 @@ def track_revenue_alerts(
         ledger.merge(flag_mei(batch, suppliers).selectExpr(*_CONTRIBUTION, "is_mei"))
         if seen := warehouse.position(table, 0):
             changed = earnings(seen).select("fornecedor_cnpj").distinct()
-            revised = revenue_alerts(skew_safe_join(earnings(0), changed, "fornecedor_cnpj", "left_semi"), ceiling)
+            likely = sieve(earnings(0), changed, "fornecedor_cnpj")
+            revised = revenue_alerts(skew_safe_join(likely, changed, "fornecedor_cnpj", "left_semi"), ceiling)
             alerts = warehouse.read_table(table).join(changed, "fornecedor_cnpj", "left_anti").unionByName(revised)
         else:
             alerts = revenue_alerts(earnings(0), ceiling)

@@ -53,10 +53,13 @@ def test_corrections_add_remove_move_and_revalue_days_even_across_a_stop(spark,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Ledger, "update_totals", lambda *_: 1 / 0)
         apply(contract(1, "bad", 10, "2026-03-01", 2), contract(2, MEI, 20, "?", 2))
+    ledger = Ledger(warehouse, "daily_contributions")
+    assert ledger.compact("daily_totals") == 6
     second = [contract(3, MEI, 35, "2026-05-01", 2), contract(4, MEI, None, "2026-05-01", 2)]
     for _ in range(2):
         assert_same_rows(apply(*second), [(None, 1, 20), (MAY, 2, 35)])
-        warehouse.compact("daily_contributions")
+        assert ledger.compact("daily_totals") == 4
+    assert_same_rows(apply(contract(3, MEI, 1, "2026-05-01", 3)), [(None, 1, 20), (MAY, 2, 1)])
 
 
 def test_replacing_days_touches_only_their_months(spark, warehouse):

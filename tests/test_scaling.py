@@ -81,7 +81,7 @@ def test_a_plain_join_with_an_aggregate_would_not_be_split(registry_tables, skew
 
 def test_the_sieve_keeps_every_match_and_few_other_rows(spark):
     rows = spark.range(200_000).selectExpr("id", "string(id) AS key")
-    kept = sieve(rows, "key", rows.where("id < 30000").select("key"), 30_000)
+    kept = sieve(rows, rows.where("id < 30000"), "key")
     assert kept.where("id < 30000").count() == 30_000 and kept.count() < 33_000
 
 

@@ -1,21 +1,28 @@
-"""Streams end with the batch answer, whatever the arrival order, the batch boundaries and the stops in between."""
+"""Streams end with the batch answer, whatever the arrival order, the batch boundaries and the stops in between.
+
+All ids and outages are made up.
+"""
 
 import random
 import shutil
 from collections import Counter
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tendershare.operators.contracts import normalize_contracts
 from tendershare.queries import streams
 from tendershare.queries.sql import statement
+from tendershare.sources.dataset import Dataset
 from tendershare.sources.schemas import ESTABLISHMENTS
 from tendershare.sources.warehouse import Warehouse
+from tendershare.streaming.contracts import track_daily_series
 from tendershare.streaming.landing import append_shards
 from tests import plain_csv
 from tests.compare import assert_matches_sql, assert_same_rows, connect
-from tests.samples import land
+from tests.samples import REGISTRY_SCHEMA, arrow_table, contract, frame, land
 
 
 class Unreliable(Warehouse):
@@ -71,6 +78,22 @@ def test_stream_counts_every_row_once(spark, awkward_dir, tmp_path, monkeypatch,
         assert warehouse.read_table("set_aside_responses").count() == n_failures > 0
 
 
+def test_a_polling_stream_revises_a_day_when_a_late_contract_arrives(spark, warehouse, tmp_path):
+    (tmp_path / "contracts.parquet").mkdir()
+    supplier = "00000001000107"
+    registry = frame(spark, REGISTRY_SCHEMA, [(supplier, None, "SP", None, None)])
+    arriving = normalize_contracts(Dataset(spark, str(tmp_path)).stream_table("contracts"))
+    query = track_daily_series(arriving, registry, warehouse, interval="100 milliseconds")
+    try:
+        for number, day in enumerate(["2026-01-05", "2026-05-01", "2026-01-05"]):
+            pq.write_table(arrow_table("contracts", [contract(number, supplier, 10, day)]), tmp_path / "next")
+            (tmp_path / "next").rename(tmp_path / "contracts.parquet" / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(warehouse.read_table("live_daily_series"), [(date(2026, 1, 5), 2, 20), (date(2026, 5, 1), 1, 10)])
+
+
 def test_each_shard_is_appended_once(spark, awkward_dir, tmp_path):
     files, warehouse = plain_csv.packed_files(awkward_dir), Unreliable(spark, str(tmp_path / "warehouse"))
 
