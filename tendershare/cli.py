@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("name")
     query = commands.add_parser("query", help="show or export the result of a ready-made query")
     query.add_argument("name", choices=sorted(catalog()), metavar="name")
-    query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--data", required=True, help="folder of input tables, or a refreshed warehouse")
     commands.add_parser("list", help="list the ready-made queries")
 
     for command in (expand, rebuild, status, table):

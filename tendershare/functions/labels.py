@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money labels: the smallest amount of each scale, its decimals and its suffix.
-MONEY_SCALES = ((1e9, 2, " bi"), (1e6, 2, " mi"), (1e3, 1, " mil"))
+# Money labels: the smallest amount of each scale, and its number pattern.
+MONEY_SCALES = ((1e9, "0.00' bi'"), (1e6, "0.00' mi'"), (1e3, "0.0' mil'"))
 
 # A pie cannot draw an empty or a full slice.
 SMALLEST_SLICE, LARGEST_SLICE = 0.0001, 0.9999
@@ -21,24 +21,20 @@ def format_count(count: Column) -> Column:
 def format_percent(share: Column) -> Column:
     """A fraction as a percentage, with more decimals the smaller it is. Null counts as 0."""
     percent = F.zeroifnull(share.cast("double")) * 100
-    digits = (
-        # The double 0.00005 lies just above the tie, but the JVM's formatter takes it for the tie itself.
-        F.when(F.abs(percent) == 0.00005, _fixed(percent * 2, 4))
-        .when(percent < 0.01, _fixed(percent, 4))
-        .when(percent < 0.1, _fixed(percent, 3))
-        .otherwise(_fixed(percent, 2))
-    )
-    return F.concat(digits, F.lit("%"))
+    pattern = F.when(percent < 0.01, "0.0000'%'").when(percent < 0.1, "0.000'%'").otherwise("0.00'%'")
+    # The double 0.00005 lies just above the tie, but the JVM's formatter takes it for the tie itself.
+    return _formatted(F.when(F.abs(percent) == 0.00005, percent * 2).otherwise(percent), pattern)
 
 
 def format_brl(amount: Column) -> Column:
     """An amount in reais, scaled to thousands, millions or billions. Null counts as 0."""
     amount = F.zeroifnull(amount.cast("double"))
-    scaled = [
-        F.when(amount >= scale, F.concat(_fixed(amount / scale, decimals), F.lit(suffix)))
-        for scale, decimals, suffix in MONEY_SCALES
-    ]
-    return F.concat(F.lit("R$ "), F.coalesce(*scaled, _fixed(amount, 2)))
+    scaled, pattern = amount, F.lit("0.00")
+    for scale, scale_pattern in reversed(MONEY_SCALES):
+        reaches = amount >= scale
+        scaled = F.when(reaches, amount / scale).otherwise(scaled)
+        pattern = F.when(reaches, scale_pattern).otherwise(pattern)
+    return F.concat(F.lit("R$ "), _formatted(scaled, pattern))
 
 
 def clamp_share(share: Column) -> Column:
@@ -56,6 +52,6 @@ def agency_label(name: Column) -> Column:
     return F.substring(F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""), 1, AGENCY_LABEL_LENGTH)
 
 
-def _fixed(number: Column, decimals: int) -> Column:
-    """Fixed-point text. Unlike ``format_string``, ``format_number`` goes by the double's exact binary value."""
-    return F.translate(F.format_number(number, decimals), ",", "")
+def _formatted(number: Column, pattern: Column) -> Column:
+    """Unlike ``format_string``, ``format_number`` goes by the double's exact binary value, with ties to even."""
+    return F.call_function("format_number", number, pattern)

@@ -42,8 +42,9 @@ def normalize_contracts(records: DataFrame) -> DataFrame:
 
     All fields are kept, under short names, and the publication day ``dia`` and ``fornecedor_cnpj`` are added.
     """
-    flat = agency_fields(records).selectExpr("*", "categoriaprocesso.nome AS categoria").drop("categoriaprocesso")
-    named = flat.toDF(*(_SHORT_NAMES.get(name.lower(), name) for name in flat.columns))
+    flat = agency_fields(records)
+    columns = (f"`{name}` AS `{_SHORT_NAMES.get(name.lower(), name)}`" for name in flat.columns)
+    named = flat.selectExpr(*columns, "categoriaprocesso.nome AS categoria").drop("categoriaprocesso")
     return with_supplier_cnpj(named.withColumn("dia", publication_day(F.col("data_publicacao"))))
 
 
@@ -90,8 +91,8 @@ def mei_contracts(valid: DataFrame, registry: DataFrame, cnaes: DataFrame | None
     With ``cnaes`` the supplier's activity is also described.
     """
     suppliers = registry.selectExpr("cnpj AS fornecedor_cnpj", "razao_social AS mei_razao_social", *_SUPPLIER_COLUMNS)
-    matches = skew_safe_join(valid, suppliers, "fornecedor_cnpj")
-    return matches if cnaes is None else describe_activity(matches, cnaes)
+    described = suppliers if cnaes is None else describe_activity(suppliers, cnaes)
+    return skew_safe_join(valid, described, "fornecedor_cnpj")
 
 
 def mei_tallies(valid: DataFrame, counted: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A sieve has one 64-bit word per key, up to this many. With 32 keys per word it lets half of all strangers through.
-_MOST_WORDS, _MOST_KEYS_PER_WORD = 1 << 22, 32
+_MOST_WORDS, _MOST_KEYS_PER_WORD = 1 << 21, 32
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
@@ -18,19 +18,19 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: str | list[str], how
     No side is forced into a broadcast: Spark still chooses one when it finds that side small enough.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     left, right = left.withColumn("key_hash", key_hash), right.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str, min_keys: int = 0) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, most rows whose ``key`` is not in ``wanted``. No row that is there is dropped.
 
     This is a Bloom filter kept as a table of bit masks. Its size is capped, so it can always be broadcast. ``rows``
-    come back as they are if ``wanted`` has fewer than ``min_keys`` rows, or so many that little would be dropped.
+    come back as they are if ``wanted`` has so many rows that little would be dropped.
     """
     n_keys = wanted.count()
-    if not min_keys <= n_keys <= _MOST_WORDS * _MOST_KEYS_PER_WORD:
+    if n_keys > _MOST_WORDS * _MOST_KEYS_PER_WORD:
         return rows
     word = f"pmod(xxhash64({key}), {min(n_keys + 1, _MOST_WORDS)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))

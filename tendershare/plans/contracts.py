@@ -13,8 +13,6 @@ from tendershare.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Spark broadcasts a registry of fewer rows by itself.
-_SMALL_REGISTRY = 20_000
 _FILES_LOGGED = 20
 
 
@@ -63,6 +61,5 @@ def store_mei_contracts(warehouse: Warehouse, contracts: DataFrame, cnaes: DataF
     """Replace ``mei_contracts`` with the matches against the stored ``active_mei``, and return their number."""
     registry = warehouse.read_table("active_mei")
     # Contract rows are wide and most have no match, so they are sifted before a join that would shuffle them.
-    listed = registry.selectExpr("cnpj AS fornecedor_cnpj")
-    likely = sieve(valid_contracts(contracts), listed, "fornecedor_cnpj", min_keys=_SMALL_REGISTRY)
+    likely = sieve(valid_contracts(contracts), registry.selectExpr("cnpj AS fornecedor_cnpj"), "fornecedor_cnpj")
     return warehouse.replace_table(mei_contracts(likely, registry, cnaes), "mei_contracts")

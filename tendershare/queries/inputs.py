@@ -53,7 +53,9 @@ class Inputs(Dataset):
 
     @cached_property
     def contracts(self) -> DataFrame:
-        return contracts.normalize_contracts(self.read_table("contracts"))
+        """The collected records. Those that a refresh has staged are flat already."""
+        records = self.read_table("contracts")
+        return records if "numero_controle" in records.columns else contracts.normalize_contracts(records)
 
     @cached_property
     def refetched(self) -> DataFrame:

@@ -15,11 +15,13 @@ T = TypeVar("T")
 
 # Settings that only affect speed, and that a running session can take on.
 TUNING = {
-    # Split a join partition once it is twice the median, instead of five times and 256 MB.
+    # The rows of a hot key compress so well that millions of them stay under Spark's own limits for splitting a join
+    # partition: five times the median and 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Join by hashing instead of sorting if every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # The JVM's own case mapping covers Portuguese, and loading ICU's takes seconds in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Listing files starts a task for each, up to this many.

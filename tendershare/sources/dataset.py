@@ -5,37 +5,47 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.errors import MissingTableError
-from tendershare.sources.folders import Folder
 from tendershare.sources.schemas import TABLES
+from tendershare.sources.warehouse import Warehouse
+
+# By default a file stream ignores files that were modified a week before the newest one that it has seen.
+NEVER_TOO_OLD = "36500d"
 
 
 class Dataset:
     """A folder with one ``<table>.parquet`` file or folder per input table.
 
-    Schemas are declared rather than inferred, so opening a table starts no Spark job.
+    Schemas are declared rather than inferred, so opening a table starts no Spark job. The folder may also be a
+    warehouse, which lets every query run on the tables that a refresh has stored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._stored = Warehouse(spark, path)
+        self._folder = self._stored.folder
 
     def require(self, *names: str) -> None:
         """Fail, naming them, if any of these tables is absent."""
-        missing = [name for name in names if not self._folder.exists(f"{name}.parquet")]
+        missing = [name for name in names if not (self._is_delivered(name) or self._stored.version(name))]
         if missing:
             raise MissingTableError(missing, self._folder.uri)
 
     def location(self, name: str) -> str:
-        self.require(name)
+        if not self._is_delivered(name):
+            raise MissingTableError([name], self._folder.uri)
         return f"{self._folder.uri}/{name}.parquet"
 
     def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
+        if self._is_delivered(name):
+            return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
+        return self._stored.read_table(name).drop("file_name")
 
     def stream_table(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table's files, present and future, as a stream."""
-        self.require(name)
+        """A delivered table's files, present and future, as a stream."""
         reader = self.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern. Written as a pattern, the table may also be a single file.
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._folder.uri)
-        return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}}}.parquet")
+        stem = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location(name).removesuffix("parquet"))
+        return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(stem + "{parquet}")
+
+    def _is_delivered(self, name: str) -> bool:
+        return self._folder.exists(f"{name}.parquet")

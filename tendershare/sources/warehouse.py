@@ -107,7 +107,7 @@ class Warehouse:
         return self._write(rows, name, lambda part: part["partition"] not in replaced, partition, position)
 
     def compact(self, name: str) -> int:
-        """Rewrite a table that many small appends have built into a few large files. Its rows and position stay."""
+        """Rewrite a table that many small appends have built into fewer, larger files. Its rows and position stay."""
         commit = self._current(name)
         if any(part["partition"] for part in commit["parts"]):
             raise TenderShareError(f"{name} is partitioned; replace its partitions instead")

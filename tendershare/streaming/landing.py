@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tendershare.functions.identifiers import supplier_cnpj
 from tendershare.sources import portal
+from tendershare.sources.dataset import NEVER_TOO_OLD
 from tendershare.sources.landing import LandedFile, file_name_of
 from tendershare.sources.registry_files import read_shards
 from tendershare.sources.schemas import ESTABLISHMENTS, ShardKind
@@ -73,7 +74,7 @@ def append_shards(
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD)
         .load(str(landing_dir))
         .select("path", "length")
     )

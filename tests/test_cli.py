@@ -9,7 +9,7 @@ from tests.samples import establishment_line, zipped
 def test_from_archives_and_json_lines_to_an_exported_table(spark, tmp_path, capsys):
     archives, registry, warehouse, out = (str(tmp_path / name) for name in ("archives", "registry", "warehouse", "out"))
     # In this batch the status stands at position 4, and 02 means active.
-    establishment = establishment_line("1", "1", "7", status="2", name="02", uf="SP")
+    establishment = establishment_line("1", "1", "7", status="2", name="02", cnae="0111301", uf="SP")
     (tmp_path / "archives").mkdir()
     (tmp_path / "archives" / "batch.zip").write_bytes(
         zipped(("EMPRECSV", b"1;ANA"), ("SIMPLES", b"1;;;;S"), ("ESTABELE", establishment.encode()))
@@ -26,6 +26,8 @@ def test_from_archives_and_json_lines_to_an_exported_table(spark, tmp_path, caps
     (exported,) = (tmp_path / "out").glob("*.csv")
     assert exported.read_text().splitlines() == ["position,uf,qtd_contratos,valor_total", "1,SP,1,10.5"]
     assert "kpi_participation" in capsys.readouterr().out
+    assert main(["--quiet", "query", "competitor_ranking", "--data", warehouse]) == 0
+    assert "00000001000107" in capsys.readouterr().out
 
 
 def test_queries_can_be_listed_and_run(spark, typical_dir, capsys):
