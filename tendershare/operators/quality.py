@@ -13,53 +13,56 @@ from tendershare.operators.unions import union_shards
 # Where each registry table's roots are expected to occur.
 _PARENTS = {"companies": "establishments", "establishments": "companies", "tax_options": "companies"}
 _NOT_COMPARED = ("cnpj", "cnpj_root", "cnpj_order", "cnpj_check", "file_name")
+# What one key, with its ``copies`` and whether it ``conflicts``, adds to each count of its table.
+_KEY_COUNTS = {
+    "n_rows": "copies",
+    "null_key_rows": "IF(key IS NULL, copies, 0)",
+    "distinct_keys": "int(key IS NOT NULL)",
+    "repeated_keys": "int(key IS NOT NULL AND copies > 1)",
+    "conflicting_keys": "int(key IS NOT NULL AND conflicts)",
+}
 
 
 def registry_key_audit(companies: DataFrame, establishments: DataFrame, tax_options: DataFrame) -> DataFrame:
     """Per registry table: its null, repeated, conflicting and orphaned keys.
 
-    The three tables are stacked and aggregated by key, then by root, which finds the orphans without a join.
-    Rows travel as a 64-bit fingerprint of their other columns.
+    The three tables are stacked and aggregated by key. They are then aggregated by root, into columns named
+    ``<table>_<count>``. With the tables side by side, that finds the orphans without a join.
     """
-
-    def keyed(name: str, rows: DataFrame, key: str) -> DataFrame:
-        content = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns if column not in _NOT_COMPARED)
-        return with_padded_root(rows).selectExpr(
-            f"'{name}' AS source", "cnpj_root", f"{key} AS key", f"xxhash64(0, {content or 0}) AS fingerprint"
-        )
-
     stacked = union_shards(
         [
-            keyed("companies", companies, "cnpj_root"),
-            keyed("establishments", with_cnpj(establishments), "cnpj"),
-            keyed("tax_options", tax_options, "cnpj_root"),
+            _keyed("companies", companies, "cnpj_root"),
+            _keyed("establishments", with_cnpj(establishments), "cnpj"),
+            _keyed("tax_options", tax_options, "cnpj_root"),
         ]
     )
     per_key = stacked.groupBy("source", "cnpj_root", "key").agg(
         F.expr("count(*) AS copies"), F.expr("min(fingerprint) != max(fingerprint) AS conflicts")
     )
-    measures = {
-        "n_rows": "copies",
-        "null_key_rows": "IF(key IS NULL, copies, 0)",
-        "distinct_keys": "int(key IS NOT NULL)",
-        "repeated_keys": "int(key IS NOT NULL AND copies > 1)",
-        "conflicting_keys": "int(key IS NOT NULL AND conflicts)",
-    }
     per_root = per_key.groupBy("cnpj_root").agg(
         *(
-            F.expr(f"sum(IF(source = '{table}', {value}, 0)) AS {table}_{name}")
+            F.expr(f"sum(IF(source = '{table}', {value}, 0)) AS {table}_{count}")
             for table in _PARENTS
-            for name, value in measures.items()
+            for count, value in _KEY_COUNTS.items()
         )
     )
+    audits = per_root.agg(F.array(*map(_audit_of, _PARENTS)).alias("audits"))
+    return audits.select(F.inline("audits"))
+
+
+def _keyed(table: str, rows: DataFrame, key: str) -> DataFrame:
+    """Rows as their root, their key and a 64-bit fingerprint of their other columns."""
+    content = (f"{column}, {column} IS NULL" for column in rows.columns if column not in _NOT_COMPARED)
+    fingerprint = f"xxhash64({', '.join(['0', *content])}) AS fingerprint"
+    return with_padded_root(rows).selectExpr(f"'{table}' AS source", "cnpj_root", f"{key} AS key", fingerprint)
 
-    def totals(table: str) -> str:
-        orphans = f"IF(cnpj_root IS NOT NULL AND {_PARENTS[table]}_n_rows = 0, {table}_n_rows, 0)"
-        sums = (f"coalesce(sum({value}), 0)" for value in (*(f"{table}_{name}" for name in measures), orphans))
-        return f"struct('{table}', {', '.join(sums)})"
 
-    audits = per_root.selectExpr(f"array({', '.join(map(totals, _PARENTS))}) AS audits")
-    return audits.selectExpr("inline(audits)").toDF("table_name", *measures, "orphan_rows")
+def _audit_of(table: str) -> Column:
+    """Aggregates one table's result row from the counts per root."""
+    counts = {count: f"{table}_{count}" for count in _KEY_COUNTS}
+    counts["orphan_rows"] = f"IF(cnpj_root IS NOT NULL AND {_PARENTS[table]}_n_rows = 0, {table}_n_rows, 0)"
+    sums = (F.expr(f"coalesce(sum({value}), 0) AS {count}") for count, value in counts.items())
+    return F.struct(F.lit(table).alias("table_name"), *sums)
 
 
 def contract_exclusion_reasons(

@@ -7,6 +7,9 @@ buyers can make anyone's top ``k`` on the strength of that set, however many the
 Each supplier therefore splits its buyers in two. Its most crowded ones are its *hubs*: for every combination of
 them it meets only those ``k + 1`` leaders. At its other buyers it meets whoever is there. A buyer is a hub exactly
 when its crowd is larger than the number of leaders that it adds, so the largest crowds are never paired.
+
+Suppliers with exactly the same buyers are *twins*, and each other's closest rivals. Of a large family of twins only
+the first ``k + 1`` enter the search at all.
 """
 
 from pyspark.sql import DataFrame
@@ -25,6 +28,32 @@ _MOST_HUBS = 30
 def direct_competitors(mei: DataFrame, k: int = 5) -> DataFrame:
     """For each supplier, the ``k`` others of its activity and state that share the most buyers with it."""
     sales = materialize(mei.select(*_CROWD, "fornecedor_cnpj").dropna().distinct(), "sales")
+    of_twins = materialize(_rivals_of_spare_twins(sales, k), "twins")
+    spare = of_twins.where("position = 1").select("fornecedor_cnpj")
+    return _closest(skew_safe_join(sales, spare, "fornecedor_cnpj", "left_anti"), k).unionByName(of_twins)
+
+
+def _rivals_of_spare_twins(sales: DataFrame, k: int) -> DataFrame:
+    """The result for suppliers with at least ``k + 1`` twins before them. A 128-bit fingerprint stands for a set."""
+    buyers = "struct(count(*) AS n, bit_xor(xxhash64(1, orgao_cnpj)), bit_xor(xxhash64(2, orgao_cnpj))) AS buyers"
+    suppliers, family = sales.groupBy(*_MARKET, "fornecedor_cnpj").agg(F.expr(buyers)), [*_MARKET, "buyers"]
+    eldest = (
+        top_k_per_group(suppliers, family, ["fornecedor_cnpj"], k + 1)
+        .groupBy(*family)
+        .agg(F.expr("sort_array(collect_list(fornecedor_cnpj)) AS eldest"))
+        .where(f"size(eldest) > {k:d}")
+    )
+    return (
+        skew_safe_join(suppliers, eldest, family)
+        .where("NOT array_contains(eldest, fornecedor_cnpj)")
+        .selectExpr("*", f"posexplode(slice(eldest, 1, {k:d})) AS (index, rival_cnpj)")
+        .selectExpr(
+            "fornecedor_cnpj", "index + 1 AS position", "rival_cnpj", "buyers.n AS shared_agencies", "1D AS overlap"
+        )
+    )
+
+
+def _closest(sales: DataFrame, k: int) -> DataFrame:
     crowds = sales.groupBy(*_CROWD).agg(F.expr("count(*) AS crowd")).where("crowd > 1")
     contested = skew_safe_join(sales, crowds, _CROWD)
     profiles = materialize(_profiles(sales, contested, k), "profiles")

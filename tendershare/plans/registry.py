@@ -78,14 +78,14 @@ def audit_landing(warehouse: Warehouse, landing_dir: str) -> DataFrame:
 
 
 def build_registry(warehouse: Warehouse, source: Dataset | Warehouse, codes: Sequence[str] = ACTIVE_CODES) -> int:
-    """Replace ``active_mei`` from the three registry tables of ``source``, and return its row count."""
-    source.require(*REGISTRY_SOURCES)
-    return warehouse.replace_table(active_mei(*map(source.read_table, REGISTRY_SOURCES), codes), "active_mei")
-
+    """Replace ``active_mei`` from the three registry tables of ``source``, and return its row count.
 
-def describe_registry(warehouse: Warehouse) -> None:
-    """Log five rows of ``active_mei`` and its ten largest states, for a person to check."""
+    Five of its rows and its ten largest states are logged for a person to check.
+    """
+    source.require(*REGISTRY_SOURCES)
+    n_rows = warehouse.replace_table(active_mei(*map(source.read_table, REGISTRY_SOURCES), codes), "active_mei")
     if log.isEnabledFor(logging.INFO):
         registry = warehouse.read_table("active_mei")
         log.info("active_mei, five rows:\n%s", preview(registry).toPandas().to_string(index=False))
         log.info("active_mei, largest states:\n%s", registry_by_state(registry).toPandas().to_string(index=False))
+    return n_rows

@@ -16,7 +16,6 @@ def active_mei(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the registry of active micro-entrepreneurs."""
     warehouse = scratch_warehouse(spark)
     registry.build_registry(warehouse, Inputs(spark, data_dir))
-    registry.describe_registry(warehouse)
     return warehouse.read_table("active_mei")
 
 

@@ -7,11 +7,12 @@ file systems. Names that come from data are percent-encoded on disk and can neve
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -101,10 +102,9 @@ def land_lines(lines: DataFrame, folder: str) -> str:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = locate(uri)
         piece = f"{PIECE_MARK}{TaskContext.get().partitionId():06d}"
-        rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["line"].to_pylist()))
-        for name, file_rows in groupby(rows, key=lambda row: row[0]):
+        for name, runs in groupby(chain.from_iterable(map(_runs_of_lines, batches)), key=lambda run: run[0]):
             with _whole_file(storage, f"{root}/{disk_name(name)}{piece}") as out:
-                out.writelines(line for _, line in file_rows)
+                out.writelines(text for _, text in runs)
         yield from ()
 
     # JSON treats a carriage return exactly as a line feed, and only the line feed would end the line.
@@ -114,6 +114,13 @@ def land_lines(lines: DataFrame, folder: str) -> str:
     return uri
 
 
+def _runs_of_lines(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """The text of each run of consecutive lines that belong to one file."""
+    runs = pc.run_end_encode(batch["file_name"])
+    for name, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+        yield name, b"".join(batch["line"][start:end].to_numpy(zero_copy_only=False))
+
+
 def _create(spark: SparkSession, folder: str) -> str:
     uri = Folder(spark, folder).uri
     storage, root = locate(uri)

@@ -118,12 +118,16 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(r"value RLIKE '\\S'")
     root = Folder(spark, path).uri
     depth = urlsplit(quote(root, safe="/:")).path.count("/") - (files[0].path == root)
+    return lines.select(_landed_name(depth).alias("file_name"), F.expr("value AS document"))
+
+
+def _landed_name(depth: int) -> Column:
+    """A scanned row's file, without the first ``depth`` folders of its path, under the name that it was landed with."""
     below = f"regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
     # Spark reports the path URL-encoded, on top of the encoding that the name has on disk. A plus is never a space.
     on_disk = f"replace(url_decode(replace({below}, '+', '%2B')), '{CONTINUATION}', '')"
     encoded = f"substring_index({on_disk}, '{PIECE_MARK}', 1)"
-    name = f"coalesce(try_url_decode(replace({encoded}, '+', '%2B')), {encoded})"
-    return lines.selectExpr(f"{name} AS file_name", "value AS document")
+    return F.expr(f"coalesce(try_url_decode(replace({encoded}, '+', '%2B')), {encoded})")
 
 
 def broken_files(lines: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def test_rivals_in_crowded_markets(spark, k):
     rng = random.Random(k)
     agencies, popularity = [f"a{n}" for n in range(40)], [1 / n for n in range(1, 41)]
     buyers = {f"s{n:03d}": set(rng.choices(agencies, popularity, k=rng.choice([1, 2, 4, 9, 60]))) for n in range(500)}
+    buyers |= {f"{rng.choice('rt')}{n:03d}": buyers[f"s{rng.randrange(12):03d}"] for n in range(150)}
     state = {supplier: rng.choice("AAAAAAB") for supplier in buyers}
     expected = []
     for supplier, own in buyers.items():
