@@ -40,9 +40,14 @@ class Dataset:
             return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
         return self._stored.read_table(name).drop("file_name")
 
-    def stream_table(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """A delivered table's files, present and future, as a stream."""
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    def stream_table(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A delivered table's files, present and future, as a stream.
+
+        By default a micro-batch takes all files that have arrived, so a backlog costs one merge rather than many.
+        """
+        reader = self.spark.readStream.schema(TABLES[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern. Written as a pattern, the table may also be a single file.
         stem = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location(name).removesuffix("parquet"))
         return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(stem + "{parquet}")

@@ -131,6 +131,11 @@ def _create(spark: SparkSession, folder: str) -> str:
 @contextmanager
 def _whole_file(storage: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     draft = draft_beside(storage, path)
-    with storage.open_output_stream(draft, compression=None, buffer_size=1 << 20) as out:
-        yield out
+    out = storage.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with out:
+            yield out
+    except BaseException:
+        storage.delete_file(draft)
+        raise
     storage.move(draft, path)

@@ -11,9 +11,10 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
