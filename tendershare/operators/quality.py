@@ -1,12 +1,14 @@
 """Checks on loaded data: the faults that make contracts drop out of the KPIs or count twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendershare.functions.evaluation import pinned
 from tendershare.functions.identifiers import LEGAL_ENTITY, NATURAL_PERSON, has_person_type, root_of, with_check_digits
 from tendershare.operators.joins import skew_safe_join
-from tendershare.operators.registry import has_status, root_counts, with_cnpj, with_padded_root
+from tendershare.operators.registry import ACTIVE_CODES, has_status, root_counts, with_cnpj, with_padded_root
 from tendershare.operators.totals import as_doubles, tally
 from tendershare.operators.unions import union_shards
 
@@ -66,14 +68,19 @@ def _audit_of(table: str) -> Column:
 
 
 def contract_exclusion_reasons(
-    contracts: DataFrame, companies: DataFrame, establishments: DataFrame, tax_options: DataFrame
+    contracts: DataFrame,
+    companies: DataFrame,
+    establishments: DataFrame,
+    tax_options: DataFrame,
+    codes: Sequence[str] = ACTIVE_CODES,
 ) -> DataFrame:
     """Count and value of contracts by the first reason that keeps them from matching, or ``matched``.
 
     Every side is reduced to one row per id or root first, so repeats in the registry multiply nothing.
     """
     by_supplier = tally(contracts, _unusable_supplier().alias("unusable"), F.expr("fornecedor_cnpj AS cnpj"))
-    known = with_cnpj(establishments).groupBy("cnpj").agg(F.bool_or(has_status().eqNullSafe(True)).alias("is_active"))
+    is_active = F.bool_or(has_status(codes).eqNullSafe(True)).alias("is_active")
+    known = with_cnpj(establishments).groupBy("cnpj").agg(is_active)
     roots = root_counts(companies, tax_options)
     located = by_supplier.join(known, "cnpj", "left").withColumn("cnpj_root", root_of(F.col("cnpj")))
     reason = """CASE

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def ordering(key: str, descending: bool, ties: Sequence[str] = ()) -> list[Column]:
+    """The sort order by ``key`` and then by ``ties``."""
     return [F.desc_nulls_last(key) if descending else F.asc_nulls_last(key), *map(F.asc_nulls_last, ties)]
 
 

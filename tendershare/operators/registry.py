@@ -17,6 +17,7 @@ PLACE_AND_ACTIVITY = ("uf", "municipio", "cnae_principal")
 
 
 def has_mei_option(flag: str = MEI_FLAG) -> Column:
+    """Whether a tax option carries the flag; null for a null option."""
     return F.expr("upper(trim(mei_option))") == flag
 
 
@@ -36,10 +37,12 @@ def filter_status(establishments: DataFrame, codes: Sequence[str] = ACTIVE_CODES
 
 
 def with_padded_root(rows: DataFrame) -> DataFrame:
+    """``cnpj_root`` in the form in which the registry tables meet."""
     return rows.withColumn("cnpj_root", normalize_root(F.col("cnpj_root")))
 
 
 def with_cnpj(establishments: DataFrame) -> DataFrame:
+    """Add each establishment's full id, ``cnpj``."""
     return establishments.withColumn("cnpj", compose_cnpj(*map(F.col, ("cnpj_root", "cnpj_order", "cnpj_check"))))
 
 

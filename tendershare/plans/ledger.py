@@ -26,6 +26,7 @@ class Ledger:
         self.warehouse, self.name, self._tracked, self._version = warehouse, name, tuple(tracked), version
 
     def last_merge(self) -> int:
+        """The number of the latest merge; 0 before the first."""
         return self.warehouse.version(self.name)
 
     def merge(self, batch: DataFrame, position: int | None = None, combine: Mapping[str, str] | None = None) -> int:

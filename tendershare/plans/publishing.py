@@ -50,6 +50,7 @@ def publish_kpis(warehouse: Warehouse) -> int:
 
 
 def read_kpis(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The five stored KPI tables, by name."""
     warehouse.require(*KPI_TABLES)
     return {name: warehouse.read_table(name) for name in KPI_TABLES}
 

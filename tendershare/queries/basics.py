@@ -10,14 +10,15 @@ from tendershare.plans import registry as registry_jobs
 from tendershare.queries.inputs import Inputs, scratch_warehouse
 from tendershare.sources import portal, registry_files, shards
 from tendershare.sources.landing import list_files
-from tendershare.sources.schemas import CNAES, COMPANIES
+from tendershare.sources.schemas import CNAES, COMPANIES, ESTABLISHMENTS, TAX_OPTIONS
 
 # Reading and writing
 
 
 def read_positional_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company shards by position, before any column has a name."""
-    return shards.read_positional_csv(spark, _landed(spark, data_dir), COMPANIES.pattern, len(COMPANIES.layout))
+    landing = _landed(spark, data_dir, COMPANIES.pattern)
+    return shards.read_positional_csv(spark, landing, COMPANIES.pattern, len(COMPANIES.layout))
 
 
 def apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,27 +28,27 @@ def apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed company shards, without storing them."""
-    return registry_files.read_companies(spark, _landed(spark, data_dir))
+    return registry_files.read_companies(spark, _landed(spark, data_dir, COMPANIES.pattern))
 
 
 def read_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed establishment shards with every known column, without storing them."""
-    return registry_files.read_establishments(spark, _landed(spark, data_dir))
+    return registry_files.read_establishments(spark, _landed(spark, data_dir, ESTABLISHMENTS.pattern))
 
 
 def read_tax_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed tax-option files, without storing them."""
-    return registry_files.read_tax_options(spark, _landed(spark, data_dir))
+    return registry_files.read_tax_options(spark, _landed(spark, data_dir, TAX_OPTIONS.pattern))
 
 
 def read_cnaes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed activity descriptions, without storing them."""
-    return registry_files.read_cnaes(spark, _landed(spark, data_dir))
+    return registry_files.read_cnaes(spark, _landed(spark, data_dir, CNAES.pattern))
 
 
 def optional_dimension(spark: SparkSession, data_dir: str, pattern: str = CNAES.pattern) -> DataFrame:
     """Any code list of the registry batch; empty if the batch came without it."""
-    return registry_files.optional_dimension(spark, _landed(spark, data_dir), pattern, ["code", "description"])
+    return registry_files.optional_dimension(spark, _landed(spark, data_dir, pattern), pattern, ["code", "description"])
 
 
 def detect_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +270,8 @@ def agency_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.withColumn("label", labels.agency_label(F.col("orgao_razao")))
 
 
-def _landed(spark: SparkSession, data_dir: str) -> str:
-    return Inputs(spark, data_dir).unpack("registry_files")
+def _landed(spark: SparkSession, data_dir: str, pattern: str = "*") -> str:
+    return Inputs(spark, data_dir).unpack("registry_files", pattern)
 
 
 def _typed_fields(parsed: DataFrame) -> DataFrame:

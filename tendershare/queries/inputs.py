@@ -1,9 +1,11 @@
 """What the ready-made queries share: the input folder's standard views, and the default dates."""
 
 from datetime import date
+from fnmatch import translate
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tendershare.operators import contracts, registry
 from tendershare.operators.totals import tally
@@ -20,6 +22,7 @@ REFETCHED_DAYS = (date(2026, 4, 1), date(2026, 6, 1))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in the shared scratch space."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
@@ -37,18 +40,26 @@ class Inputs(Dataset):
 
     @cached_property
     def named_registry(self) -> DataFrame:
+        """The active micro-entrepreneurs. A refresh may have stored them already, under status codes of its own."""
+        if self.is_stored("active_mei"):
+            return self.read_table("active_mei")
         return registry.active_mei(*self.registry_tables)
 
     @cached_property
     def registry(self) -> DataFrame:
+        """The same for those who need no names, with repeats counted as ``copies``."""
+        if self.is_stored("active_mei"):
+            return self.named_registry.selectExpr("*", "1L AS copies")
         return registry.counted_mei(*self.registry_tables)
 
     @cached_property
     def prior_registry(self) -> DataFrame:
+        """``registry`` as of the prior batch."""
         return registry.counted_mei(*map(self.read_table, ("companies", "establishments_prior", "tax_options_prior")))
 
     @cached_property
     def responses(self) -> DataFrame:
+        """The portal's responses, spread over all cores for parsing."""
         return spread(self.read_table("contract_pages"))
 
     @cached_property
@@ -59,14 +70,17 @@ class Inputs(Dataset):
 
     @cached_property
     def refetched(self) -> DataFrame:
+        """The records of the next collection."""
         return contracts.normalize_contracts(self.read_table("contracts_refetch"))
 
     @cached_property
     def valid(self) -> DataFrame:
+        """The records with a valid supplier id, versions and repeats included."""
         return contracts.valid_contracts(self.contracts)
 
     @cached_property
     def valid_by_supplier(self) -> DataFrame:
+        """Their count and value per supplier."""
         return tally(self.valid, "fornecedor_cnpj")
 
     @cached_property
@@ -81,19 +95,21 @@ class Inputs(Dataset):
 
     @cached_property
     def latest_valid(self) -> DataFrame:
+        """Each contract's latest version, if its supplier id is valid."""
         return contracts.valid_contracts(contracts.latest_versions(self.contracts))
 
     @cached_property
     def current(self) -> DataFrame:
+        """``latest_valid``, flagged as MEI or not."""
         return contracts.current_contracts(self.contracts, self.registry)
 
     @cached_property
     def current_mei(self) -> DataFrame:
+        """The rows of ``current`` that went to a micro-entrepreneur."""
         return self.current.where("is_mei")
 
-    def unpack(self, name: str) -> str:
-        """Raw files are delivered packed in a table. This writes them to a new landing folder and returns it."""
-        packed, folder = self.read_table(name), scratch_folder(self.spark, name)
-        if name == "contract_lines":
-            return land_lines(packed, folder)
-        return land_files(spread(packed).toDF("file_name", "content"), folder)
+    def unpack(self, name: str, pattern: str = "*") -> str:
+        """Raw files are delivered packed in a table. This writes those that match to a new folder, and returns it."""
+        packed = self.read_table(name).withColumnRenamed("archive_name", "file_name")
+        wanted, folder = packed.where(F.col("file_name").rlike(translate(pattern))), scratch_folder(self.spark, name)
+        return land_lines(wanted, folder) if name == "contract_lines" else land_files(spread(wanted), folder)

@@ -52,9 +52,8 @@ def import_cnaes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_shard_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding of each establishment shard, with its size in bytes and characters."""
-    landed = list_files(spark, Inputs(spark, data_dir).unpack("registry_files"))
-    files = [file for file in landed if schemas.ESTABLISHMENTS.matches(file.file_name)]
-    return shards.detect_encodings(spark, files).drop("path")
+    landing = Inputs(spark, data_dir).unpack("registry_files", schemas.ESTABLISHMENTS.pattern)
+    return shards.detect_encodings(spark, list_files(spark, landing)).drop("path")
 
 
 def registry_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,8 @@ def registry_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def establishment_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each position of the establishment shards holds, to check the assumed layout against a new batch."""
-    kind, landing = schemas.ESTABLISHMENTS, Inputs(spark, data_dir).unpack("registry_files")
+    kind = schemas.ESTABLISHMENTS
+    landing = Inputs(spark, data_dir).unpack("registry_files", kind.pattern)
     return load_audits.layout_profile(shards.read_positional_csv(spark, landing, kind.pattern, None, None), kind.layout)
 
 
@@ -102,5 +102,5 @@ def contract_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _imported(spark: SparkSession, data_dir: str, kind: schemas.ShardKind) -> DataFrame:
     warehouse = scratch_warehouse(spark)
-    registry.import_shards(warehouse, Inputs(spark, data_dir).unpack("registry_files"), kind)
+    registry.import_shards(warehouse, Inputs(spark, data_dir).unpack("registry_files", kind.pattern), kind)
     return warehouse.read_table(kind.table)

@@ -6,6 +6,7 @@ _SHARED = "shared_views"
 
 
 def statement_names() -> list[str]:
+    """The queries that have a statement."""
     names = (file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
     return sorted(name for name in names if name != _SHARED)
 

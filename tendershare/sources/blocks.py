@@ -33,6 +33,7 @@ def unmarked_encoding(lines: bytes) -> str:
 
 
 def decode_strictly(lines: bytes, encoding: str) -> str | None:
+    """The text, or None if the bytes are not valid in that encoding."""
     try:
         return lines.decode(encoding)
     except UnicodeDecodeError:
@@ -40,6 +41,7 @@ def decode_strictly(lines: bytes, encoding: str) -> str | None:
 
 
 def without_mark(lines: bytes, encoding: str, start: int) -> bytes:
+    """Drop the byte-order mark from lines that start at the beginning of their file."""
     return lines if start else lines.removeprefix(_MARKS.get(encoding, b""))
 
 

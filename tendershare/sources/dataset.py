@@ -26,16 +26,22 @@ class Dataset:
 
     def require(self, *names: str) -> None:
         """Fail, naming them, if any of these tables is absent."""
-        missing = [name for name in names if not (self._is_delivered(name) or self._stored.version(name))]
+        missing = [name for name in names if not (self._is_delivered(name) or self.is_stored(name))]
         if missing:
             raise MissingTableError(missing, self._folder.uri)
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the folder is a warehouse with this table."""
+        return self._stored.version(name) > 0
+
     def location(self, name: str) -> str:
+        """The path of a delivered table."""
         if not self._is_delivered(name):
             raise MissingTableError([name], self._folder.uri)
         return f"{self._folder.uri}/{name}.parquet"
 
     def read_table(self, name: str) -> DataFrame:
+        """The delivered table, or else the stored one. Fails with its name if there is neither."""
         if self._is_delivered(name):
             return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
         return self._stored.read_table(name).drop("file_name")

@@ -27,6 +27,8 @@ CONTINUATION, _SEGMENT_LENGTH = "@-/-", 200
 
 
 class LandedFile(NamedTuple):
+    """A file's full path, the name that it was landed under, its bytes, and when it last changed."""
+
     path: str
     file_name: str
     size: int

@@ -54,6 +54,7 @@ def page_documents() -> Column:
 
 
 def is_size_refusal() -> Column:
+    """Whether the portal asked for smaller pages. The collector then tries again, so nothing is lost."""
     return F.expr(f"(http_status = {HTTP_BAD_REQUEST} AND body RLIKE '(?i){PAGE_SIZE_WORD}') IS TRUE")
 
 

@@ -14,18 +14,22 @@ log = logging.getLogger(__name__)
 
 
 def read_companies(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per company: its root, name and legal form."""
     return read_kind(spark, landing_dir, COMPANIES)
 
 
 def read_establishments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per head office or branch: its id parts, status, activity, place and contacts."""
     return read_kind(spark, landing_dir, ESTABLISHMENTS)
 
 
 def read_tax_options(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per company under the simplified tax regime, with its MEI flag and period."""
     return read_kind(spark, landing_dir, TAX_OPTIONS)
 
 
 def read_cnaes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The code and description of each economic activity; empty if the batch has no such file."""
     return read_kind(spark, landing_dir, CNAES)
 
 
@@ -52,6 +56,7 @@ def find_shards(spark: SparkSession, landing_dir: str, kind: ShardKind) -> list[
 
 
 def read_shards(spark: SparkSession, files: Sequence[LandedFile], kind: ShardKind) -> DataFrame:
+    """The kind's table, from just these files."""
     return as_table(shards.scan_records(spark, files, kind.layout, kind.encoding), kind)
 
 
