@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tendershare.functions.identifiers import LEGAL_ENTITY, has_person_type
 from tendershare.functions.text import name_key
-from tendershare.operators.joins import skew_safe_join
-from tendershare.session import materialize
+from tendershare.operators.joins import sieve, skew_safe_join
+from tendershare.session import materialize, spread
 
 MAX_EDITS = 2
 # Shorter names are too easily two edits apart by chance.
@@ -49,17 +49,12 @@ def similar_names(typed: DataFrame, registered: DataFrame, crowd_limit: int) ->
 
     A key is crowded if more than ``crowd_limit`` typed names share it. The limit changes the route, not the result.
     """
-    probes = _part_keys(typed, _SHIFTS)
+    probes, index = _part_keys(typed, _SHIFTS), _part_keys(registered, [(0, 0)])
     crowded = materialize(probes.groupBy("key").count().where(f"count > {crowd_limit:d}").select("key"), "crowded")
-    candidates = skew_safe_join(_part_keys(registered, [(0, 0)]), probes.join(crowded, "key", "left_anti"), "key")
+    candidates = skew_safe_join(index, skew_safe_join(probes, crowded, "key", "left_anti"), "key")
     if not crowded.isEmpty():
-        candidates = candidates.unionByName(
-            skew_safe_join(
-                _letter_keys(skew_safe_join(_part_keys(registered, [(0, 0)]), crowded, "key", "left_semi")),
-                _letter_keys(skew_safe_join(probes, crowded, "key", "left_semi")),
-                "key",
-            )
-        )
+        sought, filed = _letter_keys(probes, crowded), _letter_keys(index, crowded)
+        candidates = candidates.unionByName(skew_safe_join(sieve(filed, sought, "key"), sought, "key"))
     return candidates.selectExpr("typed", "registered", _DISTANCE).where("distance >= 0").distinct()
 
 
@@ -82,9 +77,10 @@ def _part_keys(names: DataFrame, shifts: list[tuple[int, int]]) -> DataFrame:
     )
 
 
-def _letter_keys(keyed: DataFrame) -> DataFrame:
-    """A key per way of leaving out up to two letters. Leaving out a place past the end leaves out nothing."""
-    names = keyed.drop("key").distinct()
+def _letter_keys(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """For names under a crowded key, a key per way of leaving out two places. A place past the end holds no letter."""
+    names = materialize(skew_safe_join(keyed, crowded, "key", "left_semi").drop("key").distinct(), "crowded-names")
+    names = spread(names)
     (name,) = names.columns
     places = f"length({name}) + 1"
     return (

@@ -15,7 +15,7 @@ from tendershare.session import materialize
 log = logging.getLogger(__name__)
 
 _SIDES = ("supplier", "agency")
-_UPDATES_PER_CHECKPOINT = 5
+_UPDATES_PER_CHECKPOINT = 10
 
 
 def linked_supplier_groups(establishments: DataFrame, mei: DataFrame, max_sharers: int = 20) -> DataFrame:

@@ -23,20 +23,26 @@ _MARKET = ["mei_cnae", "mei_uf"]
 _CROWD = [*_MARKET, "orgao_cnpj"]
 # A thirtieth hub would need a crowd of billions.
 _MOST_HUBS = 30
+# With so few buyers, searching is cheaper than looking for twins.
+_FEW_BUYERS = 2
 
 
 def direct_competitors(mei: DataFrame, k: int = 5) -> DataFrame:
     """For each supplier, the ``k`` others of its activity and state that share the most buyers with it."""
     sales = materialize(mei.select(*_CROWD, "fornecedor_cnpj").dropna().distinct(), "sales")
     of_twins = materialize(_rivals_of_spare_twins(sales, k), "twins")
-    spare = of_twins.where("position = 1").select("fornecedor_cnpj")
-    return _closest(skew_safe_join(sales, spare, "fornecedor_cnpj", "left_anti"), k).unionByName(of_twins)
+    if not of_twins.isEmpty():
+        spare = of_twins.where("position = 1").select("fornecedor_cnpj")
+        sales = materialize(skew_safe_join(sales, spare, "fornecedor_cnpj", "left_anti"), "sales")
+    return _closest(sales, k).unionByName(of_twins)
 
 
 def _rivals_of_spare_twins(sales: DataFrame, k: int) -> DataFrame:
-    """The result for suppliers with at least ``k + 1`` twins before them. A 128-bit fingerprint stands for a set."""
-    buyers = "struct(count(*) AS n, bit_xor(xxhash64(1, orgao_cnpj)), bit_xor(xxhash64(2, orgao_cnpj))) AS buyers"
-    suppliers, family = sales.groupBy(*_MARKET, "fornecedor_cnpj").agg(F.expr(buyers)), [*_MARKET, "buyers"]
+    """The result for suppliers with at least ``k + 1`` twins before them. A family is a 128-bit fingerprint."""
+    family = ["low", "high"]
+    halves = (F.expr(f"bit_xor(xxhash64('{half}', {', '.join(_CROWD)})) AS {half}") for half in family)
+    suppliers = sales.groupBy("fornecedor_cnpj").agg(F.expr("count(*) AS shared_agencies"), *halves)
+    suppliers = suppliers.where(f"shared_agencies > {_FEW_BUYERS}")
     eldest = (
         top_k_per_group(suppliers, family, ["fornecedor_cnpj"], k + 1)
         .groupBy(*family)
@@ -47,9 +53,7 @@ def _rivals_of_spare_twins(sales: DataFrame, k: int) -> DataFrame:
         skew_safe_join(suppliers, eldest, family)
         .where("NOT array_contains(eldest, fornecedor_cnpj)")
         .selectExpr("*", f"posexplode(slice(eldest, 1, {k:d})) AS (index, rival_cnpj)")
-        .selectExpr(
-            "fornecedor_cnpj", "index + 1 AS position", "rival_cnpj", "buyers.n AS shared_agencies", "1D AS overlap"
-        )
+        .selectExpr("fornecedor_cnpj", "index + 1 AS position", "rival_cnpj", "shared_agencies", "1D AS overlap")
     )
 
 
