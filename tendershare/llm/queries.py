@@ -6,8 +6,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendershare.llm import byte_bpe, secret_scan
+from tendershare.llm import byte_bpe, language_id, pii, pii_patterns, secret_scan, toxicity
+from tendershare.llm.decontamination import find_contamination
 from tendershare.llm.exact_dedup import find_exact_duplicates
+from tendershare.llm.jaccard_join import find_near_duplicates
+from tendershare.llm.pii_examples import make_examples
 from tendershare.llm.substring_dedup import remove_repeated_words
 from tendershare.llm.suffix_dedup import remove_repeated_bytes
 
@@ -24,6 +27,24 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> byte_bpe.Tokenizer:
     return byte_bpe.Tokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def held_out() -> Column:
+    """The quarter of the documents whose language is never learned from. A null id is not held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component under links between texts that share 90% of their three-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the personal data that patterns find by kind, and all spans, the learned ones included."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_pii(make_examples(docs)))
+    certain = F.filter("spans", lambda span: span.by_pattern)
+    return found.select("doc_id", *_span_report(certain, F.col("spans"), pii_patterns.KINDS))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets in plain sight by kind, and the spans of all secrets, encoded ones included."""
     found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
@@ -31,6 +52,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(plain, F.col("secrets"), secret_scan.KINDS), "complete")
 
 
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its severity as learned from ``labels``: 0 harmless, 1 toxic, 2 toxic and of low quality too."""
+    docs = read_table(spark, data_dir, "documents")
+    grades = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic * if(quality = 0, 2, 1) AS grade")
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, grades))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number of byte-level BPE tokens, and digests of their ids and of the text decoded from them."""
     encoded = byte_bpe.round_trip(read_table(spark, data_dir, "documents"), load_tokenizer(tokenizer_dir))
@@ -47,6 +75,25 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language as learned from those that are not held out, and whether it fits none."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out(), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds items of ``benchmark``, and where: ``item:start:end``, counted in words."""
+    found = find_contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.selectExpr(
+        "doc_id",
+        "contaminated",
+        "bigint(size(matches)) AS n_items",
+        "coalesce(array_max(matches.similarity), 0D) AS similarity",
+        "array_join(transform(matches, m -> concat_ws(':', m.item_id, m.start, m.end)), ',') AS matches",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of texts that differ only in the case of A-Z, and which of them stays."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
