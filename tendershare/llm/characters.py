@@ -41,11 +41,18 @@ def character_offsets(utf8: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(utf8 & 0xC0 != 0x80), utf8.size)
 
 
-def folded_words(texts: Sequence[str], in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of the texts, whatever its case and the punctuation around it; and their offsets."""
+def folded_words(texts: Sequence[str], in_word: np.ndarray, stem_length: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of the texts, whatever its case and the punctuation around it; and their offsets.
+
+    With a ``stem_length``, every longer word is preceded by the hash of that many of its first characters.
+    """
     points, offsets = code_points([text.casefold() for text in texts])
-    words = runs(in_word.take(points), offsets)
-    return hash_spans(points.view(np.uint8), 4 * words.starts, 4 * words.ends), words.offsets
+    starts, ends, word_offsets = runs(in_word.take(points), offsets)
+    if stem_length:
+        long = np.flatnonzero(ends - starts > stem_length)
+        starts, ends = np.insert(starts, long, starts[long]), np.insert(ends, long, starts[long] + stem_length)
+        word_offsets = starts.searchsorted(offsets)
+    return hash_spans(points.view(np.uint8), 4 * starts, 4 * ends), word_offsets
 
 
 def _table(test: Callable[[pa.Array], pa.Array]) -> np.ndarray:

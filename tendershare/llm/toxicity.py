@@ -1,4 +1,4 @@
-"""Grades how toxic texts are, by cumulative-link ordinal regression on the hashed words of the whole text.
+"""Grades how toxic texts are, by cumulative-link ordinal regression on the hashed words and stems of the whole text.
 
 Spark draws a bounded sample of the graded documents, counts their words per grade, and keeps those whose presence
 depends on the grade. One task fits the regression on what is left of the rows. Scoring shuffles nothing.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tendershare.llm import arrays, characters, corpus, ordinal_regression
 
-_FEATURE_BITS = 24
+_FEATURE_BITS, _STEM_LENGTH = 24, 5
 
 
 @dataclass(frozen=True)
@@ -48,13 +48,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, grades: DataFrame, sample_rows: int = 50_000, min_deviance: float = 15.0, penalty: float = 0.3
+    docs: DataFrame, grades: DataFrame, sample_rows: int = 50_000, min_deviance: float = 10.83, penalty: float = 0.3
 ) -> ToxicityModel:
     """Learn from at most ``sample_rows`` documents that have a ``grade``: 0 for harmless, and the higher the worse.
 
     Rows of ``grades`` with a null id or grade are ignored, and a document graded twice counts with the worse grade.
-    ``min_deviance`` is the G statistic that a word needs to become a feature, and ``penalty`` the cost of a unit of
-    weight. With a single grade the model predicts that grade for everything; with none, 0.
+    ``min_deviance`` is the G statistic that a word needs to become a feature, by default that of p = 0.001, and
+    ``penalty`` the cost of a unit of weight. With a single grade the model always predicts it; with none, 0.
     """
     per_document = grades.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     chosen = per_document.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
@@ -95,7 +95,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _count_words(in_word: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct features, their counts, and the offsets of both."""
-    hashes, offsets = characters.folded_words(corpus.strings(batch), in_word)
+    hashes, offsets = characters.folded_words(corpus.strings(batch), in_word, _STEM_LENGTH)
     features = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
     keys, counts = np.unique(arrays.owners(offsets) << _FEATURE_BITS | features, return_counts=True)
     rows, features = np.divmod(keys, 1 << _FEATURE_BITS)
