@@ -52,13 +52,14 @@ def expected_counts(scores: np.ndarray, transitions: np.ndarray, offsets: np.nda
         ending[tokens], segments[tokens] = _softmax(entering[nodes[tokens, None] - back] + scores[tokens])
         entering[nodes[tokens] + 1], moves[tokens] = _softmax(ending[tokens, :, None] + transitions)
 
-    lasts = offsets[1:][np.diff(offsets) > 0] - 1
+    lasts = np.unique(offsets)[1:] - 1
     finishing, beginning = np.zeros(ending.shape), np.zeros(entering.shape)
     finishing[lasts] = _softmax(ending[lasts])[1]
     for tokens in reversed(steps):
         moves[tokens] *= beginning[nodes[tokens] + 1, None]
         segments[tokens] *= (finishing[tokens] + moves[tokens].sum(axis=2))[:, None]
         beginning[nodes[tokens, None] - back] += segments[tokens]
+    moves[steps[0], 0] += beginning[nodes[steps[0]]]
     return segments, moves.sum(axis=0)
 
 
