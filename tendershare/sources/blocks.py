@@ -1,17 +1,13 @@
-"""What one task does with one byte range of a ``;``-separated file.
+"""The encoding and the record boundaries of one byte range of a ``;``-separated file. Spark parses the records.
 
-A double quote opens a field only at the field's start. Inside quotes, separators and line breaks are data and
-a doubled quote is one quote. Records end in LF or CRLF. Everything here works on whole arrays of bytes.
+A double quote opens a field only at the field's start. Inside quotes, separators and line breaks are data. Records end
+in LF or CRLF. Everything here works on whole arrays of bytes.
 """
 
 import codecs
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from tendershare.sources.schemas import LATIN_1
 
 UTF_8 = "UTF-8"
 _MARKS = {"UTF-16LE": codecs.BOM_UTF16_LE, "UTF-16BE": codecs.BOM_UTF16_BE, UTF_8: codecs.BOM_UTF8}
@@ -27,11 +23,6 @@ def marked_encoding(file: pa.NativeFile) -> str | None:
     return next((name for name in _WIDE_UNITS if head == _MARKS[name]), None)
 
 
-def unmarked_encoding(lines: bytes) -> str:
-    """UTF-8 if the bytes are valid as such and go beyond ASCII, else Latin-1."""
-    return UTF_8 if not lines.isascii() and decode_strictly(lines, UTF_8) is not None else LATIN_1
-
-
 def decode_strictly(lines: bytes, encoding: str) -> str | None:
     """The text, or None if the bytes are not valid in that encoding."""
     try:
@@ -85,8 +76,33 @@ def quote_states(text: np.ndarray, starts_quoted: bool) -> np.ndarray:
     return np.repeat(states, np.diff(runs, prepend=0, append=text.size + 1))
 
 
-def read_records(file: pa.NativeFile, start: int, end: int, encoding: str, starts_quoted: bool) -> "Records":
-    """The records that start inside the byte range, however far past its end the last one reaches."""
+def outline(text: np.ndarray, starts_quoted: bool, ends_file: bool) -> dict:
+    """How whole lines divide into records, if they start in the given quote state.
+
+    ``head`` counts the separators of a record that an earlier block began, and ``tail`` those of one that stays open;
+    both are null if no record ends here. ``widths`` counts the records in between by their number of fields.
+    """
+    quoted = quote_states(text, starts_quoted)
+    starts, ends, separators = _record_bounds(text, quoted)
+    stays_open = bool(quoted[-1]) and not ends_file
+    whole, some_end = slice(int(starts_quoted), starts.size - stays_open), starts.size > stays_open
+    widths = np.unique(separators[whole][(ends > starts)[whole]] + 1, return_counts=True)
+    return {
+        "stays_open": stays_open,
+        "separators": separators.sum(),
+        "head": separators[0] if starts_quoted and some_end else None,
+        "tail": separators[-1] if some_end else None,
+        "widths": list(zip(*widths)),
+    }
+
+
+def read_records(
+    file: pa.NativeFile, start: int, end: int, encoding: str, starts_quoted: bool
+) -> tuple[pa.Array, np.ndarray]:
+    """The records that start inside the byte range, however far the last one reaches, and their numbers of fields.
+
+    Empty lines are not records.
+    """
     text = read_text(file, start, end, encoding)
     if starts_quoted:
         text = text[_end_of_open_record(text) or text.size :]
@@ -102,7 +118,10 @@ def read_records(file: pa.NativeFile, start: int, end: int, encoding: str, start
     if len(pieces) > 1:
         text = np.concatenate(pieces)
         quoted = quote_states(text, False)
-    return Records(text, quoted)
+    starts, ends, separators = _record_bounds(text, quoted)
+    edges, filled = np.column_stack([starts, ends]).astype(np.int32), np.flatnonzero(ends > starts)
+    with_line_ends = pa.StringArray.from_buffers(edges.size - 1, pa.py_buffer(edges), pa.py_buffer(text))
+    return with_line_ends.take(2 * filled), separators[filled] + 1
 
 
 def _end_of_open_record(text: np.ndarray) -> int | None:
@@ -110,44 +129,10 @@ def _end_of_open_record(text: np.ndarray) -> int | None:
     return int(ends[0]) + 1 if ends.size else None
 
 
-class Records:
-    """The field boundaries of consecutive records. Empty lines are not records."""
-
-    def __init__(self, text: np.ndarray, quoted: np.ndarray):
-        self._text = text = np.append(text, np.uint8(_LF))
-        is_delimiter = ((text == _SEPARATOR) | (text == _LF)) & ~quoted
-        is_delimiter[-1] = True
-        self._ends = np.flatnonzero(is_delimiter)
-        self._starts = np.append(0, self._ends[:-1] + 1)
-        last = np.flatnonzero(text[self._ends] == _LF)
-        first = np.append(0, last[:-1] + 1)
-        self._ends[last] -= text[self._ends[last] - 1] == _CR
-        is_filled = self._ends[last] > self._starts[first]
-        self._first, self._last = first[is_filled], last[is_filled]
-        self.n_fields = (self._last - self._first + 1).astype(np.int32)
-
-    def columns(self, positions: Sequence[int]) -> list[pa.Array]:
-        """The unquoted values at each of the ascending positions; null where empty or beyond the record's end."""
-        last = self._last[:, None]
-        wanted = self._first[:, None] + np.array(positions, np.int64)
-        index = np.minimum(wanted, last)
-        ends = self._ends[index]
-        starts = np.where(wanted > last, ends, self._starts[index])
-        is_quoted = self._text[starts] == _QUOTE
-        starts += is_quoted
-        ends -= is_quoted & (ends > starts) & (self._text[ends - 1] == _QUOTE)
-        values = self._slices(starts, ends, ends > starts)
-        if b'"' in values.buffers()[2].to_pybytes():
-            values = pc.if_else(is_quoted.ravel("F"), pc.replace_substring(values, '""', '"'), values)
-        return [values.slice(n * len(last), len(last)) for n in range(len(positions))]
-
-    def raw(self, wanted: np.ndarray) -> pa.Array:
-        """The wanted records as they were written; null for the others."""
-        return self._slices(self._starts[self._first], self._ends[self._last], wanted)
-
-    def _slices(self, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> pa.Array:
-        """Pieces of the text, column after column, from bounds that have a row per record."""
-        offsets = np.append(np.stack([starts, ends], -1), self._text.size).astype(np.int32)
-        with_gaps = pa.StringArray.from_buffers(offsets.size - 1, pa.py_buffer(offsets), pa.py_buffer(self._text))
-        pieces = np.arange(0, 2 * starts.size, 2).reshape(starts.shape)
-        return with_gaps.take(pa.array(pieces.ravel("F"), mask=~wanted.ravel("F")))
+def _record_bounds(text: np.ndarray, quoted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and number of unquoted separators of each stretch between unquoted line ends."""
+    feeds, separators = (np.flatnonzero((text == byte) > quoted[:-1]) for byte in (_LF, _SEPARATOR))
+    starts, ends = np.append(0, feeds + 1), np.append(feeds, text.size)
+    filled = ends > starts
+    ends[filled] -= text[ends[filled] - 1] == _CR
+    return starts, ends, np.diff(separators.searchsorted(ends), prepend=0)

@@ -44,9 +44,11 @@ def read_kind(spark: SparkSession, landing_dir: str, kind: ShardKind) -> DataFra
     return read_shards(spark, find_shards(spark, landing_dir, kind), kind)
 
 
-def find_shards(spark: SparkSession, landing_dir: str, kind: ShardKind) -> list[LandedFile]:
-    """The landed files of one kind. Only a lookup may have none."""
-    files = [file for file in list_files(spark, landing_dir) if kind.matches(file.file_name)]
+def find_shards(
+    spark: SparkSession, landing_dir: str, kind: ShardKind, listing: Sequence[LandedFile] = ()
+) -> list[LandedFile]:
+    """The landed files of one kind, from the folder's ``listing`` if that is at hand. Only a lookup may have none."""
+    files = [file for file in listing or list_files(spark, landing_dir) if kind.matches(file.file_name)]
     if not files:
         absence = f"No {kind.table} file matching {kind.pattern} in {landing_dir}"
         if not kind.is_lookup:

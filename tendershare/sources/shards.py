@@ -2,28 +2,26 @@
 
 Spark's CSV source needs one encoding and one width for a whole scan, and gives a file with quoted line breaks
 or UTF-16 text to a single task. Registry shards differ in all three respects and run to gigabytes. So files are
-cut into byte ranges (blocks) that Spark spreads over the cluster, and what depends on a whole file is settled
-by aggregating over its blocks:
+cut into byte ranges (blocks) that Spark spreads over the cluster, and every file is read in the same two passes:
 
-1. the encoding, and whether each block starts inside a quoted field;
-2. the width, which is the file's most frequent field count.
-
-A file that fits one block needs neither pass: its task sees all of it.
+1. Each block is inspected. Windows over a file's blocks then settle its encoding, whether each block starts inside a
+   quoted field, and its width, which is its most frequent field count.
+2. Each block is decoded and cut into records, whose fields Spark's CSV parser splits and unquotes.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fnmatch import fnmatchcase
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tendershare.errors import MissingInputError
-from tendershare.session import materialize
 from tendershare.sources import blocks
 from tendershare.sources.landing import LandedFile, list_files, locate
 from tendershare.sources.schemas import LATIN_1, all_text
@@ -31,6 +29,14 @@ from tendershare.sources.schemas import LATIN_1, all_text
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 32
 
+_DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
+# The parser takes two characters for the end of its input. They pass it escaped.
+_ESCAPES = [("%", "%25"), ("\x00", "%00"), ("\uffff", "%FF")]
+_OUTLINE = (
+    "struct<stays_open: boolean, separators: bigint, head: bigint, tail: bigint, "
+    "widths: array<struct<n_fields: bigint, n_records: bigint>>>"
+)
+
 
 def read_positional_csv(
     spark: SparkSession, folder: str, pattern: str, width: int | None = None, encoding: str | None = LATIN_1
@@ -44,7 +50,7 @@ def read_positional_csv(
     if not files:
         raise MissingInputError(f"No file matching {pattern} in {folder}")
     if width is None:
-        width = scan_records(spark, files, (), encoding).agg(F.max("width")).first()[0] or 0
+        width = _plan_blocks(spark, files, encoding, BLOCK_BYTES).agg(F.max("width")).first()[0] or 0
     return accepted(scan_records(spark, files, range(width), encoding))
 
 
@@ -69,22 +75,17 @@ def scan_records(
 
     ``rejected_text`` is the whole record if its field count is not the file's width, else null.
     """
-    positions = sorted(positions)
-    plan = _cut(spark, [file for file in files if file.size <= block_bytes], block_bytes).withColumns(
-        {"encoding": F.lit(encoding).cast("string"), "starts_quoted": F.lit(False), "width": F.expr("int(NULL)")}
-    )
-    if large := [file for file in files if file.size > block_bytes]:
-        plan = plan.unionByName(_plan_large_files(spark, large, encoding, block_bytes))
 
-    def parse(file: pa.NativeFile, block: dict) -> list:
-        records = _records_of(file, block)
-        n_fields, counts = records.n_fields, np.bincount(records.n_fields, minlength=1)
-        width = block["width"] or np.flatnonzero(counts == counts.max())[-1]
-        about = [pa.repeat(block["file_name"], n_fields.size), np.full_like(n_fields, width), n_fields]
-        return [*about, records.raw(n_fields != width), *records.columns(positions)]
+    def split(file: pa.NativeFile, block: dict) -> list:
+        about = (block[name] for name in ("start", "end", "encoding", "starts_quoted"))
+        records, n_fields = blocks.read_records(file, *about)
+        return [pa.repeat(block["file_name"], len(records)), np.full_like(n_fields, block["width"]), n_fields, records]
 
-    texts = all_text(["rejected_text", *(f"_c{position}" for position in positions)])
-    return _map_blocks(plan, files, block_bytes, parse, f"file_name string, width int, n_fields int, {texts}")
+    plan, positions = _plan_blocks(spark, files, encoding, block_bytes), sorted(positions)
+    records = _map_blocks(plan, files, block_bytes, split, "file_name string, width int, n_fields int, record string")
+    rejected = "IF(n_fields = width, NULL, record) AS rejected_text"
+    columns = "file_name", "width", "n_fields", rejected, *(f"_c{position}" for position in positions)
+    return _with_fields(records, positions).selectExpr(*columns)
 
 
 def detect_encodings(spark: SparkSession, files: Sequence[LandedFile], block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -96,42 +97,51 @@ def detect_encodings(spark: SparkSession, files: Sequence[LandedFile], block_byt
     return _encodings(_inspect(spark, files, None, block_bytes))
 
 
-def _plan_large_files(
-    spark: SparkSession, files: Sequence[LandedFile], encoding: str | None, block_bytes: int
-) -> DataFrame:
-    """The blocks of files that span several, each with its encoding, starting quote state and width."""
-    inspected = materialize(_inspect(spark, files, encoding, block_bytes), "blocks")
+def _with_fields(records: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Add the wanted fields of each ``record``.
+
+    The parser misreads a record's very first field if that ends in a doubled quote, so an empty one is put in front.
+    """
+
+    def swapped(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+        replaced = reduce(lambda column, pair: F.replace(column, *map(F.lit, pair)), pairs, text)
+        return F.when(F.col("needs_escapes"), replaced).otherwise(text)
+
+    schema = all_text(["lead", *map("_c{}".format, range(max(positions, default=0) + 1))])
+    fields = F.from_csv(F.concat(F.lit(";"), swapped(F.col("record"), _ESCAPES)), schema, _DIALECT)
+    parsed = records.withColumn("needs_escapes", F.col("record").rlike(r"[\x00\uFFFF]")).withColumn("fields", fields)
+    unescapes = [pair[::-1] for pair in reversed(_ESCAPES)]
+    return parsed.select("*", *(swapped(F.col(f"fields._c{n}"), unescapes).alias(f"_c{n}") for n in positions))
+
+
+def _plan_blocks(spark: SparkSession, files: Sequence[LandedFile], encoding: str | None, block_bytes: int) -> DataFrame:
+    """The blocks of the files that have records, each with its encoding, starting quote state and width."""
+    file = "OVER (PARTITION BY path)"
+    earlier = "OVER (PARTITION BY path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     # A block either fixes the quote state whatever came before, or keeps it, or flips it. So a block starts in
     # the state fixed last, flipped once for every flipping block since.
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.zeroifnull(F.sum(F.expr("int(open_if_unquoted AND NOT open_if_quoted)")).over(earlier))
-    fixed = F.last(F.expr("IF(open_if_unquoted = open_if_quoted, int(open_if_quoted) + flips, NULL)"), True)
-    plan = (
-        inspected.withColumn("flips", flips)
-        .withColumn("starts_quoted", (F.zeroifnull(fixed.over(earlier)) + F.col("flips")) % 2 == 1)
-        .select("path", "file_name", "start", "end", "starts_quoted")
-    )
-    if encoding:
-        plan = plan.withColumn("encoding", F.lit(encoding))
-    else:
-        plan = plan.join(_encodings(inspected).select("path", "encoding"), "path")
-
-    def count_fields(file: pa.NativeFile, block: dict) -> list:
-        n_fields, n_records = np.unique(_records_of(file, block).n_fields, return_counts=True)
-        return [pa.repeat(block["path"], n_fields.size), n_fields, n_records]
-
-    widths = (
-        _map_blocks(plan, files, block_bytes, count_fields, "path string, n_fields int, n_records bigint")
-        .groupBy("path", "n_fields")
-        .agg(F.expr("sum(n_records) AS n_records"))
-        .groupBy("path")
-        .agg(F.expr("max_by(n_fields, struct(n_records, n_fields)) AS width"))
+    flips = f"zeroifnull(sum(int(unquoted.stays_open AND NOT quoted.stays_open)) {earlier})"
+    fixed = f"last(IF(unquoted.stays_open = quoted.stays_open, int(quoted.stays_open) + flips, NULL), true) {earlier}"
+    # A record that spans blocks has the separators between the last record end before it and its own.
+    spanning = f"before + head - zeroifnull(last(before + separators - tail, true) {earlier}) + 1"
+    detected = f"IF({_is_latin(file)}, '{LATIN_1}', candidate)"
+    return (
+        _inspect(spark, files, encoding, block_bytes)
+        .selectExpr("*", f"{flips} AS flips", f"{'candidate' if encoding else detected} AS encoding")
+        .selectExpr("*", f"(zeroifnull({fixed}) + flips) % 2 = 1 AS starts_quoted")
+        .selectExpr("* EXCEPT (quoted, unquoted)", "inline(array(IF(starts_quoted, quoted, unquoted)))")
+        .selectExpr("*", f"zeroifnull(sum(separators) {earlier}) AS before")
+        .selectExpr("*", f"struct({spanning} AS n_fields, bigint(head IS NOT NULL) AS n_records) AS spanning")
+        .selectExpr("*", "posexplode(array_append(widths, spanning)) AS (number, counted)")
+        .selectExpr("*", "sum(counted.n_records) OVER (PARTITION BY path, counted.n_fields) AS n_records")
+        .selectExpr("*", f"max(struct(n_records, counted.n_fields)) {file} AS commonest")
+        .where("number = 0 AND commonest.n_records > 0")
+        .selectExpr("path", "file_name", "start", "end", "encoding", "starts_quoted", "commonest.n_fields AS width")
     )
-    return plan.join(widths, "path")
 
 
 def _inspect(spark: SparkSession, files: Sequence[LandedFile], encoding: str | None, block_bytes: int) -> DataFrame:
-    """Per block: how it decodes, and whether it ends inside quotes for each state that it may start in."""
+    """Per block: how it decodes, and its outline for each quote state that it may start in."""
 
     def inspect(file: pa.NativeFile, block: dict) -> list:
         start, end = block["start"], block["end"]
@@ -147,19 +157,24 @@ def _inspect(spark: SparkSession, files: Sequence[LandedFile], encoding: str | N
             len(decoded or ""),
             np.count_nonzero(text >= 0xC0),
             np.count_nonzero(np.frombuffer(lines, np.uint8) >= 0x80),
-            *(bool(blocks.quote_states(text, quoted)[-1]) for quoted in (False, True)),
+            *(blocks.outline(text, quoted, end == file.size()) for quoted in (False, True)),
         )
         return [[fact] for fact in facts]
 
     schema = (
         "path string, file_name string, start bigint, end bigint, candidate string, decodes boolean, n_chars bigint, "
-        "n_non_ascii bigint, n_high_bytes bigint, open_if_unquoted boolean, open_if_quoted boolean"
+        f"n_non_ascii bigint, n_high_bytes bigint, unquoted {_OUTLINE}, quoted {_OUTLINE}"
     )
     return _map_blocks(_cut(spark, files, block_bytes), files, block_bytes, inspect, schema)
 
 
+def _is_latin(over: str = "") -> str:
+    """Whether a file without a UTF-16 mark is plain ASCII or not valid as UTF-8, as SQL over its inspected blocks."""
+    return f"candidate = '{blocks.UTF_8}' AND NOT (every(decodes) {over} AND sum(n_high_bytes) {over} > 0)"
+
+
 def _encodings(inspected: DataFrame) -> DataFrame:
-    is_latin = f"candidate = '{blocks.UTF_8}' AND NOT (every(decodes) AND sum(n_high_bytes) > 0)"
+    is_latin = _is_latin()
     return (
         inspected.groupBy("path", "file_name", "candidate")
         .agg(
@@ -186,12 +201,6 @@ def _cut(spark: SparkSession, files: Sequence[LandedFile], block_bytes: int) ->
     )
 
 
-def _records_of(file: pa.NativeFile, block: dict) -> blocks.Records:
-    start, end = block["start"], block["end"]
-    encoding = block["encoding"] or blocks.marked_encoding(file) or blocks.unmarked_encoding(file.read_at(end, 0))
-    return blocks.read_records(file, start, end, encoding, block["starts_quoted"])
-
-
 def _map_blocks(
     plan: DataFrame,
     files: Sequence[LandedFile],
@@ -204,11 +213,18 @@ def _map_blocks(
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                storage, path = locate(block["path"])
-                with storage.open_input_file(path) as file:
-                    yield pa.record_batch(read(file, block), arrow_schema)
+        folders, held = {}, []
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            folder, _, name = block["path"].rpartition("/")
+            storage, root = folders[folder] = folders.get(folder) or locate(folder)
+            with storage.open_input_file(f"{root}/{name}") as file:
+                held.append(pa.record_batch(read(file, block), arrow_schema))
+            # Small files are handed over several at a time.
+            if len(held) == BLOCKS_PER_TASK or held[-1].nbytes * BLOCKS_PER_TASK > BLOCK_BYTES:
+                yield pa.concat_batches(held)
+                held = []
+        if held:
+            yield pa.concat_batches(held)
 
     # Opening a file costs about as much as reading a small fraction of a block.
     work = math.ceil(sum(file.size / block_bytes + 1 / 32 for file in files))

@@ -1,5 +1,7 @@
 """Reading registry files. All file contents are made up, the malformed ones on purpose."""
 
+import csv
+import io
 import random
 from collections import Counter
 from dataclasses import replace
@@ -44,7 +46,7 @@ def test_blocks_split_any_text_like_a_sequential_reader(pieces, encoding, block_
     content = (mark + text).encode(encoding)
     file, quoted, counts = pa.BufferReader(content), False, []
     for start in range(0, len(content), block_bytes):
-        counts += blocks.read_records(file, start, start + block_bytes, encoding, quoted).n_fields.tolist()
+        counts += blocks.read_records(file, start, start + block_bytes, encoding, quoted)[1].tolist()
         quoted = blocks.quote_states(blocks.read_text(file, start, start + block_bytes, encoding), quoted)[-1]
     assert counts == [len(record) for record in plain_csv.records_of(content, encoding)[0]]
 
@@ -68,6 +70,19 @@ def test_block_size_does_not_change_the_records(spark, tmp_path, block_bytes):
     assert_same_rows(found.drop("rejected_text"), expected)
 
 
+def test_spark_splits_and_unquotes_the_fields(spark, tmp_path, capsys):
+    rng = random.Random(6)
+    alphabet = '""; \t\r\n\\#é%0\x00\uffff'
+    rows = [["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(3)] for _ in range(4000)]
+    text = io.StringIO()
+    for quoting in (csv.QUOTE_ALL, csv.QUOTE_MINIMAL):
+        csv.writer(text, delimiter=";", quoting=quoting).writerows(rows)
+    found = shards.read_positional_csv(spark, land(tmp_path, {"f": text.getvalue().encode()}), "*", encoding=None)
+    assert_same_rows(found.drop("file_name"), [[value or None for value in row] for row in rows * 2])
+    found.explain()
+    assert "from_csv" in capsys.readouterr().out
+
+
 def test_one_large_file_is_spread_over_tasks(spark, tmp_path):
     files = list_files(spark, land(tmp_path, {"big": b'"1";"two\nlines"\n' * 20_000}))
     tasks = shards.scan_records(spark, files, [1], None, 4096).selectExpr("spark_partition_id() AS task", "_c1")
