@@ -49,10 +49,20 @@ def expand_archives(spark: SparkSession, archives: Sequence[LandedFile], landing
             ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    listing = pa.table({"path": [file.path for file in archives], "name": [file.file_name for file in archives]})
-    tasks = max(spark.sparkContext.defaultParallelism, sum(file.size for file in archives) // _BYTES_PER_TASK)
-    spread = spark.createDataFrame(listing, "path string, name string").repartition(min(tasks, len(archives) or 1))
-    return spread.mapInArrow(expand, schema)
+    return place_archives(spark, archives).mapInArrow(expand, schema)
+
+
+def place_archives(spark: SparkSession, archives: Sequence[LandedFile]) -> DataFrame:
+    """``path`` and ``name``, partitioned by size: a large archive has a task to itself, and small ones share theirs."""
+    ordered = sorted(archives, key=lambda file: -file.size)
+    share = min(sum(file.size for file in ordered) / spark.sparkContext.defaultParallelism, _BYTES_PER_TASK)
+    tasks, task, filled = [], 0, 0
+    for file in ordered:
+        tasks.append(task)
+        task, filled = (task + 1, 0) if filled + file.size >= share else (task, filled + file.size)
+    placed = pa.table({"path": [f.path for f in ordered], "name": [f.file_name for f in ordered], "task": tasks})
+    listing = spark.createDataFrame(placed, "path string, name string, task int")
+    return listing.repartitionById(max(tasks, default=0) + 1, "task")
 
 
 def _expand(archive_uri: str, storage: fs.FileSystem, folder: str) -> list[dict]:

@@ -9,7 +9,8 @@ import pytest
 from tendershare.errors import MissingInputError
 from tendershare.plans.registry import expand_batch
 from tendershare.queries import basics
-from tendershare.sources.landing import file_name_of
+from tendershare.sources.archives import place_archives
+from tendershare.sources.landing import LandedFile, file_name_of
 from tests.compare import assert_same_rows
 from tests.samples import zipped
 
@@ -85,3 +86,10 @@ def test_zipped_files_read_like_landed_ones(spark, awkward_dir):
 def test_fails_without_a_good_archive(expand, archives):
     with pytest.raises(MissingInputError, match="could be expanded"):
         expand(archives)
+
+
+def test_each_large_archive_has_a_task_and_small_ones_share(spark):
+    sizes = [1000] * 500 + [(50 + number) << 20 for number in range(22)]
+    placed = place_archives(spark, [LandedFile(f"file:/{n}", str(n), size) for n, size in enumerate(sizes)])
+    tasks = placed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert_same_rows(tasks.select("count"), zip([1] * 22 + [500]))
