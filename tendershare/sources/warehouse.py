@@ -12,7 +12,7 @@ A stopped write is never seen by readers. Nothing is deleted here; ``stale_folde
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +26,8 @@ from tendershare.sources.folders import Folder, Journal
 log = logging.getLogger(__name__)
 
 _PARTITION = "part"
+# An append folds this many small folders of one generation into one of the next. Larger folders are never read again.
+_FOLDED_TOGETHER, _SMALL_FOLDER_ROWS = 8, 1_000_000
 
 
 class Warehouse:
@@ -67,15 +69,10 @@ class Warehouse:
         return [f"{self.folder.uri}/{name}/{folder}" for folder in folders if folder not in live]
 
     def read_table(self, name: str, partitions: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
-        """The table as of now, or only some partitions of it, or only the rows added after a version."""
+        """The table as of now, or only some partitions of it, or only the folders written after a version."""
         commit = self._current(name)
-        paths = [
-            f"{self.folder.uri}/{part['path']}"
-            for part in commit["parts"]
-            if part["version"] > after_version and (partitions is None or part["partition"] in partitions)
-        ]
-        schema = StructType.fromJson(commit["schema"])
-        return self.spark.read.load(paths, commit["format"], schema, recursiveFileLookup=True)
+        parts = (part for part in commit["parts"] if partitions is None or part["partition"] in partitions)
+        return self._read(commit, [part for part in parts if part["version"] > after_version])
 
     def replace_table(
         self,
@@ -94,11 +91,17 @@ class Warehouse:
         return sum(concurrently(self.spark, writes).values())
 
     def append_table(self, rows: DataFrame, name: str, position: int | None = None) -> int:
-        """Add ``rows`` by column position, without deduplication. Creates the table if need be."""
+        """Add ``rows`` by column position, without deduplication. Creates the table if need be.
+
+        Now and then an append rewrites the latest small folders along with its own rows, so that the number of folders
+        follows the amount of data rather than the number of appends.
+        """
+        folded = []
         if self.version(name):
-            schema = StructType.fromJson(self._current(name)["schema"])
+            commit = self._current(name)
+            schema, folded = StructType.fromJson(commit["schema"]), _due_for_folding(commit["parts"])
             rows = rows.toDF(*schema.names).to(schema)
-        return self._write(rows, name, lambda part: True, None, position)
+        return self._write(rows, name, lambda part: part not in folded, None, position, "parquet", folded)
 
     def replace_partitions(
         self, rows: DataFrame, name: str, partition: Column, replaced: Collection[str], position: int | None = None
@@ -122,12 +125,15 @@ class Warehouse:
         partition: Column | None,
         position: int | None,
         file_format: str = "parquet",
+        folded: Sequence[dict] = (),
     ) -> int:
         commits = self._commits(name)
         version = len(commits) + 1
         parts = list(filter(keep, commits.entry(version - 1)["parts"])) if version > 1 else []
         path, written = f"{name}/data-{uuid.uuid4().hex}", Observation()
         counted = rows.observe(written, F.expr("count(*) AS n_rows"))
+        if folded:
+            counted = counted.union(self._read(self._current(name), folded))
         if partition is None:
             counted.write.save(f"{self.folder.uri}/{path}", file_format)
             added = {path: None}
@@ -138,13 +144,19 @@ class Warehouse:
             prefix = f"{_PARTITION}="
             added = {f"{path}/{sub}": sub[len(prefix) :] for sub in self.folder.names(path) if sub.startswith(prefix)}
         n_rows = written.get["n_rows"]
-        if n_rows or not parts:
-            parts += [{"path": path, "partition": value, "version": version} for path, value in added.items()]
+        if n_rows or folded or not parts:
+            size = n_rows + sum(part["n_rows"] for part in folded)
+            about = {"version": version, "n_rows": size, "generation": folded[0]["generation"] + 1 if folded else 0}
+            parts += [{"path": path, "partition": value, **about} for path, value in added.items()]
         schema = rows.schema.toNullable().jsonValue()
         commits.add(version, {"format": file_format, "schema": schema, "parts": parts, "position": position})
         log.info("%s: wrote %s rows as version %d", name, f"{n_rows:,}", version)
         return n_rows
 
+    def _read(self, commit: dict, parts: Sequence[dict]) -> DataFrame:
+        paths, schema = [f"{self.folder.uri}/{part['path']}" for part in parts], StructType.fromJson(commit["schema"])
+        return self.spark.read.load(paths, commit["format"], schema, recursiveFileLookup=True)
+
     def _commits(self, name: str) -> Journal:
         return Journal(self.folder, f"{name}/_commits")
 
@@ -153,3 +165,14 @@ class Warehouse:
         if not version:
             raise MissingTableError([name], self.folder.uri)
         return self._commits(name).entry(version)
+
+
+def _due_for_folding(parts: list[dict]) -> list[dict]:
+    """The last folders, if one more would complete their generation. It carries on as the digits of a counter do."""
+    kept, generation = len(parts), 0
+    while kept >= _FOLDED_TOGETHER - 1 and all(
+        part.get("generation") == generation and part["n_rows"] < _SMALL_FOLDER_ROWS and not part["partition"]
+        for part in parts[kept - _FOLDED_TOGETHER + 1 : kept]
+    ):
+        kept, generation = kept - _FOLDED_TOGETHER + 1, generation + 1
+    return parts[kept:]

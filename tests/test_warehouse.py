@@ -39,6 +39,15 @@ def test_append_goes_by_position_and_keeps_repeats(spark, warehouse):
     assert warehouse.position("t") == 1
 
 
+def test_many_small_appends_leave_few_folders(spark, warehouse):
+    n_folders = []
+    for number in range(66):
+        assert warehouse.append_table(spark.range(number, number + 1, 1, 1), "t") == 1
+        n_folders.append(len(warehouse.locations("t")))
+    assert max(n_folders) == 14 and n_folders[-1] == 3
+    assert_same_rows(warehouse.read_table("t"), zip(range(66)))
+
+
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
     part = F.expr("string(id % 3)")
     warehouse.replace_table(spark.range(6), "t", part)
