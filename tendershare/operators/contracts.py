@@ -5,6 +5,7 @@ repeats and old versions included; the headline KPIs use it. *Current* (``curren
 once, in its latest version; the deeper analyses use it.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -85,20 +86,23 @@ def publication_window(contracts: DataFrame, as_of: date, days_back: int = WINDO
     return published_between(contracts, as_of - timedelta(days_back), as_of)
 
 
-def mei_contracts(valid: DataFrame, registry: DataFrame, cnaes: DataFrame | None = None) -> DataFrame:
+def mei_contracts(
+    valid: DataFrame, registry: DataFrame, cnaes: DataFrame | None = None, join: Callable = skew_safe_join
+) -> DataFrame:
     """Pair valid contracts, or tallies of them, with every registry row that has their full 14-digit id.
 
-    With ``cnaes`` the supplier's activity is also described.
+    With ``cnaes`` the supplier's activity is also described. One tally per supplier has no hot key, and saves a shuffle
+    with ``join=DataFrame.join``.
     """
     suppliers = registry.selectExpr("cnpj AS fornecedor_cnpj", "razao_social AS mei_razao_social", *_SUPPLIER_COLUMNS)
     described = suppliers if cnaes is None else describe_activity(suppliers, cnaes)
-    return skew_safe_join(valid, described, "fornecedor_cnpj")
+    return join(valid, described, "fornecedor_cnpj")
 
 
-def mei_tallies(valid: DataFrame, counted: DataFrame) -> DataFrame:
+def mei_tallies(valid: DataFrame, counted: DataFrame, join: Callable = skew_safe_join) -> DataFrame:
     """Tallies that add up to ``mei_contracts``, from a registry with ``copies``. Repeats become a factor, not rows."""
     names = {"cnpj": "fornecedor_cnpj", **_SUPPLIER_NAMES}
-    return weighted(skew_safe_join(valid, counted.withColumnsRenamed(names), "fornecedor_cnpj"), "copies")
+    return weighted(join(valid, counted.withColumnsRenamed(names), "fornecedor_cnpj"), "copies")
 
 
 def describe_activity(rows: DataFrame, cnaes: DataFrame) -> DataFrame:
@@ -114,9 +118,11 @@ def latest_versions(rows: DataFrame, key: str = "numero_controle", version: str
 
 def flag_mei(contracts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Add ``is_mei`` and the supplier's place and activity from ``distinct_suppliers``. No row is added or lost."""
-    known = suppliers.selectExpr("cnpj AS fornecedor_cnpj", "cnpj AS mei_cnpj", *_SUPPLIER_COLUMNS)
-    joined = skew_safe_join(contracts, known, "fornecedor_cnpj", "left")
-    return joined.selectExpr("* EXCEPT (mei_cnpj)", "mei_cnpj IS NOT NULL AS is_mei")
+    known = suppliers.selectExpr("cnpj AS supplier_key", "cnpj AS mei_cnpj", *_SUPPLIER_COLUMNS)
+    # Contracts without a supplier id get keys that match nothing and differ, so that they do not pile up in one task.
+    keyed = contracts.selectExpr("*", "coalesce(fornecedor_cnpj, 'none of ' || numero_controle) AS supplier_key")
+    joined = skew_safe_join(keyed, known, "supplier_key", "left")
+    return joined.selectExpr("* EXCEPT (supplier_key, mei_cnpj)", "mei_cnpj IS NOT NULL AS is_mei")
 
 
 def current_contracts(contracts: DataFrame, registry: DataFrame) -> DataFrame:

@@ -1,16 +1,15 @@
 """Upserts that write only what changed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendershare.operators.contracts import latest_versions
-from tendershare.operators.joins import sieve
 from tendershare.operators.totals import tally, weighted
 from tendershare.sources.warehouse import Warehouse
 
-_KEY = "numero_controle"
+_KEY, _VERSION = "numero_controle", "atualizado_em"
 
 
 class Ledger:
@@ -18,38 +17,30 @@ class Ledger:
 
     Corrections are scattered over all of history, so rewriting the files that they touch would soon rewrite the
     table. Instead a merge appends its winning rows, each with ``merge_number`` and with ``previous``: the
-    ``version`` and ``tracked`` columns of the row that it supersedes, or null for a new contract. Readers leave
+    version and ``tracked`` columns of the row that it supersedes, or null for a new contract. Readers leave
     out superseded rows, and totals can follow the table from its ``changes`` alone.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, tracked: Sequence[str] = (), version: str = "atualizado_em"):
-        self.warehouse, self.name, self._tracked, self._version = warehouse, name, tuple(tracked), version
+    def __init__(self, warehouse: Warehouse, name: str, tracked: Sequence[str] = ()):
+        self.warehouse, self.name, self._tracked = warehouse, name, tuple(tracked)
 
     def last_merge(self) -> int:
         """The number of the latest merge; 0 before the first."""
         return self.warehouse.version(self.name)
 
-    def merge(self, batch: DataFrame, position: int | None = None, combine: Mapping[str, str] | None = None) -> int:
-        """Store the batch's new contracts and strictly later versions, all or nothing. Returns how many.
-
-        ``combine`` first recomputes columns of an incoming row, by SQL that may refer to the stored ``previous``.
-        """
-        version, merges = self._version, self.last_merge()
-        incoming = latest_versions(batch, version=version)
-        previous = f"struct({', '.join((version, *self._tracked))})"
+    def merge(self, batch: DataFrame) -> int:
+        """Store the batch's new contracts and strictly later versions, all or nothing. Returns how many."""
+        incoming, merges = latest_versions(batch), self.last_merge()
+        previous = f"struct({', '.join((_VERSION, *self._tracked))})"
         if not merges:
             entries = incoming.selectExpr("*", f"IF(false, {previous}, NULL) AS previous", "1 AS merge_number")
-            return self.warehouse.append_table(entries, self.name, position)
+            return self.warehouse.append_table(entries, self.name)
         log = self.warehouse.read_table(self.name)
-        # Of the log, only a few columns are read, and only rows that the batch may touch are shuffled.
-        stored = latest_versions(sieve(log, batch, _KEY), version=version).selectExpr(_KEY, f"{previous} AS previous")
-        changed = {"merge_number": f"{merges + 1}", **(combine or {})}
-        entries = (
-            incoming.join(stored, _KEY, "left")
-            .selectExpr(*(f"{changed.get(name, name)} AS {name}" for name in log.columns))
-            .where(f"previous IS NULL OR {version} > previous.{version}")
-        )
-        return self.warehouse.append_table(entries, self.name, position)
+        # Of the log, only a few columns are read, and only the contracts of the batch are ranked.
+        stored = latest_versions(log.join(incoming, _KEY, "left_semi")).selectExpr(_KEY, f"{previous} AS previous")
+        entries = incoming.join(stored, _KEY, "left").where(f"previous IS NULL OR {_VERSION} > previous.{_VERSION}")
+        numbered = entries.withColumn("merge_number", F.lit(merges + 1))
+        return self.warehouse.append_table(numbered.select(log.columns), self.name)
 
     def current(self) -> DataFrame:
         """Each contract's current row, with the ``action`` that the last merge took: inserted, updated or kept."""
@@ -84,7 +75,7 @@ class Ledger:
             add_to_totals(self.warehouse, name, changes, keys, merges)
 
     def _without_superseded(self, log: DataFrame, successors: DataFrame) -> DataFrame:
-        superseded = successors.selectExpr(_KEY, f"previous.{self._version}").where(f"{self._version} IS NOT NULL")
+        superseded = successors.selectExpr(_KEY, f"previous.{_VERSION}").where(f"{_VERSION} IS NOT NULL")
         return log.join(superseded, superseded.columns, "left_anti").selectExpr(*log.columns)
 
 

@@ -44,7 +44,7 @@ def stream_contract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each contract's latest version, from records that are repeated, corrected and out of order."""
     warehouse = scratch_warehouse(spark)
     contracts.track_versions(_arriving(Inputs(spark, data_dir)), warehouse).awaitTermination()
-    return contracts.versions_ledger(warehouse).current().drop("action")
+    return contracts.tracked_versions(warehouse)
 
 
 def stream_revenue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

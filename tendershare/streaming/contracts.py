@@ -1,5 +1,6 @@
 """Streams of contracts, as ``normalize_contracts`` gives them.
 
+The versions of each contract are kept in Spark's state store, so a micro-batch looks up only the contracts in it.
 Matching with the registry happens inside each micro-batch, as a batch plan. There adaptive execution can split a
 hot supplier, which it cannot do in a stateful stream's own join.
 """
@@ -9,17 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tendershare.operators.alerts import REVENUE_CEILING, revenue_alerts
-from tendershare.operators.contracts import flag_mei, mei_tallies, valid_contracts
-from tendershare.operators.joins import sieve, skew_safe_join
+from tendershare.operators.contracts import flag_mei, latest_versions, mei_tallies, valid_contracts
 from tendershare.operators.registry import copies_by
 from tendershare.operators.totals import tally, weighted, with_shares
-from tendershare.plans.ledger import Ledger, add_to_totals
+from tendershare.plans.ledger import add_to_totals
 from tendershare.session import materialize
 from tendershare.sources.warehouse import Warehouse
 from tendershare.streaming.sink import start
 
-_CONTRIBUTION = ("numero_controle", "atualizado_em", "fornecedor_cnpj", "dia", "valor_global")
-_LATEST = ("atualizado_em", "fornecedor_cnpj", "valor_global")
+_CONTRIBUTION = ("fornecedor_cnpj", "dia", "valor_global")
 
 
 def track_daily_series(
@@ -32,7 +31,7 @@ def track_daily_series(
         if warehouse.position(table) < number:
             add_to_totals(warehouse, table, tally(mei_tallies(batch, listed), "dia"), ["dia"], number)
 
-    valid = valid_contracts(contracts).selectExpr("fornecedor_cnpj", "dia", "valor_global")
+    valid = valid_contracts(contracts).select(*_CONTRIBUTION)
     return start(valid, warehouse, table, store, interval)
 
 
@@ -40,27 +39,19 @@ def track_participation(
     contracts: DataFrame, suppliers: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``weekly_totals`` current. A corrected contract takes back what its earlier version added."""
-    keys = ("week_start", "is_valid", "is_mei")
-    ledger = Ledger(warehouse, "weekly_contributions", tracked=(*keys, "valor_global"))
+    table, keys = "weekly_totals", ("week_start", "is_mei")
 
     def store(batch: DataFrame, number: int) -> None:
-        contributions = flag_mei(batch, suppliers).selectExpr(
-            "numero_controle",
-            "atualizado_em",
-            "date_sub(dia, weekday(dia)) AS week_start",
-            "fornecedor_cnpj IS NOT NULL AS is_valid",
-            "is_mei",
-            "valor_global",
-        )
-        ledger.merge(contributions)
-        ledger.update_totals("weekly_totals", keys)
+        changes = flag_mei(_changes(batch), suppliers).selectExpr("*", "date_sub(dia, weekday(dia)) AS week_start")
+        if warehouse.position(table) < number:
+            add_to_totals(warehouse, table, tally(changes, *keys), keys, number)
 
-    return start(contracts.selectExpr(*_CONTRIBUTION), warehouse, ledger.name, store, interval)
+    return start(_histories(contracts, *_CONTRIBUTION), warehouse, table, store, interval)
 
 
 def weekly_participation(warehouse: Warehouse) -> DataFrame:
     """The weekly shares as ``track_participation`` has them now."""
-    weeks = warehouse.read_table("weekly_totals").where("is_valid").groupBy("week_start")
+    weeks = warehouse.read_table("weekly_totals").groupBy("week_start")
     return with_shares(
         weeks.agg(
             F.expr("sum(IF(is_mei, qtd_contratos, 0)) AS contratos_mei"),
@@ -71,42 +62,28 @@ def weekly_participation(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def versions_ledger(warehouse: Warehouse) -> Ledger:
-    """The table of ``track_versions``. A contract's row is newer exactly when it has seen more versions."""
-    return Ledger(warehouse, "contract_versions", (*_LATEST, "first_version_at"), version="n_versions")
+def track_versions(contracts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Append a row to ``contract_versions`` whenever a contract shows a version that is new, be it later or earlier."""
+    table = "contract_versions"
 
+    def store(batch: DataFrame, number: int) -> None:
+        summaries = batch.where("size(versions) > size(known)").selectExpr(
+            "numero_controle",
+            "array_max(versions).atualizado_em AS atualizado_em",
+            "array_min(versions).atualizado_em AS first_version_at",
+            "bigint(size(versions)) AS n_versions",
+            "array_max(versions).fornecedor_cnpj AS fornecedor_cnpj",
+            "array_max(versions).valor_global AS valor_global",
+        )
+        # A repeated batch appends its rows again, which readers leave out like any other superseded row.
+        warehouse.append_table(summaries, table, position=number)
 
-def track_versions(contracts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep each contract's latest version, and the number and first time of its versions, in ``versions_ledger``.
+    return start(_histories(contracts, "fornecedor_cnpj", "valor_global"), warehouse, table, store, interval)
 
-    A repeat may come at any time, so every version must be remembered. They are kept in the table ``seen_versions``,
-    which holds a version far more cheaply than a state store does, and the ledger follows that table's appends.
-    """
-    ledger, seen, version = versions_ledger(warehouse), "seen_versions", ["numero_controle", "atualizado_em"]
-    with_stored = {
-        **{name: f"IF(previous.atualizado_em > atualizado_em, previous.{name}, {name})" for name in _LATEST},
-        "first_version_at": "least(previous.first_version_at, first_version_at)",
-        "n_versions": "coalesce(previous.n_versions, 0) + n_versions",
-    }
 
-    def store(batch: DataFrame, number: int) -> None:
-        if warehouse.position(seen) < number:
-            fresh = batch.distinct()
-            if warehouse.version(seen):
-                fresh = fresh.join(sieve(warehouse.read_table(seen), batch, "numero_controle"), version, "left_anti")
-            warehouse.append_table(fresh.selectExpr(*batch.columns, f"{number}L AS batch"), seen, position=number)
-        if warehouse.position(ledger.name) < number:
-            added = warehouse.read_table(seen, after_version=warehouse.version(seen) - 1).where(f"batch = {number}")
-            summaries = added.groupBy("numero_controle").agg(
-                F.expr("max(atualizado_em) AS atualizado_em"),
-                F.expr("min(atualizado_em) AS first_version_at"),
-                F.expr("count(*) AS n_versions"),
-                F.expr("max_by(fornecedor_cnpj, atualizado_em) AS fornecedor_cnpj"),
-                F.expr("max_by(valor_global, atualizado_em) AS valor_global"),
-            )
-            ledger.merge(summaries, number, with_stored)
-
-    return start(contracts.selectExpr("numero_controle", *_LATEST), warehouse, ledger.name, store, interval)
+def tracked_versions(warehouse: Warehouse) -> DataFrame:
+    """Each contract's latest version, and the number and first time of its versions, as ``track_versions`` has them."""
+    return latest_versions(warehouse.read_table("contract_versions"), version="n_versions")
 
 
 def track_revenue_alerts(
@@ -115,23 +92,53 @@ def track_revenue_alerts(
     warehouse: Warehouse,
     ceiling: float = REVENUE_CEILING,
     interval: str | None = None,
+    buckets: int = 8,
 ) -> StreamingQuery:
-    """Keep ``revenue_alerts`` current. Only suppliers whose earnings changed are looked at again."""
-    table = "revenue_alerts"
-    ledger = Ledger(warehouse, "mei_earnings", tracked=("fornecedor_cnpj", "dia", "valor_global", "is_mei"))
+    """Keep ``revenue_alerts`` current, from the daily totals per supplier in ``supplier_days``.
 
-    def earnings(after_merge: int) -> DataFrame:
-        return weighted(ledger.changes(after_merge).where("is_mei AND dia IS NOT NULL AND valor_global > 0"), "sign")
+    Both tables are partitioned by year and by one of ``buckets`` hashes of the supplier. A micro-batch replaces only
+    the partitions that it touches. Choose ``buckets`` for the size of a year, and keep it for the life of the tables.
+    """
+    keys, totals, alerts = ("fornecedor_cnpj", "ano", "dia"), "supplier_days", "revenue_alerts"
+    partition = F.expr(f"ano || '-' || pmod(xxhash64(fornecedor_cnpj), {buckets:d})")
 
     def store(batch: DataFrame, number: int) -> None:
-        ledger.merge(flag_mei(batch, suppliers).selectExpr(*_CONTRIBUTION, "is_mei"))
-        if seen := warehouse.position(table, 0):
-            changed = earnings(seen).select("fornecedor_cnpj").distinct()
-            likely = sieve(earnings(0), changed, "fornecedor_cnpj")
-            revised = revenue_alerts(skew_safe_join(likely, changed, "fornecedor_cnpj", "left_semi"), ceiling)
-            alerts = warehouse.read_table(table).join(changed, "fornecedor_cnpj", "left_anti").unionByName(revised)
-        else:
-            alerts = revenue_alerts(earnings(0), ceiling)
-        warehouse.replace_table(alerts, table, position=ledger.last_merge())
-
-    return start(contracts.selectExpr(*_CONTRIBUTION), warehouse, ledger.name, store, interval)
+        earned = flag_mei(_changes(batch).where("dia IS NOT NULL AND valor_global > 0"), suppliers).where("is_mei")
+        days = materialize(tally(earned.selectExpr("*", "year(dia) AS ano"), *keys), "earnings")
+        touched = [name for (name,) in days.select(partition).distinct().collect()]
+        if warehouse.position(totals) < number:
+            if warehouse.version(totals):
+                days = tally(days.union(warehouse.read_table(totals, touched)), *keys)
+            days = days.withColumn("valor_total", F.col("valor_total").cast("decimal(38,4)"))
+            warehouse.replace_partitions(days.where("qtd_contratos > 0"), totals, partition, touched, number)
+        revised = revenue_alerts(warehouse.read_table(totals, touched).drop("ano"), ceiling)
+        warehouse.replace_partitions(revised, alerts, partition, touched, number)
+
+    return start(_histories(contracts, *_CONTRIBUTION), warehouse, alerts, store, interval)
+
+
+def _histories(contracts: DataFrame, *columns: str) -> DataFrame:
+    """A stream of each arriving contract's distinct ``versions``, and of those ``known`` before this micro-batch.
+
+    A version is stamped with the time of its micro-batch, which Spark keeps when it repeats one. Copies merge in every
+    task before the shuffle, so the state holds a version once for each micro-batch that has delivered it.
+    """
+    delivery = f"struct(struct(atualizado_em, {', '.join(columns)}) AS version, current_timestamp() AS batch_time)"
+    stamped = contracts.selectExpr("numero_controle", f"{delivery} AS delivery")
+    histories = stamped.groupBy("numero_controle").agg(F.collect_set("delivery").alias("deliveries"))
+    return histories.selectExpr(
+        "numero_controle",
+        "array_distinct(deliveries.version) AS versions",
+        "array_distinct(filter(deliveries, each -> each.batch_time != current_timestamp()).version) AS known",
+    )
+
+
+def _changes(histories: DataFrame) -> DataFrame:
+    """Tallies that add each valid contract's new latest version, and take back the one that it supersedes.
+
+    They are stored, so that the state advances exactly once however often, or whether at all, they are read.
+    """
+    latest = histories.selectExpr("numero_controle", "array_max(versions) AS new", "array_max(known) AS old")
+    both = "stack(2, 1, new, -1, old) AS (sign, version)"
+    signed = latest.where("NOT new <=> old").selectExpr("*", both).select("numero_controle", "sign", "version.*")
+    return weighted(valid_contracts(materialize(signed, "changes")), "sign")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tendershare.session import set_defaults
+from tendershare.session import settings
 from tendershare.sources.warehouse import Warehouse
 
 # Without a watermark, state grows with the data, so it is kept on disk instead of on the heap.
@@ -33,12 +33,8 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
     # A stream copies the session's settings when it starts, so they need to hold only for that moment.
-    borrowed = set_defaults(stream.sparkSession, _STATE_ON_DISK)
-    try:
+    with settings(stream.sparkSession, _STATE_ON_DISK):
         return writer.start(checkpointLocation=f"{warehouse.folder.uri}/{table}/_checkpoint")
-    finally:
-        for key in borrowed:
-            stream.sparkSession.conf.unset(key)
 
 
 @contextmanager

@@ -13,12 +13,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tendershare.operators.contracts import normalize_contracts
+from tendershare.operators.registry import distinct_suppliers
 from tendershare.queries import streams
 from tendershare.queries.sql import statement
 from tendershare.sources.dataset import Dataset
 from tendershare.sources.schemas import ESTABLISHMENTS
 from tendershare.sources.warehouse import Warehouse
-from tendershare.streaming.contracts import track_daily_series
+from tendershare.streaming.contracts import (
+    track_daily_series,
+    track_participation,
+    track_revenue_alerts,
+    track_versions,
+)
 from tendershare.streaming.landing import append_shards
 from tests import plain_csv
 from tests.compare import assert_matches_sql, assert_same_rows, connect
@@ -94,6 +100,30 @@ def test_a_polling_stream_revises_a_day_when_a_late_contract_arrives(spark, ware
     assert_same_rows(warehouse.read_table("live_daily_series"), [(date(2026, 1, 5), 2, 20), (date(2026, 5, 1), 1, 10)])
 
 
+@pytest.mark.parametrize("track", [track_versions, track_participation, track_revenue_alerts])
+def test_a_small_batch_does_not_read_the_history(spark, warehouse, tmp_path, monkeypatch, configured, track):
+    (tmp_path / "contracts.parquet").mkdir()
+    ids, stored_rows_read, read = [f"{n:014d}" for n in range(300)], [], Warehouse._read
+    suppliers = distinct_suppliers(frame(spark, REGISTRY_SCHEMA, [(each, None, "SP", None, None) for each in ids]))
+
+    def deliver(name, rows):
+        pq.write_table(arrow_table("contracts", rows), tmp_path / "contracts.parquet" / f"{name}.parquet")
+        arriving = normalize_contracts(Dataset(spark, str(tmp_path)).stream_table("contracts"))
+        with configured({"spark.sql.shuffle.partitions": "2"}):
+            query = track(arriving, warehouse) if track is track_versions else track(arriving, suppliers, warehouse)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    def counting(*arguments):
+        stored_rows_read.append(read(*arguments).count())
+        return read(*arguments)
+
+    deliver("history", [contract(n, ids[n % 300], 10, f"{2020 + n // 300}-05-01") for n in range(1800)])
+    monkeypatch.setattr(Warehouse, "_read", counting)
+    assert deliver("correction", [contract(0, ids[0], 99_000, "2020-05-01", version=2)]) == 1
+    assert sum(stored_rows_read) < 150
+
+
 def test_each_shard_is_appended_once(spark, awkward_dir, tmp_path):
     files, warehouse = plain_csv.packed_files(awkward_dir), Unreliable(spark, str(tmp_path / "warehouse"))
 
