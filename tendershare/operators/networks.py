@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 _SIDES = ("supplier", "agency")
 _UPDATES_PER_CHECKPOINT = 10
+_ROUNDING_ERROR = 1e-12
 
 
 def linked_supplier_groups(establishments: DataFrame, mei: DataFrame, max_sharers: int = 20) -> DataFrame:
@@ -86,12 +87,12 @@ def procurement_network_rank(mei: DataFrame, iterations: int = 20, damping: floa
     return nodes.join(scores, "node").select("node_type", "node_id", "degree", "score")
 
 
-def procurement_communities(mei: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def procurement_communities(mei: DataFrame) -> DataFrame:
     """Split suppliers and agencies into communities that trade mostly among themselves.
 
     Every agency starts as a community. In each pass the suppliers, then the agencies, move to the community that
     adds most to modularity, and communities merge where that adds more. Moving one side at a time keeps the two
-    from swapping places for ever. Passes stop once modularity rises by less than ``min_gain``.
+    from swapping places for ever. Passes go on while modularity rises, and the best one is returned.
 
     One row per node: its contracts, its community (named after its busiest agency), that community's numbers of
     agencies and suppliers, and ``internal_share``, the part of the members' contracts that stay inside it.
@@ -101,7 +102,7 @@ def procurement_communities(mei: DataFrame, min_gain: float = 0.02) -> DataFrame
         links = skew_safe_join(links, plain.groupBy(side).agg(F.expr(f"sum(weight) AS {side}_strength")), side)
     links, total = materialize(links, "weighed-links"), plain.agg(F.sum("weight")).first()[0] or 1
     agencies = links.groupBy("agency").agg(F.expr("agency AS community"), F.expr("sum(weight) AS strength"))
-    modularity = -1.0
+    modularity, best = -1.0, ()
     while True:
         suppliers = _move(links, "supplier", agencies, total)
         agencies = _move(links, "agency", suppliers, total)
@@ -111,12 +112,14 @@ def procurement_communities(mei: DataFrame, min_gain: float = 0.02) -> DataFrame
         )
         previous = modularity
         modularity = volumes.selectExpr(f"sum(internal / {2 * total} - pow(volume / {2 * total}, 2))").first()[0] or 0
-        log.info("modularity %.3f", modularity)
-        if modularity - previous < min_gain:
+        log.info("modularity %.6f", modularity)
+        if modularity <= previous + _ROUNDING_ERROR:
             break
+        best = suppliers, agencies, volumes
         merged = skew_safe_join(agencies, _mergers(trade, volumes, total), "community", "left")
         agencies = merged.selectExpr("agency", "coalesce(partner, community) AS community", "strength")
 
+    suppliers, agencies, volumes = best
     members = suppliers.selectExpr("'supplier' AS node_type", "supplier AS node_id", "community", "strength").union(
         agencies.selectExpr("'agency'", "agency", "community", "strength")
     )

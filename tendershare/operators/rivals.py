@@ -1,15 +1,13 @@
-"""Each supplier's closest rivals, found exactly without pairing up the suppliers of a popular buyer.
+"""Each supplier's closest rivals, found exactly by prefix filtering.
 
-Rivals rank by shared buyers, then by overlap, then by id. At a given number of shared buyers, overlap only favours
-the rival with fewer buyers. So among all suppliers who sell to some set of buyers, only the ``k + 1`` with the fewest
-buyers can make anyone's top ``k`` on the strength of that set, however many there are.
+Rivals rank by shared buyers, then by overlap, then by id. At a given number of shared buyers, overlap only favours the
+rival with fewer buyers. So of all who sell to some set of buyers, only the ``k + 1`` *leaders* with the fewest buyers
+can make anyone's top ``k`` on the strength of that set.
 
-Each supplier therefore splits its buyers in two. Its most crowded ones are its *hubs*: for every combination of
-them it meets only those ``k + 1`` leaders. At its other buyers it meets whoever is there. A buyer is a hub exactly
-when its crowd is larger than the number of leaders that it adds, so the largest crowds are never paired.
-
-Suppliers with exactly the same buyers are *twins*, and each other's closest rivals. Of a large family of twins only
-the first ``k + 1`` enter the search at all.
+A supplier first gets a lower bound on what its ``k``-th rival shares, its ``need``. With its buyers sorted rarest
+first, whoever shares that many either sells to one before the last ``need``, or to all of those. So it searches the
+crowds of that prefix only, and meets just the leaders of the rest. Overlaps are checked inside the join, so that few
+pairs become rows. Where everybody shares many buyers with everybody, the number of such checks is still quadratic.
 """
 
 from pyspark.sql import DataFrame
@@ -19,101 +17,89 @@ from tendershare.operators.joins import skew_safe_join
 from tendershare.operators.ranking import top_k_per_group
 from tendershare.session import materialize
 
-_MARKET = ["mei_cnae", "mei_uf"]
-_CROWD = [*_MARKET, "orgao_cnpj"]
-# A thirtieth hub would need a crowd of billions.
-_MOST_HUBS = 30
-# With so few buyers, searching is cheaper than looking for twins.
-_FEW_BUYERS = 2
+_CROWD = ["mei_cnae", "mei_uf", "orgao_cnpj"]
+_LEADING = ["rival_n_buyers", "rival_cnpj"]
+_SHARED = "array_intersect(buyers, rival_buyers)"
+# How many others a supplier is compared with for its bound. More make the bound tighter; the result is the same.
+_SLICE_SIZE = 128
 
 
 def direct_competitors(mei: DataFrame, k: int = 5) -> DataFrame:
     """For each supplier, the ``k`` others of its activity and state that share the most buyers with it."""
-    sales = materialize(mei.select(*_CROWD, "fornecedor_cnpj").dropna().distinct(), "sales")
-    of_twins = materialize(_rivals_of_spare_twins(sales, k), "twins")
-    if not of_twins.isEmpty():
-        spare = of_twins.where("position = 1").select("fornecedor_cnpj")
-        sales = materialize(skew_safe_join(sales, spare, "fornecedor_cnpj", "left_anti"), "sales")
-    return _closest(sales, k).unionByName(of_twins)
-
-
-def _rivals_of_spare_twins(sales: DataFrame, k: int) -> DataFrame:
-    """The result for suppliers with at least ``k + 1`` twins before them. A family is a 128-bit fingerprint."""
-    family = ["low", "high"]
-    halves = (F.expr(f"bit_xor(xxhash64('{half}', {', '.join(_CROWD)})) AS {half}") for half in family)
-    suppliers = sales.groupBy("fornecedor_cnpj").agg(F.expr("count(*) AS shared_agencies"), *halves)
-    suppliers = suppliers.where(f"shared_agencies > {_FEW_BUYERS}")
-    eldest = (
-        top_k_per_group(suppliers, family, ["fornecedor_cnpj"], k + 1)
-        .groupBy(*family)
-        .agg(F.expr("sort_array(collect_list(fornecedor_cnpj)) AS eldest"))
-        .where(f"size(eldest) > {k:d}")
-    )
-    return (
-        skew_safe_join(suppliers, eldest, family)
-        .where("NOT array_contains(eldest, fornecedor_cnpj)")
-        .selectExpr("*", f"posexplode(slice(eldest, 1, {k:d})) AS (index, rival_cnpj)")
-        .selectExpr("fornecedor_cnpj", "index + 1 AS position", "rival_cnpj", "shared_agencies", "1D AS overlap")
+    suppliers = supplier_profiles(mei)
+    pairs = skew_safe_join(candidate_pairs(suppliers, k).distinct(), suppliers, "id")
+    measured = skew_safe_join(pairs, _as_rivals(suppliers), "rival").selectExpr(
+        "*", f"bigint(size({_SHARED})) AS shared_agencies", "n_buyers + rival_n_buyers AS total"
     )
+    closest = top_k_per_group(measured, ["fornecedor_cnpj"], [F.desc("shared_agencies"), "total", "rival_cnpj"], k)
+    overlap = "shared_agencies / (total - shared_agencies) AS overlap"
+    return closest.selectExpr("fornecedor_cnpj", "position", "rival_cnpj", "shared_agencies", overlap)
+
 
+def supplier_profiles(mei: DataFrame) -> DataFrame:
+    """The suppliers that have a rival, numbered. ``buyers`` numbers their contested buyers, rarest first.
 
-def _closest(sales: DataFrame, k: int) -> DataFrame:
+    ``mask`` has a hashed bit for each of those. A bit that a rival's mask lacks is a buyer that the rival lacks.
+    """
+    sales = materialize(mei.select(*_CROWD, "fornecedor_cnpj").dropna().distinct(), "sales")
     crowds = sales.groupBy(*_CROWD).agg(F.expr("count(*) AS crowd")).where("crowd > 1")
-    contested = skew_safe_join(sales, crowds, _CROWD)
-    profiles = materialize(_profiles(sales, contested, k), "profiles")
-    pairs = (
-        _met_at_buyers(contested, profiles)
-        .union(_met_at_hubs(profiles, k))
-        .where("own.id != rival.id")
-        .groupBy(
-            F.expr("own.id AS fornecedor_cnpj"),
-            F.expr("rival.id AS rival_cnpj"),
-            F.expr("own.n_buyers + rival.n_buyers AS buyers"),
-            F.expr("size(array_intersect(own.hubs, rival.hubs)) AS shared_hubs"),
-        )
-        .agg(F.expr("sum(buyers_met) AS buyers_met"))
-        .selectExpr("*", "shared_hubs + buyers_met AS shared_agencies")
-        .selectExpr("*", "shared_agencies / (buyers - shared_agencies) AS overlap")
+    crowds = materialize(crowds.withColumn("buyer", F.monotonically_increasing_id()), "crowds")
+    profiles = skew_safe_join(sales, crowds, _CROWD, "left").groupBy("fornecedor_cnpj").agg(
+        F.expr("count(*) AS n_buyers"),
+        F.expr("sort_array(collect_list(IF(crowd > 1, struct(crowd, buyer), NULL))).buyer AS buyers"),
+        F.expr("bit_or(IF(crowd > 1, shiftleft(1L, hash(buyer)), 0)) AS mask"),
+        F.expr("min(crowd) AS smallest_crowd"),
     )
-    closest = top_k_per_group(pairs, ["fornecedor_cnpj"], [F.desc("shared_agencies"), "buyers", "rival_cnpj"], k)
-    return closest.selectExpr("fornecedor_cnpj", "position", "rival_cnpj", "shared_agencies", "overlap")
-
-
-def _profiles(sales: DataFrame, contested: DataFrame, k: int) -> DataFrame:
-    """Per supplier: its market, and ``own``, a struct of its ``id``, ``n_buyers`` and sorted ``hubs``."""
-    by_crowd = top_k_per_group(contested, ["fornecedor_cnpj"], [F.desc("crowd"), "orgao_cnpj"], _MOST_HUBS)
-    hubs = by_crowd.where(f"crowd > shiftleft({k + 1:d}L, position - 1)")
-    return (
-        sales.selectExpr(*_MARKET, "fornecedor_cnpj", "NULL AS hub")
-        .union(hubs.selectExpr(*_MARKET, "fornecedor_cnpj", "orgao_cnpj"))
-        .groupBy(*_MARKET, "fornecedor_cnpj")
-        .agg(
-            F.expr(
-                "struct(fornecedor_cnpj AS id, count_if(hub IS NULL) AS n_buyers, "
-                "sort_array(collect_list(hub)) AS hubs) AS own"
-            )
-        )
+    return materialize(profiles.where("size(buyers) > 0").withColumn("id", F.monotonically_increasing_id()), "profiles")
+
+
+def candidate_pairs(suppliers: DataFrame, k: int) -> DataFrame:
+    """``id, rival`` of some pairs of ``supplier_profiles``, among which is every supplier's top ``k``."""
+    listed = _as_rivals(suppliers).selectExpr("*", "posexplode(rival_buyers) AS (place, buyer)")
+    leaders = top_k_per_group(listed, ["buyer"], _LEADING, k + 1).select("buyer", "rival")
+    at_one_buyer = skew_safe_join(suppliers.selectExpr("id", "explode(buyers) AS buyer"), leaders, "buyer")
+
+    # The leaders of single buyers settle a need of one, so from here on a rival shares at least two.
+    seekers = materialize(_with_needs(suppliers.where("size(buyers) > 1"), k), "needs")
+    listed = listed.where("place + 1 < size(rival_buyers)")
+    prefixes = seekers.selectExpr("*", "explode(slice(buyers, 1, size(buyers) - need)) AS buyer")
+    in_prefix = skew_safe_join(prefixes, listed, "buyer").where(
+        "size(rival_buyers) - place >= need AND size(buyers) - bit_count(mask & ~rival_mask) >= need "
+        f"AND get({_SHARED}, 0) = buyer AND size({_SHARED}) >= need"
     )
 
+    rests = seekers.selectExpr("id", "slice(buyers, -need, need) AS buyers")
+    complete = skew_safe_join(rests.selectExpr("buyers", "buyers[0] AS buyer").distinct(), listed, "buyer")
+    leaders = top_k_per_group(complete.where(f"size({_SHARED}) = size(buyers)"), ["buyers"], _LEADING, k + 1)
+    in_rest = skew_safe_join(rests, leaders.select("buyers", "rival"), "buyers")
 
-def _met_at_buyers(contested: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per ordered pair and shared buyer, unless that buyer is a hub of both."""
-    present = skew_safe_join(contested, profiles.select("fornecedor_cnpj", "own"), "fornecedor_cnpj").selectExpr(
-        *_CROWD, "own", "array_contains(own.hubs, orgao_cnpj) AS is_hub"
-    )
-    met = skew_safe_join(present.where("NOT is_hub"), present.toDF(*_CROWD, "rival", "is_rival_hub"), _CROWD)
-    # A rival whose hub this is does not look here itself, so it is told about the meeting.
-    both_ways = "array(struct(own, rival), struct(rival AS own, own AS rival))"
-    return met.selectExpr(f"inline(slice({both_ways}, 1, IF(is_rival_hub, 2, 1)))", "1 AS buyers_met")
-
-
-def _met_at_hubs(profiles: DataFrame, k: int) -> DataFrame:
-    """One row per supplier, combination of its hubs, and leader of that combination."""
-    combinations = (
-        profiles.where("size(own.hubs) > 0")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(own.hubs)) - 1)) AS mask")
-        .selectExpr(*_MARKET, "filter(own.hubs, (hub, i) -> bit_get(mask, i) = 1) AS combination", "own")
+    pair = ("id", "rival")
+    return at_one_buyer.select(*pair).union(in_prefix.select(*pair)).union(in_rest.select(*pair)).where("id != rival")
+
+
+def _as_rivals(suppliers: DataFrame, *more: str) -> DataFrame:
+    renamed = (f"{name} AS rival_{name}" for name in ("n_buyers", "buyers", "mask"))
+    return suppliers.selectExpr("id AS rival", "fornecedor_cnpj AS rival_cnpj", *renamed, *more)
+
+
+def _with_needs(suppliers: DataFrame, k: int) -> DataFrame:
+    """Add ``need``: 2, or a larger number of buyers that at least ``k`` rivals are known to share.
+
+    Two things show such a number: how many of its most crowded buyers ``k`` others have as theirs too, and its ``k``-th
+    best overlap within a small slice of its rarest buyer's crowd. Sets of buyers are compared by 128-bit hashes.
+    """
+    halves = ["low", "high"]
+    hashes = (f"bit_xor(xxhash64('{half}', buyer)) OVER (PARTITION BY id ORDER BY place) AS {half}" for half in halves)
+    endings = suppliers.selectExpr("id", "posexplode(reverse(buyers)) AS (place, buyer)")
+    endings = endings.selectExpr("id", "place + 1 AS need", *hashes)
+    common = skew_safe_join(endings, endings.groupBy(halves).count().where(f"count > {k:d}"), halves)
+
+    sliced = suppliers.where("size(buyers) > 2").selectExpr(
+        "*", "buyers[0] AS buyer", f"pmod(hash(id), ceil(smallest_crowd / {_SLICE_SIZE})) AS slice"
     )
-    key = [*_MARKET, "combination"]
-    leaders = top_k_per_group(combinations, key, ["own.n_buyers", "own.id"], k + 1).selectExpr(*key, "own AS rival")
-    return skew_safe_join(combinations, leaders, key).selectExpr("own", "rival", "0 AS buyers_met")
+    met = skew_safe_join(sliced, _as_rivals(sliced, "buyer", "slice"), ["buyer", "slice"]).where("id != rival")
+    sampled = top_k_per_group(met.selectExpr("id", f"size({_SHARED}) AS need"), ["id"], [F.desc("need")], k)
+
+    bounds = common.select("id", "need").union(sampled.where(f"position = {k:d}").select("id", "need"))
+    best = bounds.groupBy("id").agg(F.expr("max(need) AS need"))
+    return suppliers.join(best, "id", "left").withColumn("need", F.greatest("need", F.lit(2)))

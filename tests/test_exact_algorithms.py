@@ -1,5 +1,6 @@
 """The algorithms that avoid pairing or sorting whole groups, against brute force on hard, made-up data."""
 
+import logging
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -12,7 +13,7 @@ from tendershare.operators.components import connected_components
 from tendershare.operators.names import similar_names
 from tendershare.operators.quantiles import halfway_point
 from tendershare.operators.ranking import rank_per_group
-from tendershare.operators.rivals import direct_competitors
+from tendershare.operators.rivals import candidate_pairs, direct_competitors, supplier_profiles
 from tendershare.queries import links
 from tests.compare import assert_same_rows
 from tests.samples import frame
@@ -46,6 +47,17 @@ def test_rivals_in_crowded_markets(spark, k):
     assert_same_rows(direct_competitors(frame(spark, SALES, sales + sales[:50]), k), expected)
 
 
+@pytest.mark.parametrize(
+    "buyers_of",
+    [lambda rng, n: rng.sample(range(40), 20), lambda rng, n: ["hub", "other hub", n // 2], lambda rng, n: range(30)],
+    ids=["half of forty buyers each", "two hubs and a rare buyer", "all alike"],
+)
+def test_a_crowded_market_gives_few_candidates_per_supplier(spark, buyers_of):
+    rng, n_suppliers = random.Random(3), 1200
+    sales = [("1", "A", f"s{n}", str(buyer)) for n in range(n_suppliers) for buyer in buyers_of(rng, n)]
+    assert candidate_pairs(supplier_profiles(frame(spark, SALES, sales)), 5).count() < 15 * len(sales)
+
+
 @pytest.mark.parametrize("crowd_limit", [0, 3, 10_000], ids=["all crowded", "some crowded", "none crowded"])
 def test_all_similar_names_are_found(spark, crowd_limit):
     rng = random.Random(2)
@@ -125,10 +137,13 @@ def test_planted_markets_are_found_as_communities(spark):
         assert row.internal_share == pytest.approx(2 * ends.count(2) / sum(ends))
 
 
-def test_communities_keep_most_trade_inside(spark, typical_dir, empty_dir):
+def test_communities_keep_most_trade_inside(spark, typical_dir, empty_dir, caplog):
+    caplog.set_level(logging.INFO, networks.__name__)
     nodes = links.procurement_communities(spark, typical_dir).toPandas()
     weights = nodes.qtd_contratos / nodes.qtd_contratos.sum()
     inside, by_chance = (weights * nodes.internal_share).sum(), (weights.groupby(nodes.community_id).sum() ** 2).sum()
     assert inside > 0.7 and inside - by_chance > 0.6
+    passes = [record.args[0] for record in caplog.records if record.name == networks.__name__]
+    assert passes[-1] <= passes[-2] + 1e-12 and inside - by_chance == pytest.approx(max(passes))
     assert not nodes.duplicated(["node_type", "node_id"]).any()
     assert links.procurement_communities(spark, empty_dir).isEmpty()
