@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendershare.operators.timelines import fill_days
+from tendershare.session import materialize
 
 # Half-lives in days. Volume drifts from month to month, while the weekly rhythm hardly changes.
 _VOLUME_HALF_LIFE, _RHYTHM_HALF_LIFE = 28, 182
-_HISTORY_WEEKS = 156
 
 
 def daily_contracts_forecast(mei: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """For each day from ``cutoff``: the forecast made from earlier days alone, beside the true count."""
-    counts = mei.groupBy("dia").agg(F.expr("count(*) AS qtd_contratos"))
-    days = fill_days(counts, cutoff - timedelta(weeks=_HISTORY_WEEKS), cutoff + timedelta(horizon_days - 1))
-    # Days before the first contract say nothing about volume. All days of a week weigh the same.
-    is_history = f"dia < DATE'{cutoff}' AND sum(qtd_contratos) OVER (ORDER BY dia) > 0"
-    aged = days.selectExpr("*", f"IF({is_history}, (datediff(DATE'{cutoff}', dia) - 1) DIV 7 * 7, NULL) AS age")
+    counts = materialize(mei.groupBy("dia").agg(F.expr("count(*) AS qtd_contratos")), "days")
+    first = counts.where("year(dia) > 0").agg(F.least(F.min("dia"), F.lit(cutoff))).first()[0]
+    days = fill_days(counts, first, cutoff + timedelta(horizon_days - 1))
+    # All days of a week weigh the same.
+    aged = days.selectExpr("*", f"IF(dia < DATE'{cutoff}', (datediff(DATE'{cutoff}', dia) - 1) DIV 7 * 7, NULL) AS age")
 
     def mean(half_life: int, over: str = "") -> str:
         weight = f"pow(0.5, age / {half_life})"

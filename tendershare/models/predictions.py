@@ -1,24 +1,28 @@
 """What a new contract's description and buyer say about its winner, line of business and value."""
 
+import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, StringIndexer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendershare.functions.text import words
 from tendershare.models.features import BUYER_FIELDS, split_by_day, with_features
+from tendershare.operators.joins import skew_safe_join
 from tendershare.operators.markets import ACTIVITY_TIERS, IS_CLASSIFIED
+from tendershare.session import materialize
+
+log = logging.getLogger(__name__)
 
 # Ridge penalties, as the weight of imagined examples that pull a coefficient to zero. Rare tokens, such as a
 # small agency, then count for little, and the penalty fades as the data grows.
 _AWARD_PRIOR, _VALUE_PRIOR = 8.0, 15.0
-_SOLVER = {"standardization": False, "maxIter": 25, "tol": 1e-3}
-# Naive Bayes keeps a number per word and class, for the most frequent words. Hashing would spread its smoothing
-# over empty slots.
-_VOCABULARY_SIZE, _WORD_SMOOTHING = 1 << 16, 0.3
+# Fitting stops on the tolerance. Spark needs a limit on iterations as well; reaching it is logged.
+_SOLVER = {"standardization": False, "maxIter": 10_000, "tol": 1e-3}
+_WORD_SMOOTHING = 0.3
 
 
 def mei_award_model(current: DataFrame, cutoff: date) -> DataFrame:
@@ -28,7 +32,7 @@ def mei_award_model(current: DataFrame, cutoff: date) -> DataFrame:
     if split.is_trivial:
         scored = split.scored.withColumn("probability", F.lit(split.only_label if split.n_training else 0.5))
     else:
-        model = LogisticRegression(regParam=_AWARD_PRIOR / split.n_training, **_SOLVER).fit(split.training)
+        model = _fit(LogisticRegression(regParam=_AWARD_PRIOR / split.n_training, **_SOLVER), split.training)
         scored = _with_margin(split.scored, model).selectExpr("*", "1 / (1 + exp(-margin)) AS probability")
     return scored.select("numero_controle", "is_mei", "probability")
 
@@ -36,20 +40,12 @@ def mei_award_model(current: DataFrame, cutoff: date) -> DataFrame:
 def activity_from_object_model(mei: DataFrame, cutoff: date) -> DataFrame:
     """The activity division that each contract from ``cutoff`` on calls for, by its description (naive Bayes)."""
     division = f"left(mei_cnae, {ACTIVITY_TIERS['division']})"
-    # The constant token keeps the vocabulary from being empty.
-    described = mei.where(IS_CLASSIFIED).withColumn("features", F.array_append(words(F.col("objeto")), "="))
-    split = split_by_day(described, division, cutoff)
+    split = split_by_day(mei.where(IS_CLASSIFIED).withColumn("features", words(F.col("objeto"))), division, cutoff)
     if split.is_trivial:
-        scored, predicted = split.scored, F.lit(split.only_label).cast("string")
+        scored = split.scored.withColumn("predicted", F.lit(split.only_label).cast("string"))
     else:
-        counter = CountVectorizer(inputCol="features", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
-        counter = counter.fit(split.training)
-        indexer = StringIndexer(inputCol="label", outputCol="index", stringOrderType="alphabetAsc").fit(split.training)
-        learner = NaiveBayes(featuresCol="counts", labelCol="index", smoothing=_WORD_SMOOTHING)
-        model = learner.fit(indexer.transform(counter.transform(split.training)))
-        scored = model.transform(counter.transform(split.scored))
-        predicted = F.lit(list(indexer.labels))[F.expr("int(prediction)")]
-    return scored.select("numero_controle", F.expr("label AS division"), predicted.alias("predicted_division"))
+        scored = _naive_bayes(split.training, split.scored)
+    return scored.selectExpr("numero_controle", "label AS division", "predicted AS predicted_division")
 
 
 def contract_value_model(latest_valid: DataFrame, cutoff: date) -> DataFrame:
@@ -60,12 +56,53 @@ def contract_value_model(latest_valid: DataFrame, cutoff: date) -> DataFrame:
         scored, log_value = split.scored, F.lit(split.only_label).cast("double")
     else:
         learner = LinearRegression(regParam=_VALUE_PRIOR / split.n_training, solver="l-bfgs", **_SOLVER)
-        scored = _with_margin(split.scored, learner.fit(split.training))
+        scored = _with_margin(split.scored, _fit(learner, split.training))
         # However long a description, its estimate stays within what a contract value can hold.
         log_value = F.expr("least(greatest(margin, ln(1e-4)), ln(1e16))")
     return scored.select("numero_controle", "valor_global", F.exp(log_value).alias("predicted_valor"))
 
 
+def _naive_bayes(training: DataFrame, scored: DataFrame) -> DataFrame:
+    """The likeliest label of each scored contract, as ``predicted``; of equally likely ones the first.
+
+    The counts per word stay a table, so the vocabulary has no limit. Only the totals of the hundred divisions at most
+    reach the driver. Evidence is summed as decimals, so that equal texts get equal predictions in any order.
+    """
+    postings = training.select("label", F.explode("features").alias("word"))
+    counts = materialize(postings.groupBy("word", "label").count(), "words")
+    vocabulary = max(counts.select("word").distinct().count(), 1)
+    labels = training.groupBy("label").agg(F.count("*"), F.sum(F.size("features"))).collect()
+
+    # What a word adds for a label, beyond what one adds that the label has never had.
+    gain = F.expr(f"struct(label AS candidate, CAST(log1p(count / {_WORD_SMOOTHING}D) AS decimal(18,12)) AS gain)")
+    known = counts.groupBy("word").agg(F.collect_list(gain).alias("gains"))
+    occurrences = scored.select("numero_controle", "label", F.explode_outer("features").alias("word"))
+    evidence = (
+        skew_safe_join(occurrences, known, "word", "left")
+        .selectExpr("numero_controle", "label", "posexplode_outer(gains) AS (number, found)")
+        .groupBy("numero_controle", "label", F.expr("coalesce(found.candidate, '') AS candidate"))
+        .agg(F.expr("sum(found.gain) AS gain"), F.expr("count_if(number = 0) AS n_known"))
+        .groupBy("numero_controle", "label")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(candidate, gain))) AS gains"),
+            F.expr("sum(n_known) AS n_known"),
+        )
+    )
+    costs = (
+        f"struct(n_known * ln({n_words / _WORD_SMOOTHING + vocabulary}D) - ln({n_rows}) "
+        f"- zeroifnull(gains['{label}']) AS cost, '{label}' AS label)"
+        for label, n_rows, n_words in labels
+    )
+    return evidence.selectExpr("numero_controle", "label", f"array_min(array({', '.join(costs)})).label AS predicted")
+
+
+def _fit(learner: LinearRegression | LogisticRegression, training: DataFrame):
+    model = learner.fit(training)
+    if model.summary.totalIterations >= learner.getMaxIter():
+        log.warning("%s has not converged in %d iterations", type(learner).__name__, learner.getMaxIter())
+    return model
+
+
 def _with_margin(rows: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> DataFrame:
     """Add a linear model's ``margin``.
 
