@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="show or export the result of a ready-made query")
     query.add_argument("name", choices=sorted(catalog()), metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables, or a refreshed warehouse")
+    query.add_argument("--as-of", type=date.fromisoformat, help="run date; by default that of the latest refresh")
     commands.add_parser("list", help="list the ready-made queries")
 
     for command in (expand, rebuild, status, table):
@@ -109,7 +110,10 @@ def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(catalog()[arguments.name](spark, arguments.data), arguments)
+    query, dated = catalog()[arguments.name], {"as_of": arguments.as_of} if arguments.as_of else {}
+    if dated and "as_of" not in inspect.signature(query).parameters:
+        raise TenderShareError(f"{arguments.name} does not depend on a run date")
+    _deliver(query(spark, arguments.data, **dated), arguments)
 
 
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:

@@ -19,3 +19,7 @@ class MissingTableError(TenderShareError):
 
 class EmptyTableError(TenderShareError):
     """A table that must hold a row has none."""
+
+
+class BrokenInputError(TenderShareError):
+    """A job that must see all of its input has had to refuse a part."""

@@ -1,16 +1,23 @@
-"""Strict JSON parsing.
+"""Strict and exact JSON parsing.
 
-``from_json`` stops at the end of the first value and recovers from some syntax errors, so on its own it
-accepts text that is not one complete object. Here the text is parsed inside a frame, and counts only if
-the parser reaches the end of that frame having seen exactly one object.
+``from_json`` stops at the end of the first value and recovers from some syntax errors, so on its own it accepts text
+that is not one complete object. Here the text is parsed as the first of two items of an array, and counts only if the
+second one arrives as it was written. That item and the array carry a random name, so no text can close or forge them.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tendershare.functions.evaluation import once
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_SEAL = f"seal{uuid.uuid4().hex}"
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# All text up to the next number outside a string, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
 
 
 def is_json_object(text: Column, schema: str = "struct<>") -> Column:
@@ -25,7 +32,7 @@ def parse_object(text: Column, schema: str) -> Column:
     """
     return once(
         _parse_framed(text, schema),
-        lambda frame: F.when(_is_clean(frame) | is_json_object(text), F.get(frame["items"], 0)),
+        lambda frame: F.when(_is_clean(frame) | is_json_object(text), F.get(frame[_SEAL], 0).dropFields(_SEAL)),
     )
 
 
@@ -33,17 +40,25 @@ def objects_under(text: Column, key: str) -> Column:
     """The array under ``key``, with each object as one line of JSON that has all its fields, and null for other items.
 
     Empty if the key is absent or null. Null if it holds no array, or ``text`` is not exactly one complete JSON object.
+    Numbers keep every digit. The parser would copy them through a double, so they pass it wrapped as sealed text.
     """
-    exact = F.transform(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "array<variant>"), lambda v: F.to_json(v))
+
+    def unwrapped(item: Column) -> Column:
+        return F.regexp_replace(item, rf'\{{"{_SEAL}":"([^"]*)"\}}', "$1")
 
     def objects(frame: Column) -> Column:
-        copied = frame["items"][0][key]
-        # The fast parser copies fractions through a double. From 1E10 on that can cost a decimal place, so
-        # those rare arrays are read again by the slower, exact one.
-        items = F.coalesce(F.when(F.exists(copied, lambda item: item.contains("E1")), exact), copied, F.array())
+        items = F.transform(F.coalesce(frame[_SEAL][0][key], F.array()), unwrapped)
         return F.when(_is_clean(frame), F.transform(items, lambda item: F.when(item.startswith("{"), item)))
 
-    return once(_parse_framed(text, f"struct<{key}: array<string>>"), objects)
+    wrapped = F.regexp_replace(text, _NEXT_NUMBER, f'$1{{"{_SEAL}":"$2"}}')
+    return once(_parse_framed(wrapped, f"struct<{key}: array<string>>"), objects)
+
+
+def json_shape(text: Column) -> Column:
+    """Valid JSON with every string value emptied and every number zero. Its keys and types stay."""
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    emptied = F.regexp_replace(bare, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
+    return F.regexp_replace(emptied, _NEXT_NUMBER, r"$1\0")
 
 
 def add_fields(document: Column, fields: Column) -> Column:
@@ -53,10 +68,11 @@ def add_fields(document: Column, fields: Column) -> Column:
 
 
 def _parse_framed(text: Column, schema: str) -> Column:
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed, f"items array<{schema}>, closed boolean, fault string", _OPTIONS)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    fields = ", ".join(filter(None, [schema.removeprefix("struct<").removesuffix(">"), f"{_SEAL}: boolean"]))
+    return F.from_json(framed, f"{_SEAL} array<struct<{fields}>>, fault string", _OPTIONS)
 
 
 def _is_clean(frame: Column) -> Column:
-    has_one_object = (F.size(frame["items"]) == 1) & F.get(frame["items"], 0).isNotNull()
-    return (frame["fault"].isNull() & frame["closed"] & has_one_object).eqNullSafe(True)
+    items = frame[_SEAL]
+    return (frame["fault"].isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)[_SEAL]).eqNullSafe(True)

@@ -56,8 +56,8 @@ def kpi_top_agencies(mei: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
 
 
 def kpi_daily_series(mei: DataFrame) -> DataFrame:
-    """Count and value per publication day that has contracts. Unreadable days form the null group."""
-    return as_doubles(tally(mei, "dia"), "valor_total")
+    """Count and value per publication day that has contracts, in day order. Unreadable days form the last group."""
+    return as_doubles(tally(mei, "dia"), "valor_total").repartition(1).sortWithinPartitions(F.asc_nulls_last("dia"))
 
 
 def kpi_tables(valid: DataFrame, mei: DataFrame) -> dict[str, DataFrame]:

@@ -1,20 +1,29 @@
 """Checks on raw deliveries: did the files load whole, did the collection finish, what does the JSON hold?"""
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import suppress
+from collections.abc import Mapping
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendershare.functions.dates import registry_date
+from tendershare.functions.documents import is_json_object, json_shape
+from tendershare.functions.evaluation import pinned
+from tendershare.operators.joins import skew_safe_join
 from tendershare.operators.timelines import fill_days
+from tendershare.operators.unions import union_shards
+from tendershare.session import materialize
 from tendershare.sources.portal import HTTP_NO_CONTENT, is_failure, is_size_refusal, page_documents
 
-_JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array"}
+# The members of the object ``value`` of a ``json_shape``. Of a repeated key the last counts.
+_MEMBERS = """transform(
+    filter(entries, (entry, at) -> NOT array_contains(slice(entries.key, at + 2, size(entries)), entry.key)),
+    entry -> struct(concat_ws('.', field_path, entry.key) AS field_path, entry.value AS value)
+)"""
+_JSON_TYPE = """CASE left(value, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '' THEN 'string'
+    WHEN '0' THEN 'number' ELSE IF(value IS NULL, 'null', 'boolean') END"""
+_HAS_MEMBERS = "(startswith(value, '{') AND value != '{}') IS TRUE"
+_LEVELS_PER_PASS = 3
 
 
 def record_outcomes(records: DataFrame) -> DataFrame:
@@ -135,47 +144,28 @@ def collection_coverage(responses: DataFrame, first: date, last: date) -> DataFr
 def contract_field_inventory(lines: DataFrame) -> DataFrame:
     """Which field paths occur with which JSON type, in how many lines and files. Arrays are not entered.
 
-    SQL cannot descend to an unknown depth in one pass, so each task reduces its lines to their shapes in Python.
-    Few shapes differ, and Spark adds up their fields.
+    Lines are reduced to their shapes, of which few differ. Those are opened level by level until no object is left.
     """
-    shapes = lines.select("file_name", "document").mapInArrow(
-        _count_shapes, "file_name string, fields array<array<string>>, n_lines bigint"
-    )
-    counts = shapes.selectExpr("file_name", "n_lines", "explode(fields) AS field")
-    return counts.groupBy(F.expr("field[0] AS field_path"), F.expr("field[1] AS json_type")).agg(
-        F.expr("sum(n_lines) AS n_lines"), F.expr("count(DISTINCT file_name) AS n_files")
+    document = F.col("document")
+    shaped = lines.select("file_name", pinned(F.when(is_json_object(document), json_shape(document))).alias("shape"))
+    counted = materialize(shaped.where("shape IS NOT NULL").groupBy("file_name", "shape").count(), "shapes")
+    counted = counted.withColumn("shape_id", F.sha2("shape", 256))
+    found = []
+    unopened = counted.selectExpr("shape_id", "string(NULL) AS field_path", "shape AS value").distinct()
+    while not found or not unopened.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            unopened = _open_objects(unopened)
+        fields = materialize(unopened.where("field_path IS NOT NULL"), "fields")
+        found.append(fields.selectExpr("shape_id", "field_path", f"{_JSON_TYPE} AS json_type"))
+        unopened = fields.where(_HAS_MEMBERS)
+    occurrences = skew_safe_join(counted, union_shards(found).distinct(), "shape_id")
+    return occurrences.groupBy("field_path", "json_type").agg(
+        F.expr("sum(count) AS n_lines"), F.expr("count(DISTINCT file_name) AS n_files")
     )
 
 
-def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # NaN and Infinity are not JSON; ``int`` refuses them.
-    decoder = json.JSONDecoder(object_hook=_shape, parse_int=float, parse_constant=int)
-    for batch in batches:
-        shapes = Counter()
-        for file_name, text in zip(batch["file_name"].to_pylist(), batch["document"].to_pylist()):
-            with suppress(ValueError):
-                if isinstance(shape := decoder.decode(text or ""), tuple):
-                    shapes[file_name, shape] += 1
-        if shapes:
-            numbers = {}
-            rows = [numbers.setdefault(shape, len(numbers)) for _, shape in shapes]
-            fields = pa.array([list(set(_fields(shape))) for shape in numbers], pa.list_(pa.list_(pa.string())))
-            files = [file_name for file_name, _ in shapes]
-            yield pa.record_batch({"file_name": files, "fields": fields.take(rows), "n_lines": list(shapes.values())})
-
-
-def _shape(fields: dict) -> tuple:
-    """An object's keys and, for each, the type of its value or the shape of a nested object."""
-    return tuple(fields), tuple([value if type(value) is tuple else type(value) for value in fields.values()])
-
-
-def _fields(shape: tuple) -> Iterator[tuple[str, str]]:
-    pending = [("", shape)]
-    while pending:
-        prefix, shape = pending.pop()
-        for key, kind in zip(*shape):
-            # A key may hold half a surrogate pair, which has no UTF-8 form.
-            path = prefix + key.encode(errors="replace").decode()
-            yield path, _JSON_TYPES.get(kind, "object")
-            if isinstance(kind, tuple):
-                pending.append((f"{path}.", kind))
+def _open_objects(fields: DataFrame) -> DataFrame:
+    """Give the members of each object rows of their own, and leave the object empty."""
+    entries = f"IF({_HAS_MEMBERS}, map_entries(from_json(value, 'map<string, string>')), array()) AS entries"
+    itself = f"struct(field_path, IF({_HAS_MEMBERS}, '{{}}', value) AS value)"
+    return fields.selectExpr("*", entries).selectExpr("shape_id", f"inline(array_append({_MEMBERS}, {itself}))")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tendershare.functions.identifiers import LEGAL_ENTITY, has_person_type
 from tendershare.functions.text import name_key
-from tendershare.operators.joins import sieve, skew_safe_join
+from tendershare.operators.joins import skew_safe_join
 from tendershare.session import materialize, spread
 
 MAX_EDITS = 2
@@ -54,7 +54,7 @@ def similar_names(typed: DataFrame, registered: DataFrame, crowd_limit: int) ->
     candidates = skew_safe_join(index, skew_safe_join(probes, crowded, "key", "left_anti"), "key")
     if not crowded.isEmpty():
         sought, filed = _letter_keys(probes, crowded), _letter_keys(index, crowded)
-        candidates = candidates.unionByName(skew_safe_join(sieve(filed, sought, "key"), sought, "key"))
+        candidates = candidates.unionByName(skew_safe_join(filed, sought, "key"))
     return candidates.selectExpr("typed", "registered", _DISTANCE).where("distance >= 0").distinct()
 
 

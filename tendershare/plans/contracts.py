@@ -3,10 +3,18 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tendershare.operators.contracts import mei_contracts, normalize_contracts, valid_contracts
-from tendershare.operators.joins import sieve, skew_safe_join
+from tendershare.errors import BrokenInputError
+from tendershare.operators.contracts import (
+    current_contracts,
+    mei_contracts,
+    normalize_contracts,
+    published_between,
+    valid_contracts,
+)
+from tendershare.operators.joins import skew_safe_join
 from tendershare.session import concurrently
 from tendershare.sources import portal
 from tendershare.sources.warehouse import Warehouse
@@ -41,25 +49,47 @@ def stage_contracts(warehouse: Warehouse, landed_dir: str, refuse_broken_files:
     takes a pass of its own. Without ``refuse_broken_files`` that pass is saved and a broken line fails the job.
     """
     lines = portal.read_json_lines(warehouse.spark, landed_dir)
-    if refuse_broken_files and (n_refused := warehouse.replace_table(portal.broken_files(lines), "refused_files")):
-        refused = warehouse.read_table("refused_files")
-        names = ", ".join(file.file_name for file in refused.take(_FILES_LOGGED))
-        log.warning("Refused %s for broken lines; the table refused_files names all %d", names, n_refused)
-        lines = skew_safe_join(lines, refused, "file_name", "left_anti")
-    return warehouse.replace_table(normalize_contracts(portal.parse_contracts(lines)), "contracts")
+    if refuse_broken_files and (refusal := _refuse_broken_files(warehouse, lines)):
+        log.warning("%s", refusal)
+        lines = skew_safe_join(lines, warehouse.read_table("refused_files"), "file_name", "left_anti")
+    return warehouse.replace_table(_staged(lines), "contracts")
+
+
+def stage_delivered_lines(warehouse: Warehouse, path: str, days: tuple[date, date]) -> int:
+    """Replace ``contracts`` with the ``days`` of a folder's ``.jsonl`` files. If any is broken, nothing is staged."""
+    lines = portal.read_json_lines(warehouse.spark, path, portal.LINES)
+    if refusal := _refuse_broken_files(warehouse, lines):
+        raise BrokenInputError(refusal)
+    return warehouse.replace_table(published_between(_staged(lines), *days), "contracts")
 
 
 def store_valid_contracts(warehouse: Warehouse, contracts: DataFrame) -> int:
-    """Replace ``valid_contracts`` and return its row count."""
-    n_valid = warehouse.replace_table(valid_contracts(contracts), "valid_contracts")
-    if log.isEnabledFor(logging.INFO):
-        log.info("%d of %d contracts have a valid supplier id", n_valid, contracts.count())
+    """Replace ``valid_contracts`` and return its row count. The raw and valid counts are logged."""
+    seen = Observation()
+    counted = contracts.observe(seen, F.expr("count(*) AS n_raw"))
+    n_valid = warehouse.replace_table(valid_contracts(counted), "valid_contracts")
+    n_raw = seen.get["n_raw"] if n_valid else contracts.count()
+    log.info("%d of %d contracts have a valid supplier id", n_valid, n_raw)
     return n_valid
 
 
-def store_mei_contracts(warehouse: Warehouse, contracts: DataFrame, cnaes: DataFrame) -> int:
-    """Replace ``mei_contracts`` with the matches against the stored ``active_mei``, and return their number."""
-    registry = warehouse.read_table("active_mei")
-    # Contract rows are wide and most have no match, so they are sifted before a join that would shuffle them.
-    likely = sieve(valid_contracts(contracts), registry.selectExpr("cnpj AS fornecedor_cnpj"), "fornecedor_cnpj")
-    return warehouse.replace_table(mei_contracts(likely, registry, cnaes), "mei_contracts")
+def store_mei_contracts(warehouse: Warehouse, contracts: DataFrame, registry: DataFrame, cnaes: DataFrame) -> int:
+    """Replace ``mei_contracts`` with the matches against the registry, and return their number."""
+    return warehouse.replace_table(mei_contracts(valid_contracts(contracts), registry, cnaes), "mei_contracts")
+
+
+def store_current_contracts(warehouse: Warehouse, contracts: DataFrame, registry: DataFrame) -> int:
+    """Replace ``current_contracts``, so that the deeper analyses need not each pick the latest versions again."""
+    return warehouse.replace_table(current_contracts(contracts.drop("other_fields"), registry), "current_contracts")
+
+
+def _staged(lines: DataFrame) -> DataFrame:
+    return normalize_contracts(portal.with_other_fields(portal.parse_contracts(lines)))
+
+
+def _refuse_broken_files(warehouse: Warehouse, lines: DataFrame) -> str:
+    """Replace ``refused_files``, and say which they are. Empty if there are none."""
+    if not (n_refused := warehouse.replace_table(portal.broken_files(lines), "refused_files")):
+        return ""
+    names = ", ".join(file.file_name for file in warehouse.read_table("refused_files").take(_FILES_LOGGED))
+    return f"Refused {names} for broken lines; the table refused_files names all {n_refused}"

@@ -27,12 +27,12 @@ def publish_kpis_from_lines(warehouse: Warehouse, landed_dir: str, source: Datas
             "staged": lambda: stage_contracts(warehouse, landed_dir),
         },
     )
-    contracts = warehouse.read_table("contracts")
+    contracts, registry = map(warehouse.read_table, ("contracts", "active_mei"))
     concurrently(
         warehouse.spark,
         {
             "valid": lambda: store_valid_contracts(warehouse, contracts),
-            "matched": lambda: store_mei_contracts(warehouse, contracts, source.read_table("cnaes")),
+            "matched": lambda: store_mei_contracts(warehouse, contracts, registry, source.read_table("cnaes")),
         },
     )
     publish_kpis(warehouse)
@@ -43,9 +43,8 @@ def publish_kpis(warehouse: Warehouse) -> int:
     warehouse.require("contracts", "valid_contracts", "mei_contracts")
     tables = kpi_tables(warehouse.read_table("valid_contracts"), warehouse.read_table("mei_contracts"))
     n_rows = warehouse.replace_tables(tables)
-    if log.isEnabledFor(logging.INFO):
-        funnel = match_funnel(warehouse.read_table("contracts"), warehouse.read_table("kpi_participation"))
-        log.info("matching summary: %s", funnel.first().asDict())
+    funnel = match_funnel(warehouse.read_table("contracts"), warehouse.read_table("kpi_participation"))
+    log.info("matching summary: %s", funnel.first().asDict())
     return n_rows
 
 

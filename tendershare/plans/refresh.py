@@ -21,7 +21,7 @@ from tendershare.plans import contracts, publishing, registry
 from tendershare.session import concurrently
 from tendershare.sources.folders import Journal
 from tendershare.sources.landing import list_files
-from tendershare.sources.portal import read_responses
+from tendershare.sources.portal import LINES, delivery_format, read_responses
 from tendershare.sources.schemas import SHARD_KINDS, ShardKind
 from tendershare.sources.warehouse import Warehouse
 
@@ -47,36 +47,47 @@ def refresh(
 ) -> Warehouse:
     """Rebuild all tables in ``out_dir`` for the run date ``as_of``. The first failure ends the run.
 
-    ``contracts_path`` is anything that ``read_responses`` takes, and ``kinds`` are the layouts of the registry's files.
+    ``contracts_path`` is anything that ``read_responses`` takes, or ``.jsonl`` files that were landed earlier; a broken
+    one fails the run. ``kinds`` are the layouts of the registry's files.
     ``stop_after`` names the last of the ``PHASES`` to do now; a later call does the rest.
     """
     phases = PHASES[: PHASES.index(stop_after) + 1]
     warehouse = Warehouse(spark, out_dir)
-    read = warehouse.read_table
     window = (as_of - timedelta(days_back), as_of)
+    shards, delivered = list_files(spark, registry_dir), list_files(spark, contracts_path)
+    is_landed = delivery_format(delivered) == LINES
+
+    def land() -> int:
+        return contracts.land_contracts(warehouse, read_responses(spark, contracts_path), window)
+
+    def stage() -> int:
+        if is_landed:
+            return contracts.stage_delivered_lines(warehouse, contracts_path, window)
+        return contracts.stage_contracts(warehouse, *warehouse.locations("landed_contracts"), refuse_broken_files=False)
+
+    def on_tables(job: Callable[..., int], *names: str) -> Callable[[], int]:
+        return lambda: job(warehouse, *map(warehouse.read_table, names))
+
     # The steps of a phase do not depend on each other and share the cluster.
     steps = {
         "load": {
-            **{f"import {k.table}": partial(registry.import_shards, warehouse, registry_dir, k) for k in kinds},
-            "land contracts": lambda: contracts.land_contracts(
-                warehouse, read_responses(spark, contracts_path), window
-            ),
+            **{f"import {k.table}": partial(registry.import_shards, warehouse, registry_dir, k, shards) for k in kinds},
+            **({} if is_landed else {"land contracts": land}),
         },
         "prepare": {
             "build registry": lambda: registry.build_registry(warehouse, warehouse, codes),
-            "stage contracts": lambda: contracts.stage_contracts(
-                warehouse, *warehouse.locations("landed_contracts"), refuse_broken_files=False
-            ),
+            "stage contracts": stage,
         },
         "match": {
-            "validate contracts": lambda: contracts.store_valid_contracts(warehouse, read("contracts")),
-            "match contracts": lambda: contracts.store_mei_contracts(warehouse, read("contracts"), read("cnaes")),
+            "validate contracts": on_tables(contracts.store_valid_contracts, "contracts"),
+            "match contracts": on_tables(contracts.store_mei_contracts, "contracts", "active_mei", "cnaes"),
+            "pick latest versions": on_tables(contracts.store_current_contracts, "contracts", "active_mei"),
         },
         "kpis": {"publish KPIs": lambda: publishing.publish_kpis(warehouse)},
         "report": {"publish report": lambda: publishing.publish_report(warehouse, as_of)},
     }
-    inputs = (list_files(spark, registry_dir), list_files(spark, contracts_path), window, tuple(codes), tuple(kinds))
-    run = _Run(warehouse, as_of, hashlib.sha256(repr(inputs).encode()).hexdigest())
+    inputs = hashlib.sha256(repr((shards, delivered, window, tuple(codes), tuple(kinds))).encode()).hexdigest()
+    run = _Run(warehouse, inputs, as_of=str(as_of), codes=list(codes))
     try:
         for phase in phases:
             concurrently(spark, {name: partial(run.step, name, action) for name, action in steps[phase].items()})
@@ -114,7 +125,7 @@ def _journal(warehouse: Warehouse) -> Journal:
 class _Run:
     """Records one run's steps, and skips those that an unfinished run on the same inputs has done."""
 
-    def __init__(self, warehouse: Warehouse, as_of: date, inputs: str):
+    def __init__(self, warehouse: Warehouse, inputs: str, **parameters):
         self._journal, self._lock, self._started = _journal(warehouse), threading.Lock(), time.monotonic()
         self._outcomes: dict[str, str] = {}
         earlier, self._kept = run_log(warehouse), []
@@ -122,7 +133,7 @@ class _Run:
         if earlier and earlier[0]["inputs"] == inputs and "run" not in done:
             self._kept = earlier[0]["kept"] + done
             log.info("Resuming an unfinished run; keeping %s", ", ".join(self._kept) or "nothing")
-        self._record("run", STARTED, as_of=str(as_of), inputs=inputs, kept=self._kept)
+        self._record("run", STARTED, inputs=inputs, kept=self._kept, **parameters)
 
     def step(self, name: str, action: Callable[[], int]) -> None:
         if name in self._kept:

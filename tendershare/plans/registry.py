@@ -12,10 +12,10 @@ from tendershare.operators import load_audits
 from tendershare.operators.ranking import preview
 from tendershare.operators.registry import ACTIVE_CODES, active_mei, registry_by_state
 from tendershare.operators.unions import union_shards
-from tendershare.session import materialize, scratch_folder
+from tendershare.session import concurrently, materialize, scratch_folder
 from tendershare.sources import archives, shards
 from tendershare.sources.dataset import Dataset
-from tendershare.sources.landing import list_files
+from tendershare.sources.landing import LandedFile, list_files
 from tendershare.sources.registry_files import as_table, find_shards
 from tendershare.sources.schemas import SHARD_KINDS, ShardKind
 from tendershare.sources.warehouse import Warehouse
@@ -51,9 +51,9 @@ def read_zipped_csv(spark: SparkSession, archive_dir: str, pattern: str, width:
     return shards.read_positional_csv(spark, landing_dir, pattern, width, encoding=None)
 
 
-def import_shards(warehouse: Warehouse, landing_dir: str, kind: ShardKind) -> int:
+def import_shards(warehouse: Warehouse, landing_dir: str, kind: ShardKind, listing: Sequence[LandedFile] = ()) -> int:
     """Replace the kind's table with the well-formed records of its files, and return their number."""
-    files, seen = find_shards(warehouse.spark, landing_dir, kind), Observation()
+    files, seen = find_shards(warehouse.spark, landing_dir, kind, listing), Observation()
     records = shards.scan_records(warehouse.spark, files, kind.layout, kind.encoding)
     watched = records.observe(seen, F.expr("count(rejected_text) AS n_rejected"))
     n_rows = warehouse.replace_table(as_table(watched, kind), kind.table)
@@ -84,8 +84,8 @@ def build_registry(warehouse: Warehouse, source: Dataset | Warehouse, codes: Seq
     """
     source.require(*REGISTRY_SOURCES)
     n_rows = warehouse.replace_table(active_mei(*map(source.read_table, REGISTRY_SOURCES), codes), "active_mei")
-    if log.isEnabledFor(logging.INFO):
-        registry = warehouse.read_table("active_mei")
-        log.info("active_mei, five rows:\n%s", preview(registry).toPandas().to_string(index=False))
-        log.info("active_mei, largest states:\n%s", registry_by_state(registry).toPandas().to_string(index=False))
+    registry = warehouse.read_table("active_mei")
+    views = {"five rows": preview(registry).collect, "largest states": registry_by_state(registry).collect}
+    for title, rows in concurrently(warehouse.spark, views).items():
+        log.info("active_mei, %s:\n%s", title, "\n".join(str(row.asDict()) for row in rows))
     return n_rows

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.operators import alerts, markets, participation, rivals, timelines
-from tendershare.queries.inputs import RUN_DATE, Inputs
+from tendershare.queries.inputs import Inputs
 
 
 def participation_by_government_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,10 @@ def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.split_purchases(Inputs(spark, data_dir).current_mei)
 
 
-def daily_trend(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def daily_trend(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """MEI contracts on every day of the last six months, with running and seven-day figures."""
-    return timelines.daily_trend(Inputs(spark, data_dir).current, as_of)
+    data = Inputs(spark, data_dir)
+    return timelines.daily_trend(data.current, as_of or data.run_date)
 
 
 def supplier_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,7 @@ def supplier_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.supplier_cohorts(Inputs(spark, data_dir).current_mei)
 
 
-def contracts_in_force(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def contracts_in_force(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The MEI contracts in force, and their suppliers, on every day of the last six months."""
-    return timelines.contracts_in_force(Inputs(spark, data_dir).current_mei, as_of)
+    data = Inputs(spark, data_dir)
+    return timelines.contracts_in_force(data.current_mei, as_of or data.run_date)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.operators import kpis, participation, quality
-from tendershare.operators.registry import ACTIVE_CODES, counted_mei
+from tendershare.operators.registry import counted_mei
 from tendershare.queries.inputs import Inputs
 
 
@@ -14,10 +14,10 @@ def registry_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.registry_key_audit(*Inputs(spark, data_dir).registry_tables)
 
 
-def contract_exclusion_reasons(spark: SparkSession, data_dir: str, codes: Sequence[str] = ACTIVE_CODES) -> DataFrame:
+def contract_exclusion_reasons(spark: SparkSession, data_dir: str, codes: Sequence[str] = ()) -> DataFrame:
     """Why contracts do not count as going to an active micro-entrepreneur, by count and value."""
     data = Inputs(spark, data_dir)
-    return quality.contract_exclusion_reasons(data.contracts, *data.registry_tables, codes)
+    return quality.contract_exclusion_reasons(data.contracts, *data.registry_tables, codes or data.status_codes)
 
 
 def supplier_check_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from tendershare.models import forecast, predictions, recommendations, segments
 from tendershare.operators import sketches
 from tendershare.queries.inputs import Inputs, scratch_warehouse
 
-TRAINING_CUTOFF, FORECAST_START = date(2026, 3, 1), date(2026, 4, 1)
+# The cut-off is the first day of the month that lies this many months before the run date's.
+SCORED_MONTHS, FORECAST_MONTHS = 2, 1
 
 
 def approx_distinct_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,19 +29,22 @@ def approx_frequent_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_suppliers(Inputs(spark, data_dir).valid)
 
 
-def mei_award_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def mei_award_model(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How likely each recent contract was to go to a micro-entrepreneur, which shows their opportunities."""
-    return predictions.mei_award_model(Inputs(spark, data_dir).current, cutoff)
+    data = Inputs(spark, data_dir)
+    return predictions.mei_award_model(data.current, _cutoff(as_of or data.run_date))
 
 
-def activity_from_object_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def activity_from_object_model(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The line of business that each recent contract's description calls for."""
-    return predictions.activity_from_object_model(Inputs(spark, data_dir).current_mei, cutoff)
+    data = Inputs(spark, data_dir)
+    return predictions.activity_from_object_model(data.current_mei, _cutoff(as_of or data.run_date))
 
 
-def contract_value_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def contract_value_model(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """A price guide: the likely value of each recent contract, from its description and buyer."""
-    return predictions.contract_value_model(Inputs(spark, data_dir).latest_valid, cutoff)
+    data = Inputs(spark, data_dir)
+    return predictions.contract_value_model(data.latest_valid, _cutoff(as_of or data.run_date))
 
 
 def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +52,18 @@ def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.supplier_segments(Inputs(spark, data_dir).current_mei)
 
 
-def agency_recommendations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def agency_recommendations(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Ten new agencies for each micro-entrepreneur to approach."""
-    return recommendations.agency_recommendations(Inputs(spark, data_dir).current_mei, cutoff)
+    data = Inputs(spark, data_dir)
+    return recommendations.agency_recommendations(data.current_mei, _cutoff(as_of or data.run_date))
 
 
-def daily_contracts_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_START) -> DataFrame:
+def daily_contracts_forecast(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Four weeks of forecast daily MEI contract counts, beside what was published."""
-    return forecast.daily_contracts_forecast(Inputs(spark, data_dir).current_mei, cutoff)
+    data = Inputs(spark, data_dir)
+    return forecast.daily_contracts_forecast(data.current_mei, _cutoff(as_of or data.run_date, FORECAST_MONTHS))
+
+
+def _cutoff(as_of: date, months_back: int = SCORED_MONTHS) -> date:
+    year, month = divmod(12 * as_of.year + as_of.month - 1 - months_back, 12)
+    return date(year, month + 1, 1)

@@ -59,7 +59,7 @@ def registry_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each micro-entrepreneur is awarded, in total and per contract."""
     data = Inputs(spark, data_dir)
-    return kpis.supplier_revenue(mei_contracts(data.valid_by_supplier, data.named_registry))
+    return kpis.supplier_revenue(mei_contracts(data.valid_by_supplier, data.named_registry, join=DataFrame.join))
 
 
 def _top_activities(data: Inputs, cnaes: DataFrame) -> DataFrame:

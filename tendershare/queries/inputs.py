@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tendershare.operators import contracts, registry
 from tendershare.operators.totals import tally
+from tendershare.plans.refresh import run_log
 from tendershare.plans.registry import REGISTRY_SOURCES
-from tendershare.session import scratch_folder, spread, tune
+from tendershare.session import scratch_folder, spread
 from tendershare.sources.dataset import Dataset
 from tendershare.sources.landing import land_files, land_lines
 from tendershare.sources.warehouse import Warehouse
 
-# The dates of the current and the prior registry batch. The first is also the run date.
+# The dates of the current and the prior registry batch. The first is also the run date of a folder that has none.
 RUN_DATE, PRIOR_BATCH_DATE = date(2026, 5, 10), date(2026, 4, 12)
 # The publication days that ``contracts_refetch`` covers.
 REFETCHED_DAYS = (date(2026, 4, 1), date(2026, 6, 1))
@@ -29,8 +30,20 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 class Inputs(Dataset):
     """An input folder. The views are lazy, so a query reads only the columns that it ends up using."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(tune(spark), path)
+    @cached_property
+    def _refreshed_with(self) -> dict:
+        """The parameters of the folder's latest refresh, if it has had one."""
+        return next(iter(run_log(self._stored)), {})
+
+    @property
+    def run_date(self) -> date:
+        """The day that the folder describes."""
+        return date.fromisoformat(self._refreshed_with.get("as_of", str(RUN_DATE)))
+
+    @property
+    def status_codes(self) -> tuple[str, ...]:
+        """The codes that mean active in this folder."""
+        return tuple(self._refreshed_with.get("codes", registry.ACTIVE_CODES))
 
     @cached_property
     def registry_tables(self) -> list[DataFrame]:
@@ -55,7 +68,8 @@ class Inputs(Dataset):
     @cached_property
     def prior_registry(self) -> DataFrame:
         """``registry`` as of the prior batch."""
-        return registry.counted_mei(*map(self.read_table, ("companies", "establishments_prior", "tax_options_prior")))
+        tables = map(self.read_table, ("companies", "establishments_prior", "tax_options_prior"))
+        return registry.counted_mei(*tables, self.status_codes)
 
     @cached_property
     def responses(self) -> DataFrame:
@@ -91,16 +105,20 @@ class Inputs(Dataset):
     @cached_property
     def matched_by_supplier(self) -> DataFrame:
         """The same for totals by a property of the supplier. Contracts are summed before the join."""
-        return contracts.mei_tallies(self.valid_by_supplier, self.registry)
+        return contracts.mei_tallies(self.valid_by_supplier, self.registry, join=DataFrame.join)
 
     @cached_property
     def latest_valid(self) -> DataFrame:
         """Each contract's latest version, if its supplier id is valid."""
+        if self.is_stored("current_contracts"):
+            return self.current.drop("is_mei", "mei_uf", "mei_municipio", "mei_cnae")
         return contracts.valid_contracts(contracts.latest_versions(self.contracts))
 
     @cached_property
     def current(self) -> DataFrame:
-        """``latest_valid``, flagged as MEI or not."""
+        """``latest_valid``, flagged as MEI or not. A refresh has stored this already."""
+        if self.is_stored("current_contracts"):
+            return self.read_table("current_contracts")
         return contracts.current_contracts(self.contracts, self.registry)
 
     @cached_property

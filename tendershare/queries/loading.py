@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendershare.operators import load_audits
 from tendershare.operators.contracts import WINDOW_DAYS, normalize_contracts
 from tendershare.plans import contracts, registry
-from tendershare.queries.inputs import RUN_DATE, Inputs, scratch_warehouse
+from tendershare.queries.inputs import Inputs, scratch_warehouse
 from tendershare.session import scratch_folder, spread
 from tendershare.sources import portal, schemas, shards
 from tendershare.sources.landing import list_files
@@ -88,10 +88,11 @@ def collection_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.collection_run_audit(Inputs(spark, data_dir).responses)
 
 
-def collection_coverage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def collection_coverage(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Which days of the last six months a finished collection covers, and so which must be collected again."""
-    responses = Inputs(spark, data_dir).responses
-    return load_audits.collection_coverage(responses, as_of - timedelta(WINDOW_DAYS), as_of)
+    data = Inputs(spark, data_dir)
+    as_of = as_of or data.run_date
+    return load_audits.collection_coverage(data.responses, as_of - timedelta(WINDOW_DAYS), as_of)
 
 
 def contract_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

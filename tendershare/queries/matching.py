@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.operators import contracts as operators
 from tendershare.plans import contracts, registry
-from tendershare.queries.inputs import RUN_DATE, Inputs, scratch_warehouse
+from tendershare.queries.inputs import Inputs, scratch_warehouse
 
 _VALID_COLUMNS = ("fornecedor_cnpj", "dia", "valor_global", "orgao_cnpj")
 _SUPPLIER_COLUMNS = ("mei_uf", "mei_municipio", "mei_cnae")
@@ -14,8 +14,8 @@ _SUPPLIER_COLUMNS = ("mei_uf", "mei_municipio", "mei_cnae")
 
 def active_mei(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the registry of active micro-entrepreneurs."""
-    warehouse = scratch_warehouse(spark)
-    registry.build_registry(warehouse, Inputs(spark, data_dir))
+    data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+    registry.build_registry(warehouse, data, data.status_codes)
     return warehouse.read_table("active_mei")
 
 
@@ -30,8 +30,7 @@ def valid_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mei_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the contracts of active micro-entrepreneurs, with each supplier's name, place and activity."""
     data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
-    registry.build_registry(warehouse, data)
-    contracts.store_mei_contracts(warehouse, data.contracts, data.read_table("cnaes"))
+    contracts.store_mei_contracts(warehouse, data.contracts, data.named_registry, data.read_table("cnaes"))
     return warehouse.read_table("mei_contracts").selectExpr(
         "numero_controle", *_VALID_COLUMNS, "orgao_razao", "mei_razao_social", *_SUPPLIER_COLUMNS, "mei_cnae_descricao"
     )
@@ -47,7 +46,8 @@ def current_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read_table("current_contracts")
 
 
-def publication_window(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def publication_window(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The contract records published in the six months up to the run date."""
-    window = operators.publication_window(Inputs(spark, data_dir).contracts, as_of)
+    data = Inputs(spark, data_dir)
+    window = operators.publication_window(data.contracts, as_of or data.run_date)
     return window.selectExpr("numero_controle", "atualizado_em", "dia", "ni_fornecedor", "valor_global")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendershare.operators import reports
 from tendershare.queries import indicators
-from tendershare.queries.inputs import RUN_DATE
+from tendershare.queries.inputs import Inputs
 
 
-def report_cards(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def report_cards(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The four headline figures, formatted for display."""
+    as_of = as_of or Inputs(spark, data_dir).run_date
     return reports.report_cards(indicators.kpi_participation(spark, data_dir), as_of)
 
 

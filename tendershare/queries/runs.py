@@ -21,9 +21,10 @@ def publish_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_kpis(publishing.read_kpis(warehouse))
 
 
-def publish_report_data(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def publish_report_data(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Store the KPI tables, then the report's datasets from them, and list the report's sections."""
     data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+    as_of = as_of or data.run_date
     matched = mei_contracts(data.valid, data.named_registry, data.read_table("cnaes"))
     warehouse.replace_tables(kpi_tables(data.valid, materialize(matched.selectExpr(*KPI_COLUMNS), "matched")))
     publishing.publish_report(warehouse, as_of)

@@ -14,7 +14,7 @@ from tendershare.errors import TenderShareError
 
 T = TypeVar("T")
 
-# Settings that only affect speed, and that a running session can take on.
+# What ``build_session`` recommends. Queries and jobs never leave a setting of the caller's session changed.
 TUNING = {
     # The rows of a hot key compress so well that millions of them stay under Spark's own limits for splitting a join
     # partition: five times the median and 256 MB.
@@ -23,6 +23,11 @@ TUNING = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Join by hashing instead of sorting if every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Let Spark's runtime Bloom filter drop unmatched contracts before the shuffle, also for a national registry.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "16000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "16000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
     # The JVM's own case mapping covers Portuguese, and loading ICU's takes seconds in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Listing files starts a task for each, up to this many.

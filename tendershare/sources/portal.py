@@ -1,20 +1,21 @@
 """The procurement portal's JSON: paged responses, and the JSON Lines files landed from them."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from datetime import date
 from urllib.parse import quote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendershare.errors import MissingInputError
+from tendershare.errors import MissingInputError, TenderShareError
 from tendershare.functions.dates import publication_day
 from tendershare.functions.documents import add_fields, is_json_object, objects_under, parse_object
 from tendershare.functions.evaluation import pinned
 from tendershare.functions.identifiers import supplier_cnpj
 from tendershare.session import spread
 from tendershare.sources.folders import Folder
-from tendershare.sources.landing import CONTINUATION, PIECE_MARK, list_files
+from tendershare.sources.landing import CONTINUATION, PIECE_MARK, LandedFile, list_files
 from tendershare.sources.schemas import CONTRACT_FIELDS, TABLES
 from tendershare.sources.warehouse import Warehouse
 
@@ -23,6 +24,8 @@ from tendershare.sources.warehouse import Warehouse
 HTTP_OK, HTTP_NO_CONTENT, HTTP_BAD_REQUEST = 200, 204, 400
 PAGE_SIZE_WORD = "tamanho"
 
+FORMATS = RESPONSE_LOG, PAGES, LINES = ".parquet", ".json", ".jsonl"
+
 # Landing adds these to each contract, so that it can be traced back to the response that held it.
 ORIGIN_FIELDS = {"_response_id": "bigint", "_position": "int"}
 
@@ -30,21 +33,26 @@ ORIGIN_FIELDS = {"_response_id": "bigint", "_position": "int"}
 _TIMES = {name: kind for name, kind in CONTRACT_FIELDS.items() if kind in ("date", "timestamp_ntz")}
 
 
+def delivery_format(files: Sequence[LandedFile]) -> str:
+    """Which of ``FORMATS`` the files deliver contracts in, by their names. Others, such as a README, are ignored."""
+    found = [suffix for suffix in FORMATS if any(file.file_name.endswith(suffix) for file in files)]
+    if len(found) > 1:
+        raise TenderShareError(f"The contracts are a mix of {' and '.join(found)} files; give each a folder of its own")
+    return found[0] if found else ""
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Saved portal responses, with at least ``response_id``, ``http_status`` and ``body``.
 
-    ``path`` is the collector's Parquet log of all its requests, or a folder of ``.json`` files that each hold one
-    page. It may also be ``.jsonl`` files of contracts that were collected earlier; each line then counts as a page.
+    ``path`` is the collector's Parquet log of all its requests, or a folder of ``.json`` files that each hold one page.
     """
-    names = [file.file_name for file in list_files(spark, path)]
-    if not names:
-        raise MissingInputError(f"No portal responses in {path}")
-    if all(name.endswith(".jsonl") for name in names):
-        bodies = read_json_lines(spark, path).selectExpr("""'{"data":[' || document || ']}' AS body""")
-    elif all(name.endswith(".json") for name in names):
-        bodies = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).toDF("body")
-    else:
-        return spread(spark.read.schema(TABLES["contract_pages"]).parquet(str(path)))
+    suffix = delivery_format(list_files(spark, path))
+    reader = spark.read.option("pathGlobFilter", f"*{suffix}")
+    if suffix == RESPONSE_LOG:
+        return spread(reader.schema(TABLES["contract_pages"]).parquet(str(path)))
+    if suffix != PAGES:
+        raise MissingInputError(f"No portal responses ({RESPONSE_LOG} or {PAGES}) in {path}")
+    bodies = reader.text(str(path), wholetext=True, recursiveFileLookup=True).toDF("body")
     return bodies.selectExpr("xxhash64(body) AS response_id", f"{HTTP_OK} AS http_status", "body")
 
 
@@ -111,12 +119,13 @@ def write_contracts_jsonl(records: DataFrame, warehouse: Warehouse, name: str =
     return warehouse.replace_table(lines, name, file_format="text")
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     """The non-blank lines of a JSON Lines file or folder, as ``document`` and the ``file_name`` below that folder."""
     files = list_files(spark, path)
     if not files:
         raise MissingInputError(f"No landed contracts in {path}")
-    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(r"value RLIKE '\\S'")
+    reader = spark.read.option("pathGlobFilter", f"*{suffix}{{,{PIECE_MARK}*}}")
+    lines = reader.text(str(path), lineSep="\n", recursiveFileLookup=True).where(r"value RLIKE '\\S'")
     root = Folder(spark, path).uri
     depth = urlsplit(quote(root, safe="/:")).path.count("/") - (files[0].path == root)
     return lines.select(_landed_name(depth).alias("file_name"), F.expr("value AS document"))
@@ -144,11 +153,30 @@ def parse_contracts(lines: DataFrame) -> DataFrame:
     """
     names, document = [*CONTRACT_FIELDS, *ORIGIN_FIELDS], F.col("document")
     refusal = F.raise_error(F.concat(F.lit("Not one complete JSON object: "), document))
-    parsed = lines.withColumn("contract", F.coalesce(parse_object(document, contract_schema(names)), refusal))
+    parsed = lines.withColumn("contract", pinned(F.coalesce(parse_object(document, contract_schema(names)), refusal)))
     fields = (f"try_cast(contract.{n} AS {_TIMES[n]}) AS {n}" if n in _TIMES else f"contract.{n}" for n in names)
     return parsed.selectExpr(*lines.columns, *fields)
 
 
+def with_other_fields(parsed: DataFrame) -> DataFrame:
+    """Replace the ``document`` of ``parse_contracts`` by ``other_fields``: a JSON object of what no column holds.
+
+    That is every unknown field, a known one whose value has an unexpected type, and a known object with unknown
+    members. A document that repeats a key is kept whole.
+    """
+
+    def is_held(name: str) -> str:
+        members = ", ".join(f"'{member}'" for member in re.findall(r"(\w+):", CONTRACT_FIELDS.get(name, "")))
+        keys = "map_keys(try_variant_get(value, '$', 'map<string, variant>'))"
+        return f"forall({keys}, member -> member IN ({members}))" if members else f"{name} IS NOT NULL"
+
+    known = CONTRACT_FIELDS | ORIGIN_FIELDS
+    cases = (f"WHEN '{name}' THEN is_variant_null(value) OR {is_held(name)}" for name in known)
+    fields = "try_variant_get(try_parse_json(document), '$', 'map<string, variant>')"
+    others = f"map_filter({fields}, (key, value) -> (CASE key {' '.join(cases)} END) IS NOT TRUE)"
+    return parsed.selectExpr("* EXCEPT (document)", f"coalesce(to_json({others}), document) AS other_fields")
+
+
 def read_contracts(
     spark: SparkSession, path: str, infer_schema: bool = False, skip_broken_files: bool = False
 ) -> DataFrame:

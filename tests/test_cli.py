@@ -40,3 +40,9 @@ def test_queries_can_be_listed_and_run(spark, typical_dir, capsys):
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
     assert main(["--quiet", "query", "kpi_participation", "--data", str(tmp_path)]) == 1
     assert "Missing table(s)" in caplog.text
+
+
+def test_a_query_takes_a_run_date_if_it_has_one(spark, typical_dir, capsys):
+    assert main(["--quiet", "query", "report_cards", "--data", typical_dir, "--as-of", "2031-02-03"]) == 0
+    assert "03/02/2031" in capsys.readouterr().out
+    assert main(["--quiet", "query", "kpi_by_state", "--data", typical_dir, "--as-of", "2031-02-03"]) == 1

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tendershare.models import forecast, predictions, recommendations
 from tendershare.queries import estimates
-from tendershare.queries.estimates import FORECAST_START, TRAINING_CUTOFF
 from tendershare.queries.inputs import Inputs
 from tendershare.queries.sql import statement
 from tendershare.session import materialize
 from tests.compare import connect
+from tests.samples import frame
 
+TRAINING_CUTOFF, FORECAST_START = date(2026, 3, 1), date(2026, 4, 1)
 CUTOFF = pd.Timestamp(TRAINING_CUTOFF)
 ESTIMATES = [
     estimates.approx_distinct_suppliers,
@@ -176,3 +177,33 @@ def test_later_outcomes_do_not_influence_estimates(awkward, model, outcome, alte
 def test_contracts_are_scored_even_without_examples(awkward, model, expected):
     recent = awkward.where(F.col("dia") >= FORECAST_START)
     assert {row[-1] for row in model(recent, TRAINING_CUTOFF).collect()} == {expected}
+
+
+def test_the_rarest_word_of_a_large_vocabulary_can_decide(spark):
+    def filler(first):
+        return " ".join(str(n).translate(str.maketrans("0123456789", "abcdefghij")) for n in range(first, 70_000, 2))
+
+    before, examples = date(2026, 1, 1), [("10", filler(0)), ("20", filler(1))] * 2 + [("10", ""), ("20", "zither")]
+    rows = [(str(n), f"{division}00000", text, before) for n, (division, text) in enumerate(examples)]
+    rows += [(text, "1000000", text, TRAINING_CUTOFF) for text in ("Zither", "unheard")]
+    mei = frame(spark, "numero_controle string, mei_cnae string, objeto string, dia date", rows)
+    found = predictions.activity_from_object_model(mei, TRAINING_CUTOFF).collect()
+    assert {row.numero_controle: row.predicted_division for row in found} == {"Zither": "20", "unheard": "10"}
+
+
+def test_days_of_four_years_ago_move_the_forecast(spark):
+    def first_day(*more):
+        days = [*pd.date_range("2026-01-01", "2026-03-31").date, *more]
+        mei = frame(spark, "dia date", list(zip(days)))
+        return forecast.daily_contracts_forecast(mei, FORECAST_START).orderBy("dia").first().forecast
+
+    same_weekday = date(2022, 3, 30)
+    assert first_day(*[same_weekday] * 5000) > 1.2 * first_day(same_weekday)
+
+
+def test_a_fit_that_does_not_converge_says_so(awkward, monkeypatch, caplog):
+    predictions.mei_award_model(awkward, TRAINING_CUTOFF)
+    assert "not converged" not in caplog.text
+    monkeypatch.setitem(predictions._SOLVER, "maxIter", 1)
+    predictions.mei_award_model(awkward, TRAINING_CUTOFF)
+    assert "not converged" in caplog.text

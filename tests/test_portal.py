@@ -22,6 +22,7 @@ OBJECTS = ["{}", ' {"a": 1}\r', '{"a": "text"}', '{"a": 1, "a": 2}', '{"b": {"c"
 NOT_OBJECTS = [
     *(None, "", "null", "1", '"{}"', "[]", "[{}]", "<html>", '{"a": 1', '{"a": 1}}', '{"a": 1} x', "{} {}", "{},{}"),
     *("{}]}", "{'a': 1}", '{"a": NaN}', '{"b": {"c": NaN}}', '{"a": 1,}', '{"b": "\\x"}', '{"b": "\t"}', '{"a": 01}'),
+    *('{"numeroControlePNCP":"2"}],"x":[1', '{"data":[{"valorGlobal":5}]}],"x":[1', '1],"items":[{}', '{},{}],"x":[1'),
 ]
 
 
@@ -65,6 +66,33 @@ def test_values_reach_staging_exactly(spark, warehouse, written, value):
     assert_same_rows(staged, [(value and Decimal(value), "PJ")])
 
 
+@pytest.mark.parametrize("beside", ['"a": 1', '"objetoContrato": "LOTE1"', '"a": 1, "a": "\\" 2.5"'])
+def test_a_value_does_not_depend_on_the_text_around_it(spark, warehouse, beside):
+    values = "1234567890.00004999", "1234567890123456.1234"
+    items = ", ".join(f'{{{beside}, "valorGlobal": {value}}}' for value in values)
+    land_contracts(warehouse, table(spark, "contract_pages", [response(1, f'{{"data": [{items}]}}')]))
+    stage_contracts(warehouse, *warehouse.locations("landed_contracts"))
+    expected = map(Decimal, ("1234567890.0000", "1234567890123456.1234"))
+    assert_same_rows(warehouse.read_table("contracts").select("valor_global"), zip(expected))
+
+
+def test_no_page_lands_from_a_body_that_is_not_one_object(spark, warehouse):
+    numbers = ("01", "1.", "-", "1e", "+1", ".5", "1 2", "1, 2: 3")
+    bodies = [*NOT_OBJECTS, *(f'{{"data": [{{"valorGlobal": {number}}}]}}' for number in numbers), '{"data": 1.5}']
+    pages = table(spark, "contract_pages", [response(*page) for page in enumerate(bodies)])
+    assert land_contracts(warehouse, pages) == 0
+    assert warehouse.read_table("failed_responses").count() == len(bodies)
+
+
+def test_staging_keeps_whatever_has_no_column(warehouse, tmp_path):
+    others = {"novo": [0.1, {"a": None}], "valorGlobal": "n/a", "unidadeOrgao": {"ufSigla": "SP", "nome": "Sede"}}
+    known = {"tipoPessoa": "PJ", "objetoContrato": None, "orgaoEntidade": {"cnpj": "1"}}
+    (tmp_path / "a.jsonl").write_text(json.dumps(known | others))
+    stage_contracts(warehouse, str(tmp_path / "a.jsonl"))
+    staged = warehouse.read_table("contracts")
+    assert "document" not in staged.columns and json.loads(staged.first().other_fields) == others
+
+
 def test_failed_responses_are_reported(spark, warehouse, caplog):
     answers = [([], 200), (None, 204), ("Tamanho", 400), ('{"data": [{}', 200), ("{}", 500), (None, None), ("?", 400)]
     pages = [response(number, body, status) for number, (body, status) in enumerate(answers)]
@@ -93,8 +121,8 @@ def test_a_broken_line_refuses_its_file_by_name(warehouse, tmp_path, caplog):
     (tmp_path / "in" / "good 1+1 100%.jsonl").write_text(f"{line}\r\n\n")
     (tmp_path / "in" / "cut.jsonl").write_text(f"{line}\n{line[:-1]}")
     assert stage_contracts(warehouse, str(tmp_path / "in")) == 1
-    staged = warehouse.read_table("contracts").select("file_name", "fornecedor_cnpj", "document")
-    assert_same_rows(staged, [("good 1+1 100%.jsonl", "00000001000107", f"{line}\r")])
+    staged = warehouse.read_table("contracts").select("file_name", "fornecedor_cnpj", "other_fields")
+    assert_same_rows(staged, [("good 1+1 100%.jsonl", "00000001000107", '{"fornecedor_cnpj":"stale","unknown":[1]}')])
     assert "Refused cut.jsonl" in caplog.text
     with pytest.raises(Exception, match="Not one complete JSON object"):
         stage_contracts(warehouse, str(tmp_path / "in"), refuse_broken_files=False)
@@ -135,3 +163,11 @@ def test_field_inventory_counts_a_path_once_per_line(spark):
     found = contract_field_inventory(frame(spark, "file_name string, document string", [("f", line) for line in lines]))
     expected = [("a", "object", 2, 1), ("a.b", "string", 1, 1), ("a.b", "null", 1, 1), ("A", "array", 1, 1)]
     assert_same_rows(found, expected)
+
+
+def test_field_inventory_goes_to_any_depth_and_ignores_junk(spark, monkeypatch):
+    lines = ["[" * 50_000, '{"a":' * 50_000, None, ' {"": ' + '{"k\\":1":' * 7 + "true" + "}" * 8]
+    documents = frame(spark, "file_name string, document string", [("f", line) for line in lines])
+    monkeypatch.setattr(type(documents), "mapInArrow", None)
+    expected = [('.k":1' * depth, "object" if depth < 7 else "boolean", 1, 1) for depth in range(8)]
+    assert_same_rows(contract_field_inventory(documents), expected)

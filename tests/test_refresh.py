@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import logging
 import zipfile
 from datetime import date
 from pathlib import Path
@@ -9,11 +10,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tendershare.errors import EmptyTableError, MissingInputError, MissingTableError
+from tendershare.errors import BrokenInputError, EmptyTableError, MissingInputError, MissingTableError
 from tendershare.operators.kpis import KPI_TABLES
 from tendershare.plans import publishing
-from tendershare.plans.refresh import TABLES, refresh, refresh_summary, run_log
-from tendershare.queries import loading, runs
+from tendershare.plans.refresh import TABLES, is_complete, refresh, refresh_summary, run_log
+from tendershare.queries import analyses, audits, indicators, loading, matching, runs
 from tendershare.queries.sql import statement
 from tendershare.sources.schemas import SHARD_KINDS
 from tendershare.sources.warehouse import Warehouse
@@ -169,3 +170,35 @@ def test_a_month_without_contracts_gives_placeholders(spark, folders, tmp_path):
 def test_the_report_names_missing_kpi_tables(warehouse):
     with pytest.raises(MissingTableError, match=", ".join(KPI_TABLES)):
         publishing.publish_report(warehouse, AS_OF)
+
+
+def test_a_cut_off_file_fails_the_run_and_a_stray_file_does_not(spark, folders, tmp_path):
+    line, delivery = b'{"dataPublicacaoPncp": "2026-05-01", "_fornecedor_cnpj": null}\n', tmp_path / "lines"
+    samples.land(delivery, {"a.jsonl": line + line[:20], "README.txt": b"not JSON"})
+    with pytest.raises(BrokenInputError, match="Refused a.jsonl for"):
+        refresh(spark, folders[0], str(delivery), folders[2], AS_OF)
+    warehouse = Warehouse(spark, folders[2])
+    assert not is_complete(warehouse) and not any(map(warehouse.version, ("contracts", *KPI_TABLES)))
+
+    samples.land(delivery, {"a.jsonl": line + line.replace(b"2026", b"2020")})
+    assert is_complete(refresh(spark, folders[0], str(delivery), folders[2], AS_OF))
+    assert_same_rows(warehouse.read_table("contracts").select("other_fields"), [('{"_fornecedor_cnpj":null}',)])
+
+
+def test_a_refresh_reports_its_figures_and_queries_agree_with_what_it_stored(spark, folders, caplog):
+    out, as_of = folders[2], date(2026, 5, 12)
+    caplog.set_level(logging.INFO, "tendershare")
+    stored = refresh(spark, *folders, as_of, codes=["2"]).read_table
+    n_raw, n_valid, n_matched = (stored(name).count() for name in ("contracts", "valid_contracts", "mei_contracts"))
+    assert f"{n_valid} of {n_raw} contracts have a valid supplier id" in caplog.text
+    assert f"{n_raw}, 'contratos_validos': {n_valid}, 'contratos_mei': {n_matched}, 'pct_contratos'" in caplog.text
+    assert "five rows:\n{'cnpj'" in caplog.text and "largest states:\n{'position': 1" in caplog.text
+
+    assert_same_rows(matching.active_mei(spark, out), stored("active_mei"))
+    assert matching.mei_contracts(spark, out).count() == n_matched > 0
+    assert indicators.kpi_participation(spark, out).first().contratos_mei == n_matched
+    reasons = audits.contract_exclusion_reasons
+    assert_same_rows(reasons(spark, out), reasons(spark, out, codes=["2"]))
+    trend = analyses.daily_trend(spark, out)
+    assert max(row.dia for row in trend.collect()) == as_of
+    assert all("/current_contracts/" in path for path in trend.inputFiles())

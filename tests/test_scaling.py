@@ -5,7 +5,6 @@ import re
 import pytest
 
 from tendershare.operators import contracts, registry
-from tendershare.operators.joins import sieve
 from tendershare.plans.contracts import store_mei_contracts
 from tendershare.queries import analyses, audits, indicators, matching, report
 from tendershare.queries.inputs import Inputs
@@ -79,16 +78,33 @@ def test_a_plain_join_with_an_aggregate_would_not_be_split(registry_tables, skew
         assert largest_task_share(plain) > 0.33
 
 
-def test_the_sieve_keeps_every_match_and_few_other_rows(spark):
-    rows = spark.range(200_000).selectExpr("id", "string(id) AS key")
-    kept = sieve(rows, rows.where("id < 30000"), "key")
-    assert kept.where("id < 30000").count() == 30_000 and kept.count() < 33_000
+def test_contracts_without_a_supplier_form_no_hot_key(registry_tables, skewed_contracts, configured):
+    suppliers = registry.distinct_suppliers(registry.counted_mei(*registry_tables))
+    anonymous = skewed_contracts.replace({"0" * 14: None}, subset="fornecedor_cnpj")
+    with configured(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(contracts.flag_mei(anonymous, suppliers)) < 0.1
+
+
+@pytest.mark.parametrize(
+    ("query", "n_shuffles"),
+    [(indicators.kpi_participation, 5), (indicators.kpi_by_state, 6), (indicators.supplier_revenue, 6)],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_totals_per_supplier_are_joined_where_they_are(spark, typical_dir, configured, capsys, query, n_shuffles):
+    with configured(AS_IF_LARGE):
+        assert plan_of(query(spark, typical_dir), capsys).count("Arguments: hashpartitioning") <= n_shuffles
+
+
+def test_a_query_leaves_the_settings_of_the_session_as_they_were(spark, typical_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    matching.valid_contracts(session, typical_dir).collect()
+    assert session.conf.getAll == before
 
 
 def test_matching_against_a_large_stored_registry(spark, warehouse, registry_tables, skewed_contracts):
     listed = registry.active_mei(*registry_tables)
-    warehouse.replace_table(listed.union(listed), "active_mei")
-    n_matches = store_mei_contracts(warehouse, skewed_contracts, table(spark, "cnaes", []))
+    n_matches = store_mei_contracts(warehouse, skewed_contracts, listed.union(listed), table(spark, "cnaes", []))
     assert n_matches == 2 * contracts.mei_contracts(skewed_contracts, listed).count() > 0
 
 
