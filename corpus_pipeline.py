@@ -1,8 +1,8 @@
 """Turns a folder's ``documents`` into clean, tokenised training data: ``python corpus_pipeline.py DATA OUT``.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. The four filters return their
-rows unchanged, with every column. Texts that are null, empty or without letters go in the first stage, and repeated rows
-in the second. A null in any other column is carried along, and an empty table stays empty.
+rows unchanged, with every column. Texts that are null, empty or without letters go in the first stage, and repeated
+rows in the second. A null in any other column is carried along, and an empty table stays empty.
 """
 
 import argparse
@@ -39,9 +39,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each text's token ids, packed as little-endian 32-bit numbers, and digests of them and of what they decode to."""
-    return byte_bpe.round_trip(docs, load_tokenizer()).selectExpr(
-        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "packed_ids"
-    )
+    digests = "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return byte_bpe.round_trip(docs, load_tokenizer()).selectExpr("doc_id", "n_tokens", *digests, "packed_ids")
 
 
 STAGES = [
