@@ -42,7 +42,7 @@ def bounded_common_prefixes(transform: np.ndarray, bound: int) -> np.ndarray:
 
     Level ``n`` holds intervals of suffixes that share ``n`` bytes. Extending one backwards by each byte that its part
     of the transform holds gives intervals that share ``n + 1``. If one of those ends where none has ended before, the
-    suffixes on both sides of that end share exactly ``n``, and only such intervals go on. The search stops at ``bound``.
+    suffixes on both sides of that end share exactly ``n``. Only such intervals go on, and only up to ``bound``.
     """
     size = transform.size
     by_byte = np.argsort(transform, kind="stable")

@@ -40,7 +40,8 @@ def encode(docs: DataFrame, tokenizer: "Tokenizer") -> DataFrame:
                 "offsets": list_array(tokenizer.byte_offsets(ids, offsets), offsets),
             }
 
-    return corpus.map_batches(corpus.texts(docs), work, "doc_id long, n_tokens long, ids array<int>, offsets array<int>")
+    schema = "doc_id long, n_tokens long, ids array<int>, offsets array<int>"
+    return corpus.map_batches(corpus.texts(docs), work, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: "Tokenizer") -> DataFrame:

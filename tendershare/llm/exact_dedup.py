@@ -114,7 +114,7 @@ def _verify(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     normalized = F.translate(text, string.ascii_uppercase, string.ascii_lowercase).cast("binary")
     fetched = corpus.join_keys(corpus.whole_rows(docs), suspects, "left_semi")
     # Stored, so that both sides of the join see the same numbers for rows that nothing else tells apart.
-    numbered = corpus.store(fetched.select("row", "text_hash", F.monotonically_increasing_id().alias("number")), "copies")
+    numbered = corpus.store(fetched.withColumn("number", F.monotonically_increasing_id()), "copies")
     rows = numbered.withColumns({"normalized": normalized, "doc_id": F.col("row.doc_id").cast("long")})
     groups = rows.groupBy("normalized").agg(
         F.max(F.struct("doc_id", "text_hash", "number")).alias("winner"), F.count("*").alias("group_size")

@@ -42,7 +42,7 @@ def find_near_duplicates(
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, component_size`` for every row.
 
-    A text's set holds its distinct runs of ``shingle_words`` words, with A-Z lower-cased; a shorter text is one shingle.
+    A text's set holds its distinct runs of ``shingle_words`` words, with A-Z lower-cased; a shorter text is one run.
     Two rows are linked if their Jaccard similarity is at least ``threshold``, which must be above one half.
     ``component_id`` is the smallest id that links lead to, and null only if all of them are null. A text without words
     is linked to nothing, not even to its repeats. ``boundary`` overrides the size from which a set is heavy.
@@ -73,7 +73,8 @@ def _group(docs: DataFrame, width: int, threshold: float, boundary: int | None)
     by_set = rows.where("n > 0").groupBy("set_digest", "n")
     sets = by_set.agg(F.min(identity).alias("first"), F.count("*").alias("copies"), F.first("probes").alias("probes"))
     sets = sets.withColumn("id", F.col("first.row"))
-    links = corpus.store(_spanning_links(_possible_partners(texts, sets, width, similarity), similarity, boundary), "links")
+    hopeful = _possible_partners(texts, sets, width, similarity)
+    links = corpus.store(_spanning_links(hopeful, similarity, boundary), "links")
 
     edges = links.selectExpr("string(id)", "string(other)").coalesce(1 + links.count() // _LINKS_PER_TASK)
     components = connected_components(edges).selectExpr("bigint(node) AS id", "bigint(component) AS component")
@@ -152,7 +153,7 @@ def _spanning_links(sets: DataFrame, similarity: Fraction, boundary: int | None)
 
 
 def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each set's rarest shingles with their counts. The ``n_own`` that no other set has come first, and are left out."""
+    """Each set's rarest shingles with their counts. The ``n_own`` that no other has come first, and are left out."""
     postings = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     shared = skew_safe_join(postings, postings.groupBy("shingle").count().where("count > 1"), "shingle")
     ranked = shared.groupBy("id", "n").agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
@@ -213,7 +214,9 @@ def _pairs_across_centres(entries: DataFrame, similarity: Fraction) -> DataFrame
     """All remaining candidates. Only the sets outside a list's largest group scan it, and only if they have room."""
     groups = entries.groupBy("list", "centre").agg(F.count("*").alias("size"), F.min("n").alias("n"))
     lists = groups.groupBy("list").agg(
-        F.max(F.struct("size", "centre")).centre.alias("largest"), F.min("n").alias("other_n"), F.count("*").alias("n_groups")
+        F.max(F.struct("size", "centre")).centre.alias("largest"),
+        F.min("n").alias("other_n"),
+        F.count("*").alias("n_groups"),
     )
     mixed = skew_safe_join(entries, lists.where("n_groups > 1"), "list").where(_suffices(F.col("room"), similarity))
     mixed = corpus.store(mixed.select(*entries.columns, F.expr("centre != largest AS scans")), "mixed-lists")

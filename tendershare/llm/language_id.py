@@ -8,7 +8,6 @@ a bounded sample. Predicting shuffles nothing.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -88,8 +87,8 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, sample_r
         buckets, values = (group[name].combine_chunks() for name in ("buckets", "values"))
         offsets = arrays.offsets_of(buckets.value_lengths().to_numpy())
         members = Vectors(buckets.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
-        centres = list(_spherical_k_means(members, centroids_per_language).T.copy())
-        return pa.table({"lang": group["lang"].take([0] * len(centres)), "centroid": [each.tobytes() for each in centres]})
+        centres = [centre.tobytes() for centre in _spherical_k_means(members, centroids_per_language).T]
+        return pa.table({"lang": group["lang"].take([0] * len(centres)), "centroid": centres})
 
     found = vectors.where("size(buckets) > 0").groupBy("lang").applyInArrow(cluster, "lang string, centroid binary")
     found = sorted(found.collect())
@@ -112,7 +111,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, with all their columns."""
-    judged = corpus.map_texts(corpus.texts(docs, *corpus.key_columns()), model.predict, f"{KEY_SCHEMA}, rejected boolean")
+    texts = corpus.texts(docs, *corpus.key_columns())
+    judged = corpus.map_texts(texts, model.predict, f"{KEY_SCHEMA}, rejected boolean")
     return corpus.without(docs, corpus.store(judged.where("rejected"), "rejected"))
 
 
@@ -164,7 +164,8 @@ def _sample(rows: DataFrame, per_language: int, max_languages: int) -> DataFrame
         raise ValueError(f"lang has over {max_languages} values; use fewer centroids per language")
     rates = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, 1.2 * per_language / size)))
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52)
-    return drawn.where(F.col("draw") < rates.cast("map<string, double>")[F.col("lang")]).dropDuplicates(["lang", "draw"])
+    rate = rates.cast("map<string, double>")[F.col("lang")]
+    return drawn.where(F.col("draw") < rate).dropDuplicates(["lang", "draw"])
 
 
 def _spherical_k_means(vectors: Vectors, k: int) -> np.ndarray:

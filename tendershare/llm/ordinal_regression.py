@@ -1,4 +1,4 @@
-"""Cumulative-link (proportional odds) regression on sparse rows: P(grade <= k) = sigmoid(threshold[k] - row . weights)."""
+"""Cumulative-link regression on sparse rows: P(grade <= k) = sigmoid(threshold[k] - row . weights)."""
 
 from collections import deque
 from collections.abc import Callable
@@ -20,7 +20,7 @@ def cumulative_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.n
 def fit(
     features: np.ndarray, values: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, n_features: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights that all thresholds share, and the ascending thresholds. ``ranks`` are the grades, numbered from 0."""
+    """The weights that all thresholds share, and the ascending thresholds. ``ranks`` number the grades from 0."""
     rows, number, n_thresholds = owners(offsets), np.arange(ranks.size), ranks.max()
     # Frequent features have steep gradients; scaling evens that out for the optimiser.
     scale = (1 + np.append(np.bincount(features, values**2, n_features), [ranks.size] * n_thresholds)) ** -0.5

@@ -7,6 +7,7 @@ whole texts are searched for those, and the field reads the stretch around each.
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -63,7 +64,8 @@ def fit_pii(examples: DataFrame, sample_rows: int = 4000) -> PiiModel:
     labels = [None, *KINDS, *sorted({span.kind for row in sample for span in row.spans or ()}.difference(KINDS))]
     model = PiiModel(labels, np.zeros((1 << _FEATURE_BITS, len(labels)), np.float32), np.zeros((len(labels),) * 2))
     squares = np.full(model.weights.shape, 0.1, np.float32), np.full(model.transitions.shape, 0.1)
-    steps = [_annotated(sample[at : at + _EXAMPLES_PER_STEP], labels) for at in range(0, len(sample), _EXAMPLES_PER_STEP)]
+    firsts = range(0, len(sample), _EXAMPLES_PER_STEP)
+    steps = [_annotated(sample[first : first + _EXAMPLES_PER_STEP], labels) for first in firsts]
     for tokens, true_segments, true_moves in steps * _EPOCHS:
         features = list(tokens.features(np.arange(tokens.offsets[-1])))
         segments, moves = semi_markov.expected_counts(model.scores(features), model.transitions, tokens.offsets)
@@ -102,7 +104,8 @@ def _spans(texts: Sequence[str], model: PiiModel) -> Iterator[list[tuple]]:
         learned[number].append((kind, shift + start, shift + end))
     for text, entities in zip(texts, learned):
         certain = sorted(find_patterns(text), key=lambda span: span[1])
-        starts, reach = np.array([start for _, start, _ in certain]), [0, *accumulate((end for *_, end in certain), max)]
+        starts = np.array([start for _, start, _ in certain])
+        reach = list(accumulate((end for _, _, end in certain), max, initial=0))
         added = [span for span in entities if reach[starts.searchsorted(span[1], "right")] < span[2]]
         spans = [(*span, True) for span in certain] + [(*span, False) for span in added]
         yield sorted(spans, key=lambda span: (span[1], model.labels.index(span[0]), span[2]))
@@ -124,11 +127,10 @@ class _Tokens:
     """The words, numbers and signs of some texts, with running totals from which any segment's features follow."""
 
     def __init__(self, texts: Sequence[str]):
-        described, places = {}, []
+        described, places = {}, array("q")
         for number, text in enumerate(texts):
-            places += (
-                (number, *token.span(), described.setdefault(token[0], len(described))) for token in _TOKEN.finditer(text)
-            )
+            for token in _TOKEN.finditer(text):
+                places.extend((number, *token.span(), described.setdefault(token[0], len(described))))
         self.text, self.starts, self.ends, types = np.array(places, np.int64).reshape(-1, 4).T
         self.offsets = self.text.searchsorted(np.arange(len(texts) + 1))
         traits = np.array([_traits(token) for token in described], np.int64).reshape(-1, 7)[types]
@@ -155,7 +157,8 @@ class _Tokens:
 
         n_digits, parity = self._digits[last + 1] - self._digits[first], self._digits[last + 1] % 2
         passes_luhn = (n_digits >= 12) & ((self._luhn[parity, last + 1] - self._luhn[parity, first]) % 10 == 0)
-        outline, before = sequence(self._outline), neighbour(self._word, first - 1)
+        outline = sequence(self._outline)
+        before, after = neighbour(self._word, first - 1), neighbour(self._outline, last + 1)
         templates = [
             (sequence(self._shape),),
             (outline,),
@@ -170,7 +173,7 @@ class _Tokens:
             (before,),
             (before, neighbour(self._word, first - 2)),
             (neighbour(self._outline, first - 1), self._spaced[first], self._outline[first]),
-            (self._outline[last], self._spaced[last + 1], neighbour(self._outline, last + 1), neighbour(self._spaced, last + 2)),
+            (self._outline[last], self._spaced[last + 1], after, neighbour(self._spaced, last + 2)),
         ]
         for number, parts in enumerate(templates):
             key = np.uint64(number << 48)

@@ -1,4 +1,4 @@
-"""Annotated examples for those who have none: made-up personal data and look-alikes, set into excerpts of the corpus."""
+"""Annotated examples for those who have none: made-up personal data and look-alikes, set into corpus excerpts."""
 
 import random
 import string
@@ -18,7 +18,10 @@ _FORMATS = {
         "|||mail|e-mail:|contact|write to",
         "~@~.com|~.~@~.org|~.##@~#.~.com|~_~@~.co.uk|~ [at] ~ [dot] com|~(at)~.org|~.~ [at] ~.net|~ @ ~.com",
     ),
-    "ip": ("||from|host|IP", "?.?.?.?|?.?.?.?|2001:db8::^^^^:^^^|fe80::^^^^:^^^^:^^^^|^^^^:^^^:^^^^:^^:^^^^:^^^:^^^^:^^^^"),
+    "ip": (
+        "||from|host|IP",
+        "?.?.?.?|?.?.?.?|2001:db8::^^^^:^^^|fe80::^^^^:^^^^:^^^^|^^^^:^^^:^^^^:^^:^^^^:^^^:^^^^:^^^^",
+    ),
     "card": ("||card|card number|Visa", "4###############|5### #### #### ####|4###-####-####-####|4###.####.####.####"),
     "phone": (
         "||call|tel.|phone:|fax",
@@ -66,7 +69,8 @@ def make_examples(docs: DataFrame, n_excerpts: int = 500, n_examples: int = 4000
         yield {"text": texts, "spans": spans}
 
     gathered = excerpts.agg(F.sort_array(F.collect_list("text")).alias("texts"))
-    return corpus.map_batches(gathered, annotate, "text string, spans array<struct<kind: string, start: long, end: long>>")
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    return corpus.map_batches(gathered, annotate, schema)
 
 
 def _example(chance: random.Random, contexts: list[list[str]]) -> tuple[str, list[tuple[str, int, int]]]:
@@ -83,7 +87,8 @@ def _example(chance: random.Random, contexts: list[list[str]]) -> tuple[str, lis
     after = chance.choice(["", "", "", ".", ","]) + " " + " ".join(words[at : at + chance.randint(0, _CONTEXT_WORDS)])
     end = len(before) + len(value)
     spans = find_patterns(before) + [(kind, len(before), end)] * bool(kind)
-    return before + value + after, spans + [(kind, end + start, end + stop) for kind, start, stop in find_patterns(after)]
+    spans += [(kind, end + start, end + stop) for kind, start, stop in find_patterns(after)]
+    return before + value + after, spans
 
 
 def _fill(chance: random.Random, form: str, words: list[str]) -> str:

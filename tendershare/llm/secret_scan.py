@@ -33,7 +33,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _MIN_VALUE = 12
 
-_URL_ESCAPE = re.compile(r"%[CDcd][0-9A-Fa-f]%[89ABab][0-9A-Fa-f]|%[Ee][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){2}|%[0-9A-Fa-f]{2}")
+# A percent-encoded character of two, three or one bytes.
+_URL_ESCAPE = re.compile(r"%(?ai:[cd][0-9a-f]%[89ab][0-9a-f]|e[0-9a-f](?:%[89ab][0-9a-f]){2}|[0-9a-f]{2})")
 # Escapes of programming languages and HTML, full-width ASCII, and invisible characters.
 _UNICODE_ESCAPE = re.compile(
     r"""[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\["'/\\]"""

@@ -43,11 +43,12 @@ def best_segments(
 
 
 def expected_counts(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of every segment and the expected number of every transition, by a forward and a backward pass."""
+    """The probability of every segment and the expected count of every transition, by a forward and a backward pass."""
     nodes, entering = _lattice(offsets, scores.shape[1], transitions)
     order, positions = _by_position(offsets)
     steps, back = np.split(order, np.flatnonzero(changes(positions))[1:]), np.arange(scores.shape[1])
-    ending, segments, moves = np.zeros(scores[:, 0].shape), np.zeros(scores.shape), np.zeros((nodes.size, *transitions.shape))
+    ending, segments = np.zeros(scores[:, 0].shape), np.zeros(scores.shape)
+    moves = np.zeros((nodes.size, *transitions.shape))
     for tokens in steps:
         ending[tokens], segments[tokens] = _softmax(entering[nodes[tokens, None] - back] + scores[tokens])
         entering[nodes[tokens] + 1], moves[tokens] = _softmax(ending[tokens, :, None] + transitions)

@@ -18,7 +18,7 @@ _FEATURE_BITS, _STEM_LENGTH = 24, 5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One weight for each of the sorted ``features``, and one threshold between every two of the ascending ``grades``."""
+    """A weight for each of the sorted ``features``, and a threshold between every two of the ascending ``grades``."""
 
     in_word: np.ndarray
     grades: np.ndarray
@@ -56,10 +56,10 @@ def fit_toxicity(
     ``min_deviance`` is the G statistic that a word needs to become a feature, by default that of p = 0.001, and
     ``penalty`` the cost of a unit of weight. With a single grade the model always predicts it; with none, 0.
     """
-    per_document = grades.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
+    per_document = grades.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.expr("int(max(grade)) AS grade"))
     chosen = per_document.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    graded = corpus.texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    sample = corpus.store(graded, "graded-sample")
+    graded = corpus.texts(docs).join(F.broadcast(chosen), "doc_id")
+    sample = corpus.store(graded.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "graded-sample")
     sizes = dict(sample.groupBy("grade").count().collect())
     model = ToxicityModel(characters.word_characters(), np.array(sorted(sizes) or [0]), *np.zeros((3, 0), int))
     if len(sizes) < 2:
@@ -113,5 +113,6 @@ def _telling_features(sample: DataFrame, in_word: np.ndarray, sizes: dict[int, i
     for grade, size in sizes.items():
         observed, expected = F.count_if(F.col("grade") == grade), F.count("*") * size / sum(sizes.values())
         deviance += F.coalesce(2 * observed * F.log(observed / expected), F.lit(0.0))
-    tested = corpus.map_texts(sample, postings, "feature int, grade int").groupBy("feature").agg(deviance.alias("deviance"))
+    by_feature = corpus.map_texts(sample, postings, "feature int, grade int").groupBy("feature")
+    tested = by_feature.agg(deviance.alias("deviance"))
     return np.sort(tested.where(F.col("deviance") >= min_deviance).select("feature").toArrow()["feature"].to_numpy())

@@ -12,7 +12,7 @@ ODD_ROWS = [
     (9001, None),
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c "),
-    (9004, "Née 字 \U0001f60a\x00 no break"),
+    (9004, "Née 字 \U0001f60a\x00 no\xa0break"),
     (None, "a text without an id"),
     (None, None),
     (9005, "this row comes twice over"),

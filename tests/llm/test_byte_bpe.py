@@ -19,7 +19,7 @@ from tendershare.llm.queries import VOCABULARY_FILE, load_tokenizer
 from tests.llm.corpora import ODD_ROWS, bag, documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY_TEXT = st.text("''  \n \x1cstrvelLaé字1²!\U0001f60a", max_size=30)
+TRICKY_TEXT = st.text("''  \n\xa0\x1cstrvelLaé字1²!\U0001f60a", max_size=30)
 PRETOKENIZER = Pretokenizer()
 
 
@@ -44,7 +44,8 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
 
 
 @pytest.mark.parametrize(
-    ("pattern", "table"), [(r"\p{L}", characters.letters), (r"\p{N}", characters.numbers), (r"\s", characters.white_space)]
+    ("pattern", "table"),
+    [(r"\p{L}", characters.letters), (r"\p{N}", characters.numbers), (r"\s", characters.white_space)],
 )
 def test_every_code_point_has_the_class_that_the_library_gives_it(pattern, table):
     everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)

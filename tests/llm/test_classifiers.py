@@ -46,7 +46,8 @@ def test_the_regression_recovers_its_weights_and_thresholds():
     chance, weights, thresholds = np.random.default_rng(6), np.array([2.0, -1.0, 0.0]), np.array([-1.0, 0.5, 2.0])
     rows = chance.normal(size=(20_000, 3))
     ranks = thresholds.searchsorted(rows @ weights + chance.logistic(size=len(rows)))
-    fitted = ordinal_regression.fit(np.tile([0, 1, 2], len(rows)), rows.ravel(), np.arange(0, rows.size + 1, 3), ranks, 3, 0)
+    sparse = np.tile([0, 1, 2], len(rows)), rows.ravel(), np.arange(0, rows.size + 1, 3)
+    fitted = ordinal_regression.fit(*sparse, ranks, n_features=3, penalty=0)
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.08)
 
 

@@ -33,7 +33,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert set(zip(*found)) == near
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(size_step=1, block_bytes=2500)], ids=["default", "in blocks"])
+@pytest.mark.parametrize("matching", [Matching(), Matching(size_step=1, block_bytes=2500)], ids=["default", "blocks"])
 def test_copied_items_are_found_wherever_and_however_they_are_written(spark, matching):
     chance = random.Random(9)
     items = [prose(chance, size) for size in (2, 5, 14, 15, 16, 37, 59, 300)]

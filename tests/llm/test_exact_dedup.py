@@ -14,7 +14,8 @@ from tendershare.llm.exact_dedup import drop_exact_duplicates, find_exact_duplic
 from tendershare.llm.quotient_filter import QuotientFilter
 from tests.llm.corpora import ODD_ROWS, bag, documents, survivors
 
-ROWS = ODD_ROWS + list(enumerate(random.Random(1).choices(["Hot", "hot", "É", "é", "hot ", *map(str, range(60))], k=150)))
+TEXTS = ["Hot", "hot", "É", "é", "hot ", *map(str, range(60))]
+ROWS = ODD_ROWS + list(enumerate(random.Random(1).choices(TEXTS, k=150)))
 
 
 def groups() -> dict[bytes, list[tuple]]:

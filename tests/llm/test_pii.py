@@ -47,7 +47,7 @@ def test_the_linear_searches_equal_the_plain_patterns(parts):
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
     ]
     text = "".join(parts)
-    expected = [(kind, *m.span()) for kind, pattern, passes in rules for m in re.finditer(pattern, text) if passes(m[0])]
+    expected = [(kind, *m.span()) for kind, pattern, check in rules for m in re.finditer(pattern, text) if check(m[0])]
     assert find_patterns(text) == expected
 
 
