@@ -50,6 +50,8 @@ _TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "=\r\n")
 _COMPRESSED = re.compile(r"(?P<deflate>\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)")
 # Decoded bytes without a stretch of text as long as the shortest secret are noise.
 _LEGIBLE = re.compile(rb"(?:[\x20-\x7e]|[\xe2\xef][\x80-\xbf]{2}){16}")
+# What keeps a task's memory in proportion to its longest text.
+_ROOM_OF_ANY_TEXT, _COPIES_OF_A_LONG_TEXT = 64 << 20, 32
 
 
 class Layer(NamedTuple):
@@ -69,8 +71,8 @@ def scan_secrets(docs: DataFrame, max_expansion: int = 2000) -> DataFrame:
     A null or empty text has no secrets.
 
     There is no limit on depth. To survive a decompression bomb, a text's layers may together be ``max_expansion``
-    times its length, which is more than one level of deflate can reach. Beyond that the row is returned with what
-    was found so far and ``complete`` false.
+    times its length, which is more than one level of deflate can reach, up to 64 MB plus 32 times its length. Beyond
+    that the row is returned with what was found so far and ``complete`` false.
     """
 
     def scan(batch: pa.RecordBatch) -> dict:
@@ -85,7 +87,7 @@ def find_secrets(text: str, max_expansion: int) -> tuple[list[tuple], bool]:
     """One text's secrets, and whether every layer was unwrapped."""
     edges = np.arange(len(text) + 1, dtype=np.int32)
     worklist, seen, found = deque([Layer(text, edges[:-1], edges[1:], ())]), set(), {}
-    room = max_expansion * len(text)
+    room = min(max_expansion * len(text), _ROOM_OF_ANY_TEXT + _COPIES_OF_A_LONG_TEXT * len(text))
     while worklist:
         layer = worklist.popleft()
         for kind, start, end in _matches(layer.text):
