@@ -5,7 +5,6 @@ small pieces and never held in memory.
 """
 
 import hashlib
-import io
 import lzma
 import zipfile
 import zlib
@@ -65,14 +64,27 @@ def place_archives(spark: SparkSession, archives: Sequence[LandedFile]) -> DataF
     return listing.repartitionById(max(tasks, default=0) + 1, "task")
 
 
+class _Download:
+    """An Arrow file that refuses a seek before its start as an ordinary file does. ``zipfile`` relies on that."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self.read, self.tell, self.seekable = file.read, file.tell, file.seekable
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(str(error)) from error
+
+
 def _expand(archive_uri: str, storage: fs.FileSystem, folder: str) -> list[dict]:
     source, path = locate(archive_uri)
     outcomes, drafts = {}, {}
     storage.create_dir(folder)
     with source.open_input_file(path) as file:
         try:
-            # A small archive is fetched in one read. Looking for its index may also seek before its start.
-            archive = zipfile.ZipFile(file if file.size() > _PIECE_BYTES else io.BytesIO(file.read()))
+            archive = zipfile.ZipFile(_Download(file))
             for member in archive.infolist():
                 name = member.filename
                 if member.is_dir():

@@ -50,7 +50,7 @@ def expanded(archive, member, content):
 
 
 def test_damaged_archives_deliver_nothing_and_stop_nothing(expand):
-    outcomes, landed = expand({"fine.zip": zipped(("a", TEXT), ("b", b"")), **DAMAGED})
+    outcomes, landed = expand({"fine.zip": zipped(("a", TEXT), ("b", b"")), "no members.zip": zipped(), **DAMAGED})
     failures = [(name, None, "failed", None, None) for name in DAMAGED]
     assert_same_rows(outcomes, [expanded("fine.zip", "a", TEXT), expanded("fine.zip", "b", b""), *failures])
     assert landed == [("a", TEXT), ("b", b"")]
