@@ -1,5 +1,7 @@
 """Spark sessions, shared scratch space and concurrent actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -19,10 +21,10 @@ TUNING = {
     # The rows of a hot key compress so well that millions of them stay under Spark's own limits for splitting a join
     # partition: five times the median and 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
     # Join by hashing instead of sorting if every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark's runtime Bloom filter drop unmatched contracts before the shuffle, also for a national registry.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
     "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "16000000",
@@ -33,6 +35,12 @@ TUNING = {
     # Listing files starts a task for each, up to this many.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
+# One machine holds little data, and needs smaller partitions to keep its cores busy.
+LOCAL_TUNING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+}
 # Sizes estimated from compressed files can be ten times too low, so they justify a broadcast only if tiny. Sizes
 # measured at run time can be trusted further. Any larger side is shuffled.
 BROADCAST_LIMITS = {
@@ -57,7 +65,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the recommended settings where the session has none. Broadcast limits are set both or not at all."""
-    set_defaults(spark, TUNING)
+    set_defaults(spark, TUNING | LOCAL_TUNING if _is_local(spark) else TUNING)
     if not any(spark.conf.get(key, None) for key in BROADCAST_LIMITS):
         set_defaults(spark, BROADCAST_LIMITS)
     return spark
@@ -85,13 +93,14 @@ def settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that lasts until Python exits.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise TenderShareError("Set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="tendershare-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/tendershare/{label}-{uuid.uuid4().hex}"
 
@@ -117,3 +126,7 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in futures.items()}
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
