@@ -24,6 +24,12 @@ MAX_BROADCAST_KEYS = 1_000_000
 # Python works on about this much text at a time, so that its arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def text_bytes() -> Column:
     """``text`` as UTF-8, empty for null."""
@@ -66,13 +72,17 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Once it has seen a block this large freed, glibc reuses NumPy's temporaries instead of mapping them anew.
+        np.empty(24 << 20, np.uint8)
         for columns in work(batches):
             yield pa.record_batch([conform(columns[field.name], field.type) for field in fields], schema=fields)
 
     return rows.mapInArrow(run, spark_schema)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, size: int = SLICE_BYTES) -> DataFrame:
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """Apply ``work`` to bounded slices of rows with a ``text``. Columns that it does not return are passed on."""
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -89,7 +99,7 @@ def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step to shared scratch space, where it outlives any executor, and let Spark free its shuffle files."""
-    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows, label)
 
 

@@ -5,8 +5,9 @@ alone, so equal windows have equal anchors. Consecutive windows mostly share the
 whose anchor occurs nowhere else cannot hold a repeat; all others are sent to the shard of their anchor. Hashes only
 route here. What is repeated is decided in the shards, on the text itself.
 
-An anchor with more passages than a shard holds is dealt over several shards. A window that a shard cannot settle then
-carries a digest, by which those shards' findings are put together.
+Anchors that lie side by side in some text form a group and share a shard, so that a long repeat travels as one passage
+instead of many overlapping ones. A crowded anchor is a group of its own. If even that is too much for one shard, it is
+divided among several, whose findings are then put together by the digests of their windows.
 """
 
 import hashlib
@@ -16,16 +17,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendershare.llm import arrays, corpus
 from tendershare.llm.arrays import changes, offsets_of, owners
-from tendershare.operators.joins import skew_safe_join
 
-PASSAGE_SCHEMA = "anchor long, start int, n_windows int"
+PASSAGE_SCHEMA = "anchor long, start int, n_windows int, uses int"
 
 _POSITION = np.uint64(0xFFFFFFFF)
+# Groups of anchors, and joined passages, stay within a block of this many window widths.
+_WIDTHS_PER_BLOCK = 8
+# Small groups are packed into a shard until it has this much text per passage of its capacity.
+_BYTES_PER_PASSAGE = 400
 
 
 class Passages(NamedTuple):
@@ -64,18 +68,40 @@ def anchored_passages(stretches: np.ndarray, offsets: np.ndarray, anchor_width:
     )
 
 
-def with_shared_anchors(passages: DataFrame) -> DataFrame:
-    """The passages whose anchor is used more than once, with the number of its passages as ``crowd``."""
-    anchors = passages.groupBy("anchor").agg(F.count("*").alias("crowd"), F.max("uses").alias("uses"))
-    shared = anchors.where("crowd > 1 OR uses > 1")
-    return skew_safe_join(passages.drop("uses"), shared.drop("uses"), "anchor")
+def shared_anchors(passages: DataFrame, text_key: list[str], width: int, capacity: int) -> DataFrame:
+    """The anchors that are used more than once, with their ``crowd`` of passages and their ``group``.
+
+    An anchor's home is the block where it first occurs, in a hashed order of the texts. The anchors of a home are one
+    group, unless together they have more than ``capacity`` passages.
+    """
+    block = F.shiftleft(F.xxhash64(*text_key), 24) + F.floor(F.col("start") / (_WIDTHS_PER_BLOCK * width)) % (1 << 24)
+    anchors = passages.groupBy("anchor").agg(
+        F.count("*").alias("crowd"), F.max("uses").alias("uses"), F.min(block).alias("home")
+    )
+    fits = F.sum("crowd").over(Window.partitionBy("home")) <= capacity
+    group = F.when(fits, F.col("home")).otherwise(F.col("anchor"))
+    return anchors.where("crowd > 1 OR uses > 1").select("anchor", "crowd", group.alias("group"))
+
+
+def join_neighbours(wanted: dict[str, np.ndarray], width: int) -> dict[str, np.ndarray]:
+    """Make one of each run of adjacent passages that have the same ``row``, ``group`` and block."""
+    order = np.lexsort((wanted["start"], wanted["row"]))
+    row, group, start, n_windows = (wanted[name][order] for name in ("row", "group", "start", "n_windows"))
+    apart = changes(row) | changes(group) | changes(start // (_WIDTHS_PER_BLOCK * width))
+    firsts = np.flatnonzero(apart | (start != np.roll(start + n_windows, 1)))
+    return chosen(wanted, order[firsts]) | {"n_windows": np.add.reduceat(n_windows, firsts)}
+
+
+def chosen(columns: dict[str, np.ndarray], index: np.ndarray) -> dict[str, np.ndarray]:
+    """Some entries of every column."""
+    return {name: values[index] for name, values in columns.items()}
 
 
-def listed(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The entries of a column of struct lists: the row of each, and their fields. A null list has none."""
+def listed(batch: pa.RecordBatch, column: str) -> dict[str, np.ndarray]:
+    """The fields of all entries of a column of struct lists, and the ``row`` of each. A null list has none."""
     entries = batch[column].flatten()
     rows = owners(offsets_of(batch[column].value_lengths().fill_null(0).to_numpy()))
-    return rows, {field.name: entries.field(field.name).to_numpy() for field in entries.type}
+    return {field.name: entries.field(field.name).to_numpy() for field in entries.type} | {"row": rows}
 
 
 def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -92,31 +118,30 @@ def digests(windows: list[bytes]) -> list[bytes]:
 def map_shards(
     passages: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str, capacity: int, place: list[str]
 ) -> DataFrame:
-    """Apply ``work`` to shards of about ``capacity`` passages, which have an ``anchor``, a ``crowd`` and a ``text``.
+    """Apply ``work`` to shards of whole groups of passages, which have a ``group``, a ``crowd`` and a ``text``.
 
-    A larger crowd is salted by the ``place`` of its passages, and those are marked as ``divided``.
+    A crowd of more than ``capacity`` is salted by the ``place`` of its passages, and those are marked as ``divided``.
     """
     part = F.pmod(F.xxhash64(*place), F.ceil(F.col("crowd") / capacity))
-    routed = passages.withColumns({"group": F.xxhash64("anchor", part), "divided": F.col("crowd") > capacity})
-    gathered = routed.drop("anchor", "crowd").repartition("group").sortWithinPartitions("group")
+    routed = passages.withColumns({"group": F.xxhash64("group", part), "divided": F.col("crowd") > capacity})
+    gathered = routed.drop("crowd").repartition("group").sortWithinPartitions("group")
 
     def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for shard in _whole_groups(batches, capacity):
+        for shard in _whole_groups(batches, capacity * _BYTES_PER_PASSAGE):
             yield from work(shard)
 
     return corpus.map_batches(gathered, each_shard, schema)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows at the first change of ``group`` after each ``capacity`` rows."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows at the first change of ``group`` after each ``size`` bytes of text."""
     held = None
     for batch in batches:
         held = pa.concat_batches([held, batch]) if held else batch
-        borders, done = np.flatnonzero(changes(held["group"].to_numpy())), 0
-        while (at := borders.searchsorted(done + capacity)) < borders.size:
-            yield held.slice(done, borders[at] - done)
-            done = borders[at]
-        held = held.slice(done)
+        borders = np.flatnonzero(changes(held["group"].to_numpy()))
+        cuts = borders[changes(arrays.flatten(held["text"])[1][borders] // size)]
+        yield from (held.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+        held = held.slice(cuts.max(initial=0))
     if held:
         yield held
 
@@ -129,8 +154,8 @@ def distinct_texts(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def covered_by(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
     """True for each position of the batch's texts that is in one of their ``spans``, which may overlap."""
-    rows, spans = listed(batch, "spans")
-    starts, ends = np.sort(offsets[rows] + spans["start"]), np.sort(offsets[rows] + spans["end"])
+    spans = listed(batch, "spans")
+    starts, ends = (np.sort(offsets[spans["row"]] + spans[edge]) for edge in ("start", "end"))
     ends[:-1] = np.minimum(ends[:-1], starts[1:])
     return arrays.mask_of(starts, ends, offsets[-1])
 

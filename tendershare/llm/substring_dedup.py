@@ -5,7 +5,7 @@ every shard to every task would be quadratic in the corpus, so there are two tie
 
 1. The most often repeated passages form a bounded number of shards, whose automata are broadcast. Documents stream
    through them in place, which settles boilerplate and large groups of copies before passages are shuffled.
-2. The windows that are still open travel to the shard of their anchor, and stream through its automaton there.
+2. The passages that are still open travel to the shard of their anchor, and stream through its automaton there.
 
 Either tier removes a window only if its matching statistic reaches the full width and the match starts earlier.
 """
@@ -29,12 +29,15 @@ from tendershare.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
 from tendershare.operators.joins import skew_safe_join
 
 _PLACE = [*KEY, "start"]
-_FETCHED_SCHEMA = f"{KEY_SCHEMA}, {PASSAGE_SCHEMA}, crowd long, text binary"
-_STREAMED_BYTES = 1 << 21
+_RUN = [*_PLACE, "n_windows"]
+_RUN_SCHEMA = f"{KEY_SCHEMA}, start int, n_windows int"
+_STREAMED_BYTES = 1 << 22
+# A passage with more bytes than this is left to the second tier.
+_MAX_BROADCAST_PASSAGE = 1024
 
 
 def remove_repeated_words(
-    docs: DataFrame, min_words: int = 20, shard_passages: int = 4000, broadcast_shards: int = 4
+    docs: DataFrame, min_words: int = 20, shard_passages: int = 2000, broadcast_shards: int = 6
 ) -> DataFrame:
     """``doc_id, n_words, n_removed, spans, kept`` for every row.
 
@@ -42,10 +45,10 @@ def remove_repeated_words(
     start earlier: under a smaller id, or earlier in the same text. So the first occurrence stays. ``spans`` are the
     maximal removed runs in words, with exclusive ends, and ``kept`` is the other words joined by single spaces.
 
-    A null id comes after all others. Rows with the same id and text are one document, and get the same result; different
-    texts under one id are ordered by their hash. Null, empty and shorter texts lose nothing.
+    A null id comes after all others. Rows with the same id and text are one document, and get the same result;
+    different texts under one id are ordered by their hash. Null, empty and shorter texts lose nothing.
 
-    At most ``broadcast_shards * shard_passages`` passages of under ``2 * min_words`` words are broadcast.
+    At most ``broadcast_shards * shard_passages`` passages of a kilobyte are broadcast.
     """
     texts = corpus.texts(docs, *corpus.key_columns())
     repeats = _find_repeats(texts.drop("doc_id"), min_words, shard_passages, broadcast_shards)
@@ -58,43 +61,50 @@ def remove_repeated_words(
 
 def _find_repeats(texts: DataFrame, width: int, capacity: int, n_broadcast: int) -> DataFrame:
     """The key, ``start`` and ``n_windows`` of runs of windows that have occurred earlier."""
-    anchored = corpus.map_texts(texts, partial(_anchor, width), f"{KEY_SCHEMA}, {PASSAGE_SCHEMA}, uses int")
-    shared = corpus.store(passages.with_shared_anchors(corpus.store(anchored, "word-passages")), "shared-passages")
-
-    common = _broadcast_common_shards(texts, shared, width, capacity, n_broadcast)
-    sources = skew_safe_join(texts, _per_document(shared), KEY)
-    streamed = corpus.map_batches(sources, partial(_stream_documents, common, width), _FETCHED_SCHEMA)
+    anchored = corpus.map_texts(texts, partial(_anchor, width), f"{KEY_SCHEMA}, {PASSAGE_SCHEMA}")
+    anchored = corpus.store(anchored, "word-passages")
+    anchors = corpus.store(passages.shared_anchors(anchored, KEY, width, capacity), "shared-anchors")
+    common = _broadcast_common_shards(texts, anchored, anchors, width, capacity, n_broadcast)
+
+    # Both sides are read from storage, so Spark can split a crowded anchor.
+    wanted = corpus.store(_per_document(anchored.drop("uses").join(anchors, "anchor")), "shared-passages")
+    schema = f"{_RUN_SCHEMA}, group long, crowd long, text binary"
+    streamed = corpus.map_batches(skew_safe_join(texts, wanted, KEY), partial(_stream_documents, common, width), schema)
     streamed = corpus.store(streamed, "streamed-passages")
 
-    schema = f"{KEY_SCHEMA}, start int, n_windows int, digest binary"
-    still_open = streamed.where("text IS NOT NULL").drop("n_windows")
+    still_open, schema = streamed.where("text IS NOT NULL"), f"{_RUN_SCHEMA}, digest binary"
     found = passages.map_shards(still_open, partial(_stream_shard, width), schema, capacity, _PLACE)
     found = corpus.store(found, "repeated-words")
 
     divided = found.where("digest IS NOT NULL")
     earliest = divided.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("earliest"))
     later = skew_safe_join(divided, earliest, "digest").where(F.struct(*_PLACE) > F.col("earliest"))
-    columns = [*_PLACE, "n_windows"]
-    settled = streamed.where("text IS NULL").select(columns).union(found.where("digest IS NULL").select(columns))
-    return settled.union(later.select(columns))
+    settled = streamed.where("text IS NULL").select(_RUN).union(found.where("digest IS NULL").select(_RUN))
+    return settled.union(later.select(_RUN))
 
 
 def _per_document(wanted: DataFrame) -> DataFrame:
-    return wanted.groupBy(KEY).agg(F.collect_set(F.struct("anchor", "start", "n_windows", "crowd")).alias("passages"))
+    return wanted.groupBy(KEY).agg(F.collect_set(F.struct(*wanted.drop(*KEY).columns)).alias("passages"))
 
 
-def _broadcast_common_shards(texts: DataFrame, shared: DataFrame, width: int, capacity: int, n_shards: int) -> Broadcast:
+def _broadcast_common_shards(
+    texts: DataFrame, anchored: DataFrame, anchors: DataFrame, width: int, capacity: int, n_shards: int
+) -> Broadcast:
     """Have tasks build the automata of the most crowded anchors' earliest passages, and broadcast them."""
-    earliest = shared.groupBy("anchor", "crowd").agg(F.min(F.struct(*_PLACE, "n_windows")).alias("passage"))
-    chosen = earliest.orderBy(F.desc("crowd"), "anchor").limit(n_shards * capacity)
-    wanted = corpus.store(_per_document(chosen.select("anchor", "crowd", "passage.*")), "common-passages")
-    fetched = corpus.map_texts(texts.join(F.broadcast(wanted), KEY), partial(_fetch, width), _FETCHED_SCHEMA)
+    crowded = anchors.orderBy(F.desc("crowd"), "anchor").limit(n_shards * capacity).select("anchor")
+    earliest = anchored.join(F.broadcast(crowded), "anchor").groupBy("anchor").agg(F.min(F.struct(*_RUN)).alias("run"))
+    sources = texts.join(F.broadcast(_per_document(earliest.select("anchor", "run.*"))), KEY)
+
+    def fetch(batch: pa.RecordBatch) -> dict:
+        return _Documents(batch, width).fetch(passages.listed(batch, "passages"))
 
     def build(shard: pa.Table) -> pa.Table:
         reference = Reference.of(_in_order(shard.combine_chunks().to_batches()[0]))
         return pa.table({"shard": [pickle.dumps((shard["anchor"].to_numpy(), reference.to_tuple()))]})
 
-    shards = fetched.distinct().groupBy(F.pmod("anchor", F.lit(max(n_shards, 1)))).applyInArrow(build, "shard binary")
+    fetched = corpus.map_texts(sources, fetch, f"{_RUN_SCHEMA}, anchor long, text binary")
+    fetched = fetched.where(F.length("text") <= _MAX_BROADCAST_PASSAGE).distinct()
+    shards = fetched.groupBy(F.pmod("anchor", F.lit(max(n_shards, 1)))).applyInArrow(build, "shard binary")
     return texts.sparkSession.sparkContext.broadcast([pickle.loads(row.shard) for row in shards.collect()])
 
 
@@ -124,11 +134,12 @@ class Reference(NamedTuple):
         return cls(SuffixAutomaton(*plain[0]), *plain[1:])
 
     def seen_earlier(self, streamed: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each window of the streamed passages, whether it has an earlier place in this shard; and their offsets."""
+        """For each window of the streamed passages, whether this shard has it earlier; and their offsets."""
         words, offsets, text_of_row = _distinct_words(streamed)
         symbols = pc.index_in(words, self.vocabulary).fill_null(UNKNOWN).to_numpy()
         n_windows = (np.diff(offsets) - width + 1)[text_of_row]
-        first = self.automaton.first_occurrences(symbols, offsets, width)[arrays.ranges(offsets[text_of_row], n_windows)]
+        windows = arrays.ranges(offsets[text_of_row], n_windows)
+        first = self.automaton.first_occurrences(symbols, offsets, width)[windows]
 
         source = np.searchsorted(self.offsets, first, "right") - 1
         there, here = self.places[:, source], np.repeat(_places(streamed), n_windows, axis=1)
@@ -160,61 +171,55 @@ def _anchor(width: int, batch: pa.RecordBatch) -> dict:
     return found._asdict() | corpus.keys_at(batch, found.row)
 
 
-def _fetch(width: int, batch: pa.RecordBatch) -> dict:
-    """The wanted passages of each document, with single spaces between their words."""
-    data, offsets = arrays.flatten(_join_words(*arrays.flatten(batch["text"])))
-    words = arrays.split_words(data, offsets)
-    rows, wanted = passages.listed(batch, "passages")
-    first = words.offsets[rows] + wanted["start"]
-    text = passages.excerpts(data, words.starts[first], words.ends[first + wanted["n_windows"] + width - 2])
-    return wanted | corpus.keys_at(batch, rows) | {"text": pa.array(text, pa.binary())}
-
-
-def _join_words(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    words = arrays.split_words(data, offsets)
-    return pc.binary_join(arrays.list_array(arrays.slices(data, words.starts, words.ends), words.offsets), b" ")
+class _Documents:
+    """Some rows with a key and a text, split into words once."""
 
+    def __init__(self, batch: pa.RecordBatch, width: int):
+        self._batch, self._width = batch, width
+        self._data, offsets = arrays.flatten(batch["text"])
+        self._words = arrays.split_words(self._data, offsets)
 
-def _narrow(whole: pa.RecordBatch, windows: arrays.Spans, offsets: np.ndarray, width: int, with_text: bool) -> dict:
-    """The columns of passages, cut down to some runs of their windows."""
-    rows = arrays.owners(windows.offsets)
-    skipped, n_windows, text = windows.starts - offsets[rows], windows.ends - windows.starts, [None] * rows.size
-    if with_text:
-        data, text_offsets = arrays.flatten(whole["text"])
-        words = arrays.split_words(data, text_offsets)
-        first = words.offsets[rows] + skipped
-        text = passages.excerpts(data, words.starts[first], words.ends[first + n_windows + width - 2])
-    columns = {name: whole[name].take(rows) for name in whole.schema.names if name != "text"}
-    start = whole["start"].to_numpy()[rows] + skipped
-    return columns | {"start": start, "n_windows": n_windows, "text": pa.array(text, pa.binary())}
+    def fetch(self, wanted: dict[str, np.ndarray]) -> dict:
+        """Add the key and ``text`` to passages that are given by ``row, start, n_windows``."""
+        first = self._words.offsets[wanted["row"]] + wanted["start"]
+        last = first + wanted["n_windows"] + self._width - 2
+        text = passages.excerpts(self._data, self._words.starts[first], self._words.ends[last])
+        return wanted | corpus.keys_at(self._batch, wanted["row"]) | {"text": pa.array(text, pa.binary())}
 
 
 def _stream_documents(common: Broadcast, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The runs of windows that the broadcast shards remove, without text; and the passages that stay open."""
-    shards = [(pa.array(anchors), Reference.from_tuple(plain)) for anchors, plain in common.value]
-    for documents in corpus.sliced(batches, _STREAMED_BYTES):
-        rest = pa.record_batch(_fetch(width, documents))
+    """The passages that the broadcast shards remove whole, without their text; and those that stay open."""
+    shards = [(anchors, Reference.from_tuple(plain)) for anchors, plain in common.value]
+    for batch in corpus.sliced(batches, _STREAMED_BYTES):
+        documents, wanted = _Documents(batch, width), passages.listed(batch, "passages")
+        is_settled = np.zeros(wanted["row"].size, bool)
         for anchors, reference in shards:
-            belongs = pc.is_in(rest["anchor"], anchors)
-            streamed, rest = rest.filter(belongs), rest.filter(pc.invert(belongs))
-            seen, offsets = reference.seen_earlier(streamed, width)
-            yield _narrow(streamed, arrays.runs(seen, offsets), offsets, width, with_text=False)
-            yield _narrow(streamed, arrays.runs(~seen, offsets), offsets, width, with_text=True)
-        yield dict(zip(rest.schema.names, rest.columns))
+            if (own := np.flatnonzero(pc.is_in(wanted["anchor"], pa.array(anchors)))).size:
+                streamed = pa.record_batch(documents.fetch(passages.chosen(wanted, own)))
+                seen, offsets = reference.seen_earlier(streamed, width)
+                is_settled[own] = np.logical_and.reduceat(seen, offsets[:-1])
+        settled = passages.join_neighbours(passages.chosen(wanted | {"group": wanted["row"]}, is_settled), width)
+        yield settled | corpus.keys_at(batch, settled["row"]) | {"text": pa.nulls(settled["row"].size)}
+        yield documents.fetch(passages.join_neighbours(passages.chosen(wanted, ~is_settled), width))
 
 
 def _stream_shard(width: int, shard: pa.RecordBatch) -> Iterator[dict]:
     """The runs of windows that the shard has earlier; then the digests of a divided crowd's other windows."""
     shard = _in_order(shard)
     seen, offsets = Reference.of(shard).seen_earlier(shard, width)
-    repeated = _narrow(shard, arrays.runs(seen, offsets), offsets, width, with_text=False)
-    yield repeated | {"digest": repeated["text"]}
+    shift, row_of = shard["start"].to_numpy() - offsets[:-1], arrays.owners(offsets)
+
+    def report(windows: np.ndarray, n_windows: np.ndarray, digest) -> dict:
+        run = {"start": windows + shift[row_of[windows]], "n_windows": n_windows, "digest": digest}
+        return run | corpus.keys_at(shard, row_of[windows])
+
+    starts, ends, _ = arrays.runs(seen, offsets)
+    yield report(starts, ends - starts, pa.nulls(starts.size))
 
-    divided = np.repeat(shard["divided"].to_numpy(zero_copy_only=False), np.diff(offsets))
-    if (windows := np.flatnonzero(divided & ~seen)).size:
-        singles = arrays.Spans(windows, windows + 1, np.searchsorted(windows, offsets))
-        unsettled = _narrow(shard, singles, offsets, width, with_text=True)
-        yield unsettled | {"digest": passages.digests(unsettled["text"].to_pylist())}
+    windows = np.flatnonzero(shard["divided"].to_numpy(zero_copy_only=False)[row_of] & ~seen)
+    singles = {"row": row_of[windows], "start": windows - offsets[row_of[windows]], "n_windows": np.ones_like(windows)}
+    spaced = [b" ".join(text.split()) for text in _Documents(shard, width).fetch(singles)["text"].to_pylist()]
+    yield report(windows, singles["n_windows"], passages.digests(spaced))
 
 
 def _cut(batch: pa.RecordBatch) -> dict:
@@ -222,6 +227,6 @@ def _cut(batch: pa.RecordBatch) -> dict:
     words = arrays.split_words(data, offsets)
     removed = passages.covered_by(batch, words.offsets)
     n_removed, spans = passages.describe_cuts(removed, words.offsets)
-    blanked = np.where(arrays.mask_of(words.starts[removed], words.ends[removed], data.size), ord(" "), data)
-    kept = _join_words(blanked, offsets)
+    others = arrays.slices(data, words.starts[~removed], words.ends[~removed])
+    kept = pc.binary_join(arrays.list_array(others, words.offsets - arrays.offsets_of(n_removed)), b" ")
     return {"n_words": np.diff(words.offsets), "n_removed": n_removed, "spans": spans, "kept": kept}

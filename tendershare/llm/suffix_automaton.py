@@ -1,5 +1,6 @@
 """The suffix automaton of some passages of words, as flat arrays that are cheap to broadcast."""
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ from tendershare.llm.arrays import offsets_of, owners
 _SEPARATOR = 2**31 - 1
 # A symbol for words that the passages do not have.
 UNKNOWN = _SEPARATOR - 1
+_NO_EDGES: dict[int, int] = {}
 
 
 class SuffixAutomaton(NamedTuple):
@@ -28,36 +30,46 @@ class SuffixAutomaton(NamedTuple):
 
     @classmethod
     def build(cls, symbols: np.ndarray, offsets: np.ndarray) -> "SuffixAutomaton":
-        """The online construction of Blumer et al. (1985). It makes at most two states and three edges per symbol."""
-        positions = np.insert(np.arange(symbols.size), offsets[1:], -1)
-        moves, longest, link, first_end = [{}], [0], [-1], [-1]
-        last = 0
-        for position, symbol in zip(positions.tolist(), np.insert(symbols, offsets[1:], _SEPARATOR).tolist()):
-            state, last = last, len(moves)
-            moves.append({})
-            longest.append(longest[state] + 1)
-            first_end.append(position)
-            while state >= 0 and (target := moves[state].setdefault(symbol, last)) == last:
+        """The online construction of Blumer et al. (1985). It makes at most two states and three edges per symbol.
+
+        State ``n`` stands for the first ``n`` symbols, and clones follow those. Most states have a single edge, so each
+        keeps its first in ``label`` and ``target``, and only further ones in a dictionary.
+        """
+        text = np.insert(symbols, offsets[1:], _SEPARATOR).tolist()
+        size = len(text) + 1
+        label, target, further = [*text, _SEPARATOR], list(range(1, size + 1)), [_NO_EDGES] * size
+        longest, link, origin = list(range(size)), [-1] * size, list(range(size))
+        for last, symbol in enumerate(text, 1):
+            state = link[last - 1]
+            while state >= 0 and not (old := target[state] if label[state] == symbol else further[state].get(symbol)):
+                if further[state]:
+                    further[state][symbol] = last
+                else:
+                    further[state] = {symbol: last}
                 state = link[state]
-            if state < 0:
-                link.append(0)
-            elif longest[target] == longest[state] + 1:
-                link.append(target)
-            else:
-                clone = last + 1
-                moves.append(moves[target].copy())
-                longest.append(longest[state] + 1)
-                first_end.append(first_end[target])
-                link += clone, link[target]
-                link[target] = clone
-                while state >= 0 and moves[state][symbol] == target:
-                    moves[state][symbol] = clone
-                    state = link[state]
-        sources = owners(offsets_of(list(map(len, moves))))
-        edges = sources << 32 | np.array([symbol for out in moves for symbol in out], np.int64)
-        targets = np.array([target for out in moves for target in out.values()], np.int32)
-        order = np.argsort(edges)
-        per_state = (np.array(values, np.int32) for values in (longest, link, first_end))
+            if state < 0 or longest[old] == longest[state] + 1:
+                link[last] = 0 if state < 0 else old
+                continue
+            clone = len(link)
+            label.append(label[old])
+            target.append(target[old])
+            further.append(further[old] and further[old].copy())
+            longest.append(longest[state] + 1)
+            origin.append(origin[old])
+            link.append(link[old])
+            link[old] = link[last] = clone
+            while state >= 0:
+                edges, key = (target, state) if label[state] == symbol else (further[state], symbol)
+                if edges[key] != old:
+                    break
+                edges[key], state = clone, link[state]
+
+        sources = np.append(np.arange(len(link)), owners(offsets_of(list(map(len, further)))))
+        further = list(filter(None, further))
+        edges = sources << 32 | np.fromiter(chain(label, *further), np.int64)
+        targets, order = np.fromiter(chain(target, *map(dict.values, further)), np.int32), np.argsort(edges)
+        end_of_prefix = np.append(-1, np.insert(np.arange(symbols.size), offsets[1:], -1))
+        per_state = (np.array(values, np.int32) for values in (longest, link, end_of_prefix[origin]))
         return cls(np.append(edges[order], np.iinfo(np.int64).max), targets[order], *per_state)
 
     def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +97,7 @@ class SuffixAutomaton(NamedTuple):
         return lengths, states
 
     def first_occurrences(self, symbols: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-        """For each position, where the ``width`` symbols from there on first start in the automaton's passages, or -1."""
+        """For each position, where the ``width`` symbols from there on first start in the own passages, or -1."""
         lengths, states = self.matching_statistics(symbols, offsets)
         # A long match's last ``width`` symbols may belong to a state further up the links, and occur earlier.
         holder = np.where((self.link >= 0) & (self.longest[self.link] >= width), self.link, np.arange(self.link.size))

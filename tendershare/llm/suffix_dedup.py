@@ -17,6 +17,9 @@ from tendershare.llm.burrows_wheeler import substring_classes
 from tendershare.llm.passages import PASSAGE_SCHEMA
 from tendershare.operators.joins import skew_safe_join
 
+# Anchoring makes several 64-bit numbers of every byte, so it takes small slices. Fetching only copies.
+_HASHED_BYTES, _FETCHED_BYTES = 1 << 15, 1 << 21
+
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, shard_passages: int = 1000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, spans, kept`` for every row.
@@ -36,18 +39,18 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, shard_passages
 
 def _find_repeats(texts: DataFrame, length: int, capacity: int) -> DataFrame:
     """``content, start, end`` of stretches that are covered by repeated strings."""
-    anchored = corpus.map_texts(texts, partial(_anchor, length), f"content binary, doc_id long, {PASSAGE_SCHEMA}, uses int")
-    shared = passages.with_shared_anchors(corpus.store(anchored, "byte-passages"))
-    weighted = shared.groupBy("content", "anchor", "start", "n_windows", "crowd").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("reader")
-    )
-    wanted = weighted.groupBy("content").agg(
-        F.min("reader").alias("reader"),
-        F.collect_list(F.struct("anchor", "start", "n_windows", "crowd", "copies")).alias("passages"),
+    schema = f"content binary, doc_id long, {PASSAGE_SCHEMA}"
+    anchored = corpus.store(corpus.map_texts(texts, partial(_anchor, length), schema, _HASHED_BYTES), "byte-passages")
+    shared = skew_safe_join(anchored, passages.shared_anchors(anchored, ["content"], length, capacity), "anchor")
+    wanted = shared.groupBy("content").agg(
+        F.collect_set(F.struct("group", "start", "n_windows", "crowd")).alias("passages"),
+        F.count("*").alias("n_passages"),
+        F.min("doc_id").alias("reader"),
     )
-    sources = skew_safe_join(texts, corpus.store(wanted, "shared-byte-passages"), "content").where("doc_id <=> reader")
-    schema = "content binary, anchor long, start int, crowd long, copies long, text binary"
-    fetched = corpus.map_texts(sources, partial(_fetch, length), schema)
+    wanted = corpus.store(wanted.withColumn("copies", F.expr("n_passages DIV size(passages)")), "shared-byte-passages")
+    sources = skew_safe_join(texts, wanted, "content").where("doc_id <=> reader")
+    schema = "content binary, group long, start int, crowd long, copies long, text binary"
+    fetched = corpus.map_texts(sources, partial(_fetch, length), schema, _FETCHED_BYTES)
 
     schema = "content binary, start int, end int, digest binary"
     found = passages.map_shards(fetched, partial(_search_shard, length), schema, capacity, ["content", "start"])
@@ -68,10 +71,10 @@ def _anchor(length: int, batch: pa.RecordBatch) -> dict:
 
 def _fetch(length: int, batch: pa.RecordBatch) -> dict:
     data, offsets = arrays.flatten(batch["text"])
-    rows, wanted = passages.listed(batch, "passages")
-    starts = offsets[rows] + wanted["start"]
+    wanted = passages.join_neighbours(passages.listed(batch, "passages"), length)
+    starts = offsets[wanted["row"]] + wanted["start"]
     text = passages.excerpts(data, starts, starts + wanted["n_windows"] + length - 1)
-    return wanted | {"content": batch["content"].take(rows), "text": text}
+    return wanted | {name: batch[name].take(wanted["row"]) for name in ("content", "copies")} | {"text": text}
 
 
 def _search_shard(length: int, shard: pa.RecordBatch) -> Iterator[dict]:
