@@ -2,6 +2,9 @@
 
 ``passages`` sends all occurrences of a string to one shard. There the suffixes are sorted, and their common prefixes
 are derived from the Burrows-Wheeler transform up to the minimum length. Copies of a text enter once, with a weight.
+
+Most strings around a crowded anchor reach into text of their own. So passages that would overfill a shard are searched
+as a corpus of their own, under anchors nearly as long as the strings, before what is still crowded gets divided.
 """
 
 from collections.abc import Iterator
@@ -9,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendershare.llm import arrays, corpus, passages
@@ -29,18 +32,37 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, shard_passages
     ``spans`` are the maximal removed runs, with exclusive ends. ``kept`` is binary, because a cut may fall inside a
     character. Null, empty and shorter texts lose nothing.
     """
-    content = F.substring(F.unhex(F.sha2(corpus.text_bytes(), 256)), 1, 16).alias("content")
-    texts = corpus.texts(docs, content)
-    repeats = _find_repeats(texts.where(F.length("text") >= min_length), min_length, shard_passages)
+    texts, anchor_widths = corpus.texts(docs, _content()), [max(min_length // 3, 1), min_length - min_length // 20]
+    repeats = _find_repeats(texts.where(F.length("text") >= min_length), min_length, shard_passages, anchor_widths)
     spans = repeats.groupBy("content").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
     return corpus.map_texts(skew_safe_join(texts, spans, "content", "left").drop("content"), _cut, schema)
 
 
-def _find_repeats(texts: DataFrame, length: int, capacity: int) -> DataFrame:
+def _content() -> Column:
+    return F.substring(F.unhex(F.sha2(corpus.text_bytes(), 256)), 1, 16).alias("content")
+
+
+def _find_repeats(texts: DataFrame, length: int, capacity: int, anchor_widths: list[int]) -> DataFrame:
     """``content, start, end`` of stretches that are covered by repeated strings."""
+    fetched = _shared_passages(texts, length, capacity, anchor_widths[0])
+    crowded = fetched.where(F.col("crowd") > capacity)
+    if len(anchor_widths) == 1 or crowded.isEmpty():
+        return _search(fetched, length, capacity)
+    parts = crowded.withColumnsRenamed({"content": "parent", "start": "shift"}).select("*", _content())
+    # Two copies are as good as any larger number.
+    copies = parts.selectExpr("*", "explode(sequence(1, least(copies, 2))) AS copy")
+    as_texts = copies.selectExpr("xxhash64(parent, shift, copy) AS doc_id", "text", "content")
+    inside = skew_safe_join(parts, _find_repeats(as_texts, length, capacity, anchor_widths[1:]), "content")
+    elsewhere = _search(fetched.where(F.col("crowd") <= capacity), length, capacity)
+    return elsewhere.union(inside.selectExpr("parent", "shift + start", "shift + end"))
+
+
+def _shared_passages(texts: DataFrame, length: int, capacity: int, anchor_width: int) -> DataFrame:
+    """The passages that may hold a repeat, with their bytes. One row of each content, the ``reader``, supplies them."""
     schema = f"content binary, doc_id long, {PASSAGE_SCHEMA}"
-    anchored = corpus.store(corpus.map_texts(texts, partial(_anchor, length), schema, _HASHED_BYTES), "byte-passages")
+    anchored = corpus.map_texts(texts, partial(_anchor, length, anchor_width), schema, _HASHED_BYTES)
+    anchored = corpus.store(anchored, "byte-passages")
     shared = skew_safe_join(anchored, passages.shared_anchors(anchored, ["content"], length, capacity), "anchor")
     wanted = shared.groupBy("content").agg(
         F.collect_set(F.struct("group", "start", "n_windows", "crowd")).alias("passages"),
@@ -50,8 +72,10 @@ def _find_repeats(texts: DataFrame, length: int, capacity: int) -> DataFrame:
     wanted = corpus.store(wanted.withColumn("copies", F.expr("n_passages DIV size(passages)")), "shared-byte-passages")
     sources = skew_safe_join(texts, wanted, "content").where("doc_id <=> reader")
     schema = "content binary, group long, start int, crowd long, copies long, text binary"
-    fetched = corpus.map_texts(sources, partial(_fetch, length), schema, _FETCHED_BYTES)
+    return corpus.store(corpus.map_texts(sources, partial(_fetch, length), schema, _FETCHED_BYTES), "fetched-passages")
+
 
+def _search(fetched: DataFrame, length: int, capacity: int) -> DataFrame:
     schema = "content binary, start int, end int, digest binary"
     found = passages.map_shards(fetched, partial(_search_shard, length), schema, capacity, ["content", "start"])
     found = corpus.store(found, "repeated-bytes")
@@ -60,9 +84,8 @@ def _find_repeats(texts: DataFrame, length: int, capacity: int) -> DataFrame:
     return settled.unionByName(skew_safe_join(divided, in_several, "digest", "left_semi")).drop("digest")
 
 
-def _anchor(length: int, batch: pa.RecordBatch) -> dict:
+def _anchor(length: int, anchor_width: int, batch: pa.RecordBatch) -> dict:
     data, offsets = arrays.flatten(batch["text"])
-    anchor_width = max(length // 3, 1)
     units, unit_width = (arrays.leading_bytes(data), 8) if anchor_width >= 8 else (data.astype(np.uint64), 1)
     stretches = arrays.hash_windows(arrays.mix(units), anchor_width, unit_width)
     found = passages.anchored_passages(stretches, offsets, anchor_width, length)
