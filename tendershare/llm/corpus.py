@@ -103,6 +103,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def bounded_sample(rows: DataFrame, n: int, *by: str) -> DataFrame:
+    """At most ``n`` rows, the same on every run. They are thinned out first, so that few reach the choosing task."""
+    draw = F.pmod(F.xxhash64(*by), F.lit(2**52)) / 2**52
+    return rows.where(draw < 2 * n / max(rows.count(), 1)).orderBy(draw).limit(n)
+
+
 def join_keys(wide: DataFrame, stored_keys: DataFrame, how: str) -> DataFrame:
     """Join rows that hold texts with a stored table of keys and fixed-width values.
 

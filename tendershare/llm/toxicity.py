@@ -57,7 +57,7 @@ def fit_toxicity(
     ``penalty`` the cost of a unit of weight. With a single grade the model always predicts it; with none, 0.
     """
     per_document = grades.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.expr("int(max(grade)) AS grade"))
-    chosen = per_document.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    chosen = corpus.bounded_sample(per_document, sample_rows, "doc_id")
     graded = corpus.texts(docs).join(F.broadcast(chosen), "doc_id")
     sample = corpus.store(graded.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "graded-sample")
     sizes = dict(sample.groupBy("grade").count().collect())
