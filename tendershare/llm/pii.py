@@ -135,6 +135,7 @@ class _Tokens:
         self.offsets = self.text.searchsorted(np.arange(len(texts) + 1))
         traits = np.array([_traits(token) for token in described], np.int64).reshape(-1, 7)[types]
         self._word, self._shape, self._outline, n_digits, plain, even_luhn, odd_luhn = traits.T
+        self._cue = np.array([token.isalpha() and bool(_CUE.match(token)) for token in described], bool)[types]
         self._spaced = np.append(self.starts != np.roll(self.ends, 1), True)
         self._spaced[self.offsets] = True
         self._digits, self._plain = arrays.offsets_of(n_digits), arrays.offsets_of(plain)
@@ -171,6 +172,7 @@ class _Tokens:
             (self._shape[first], self._spaced[first]),
             (self._shape[last], self._spaced[last + 1]),
             (before,),
+            (self._outline[first], neighbour(self._cue, first - 1) | neighbour(self._cue, first - 2)),
             (before, neighbour(self._word, first - 2)),
             (neighbour(self._outline, first - 1), self._spaced[first], self._outline[first]),
             (self._outline[last], self._spaced[last + 1], after, neighbour(self._spaced, last + 2)),
@@ -190,7 +192,8 @@ def _traits(token: str) -> tuple[int, ...]:
     elif token == digits:
         shape, outline = f"9x{min(len(token), 20)}", "9"
     elif len(token) > 1:
-        shape, outline = f"{'A' if token.isupper() else 'a'}9x{len(token).bit_length()}", "a9"
+        outline = f"{'A' if token.isupper() else 'a'}{min(len(token) - len(digits), 3)}"
+        shape = f"{outline}x{len(token).bit_length()}"
     else:
         shape = outline = token
     hashes = (zlib.crc32(each.encode()) for each in (shape if digits else token.lower(), shape, outline))

@@ -12,7 +12,8 @@ from tendershare.llm import corpus
 from tendershare.llm.pii_patterns import digits_of, find_patterns, luhn_sum
 
 # Formats of each kind, after the words that may lead up to it; None is for look-alikes that are not personal data.
-# In a format, # is a digit, ? a number up to 255, ^ a hexadecimal digit, ~ a word and * a capitalised word.
+# In a format, # is a digit, ? a number up to 255, ^ a hexadecimal digit, ! a capital, & a capital or digit,
+# ~ a word and * a capitalised word.
 _FORMATS = {
     "email": (
         "|||mail|e-mail:|contact|write to",
@@ -42,7 +43,8 @@ _FORMATS = {
         "|||||version|Version|on|in|at|page|order|since|about|ISBN|License|Copyright (c)|token =|id",
         "#|##|###|19##|20##|#.#|#.#.|#.|#.##.#|$##.##|#,###|#,###,###|##%|1#:3#|0#:2#:4#|20##-0#-1#|1#/0#/20##|#######"
         '|1# March 20##|19##-20##|978-#-###-#####-#|"^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^"|^^^^^^^^|* *|* #|## * ~|@~|~#'
-        "|4###############|################|5### #### #### ####|#.#.####.###",
+        "|4###############|################|5### #### #### ####|#.#.####.###"
+        "|* * *|* * *, ~ #|!!! * *|!!! * * *|* * * * * * *|!! !!-!! #.#|!!!-###|&&&&&&&&|!!!!&&&&&&&&&&&&&&&&",
     ),
 }
 # Words for formats and contexts, where an excerpt has too few of its own.
@@ -76,7 +78,7 @@ def make_examples(docs: DataFrame, n_excerpts: int = 500, n_examples: int = 4000
 def _example(chance: random.Random, contexts: list[list[str]]) -> tuple[str, list[tuple[str, int, int]]]:
     words = chance.choice(contexts) if contexts and chance.random() < 0.7 else chance.sample(_PLAIN_WORDS, 12)
     at = chance.randint(_CONTEXT_WORDS, len(words) - _CONTEXT_WORDS)
-    kind = chance.choice([*_FORMATS, *[None] * 5])
+    kind = chance.choice([*_FORMATS, *[None] * 7])
     cue, form = (chance.choice(options.split("|")) for options in _FORMATS[kind])
     value = _fill(chance, form, [word.lower() for word in words if word.isalpha()] + _PLAIN_WORDS)
     if len(digits_of(value)) == 16 and value[-1].isdigit():
@@ -96,6 +98,8 @@ def _fill(chance: random.Random, form: str, words: list[str]) -> str:
         "#": lambda: chance.choice(string.digits),
         "?": lambda: str(chance.randint(1, chance.choice((9, 99, 255)))),
         "^": lambda: chance.choice("0123456789abcdef"),
+        "!": lambda: chance.choice(string.ascii_uppercase),
+        "&": lambda: chance.choice(string.ascii_uppercase + string.digits),
         "~": lambda: chance.choice(words),
         "*": lambda: chance.choice(words).capitalize(),
     }
