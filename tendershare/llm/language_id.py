@@ -183,11 +183,17 @@ def _spherical_k_means(vectors: Vectors, k: int) -> np.ndarray:
 
 
 def _floors(texts: DataFrame, model: LanguageModel) -> np.ndarray:
-    """A size class with too few texts takes the floor of the next smaller one."""
+    """A size class with too few texts takes the floor of the next smaller one.
+
+    Below the smallest well-filled class, the lowest floor shrinks as a cosine does: with the root of the size.
+    """
     scored = corpus.map_texts(texts, model.predict, "size_class int, score double")
     classes = scored.groupBy("size_class").agg(F.count("*"), F.mean("score"), F.stddev_pop("score"))
     floors = np.zeros(_SIZE_CLASSES)
     for size_class, n_rows, mean, deviation in sorted(classes.collect()):
         if n_rows >= _MIN_CLASS_ROWS:
-            floors[size_class:] = np.clip(mean - _DEVIATIONS * deviation, *(share * mean for share in _FLOOR_SHARES))
+            lowest, highest = (share * mean for share in _FLOOR_SHARES)
+            if not floors.any():
+                floors[:size_class] = lowest * 2 ** (np.arange(-size_class, 0) / 4)
+            floors[size_class:] = np.clip(mean - _DEVIATIONS * deviation, lowest, highest)
     return floors
