@@ -109,15 +109,15 @@ def bounded_sample(rows: DataFrame, n: int, *by: str) -> DataFrame:
     return rows.where(draw < 2 * n / max(rows.count(), 1)).orderBy(draw).limit(n)
 
 
-def join_keys(wide: DataFrame, stored_keys: DataFrame, how: str) -> DataFrame:
+def join_keys(wide: DataFrame, stored_keys: DataFrame, how: str, on: list[str] = KEY) -> DataFrame:
     """Join rows that hold texts with a stored table of keys and fixed-width values.
 
     The table is counted first. A small one is broadcast, so that the texts stay where they are; any other is joined
     by a shuffle whose hot keys Spark can split.
     """
     if stored_keys.count() <= MAX_BROADCAST_KEYS:
-        return wide.join(F.broadcast(stored_keys), KEY, how)
-    return skew_safe_join(wide, stored_keys, KEY, how)
+        return wide.join(F.broadcast(stored_keys), on, how)
+    return skew_safe_join(wide, stored_keys, on, how)
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ from tendershare.operators.joins import skew_safe_join
 # Scanning this many entries of a list costs about as much as making and shuffling one.
 _SCANS_PER_ENTRY = 256
 _SIZE_CLASSES_PER_DOUBLING = 4
-# How many more shingles are probed for being a set's own than it would need to drop out.
-_PROBE_MARGIN = Fraction(8, 5)
+# The share of a set's shingles that is probed for being its own exceeds by this the share that makes it drop out.
+_PROBE_MARGIN = Fraction(15, 100)
 _LINKS_PER_TASK = 500_000
 
 
@@ -66,19 +66,19 @@ def _group(docs: DataFrame, width: int, threshold: float, boundary: int | None)
         raise ValueError("threshold must be above 0.5 and at most 1")
     texts = corpus.texts(docs, *corpus.key_columns())
     schema = f"doc_id long, {KEY_SCHEMA}, n long, set_digest binary, probes array<long>"
-    sketched = corpus.map_texts(texts, partial(_sketch, width, (1 - similarity) * _PROBE_MARGIN), schema)
+    sketched = corpus.map_texts(texts, partial(_sketch, width, 1 - similarity + _PROBE_MARGIN), schema)
     rows = corpus.store(sketched.withColumn("row", F.monotonically_increasing_id()), "shingle-sketches")
     identity = F.struct(*KEY, "row", "doc_id")
 
     by_set = rows.where("n > 0").groupBy("set_digest", "n")
-    sets = by_set.agg(F.min(identity).alias("first"), F.count("*").alias("copies"), F.first("probes").alias("probes"))
-    sets = sets.withColumn("id", F.col("first.row"))
-    hopeful = _possible_partners(texts, sets, width, similarity)
+    sets = by_set.agg(F.min(identity).alias("first"), F.count("*").alias("copies"))
+    sets = corpus.store(sets.withColumn("id", F.col("first.row")), "distinct-sets")
+    hopeful = _whole_sets(texts, _possible_partners(rows, sets, similarity), width)
     links = corpus.store(_spanning_links(hopeful, similarity, boundary), "links")
 
     edges = links.selectExpr("string(id)", "string(other)").coalesce(1 + links.count() // _LINKS_PER_TASK)
     components = connected_components(edges).selectExpr("bigint(node) AS id", "bigint(component) AS component")
-    labelled = skew_safe_join(sets.drop("probes"), components, "id", "left")
+    labelled = skew_safe_join(sets, components, "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     totals = labelled.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("component_size"))
     per_set = skew_safe_join(labelled.select("set_digest", "component"), totals, "component")
@@ -127,18 +127,23 @@ def _suffices(overlap: Column, similarity: Fraction) -> Column:
     return overlap * (needed + whole) >= (F.col("n") + F.col("other_n")) * needed
 
 
-def _possible_partners(texts: DataFrame, sets: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """``id, n, shingles`` of the sets that may have a partner. All sets probe the same hashes, so counts are exact."""
-    probed = sets.select("id", F.explode("probes").alias("shingle")).groupBy("shingle")
-    own = probed.agg(F.min("id").alias("id"), F.count("*").alias("n_sets")).where("n_sets = 1").groupBy("id").count()
+def _possible_partners(rows: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """``id, n`` and key of the sets that may have a partner. All sets probe the same hashes, so counts are exact."""
+    copies = skew_safe_join(rows.select("set_digest", "row"), sets.where("copies > 1"), "set_digest").where("row != id")
+    distinct = corpus.join_keys(rows, corpus.store(copies.select("row"), "equal-sets"), "left_anti", on=["row"])
+    probed = distinct.select("row", F.explode("probes").alias("shingle")).groupBy("shingle")
+    own = probed.agg(F.min("row").alias("id"), F.count("*").alias("n_sets")).where("n_sets = 1").groupBy("id").count()
     hopeful = sets.join(own, "id", "left").where(F.coalesce("count", F.lit(0)) <= _spare(similarity))
-    wanted = corpus.store(hopeful.select("id", "n", *(f"first.{name}" for name in KEY)), "possible-partners")
+    return corpus.store(hopeful.select("id", "n", *(f"first.{name}" for name in KEY)), "possible-partners")
+
+
+def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     fetched = corpus.join_keys(texts, wanted, "inner").select("id", "n", "text").dropDuplicates(["id"])
 
-    def whole_sets(batch: pa.RecordBatch) -> dict:
+    def shingle(batch: pa.RecordBatch) -> dict:
         return {"shingles": _as_lists(_shingle_hashes(width, batch))}
 
-    return corpus.store(corpus.map_texts(fetched, whole_sets, "id long, n long, shingles array<long>"), "shingle-sets")
+    return corpus.store(corpus.map_texts(fetched, shingle, "id long, n long, shingles array<long>"), "shingle-sets")
 
 
 def _spanning_links(sets: DataFrame, similarity: Fraction, boundary: int | None) -> DataFrame:
@@ -155,7 +160,8 @@ def _spanning_links(sets: DataFrame, similarity: Fraction, boundary: int | None)
 def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Each set's rarest shingles with their counts. The ``n_own`` that no other has come first, and are left out."""
     postings = sets.select("id", "n", F.explode("shingles").alias("shingle"))
-    shared = skew_safe_join(postings, postings.groupBy("shingle").count().where("count > 1"), "shingle")
+    # Both sides are read from storage, so Spark can split a frequent shingle.
+    shared = postings.join(corpus.store(postings.groupBy("shingle").count().where("count > 1"), "counts"), "shingle")
     ranked = shared.groupBy("id", "n").agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
     ranked = ranked.withColumn("n_own", F.col("n") - F.size("shared")).where(F.col("n_own") <= _spare(similarity))
     length = (_spare(similarity) + 2 - F.col("n_own")).cast("int")
