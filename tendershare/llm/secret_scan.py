@@ -48,6 +48,11 @@ _BASE64 = (
 _TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "=\r\n")
 # The first bytes of gzip, zlib, bzip2 and xz streams.
 _COMPRESSED = re.compile(r"(?P<deflate>\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)")
+_DECOMPRESSORS = {
+    "deflate": partial(zlib.decompressobj, zlib.MAX_WBITS | 32),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
+}
 # Decoded bytes without a stretch of text as long as the shortest secret are noise.
 _LEGIBLE = re.compile(rb"(?:[\x20-\x7e]|[\xe2\xef][\x80-\xbf]{2}){16}")
 # What keeps a task's memory in proportion to its longest text.
@@ -169,11 +174,10 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
 
 
 def _decompress(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
-    """Inflate a layer that is a compressed stream, as far as it is intact. All of it maps to the whole stream."""
+    """Inflate a layer that is a compressed stream, even a cut-off one. All of it maps to the whole stream."""
     if not (magic := _COMPRESSED.match(layer.text)):
         return
-    either_header = partial(zlib.decompressobj, zlib.MAX_WBITS | 32)
-    stream = {"deflate": either_header, "bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}[magic.lastgroup]()
+    stream = _DECOMPRESSORS[magic.lastgroup]()
     try:
         data = stream.decompress(layer.text.encode("latin-1", "replace"), room() + 1)
     except (OSError, zlib.error, lzma.LZMAError):
