@@ -66,7 +66,7 @@ def _naive_bayes(training: DataFrame, scored: DataFrame) -> DataFrame:
     """The likeliest label of each scored contract, as ``predicted``; of equally likely ones the first.
 
     The counts per word stay a table, so the vocabulary has no limit. Only the totals of the hundred divisions at most
-    reach the driver. Evidence is summed as decimals, so that equal texts get equal predictions in any order.
+    are collected. Evidence is summed as decimals, so that equal texts get equal predictions in any order.
     """
     postings = training.select("label", F.explode("features").alias("word"))
     counts = materialize(postings.groupBy("word", "label").count(), "words")
