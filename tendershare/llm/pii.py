@@ -138,6 +138,7 @@ class _Tokens:
         self._cue = np.array([token.isalpha() and bool(_CUE.match(token)) for token in described], bool)[types]
         self._spaced = np.append(self.starts != np.roll(self.ends, 1), True)
         self._spaced[self.offsets] = True
+        self._spaces = self._spaced.cumsum()
         self._digits, self._plain = arrays.offsets_of(n_digits), arrays.offsets_of(plain)
         # Which digits Luhn's check doubles depends on where a segment ends, so there is a total for either parity.
         sums = (np.where(self._digits[1:] % 2 == parity, even_luhn, odd_luhn) for parity in (0, 1))
@@ -166,6 +167,7 @@ class _Tokens:
             (outline, passes_luhn),
             (n_digits.clip(max=30), passes_luhn),
             (last - first, n_digits > 0),
+            (self._spaces[last] - self._spaces[first],),
             ((self._plain[last + 1] - self._plain[first]).clip(max=6), n_digits > 0),
             (self._word[first],),
             (self._word[last],),

@@ -47,6 +47,8 @@ _FORMATS = {
         "|* * *|* * *, ~ #|!!! * *|!!! * * *|* * * * * * *|!! !!-!! #.#|!!!-###|&&&&&&&&|!!!!&&&&&&&&&&&&&&&&",
     ),
 }
+# Look-alikes that come in rows, as in tables and logs.
+_LISTED = "?,|#.##|^^|^^^^|^^^^^^^|a?b#|~#|~?|!#|!?!#|?:##|*"
 # Words for formats and contexts, where an excerpt has too few of its own.
 _PLAIN_WORDS = "the of and to in is that for with was on as please today thanks we they will have more about".split()
 _EXCERPT_CHARACTERS, _CONTEXT_WORDS = 400, 5
@@ -80,6 +82,8 @@ def _example(chance: random.Random, contexts: list[list[str]]) -> tuple[str, lis
     at = chance.randint(_CONTEXT_WORDS, len(words) - _CONTEXT_WORDS)
     kind = chance.choice([*_FORMATS, *[None] * 7])
     cue, form = (chance.choice(options.split("|")) for options in _FORMATS[kind])
+    if kind is None and chance.random() < 0.3:
+        form = " ".join([chance.choice(_LISTED.split("|"))] * chance.randint(3, 18))
     value = _fill(chance, form, [word.lower() for word in words if word.isalpha()] + _PLAIN_WORDS)
     if len(digits_of(value)) == 16 and value[-1].isdigit():
         error = 0 if kind == "card" else chance.randint(1, 9)
