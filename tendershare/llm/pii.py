@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tendershare.llm import arrays, corpus, semi_markov
 from tendershare.llm.pii_patterns import KINDS, digits_of, find_patterns, luhn_sum
@@ -60,7 +59,8 @@ def fit_pii(examples: DataFrame, sample_rows: int = 4000) -> PiiModel:
     An example has a ``text`` and its ``spans`` of ``kind, start, end``; ``pii_examples`` can make them. Null texts are
     skipped, null spans are none, and so is a span that is too long or overlaps an earlier one.
     """
-    sample = examples.where("text IS NOT NULL").orderBy(F.xxhash64("text")).select("text", "spans").take(sample_rows)
+    usable = examples.select("text", "spans").where("text IS NOT NULL")
+    sample = corpus.bounded_sample(usable, sample_rows, "text").collect()
     labels = [None, *KINDS, *sorted({span.kind for row in sample for span in row.spans or ()}.difference(KINDS))]
     model = PiiModel(labels, np.zeros((1 << _FEATURE_BITS, len(labels)), np.float32), np.zeros((len(labels),) * 2))
     squares = np.full(model.weights.shape, 0.1, np.float32), np.full(model.transitions.shape, 0.1)

@@ -61,7 +61,7 @@ def make_examples(docs: DataFrame, n_excerpts: int = 500, n_examples: int = 4000
     """
     draw = F.xxhash64("doc_id", "text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))).cast("int")
-    drawn = docs.select("doc_id", "text").where("text IS NOT NULL").orderBy(draw).limit(n_excerpts)
+    drawn = corpus.bounded_sample(docs.select("doc_id", "text"), n_excerpts, "doc_id", "text").where("text IS NOT NULL")
     excerpts = drawn.select(F.substring("text", start, _EXCERPT_CHARACTERS).cast("binary").alias("text"))
 
     def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
