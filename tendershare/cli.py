@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendershare.errors import TenderShareError
 from tendershare.operators.contracts import WINDOW_DAYS
 from tendershare.operators.registry import ACTIVE_CODES
+from tendershare.plans.dated_runs import run_folder, run_series
 from tendershare.plans.refresh import PHASES, is_complete, refresh, refresh_summary, run_log
 from tendershare.plans.registry import expand_batch
 from tendershare.queries import catalog
@@ -56,7 +57,11 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--status-codes", nargs="+", default=ACTIVE_CODES, help="the codes that mean active")
     rebuild.add_argument("--status-position", type=int, help="zero-based position of the status, if not the usual one")
     rebuild.add_argument("--stop-after", choices=PHASES, default=PHASES[-1], help="leave later phases for another call")
+    rebuild.add_argument("--dated", action="store_true", help="keep this run beside those of other dates")
 
+    series = commands.add_parser("series", help="show or export the daily series of a dated run")
+    series.add_argument("--as-of", type=date.fromisoformat, required=True, help="its run date")
+    series.set_defaults(run=_series)
     status = commands.add_parser("status", help="print the log of the latest refresh")
     table = commands.add_parser("table", help="show or export a stored table")
     table.add_argument("name")
@@ -66,9 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--as-of", type=date.fromisoformat, help="run date; by default that of the latest refresh")
     commands.add_parser("list", help="list the ready-made queries")
 
-    for command in (expand, rebuild, status, table):
+    for command in (expand, rebuild, series, status, table):
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    for command in (table, query):
+    for command in (series, table, query):
         command.add_argument("--out", help="new folder to write all rows to, instead of showing the first")
         command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     for command, run in ((expand, _expand), (rebuild, _refresh), (status, _status), (table, _table), (query, _query)):
@@ -87,7 +92,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark,
         arguments.registry,
         arguments.contracts,
-        arguments.warehouse,
+        run_folder(arguments.warehouse, arguments.as_of) if arguments.dated else arguments.warehouse,
         arguments.as_of,
         days_back=arguments.days_back,
         codes=arguments.status_codes,
@@ -98,6 +103,10 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
         refresh_summary(warehouse).show()
 
 
+def _series(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(run_series(spark, arguments.warehouse, arguments.as_of), arguments)
+
+
 def _status(spark: SparkSession, arguments: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, arguments.warehouse)
     for entry in run_log(warehouse):

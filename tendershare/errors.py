@@ -23,3 +23,7 @@ class EmptyTableError(TenderShareError):
 
 class BrokenInputError(TenderShareError):
     """A job that must see all of its input has had to refuse a part."""
+
+
+class MissingRunError(TenderShareError):
+    """A folder has no finished refresh of the wanted run date."""

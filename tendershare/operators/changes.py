@@ -5,16 +5,76 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendershare.operators.contracts import latest_versions
+from tendershare.functions.measures import safe_share
+from tendershare.operators.contracts import WINDOW_DAYS, latest_versions, valid_contracts
 from tendershare.operators.registry import PLACE_AND_ACTIVITY, distinct_suppliers
 from tendershare.operators.totals import tally
 
+BRIDGE_STEPS = ("previous", "window", "added", "corrected", "withdrawn", "registry")
+
 
 def refetch_changes(stored: DataFrame, refetched: DataFrame, first: date, last: date) -> DataFrame:
     """The contracts added, withdrawn, corrected or served stale by a new collection of a range of days."""
+    changed = _compare_collections(stored, refetched, first, last).where("change_type IS NOT NULL")
+    return changed.selectExpr(
+        "numero_controle",
+        "change_type",
+        "old.valor_global AS valor_old",
+        "new.valor_global AS valor_new",
+        "IF(old IS NULL OR new IS NULL, NULL, NOT old.ni_fornecedor <=> new.ni_fornecedor) AS supplier_changed",
+    )
+
+
+def participation_change_bridge(
+    collections: tuple[DataFrame, DataFrame],
+    registries: tuple[DataFrame, DataFrame],
+    run_dates: tuple[date, date],
+    refetched_days: tuple[date, date],
+) -> DataFrame:
+    """The participation after each of ``BRIDGE_STEPS``, which lead from an earlier run to a later one.
+
+    Each pair is that of the earlier and of the later run. A contract's old and new version each hold for a range of
+    steps, so they are summed per supplier and range before they meet the registries.
+    """
+    versions = _compare_collections(*collections, *refetched_days).selectExpr(
+        """stack(2,
+            old, 1, CASE change_type WHEN 'corrected' THEN 3 WHEN 'withdrawn' THEN 4 ELSE 6 END,
+            new, CASE change_type WHEN 'added' THEN 3 WHEN 'corrected' THEN 4 END, 6
+        ) AS (version, first_step, last_step)"""
+    )
+    valid = valid_contracts(versions.where("first_step IS NOT NULL").select("version.*", "first_step", "last_step"))
+    windows = (F.expr(f"datediff(DATE'{day}', dia) BETWEEN 0 AND {WINDOW_DAYS}") for day in run_dates)
+    keys = F.expr("fornecedor_cnpj AS cnpj"), "first_step", "last_step", F.array(*windows).alias("in_window")
+    tallies = tally(valid, *keys)
+    for name, registry in zip(("was_mei", "is_mei"), registries):
+        tallies = tallies.join(registry.groupBy("cnpj").agg(F.lit(True).alias(name)), "cnpj", "left")
+    counted = tallies.selectExpr("*", "explode(sequence(first_step, last_step)) AS position")
+    every_step = valid.sparkSession.range(1, len(BRIDGE_STEPS) + 1).selectExpr("int(id) AS position")
+    steps = counted.where("in_window[int(position > 1)]").unionByName(every_step, allowMissingColumns=True)
+    totals = steps.withColumn("is_mei", F.expr("IF(position = 6, is_mei, was_mei)")).groupBy("position").agg(
+        F.expr("zeroifnull(sum(IF(is_mei, qtd_contratos, NULL))) AS contratos_mei"),
+        F.expr("zeroifnull(sum(qtd_contratos)) AS contratos_total"),
+        F.expr("zeroifnull(sum(IF(is_mei, valor_total, NULL))) AS part"),
+        F.expr("zeroifnull(sum(valor_total)) AS whole"),
+    )
+    return totals.select(
+        "position",
+        F.element_at(F.lit(list(BRIDGE_STEPS)), F.col("position")).alias("step"),
+        "contratos_mei",
+        "contratos_total",
+        F.expr("double(part) AS valor_mei"),
+        F.expr("double(whole) AS valor_total"),
+        safe_share(F.col("part"), F.col("whole")).alias("share_valor"),
+        F.expr("contratos_mei - lag(contratos_mei) OVER (ORDER BY position) AS delta_contratos_mei"),
+        F.expr("double(part - lag(part) OVER (ORDER BY position)) AS delta_valor_mei"),
+    )
+
+
+def _compare_collections(stored: DataFrame, refetched: DataFrame, first: date, last: date) -> DataFrame:
+    """Each contract's latest ``old`` and ``new`` version, and its ``change_type`` or null."""
 
     def side(contracts: DataFrame, name: str) -> DataFrame:
-        version = f"struct(atualizado_em, dia, ni_fornecedor, valor_global) AS {name}"
+        version = f"struct(atualizado_em, dia, ni_fornecedor, fornecedor_cnpj, valor_global) AS {name}"
         return latest_versions(contracts).selectExpr("numero_controle", version)
 
     change = f"""CASE
@@ -23,18 +83,7 @@ def refetch_changes(stored: DataFrame, refetched: DataFrame, first: date, last:
         WHEN new.atualizado_em > old.atualizado_em THEN 'corrected'
         WHEN new.atualizado_em < old.atualizado_em THEN 'stale'
     END AS change_type"""
-    return (
-        side(stored, "old")
-        .join(side(refetched, "new"), "numero_controle", "full")
-        .selectExpr(
-            "numero_controle",
-            change,
-            "old.valor_global AS valor_old",
-            "new.valor_global AS valor_new",
-            "IF(old IS NULL OR new IS NULL, NULL, NOT old.ni_fornecedor <=> new.ni_fornecedor) AS supplier_changed",
-        )
-        .where("change_type IS NOT NULL")
-    )
+    return side(stored, "old").join(side(refetched, "new"), "numero_controle", "full").selectExpr("*", change)
 
 
 def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from tendershare.functions.measures import safe_share
 from tendershare.operators.joins import skew_safe_join
 from tendershare.operators.quantiles import halfway_point
 from tendershare.operators.ranking import top_k_per_group
-from tendershare.operators.totals import contract_measures, tally
+from tendershare.operators.registry import distinct_suppliers, with_cnpj
+from tendershare.operators.totals import as_doubles, contract_measures, tally
 from tendershare.session import materialize
 
 # The tiers of the activity classification, and how many leading digits of a code name each.
@@ -126,3 +127,29 @@ def contract_value_outliers(mei: DataFrame, factor: float = 20, min_contracts: i
             "double(valor_global) / double(activity_median) AS ratio",
         )
     )
+
+
+def local_supply_opportunities(
+    current: DataFrame, registry: DataFrame, establishments: DataFrame, max_value: float
+) -> DataFrame:
+    """Per buying state and activity: the small contracts that others won, and the local MEI that offer the activity.
+
+    A contract's activity is the smallest main activity of its supplier. An idle supplier has no contract at all.
+    """
+    places, market = with_cnpj(establishments).where("cnpj IS NOT NULL"), ["uf", "cnae_codigo"]
+    is_demand = f"NOT is_mei AND valor_global > 0 AND valor_global <= {max_value}"
+    sales = tally(current, F.expr("fornecedor_cnpj AS cnpj"), F.expr(f"IF({is_demand}, orgao_uf, NULL) AS uf"))
+    sales = materialize(sales, "sales")
+    activities = places.groupBy("cnpj").agg(F.min("cnae_code").alias("cnae_codigo"))
+    demand = tally(sales.join(activities, "cnpj").dropna(subset=market), *market)
+
+    codes = "array_prepend(coalesce(split(secondary_cnaes, ','), array()), cnae_code)"
+    offers = places.selectExpr("cnpj", f"posexplode({codes}) AS (place, cnae_codigo)")
+    offers = offers.groupBy("cnpj", "cnae_codigo").agg(F.expr("min(place) = 0 AS is_main"))
+    selling = sales.groupBy("cnpj").agg(F.lit(True).alias("sells"))
+    supply = distinct_suppliers(registry).join(selling, "cnpj", "left").join(offers, "cnpj").groupBy(market).agg(
+        F.expr("count_if(is_main) AS n_mei_main"),
+        F.expr("count_if(NOT is_main) AS n_mei_secondary"),
+        F.expr("count_if(sells IS NULL) AS n_mei_idle"),
+    )
+    return as_doubles(demand.join(supply, market, "left").fillna(0), "valor_total")

@@ -48,11 +48,18 @@ def stage_contracts(warehouse: Warehouse, landed_dir: str, refuse_broken_files:
     A file with a broken line is refused whole and named in ``refused_files``; the others load. Finding such files
     takes a pass of its own. Without ``refuse_broken_files`` that pass is saved and a broken line fails the job.
     """
+    if refuse_broken_files:
+        return warehouse.replace_table(_staged(loadable_lines(warehouse, landed_dir)), "contracts")
+    return warehouse.replace_table(_staged(portal.read_json_lines(warehouse.spark, landed_dir)), "contracts")
+
+
+def loadable_lines(warehouse: Warehouse, landed_dir: str) -> DataFrame:
+    """The lines of the files that have no broken one. The others are logged, and stored as ``refused_files``."""
     lines = portal.read_json_lines(warehouse.spark, landed_dir)
-    if refuse_broken_files and (refusal := _refuse_broken_files(warehouse, lines)):
+    if refusal := _refuse_broken_files(warehouse, lines):
         log.warning("%s", refusal)
-        lines = skew_safe_join(lines, warehouse.read_table("refused_files"), "file_name", "left_anti")
-    return warehouse.replace_table(_staged(lines), "contracts")
+        return skew_safe_join(lines, warehouse.read_table("refused_files"), "file_name", "left_anti")
+    return lines
 
 
 def stage_delivered_lines(warehouse: Warehouse, path: str, days: tuple[date, date]) -> int:

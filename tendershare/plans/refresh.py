@@ -87,7 +87,7 @@ def refresh(
         "report": {"publish report": lambda: publishing.publish_report(warehouse, as_of)},
     }
     inputs = hashlib.sha256(repr((shards, delivered, window, tuple(codes), tuple(kinds))).encode()).hexdigest()
-    run = _Run(warehouse, inputs, as_of=str(as_of), codes=list(codes))
+    run = _Run(warehouse, inputs, as_of=str(as_of), days_back=days_back, codes=list(codes))
     try:
         for phase in phases:
             concurrently(spark, {name: partial(run.step, name, action) for name, action in steps[phase].items()})

@@ -80,3 +80,11 @@ def contracts_in_force(spark: SparkSession, data_dir: str, as_of: date | None =
     """The MEI contracts in force, and their suppliers, on every day of the last six months."""
     data = Inputs(spark, data_dir)
     return timelines.contracts_in_force(data.current_mei, as_of or data.run_date)
+
+
+def local_supply_opportunities(
+    spark: SparkSession, data_dir: str, max_value: float = alerts.REVENUE_CEILING
+) -> DataFrame:
+    """Per state and activity, the small contracts that went to others and the local micro-entrepreneurs on offer."""
+    data = Inputs(spark, data_dir)
+    return markets.local_supply_opportunities(data.current, data.registry, data.read_table("establishments"), max_value)

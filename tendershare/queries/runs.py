@@ -4,15 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendershare.operators.contracts import mei_contracts
+from tendershare.operators.contracts import WINDOW_DAYS, mei_contracts
 from tendershare.operators.kpis import KPI_COLUMNS, combine_totals, kpi_tables, stack_kpis
-from tendershare.plans import publishing
+from tendershare.operators.unions import union_shards
+from tendershare.plans import dated_runs, portal_fields, publishing
 from tendershare.plans.refresh import refresh, refresh_summary
 from tendershare.plans.registry import expand_batch
-from tendershare.queries.inputs import RUN_DATE, Inputs, scratch_warehouse
+from tendershare.queries.inputs import PRIOR_BATCH_DATE, RUN_DATE, Inputs, scratch_warehouse
 from tendershare.session import materialize, scratch_folder
 from tendershare.sources.landing import list_files
 
+# Run date, days back and status codes: of a run on the archived registry batch, and of one on the landed batch.
+STORED_RUNS = ((PRIOR_BATCH_DATE, 90, ("1", "2")), (date(2026, 6, 1), WINDOW_DAYS, ("1",)))
+
 
 def publish_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed JSON Lines and the registry to the five stored KPI tables, returned as one long table."""
@@ -58,3 +62,20 @@ def first_run_from_archives(spark: SparkSession, data_dir: str, as_of: date = RU
         warehouse.read_table("active_mei").selectExpr("count(*) AS mei_ativos"),
         warehouse.read_table("kpi_participation"),
     )
+
+
+def query_stored_runs(spark: SparkSession, data_dir: str, runs: tuple[tuple, tuple] = STORED_RUNS) -> DataFrame:
+    """Keep two refreshes with different settings in one folder, and read each one's daily series from there."""
+    data, out, expanded = Inputs(spark, data_dir), scratch_folder(spark, "runs"), scratch_folder(spark, "landing")
+    expand_batch(scratch_warehouse(spark), data.unpack("registry_archives"), expanded)
+    for landing, (as_of, *settings) in zip((expanded, data.unpack("registry_files")), runs):
+        refresh(spark, landing, data.location("contract_pages"), dated_runs.run_folder(out, as_of), as_of, *settings)
+    return union_shards(dated_runs.run_series(spark, out, as_of) for as_of, *_ in runs)
+
+
+def carry_portal_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, validate and match with every portal field as a typed column, and show how each field is filled."""
+    data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+    landed = data.unpack("contract_lines")
+    portal_fields.carry_portal_fields(warehouse, landed, data.named_registry, data.read_table("cnaes"))
+    return portal_fields.field_figures(warehouse)

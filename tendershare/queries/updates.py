@@ -12,6 +12,7 @@ from tendershare.queries.inputs import PRIOR_BATCH_DATE, REFETCHED_DAYS, RUN_DAT
 from tendershare.session import materialize
 
 BACKFILL_DATES = (date(2025, 11, 1), date(2025, 12, 1), *(date(2026, month, 1) for month in range(1, 6)))
+COMPARED_RUNS = (date(2026, 5, 1), date(2026, 6, 1))
 
 
 def contracts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +69,15 @@ def participation_backfill(spark: SparkSession, data_dir: str, run_dates: Sequen
     data, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
     incremental.backfill_participation(warehouse, data.valid, data.registry, run_dates)
     return warehouse.read_table("participation_history")
+
+
+def participation_change_bridge(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: tuple[date, date] = COMPARED_RUNS,
+    days: tuple[date, date] = REFETCHED_DAYS,
+) -> DataFrame:
+    """Why the MEI share changed between two runs: the window, changed contracts, and the new registry batch."""
+    data = Inputs(spark, data_dir)
+    collections, registries = (data.contracts, data.refetched), (data.prior_registry, data.registry)
+    return changes.participation_change_bridge(collections, registries, run_dates, days)

@@ -29,6 +29,14 @@ def test_from_archives_and_json_lines_to_an_exported_table(spark, tmp_path, caps
     assert main(["--quiet", "query", "competitor_ranking", "--data", warehouse]) == 0
     assert "00000001000107" in capsys.readouterr().out
 
+    series = ["--quiet", "series", "--warehouse", warehouse, "--as-of", "2026-05-10"]
+    assert main(series) == 1
+    assert main(["--quiet", "refresh", *inputs, "--warehouse", warehouse, "--dated", "--days-back", "9"]) == 0
+    assert main([*series, "--out", str(tmp_path / "days"), "--format", "csv"]) == 0
+    days = next((tmp_path / "days").glob("*.csv")).read_text().splitlines()[1:]
+    assert days[0] == "2026-05-10,1,2026-05-01,1,0,0,1,0.0,10.5"
+    assert [day.split(",")[2] for day in days] == [f"2026-05-{number:02d}" for number in range(1, 11)]
+
 
 def test_queries_can_be_listed_and_run(spark, typical_dir, capsys):
     assert main(["--quiet", "list"]) == 0

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tendershare.errors import MissingInputError
 from tendershare.functions.documents import is_json_object, parse_object
 from tendershare.operators.load_audits import contract_field_inventory
+from tendershare.plans import portal_fields
 from tendershare.plans.contracts import land_contracts, stage_contracts
-from tendershare.queries import basics, loading
+from tendershare.queries import basics, loading, runs
 from tendershare.sources import portal
 from tendershare.sources.landing import locate
 from tests.compare import assert_same_rows
-from tests.samples import frame, response, table
+from tests.samples import REGISTRY_SCHEMA, frame, response, table
 
 OBJECTS = ["{}", ' {"a": 1}\r', '{"a": "text"}', '{"a": 1, "a": 2}', '{"b": {"c": [1, {"d": null}]}}', '{\n"a":\n1}']
 NOT_OBJECTS = [
@@ -171,3 +172,38 @@ def test_field_inventory_goes_to_any_depth_and_ignores_junk(spark, monkeypatch):
     monkeypatch.setattr(type(documents), "mapInArrow", None)
     expected = [('.k":1' * depth, "object" if depth < 7 else "boolean", 1, 1) for depth in range(8)]
     assert_same_rows(contract_field_inventory(documents), expected)
+
+
+def test_every_field_becomes_a_typed_column_of_all_three_tables(spark, warehouse, tmp_path):
+    matched = {"tipoPessoa": "PJ", "niFornecedor": 12345678000195, "n": {"x y": 1.5}, "mixed": {"a": 1}, "blank": ""}
+    other = {"n": {"x y": 2, "ok": True}, "mixed": 3, "blank": 4, "list": [], "never": None}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "cut.jsonl").write_text('{"refused": 1}\n{')
+    registry = frame(spark, REGISTRY_SCHEMA, [("12345678000195", None, "SP", None, None)])
+
+    def figures():
+        portal_fields.carry_portal_fields(warehouse, str(tmp_path / "in"), registry, table(spark, "cnaes", []))
+        return portal_fields.field_figures(warehouse)
+
+    assert figures().collect() == []
+    (tmp_path / "in" / "a.jsonl").write_text(f"{json.dumps(matched)}\n{json.dumps(other)}")
+    fields = [
+        ("tipoPessoa", "string", (1, None), (1, None)),
+        ("niFornecedor", "number", (1, 12345678000195.0), (1, 12345678000195.0)),
+        ("n", "object", (2, None), (1, None)),
+        ("n.x y", "number", (2, 3.5), (1, 1.5)),
+        ("n.ok", "boolean", (1, None), (0, None)),
+        ("mixed", "string", (2, None), (1, None)),
+        ("blank", "string", (2, None), (1, None)),
+        ("list", "array", (1, None), (0, None)),
+        ("never", "string", (0, None), (0, None)),
+    ]
+    expected = [("contracts", path, kind, *staged) for path, kind, staged, _ in fields]
+    expected += [(f"{name}_contracts", *field[:2], *field[3]) for name in ("valid", "mei") for field in fields]
+    assert_same_rows(figures(), expected)
+
+
+def test_carried_fields_agree_with_the_staged_columns(spark, typical_dir):
+    staged = loading.stage_contracts(spark, typical_dir).selectExpr("count(valor_global)", "double(sum(valor_global))")
+    figures = runs.carry_portal_fields(spark, typical_dir).where("table_name = 'contracts'")
+    assert_same_rows(figures.where("field_path = 'valorGlobal'").select("n_filled", "number_sum"), staged)

@@ -202,3 +202,14 @@ def test_a_refresh_reports_its_figures_and_queries_agree_with_what_it_stored(spa
     trend = analyses.daily_trend(spark, out)
     assert max(row.dia for row in trend.collect()) == as_of
     assert all("/current_contracts/" in path for path in trend.inputFiles())
+
+
+def test_stored_runs_answer_under_their_own_settings(spark, awkward_dir, tmp_path):
+    tables = expected_tables(plain_csv.packed_files(awkward_dir), awkward_dir, tmp_path)
+    settings = ((date(2026, 4, 12), 90, ("2", "1")), (AS_OF, 184, ("1",)))
+    days = runs.query_stored_runs(spark, awkward_dir, settings).toPandas()
+    first, second = days[days.run_date != AS_OF], days[days.run_date == AS_OF]
+    assert list(first.position) == list(range(1, 92)) and set(first.status_codes) == {"1,2"} and len(second) == 185
+    assert first.mei_ativos.min() > second.mei_ativos.max() == len(tables["active_mei"])
+    for column in ("contratos_mei", "contratos_total", "valor_mei", "valor_total"):
+        assert second[column].sum() == pytest.approx(tables["kpi_participation"][0][column])
