@@ -9,7 +9,7 @@ from tendershare.llm.arrays import owners
 
 # The penalty is the absolute weight, rounded off within this distance of zero so that it has a gradient there.
 _ROUNDING = 0.1
-_TOLERANCE, _REMEMBERED_STEPS = 1e-7, 10
+_TOLERANCE, _REMEMBERED_STEPS = 1e-6, 10
 
 
 def cumulative_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:

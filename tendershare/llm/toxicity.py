@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tendershare.llm import arrays, characters, corpus, ordinal_regression
 
 _FEATURE_BITS, _STEM_LENGTH = 24, 5
+# In a large sample the slightest lean of a common word is significant. A feature also needs this much per text.
+_MIN_DEVIANCE_PER_TEXT = 0.1
 
 
 @dataclass(frozen=True)
@@ -114,5 +116,6 @@ def _telling_features(sample: DataFrame, in_word: np.ndarray, sizes: dict[int, i
         observed, expected = F.count_if(F.col("grade") == grade), F.count("*") * size / sum(sizes.values())
         deviance += F.coalesce(2 * observed * F.log(observed / expected), F.lit(0.0))
     by_feature = corpus.map_texts(sample, postings, "feature int, grade int").groupBy("feature")
-    tested = by_feature.agg(deviance.alias("deviance"))
-    return np.sort(tested.where(F.col("deviance") >= min_deviance).select("feature").toArrow()["feature"].to_numpy())
+    needed = F.greatest(F.lit(min_deviance), _MIN_DEVIANCE_PER_TEXT * F.count("*"))
+    telling = by_feature.agg((deviance >= needed).alias("tells")).where("tells")
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
