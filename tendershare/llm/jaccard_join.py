@@ -9,8 +9,9 @@ Three exact reductions keep the join near linear, and lose no connection:
 
 - Equal sets are joined once.
 - A set drops out as soon as it is known to have more shingles of its own than any partner would allow.
-- Each set first tries the most central set of its lists. Those that are tied to one centre are connected already, and
-  are never paired with each other. So a large group of near copies costs one comparison per member.
+- Where only components are wanted, each set first tries the most central set of its lists. Those that are tied to one
+  centre are connected already, and are never paired with each other. So a large group of near copies costs one
+  comparison per member. ``join_similar`` leaves this step out, and returns every link.
 """
 
 import hashlib
@@ -18,6 +19,7 @@ import math
 from fractions import Fraction
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,53 @@ _PROBE_MARGIN = Fraction(15, 100)
 _LINKS_PER_TASK = 500_000
 
 
+class SimilarSets(NamedTuple):
+    """The whole result of the join. Rows with equal sets form a class, so copies are never expanded into pairs.
+
+    ``members`` has ``doc_id, n_shingles, class_id, class_digest, n_links`` for every row. ``class_id`` is the class's
+    smallest id, and ``class_digest`` names it even where ids are null or repeated. ``n_links`` counts the other rows
+    that are similar to this one, copies included.
+
+    ``links`` has each pair of similar classes once, the smaller id first: ``class_id, class_digest, other_class_id,
+    other_class_digest``, their ``n_shared`` shingles and their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def join_similar(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
+) -> SimilarSets:
+    """Every link that ``find_near_duplicates`` follows. A text without words has no class digest and no links.
+
+    The links among n different near copies can number n squared; to group them, ``find_near_duplicates`` is cheaper.
+    """
+    similarity = _as_fraction(threshold)
+    rows, sets, hopeful = _classes(docs, shingle_words, similarity)
+    pairs = corpus.store(_all_links(hopeful, similarity, boundary), "similar-pairs")
+
+    ends = sets.selectExpr("id", "first", "lower(hex(set_digest)) AS class_digest", "copies")
+    other_ends = ends.toDF("other", "other_first", "other_class_digest", "other_copies")
+    both_ways = pairs.selectExpr("stack(2, id, other, other, id) AS (id, other)", "n_shared", "similarity")
+    reached = skew_safe_join(both_ways, other_ends, "other")
+    links = skew_safe_join(reached, ends, "id").where("first < other_first")
+    links = links.withColumns({"class_id": F.col("first.doc_id"), "other_class_id": F.col("other_first.doc_id")})
+
+    per_set = sets.drop("n").join(reached.groupBy("id").agg(F.sum("other_copies").alias("n_reached")), "id", "left")
+    members = skew_safe_join(rows, per_set, "set_digest", "left").selectExpr(
+        "doc_id",
+        "n AS n_shingles",
+        "IF(n > 0, first.doc_id, doc_id) AS class_id",
+        "IF(n > 0, lower(hex(set_digest)), NULL) AS class_digest",
+        "coalesce(copies - 1, 0) + coalesce(n_reached, 0) AS n_links",
+    )
+    return SimilarSets(
+        members,
+        links.select("class_id", "class_digest", "other_class_id", "other_class_digest", "n_shared", "similarity"),
+    )
+
+
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
 ) -> DataFrame:
@@ -59,21 +108,35 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return corpus.without(docs, members).union(firsts.dropDuplicates(KEY).select("row.*"))
 
 
-def _group(docs: DataFrame, width: int, threshold: float, boundary: int | None) -> DataFrame:
-    """Every row's key, ``row`` number and set size ``n``, with its component's size and ``first`` row."""
+def _as_fraction(threshold: float) -> Fraction:
     similarity = Fraction(threshold).limit_denominator(10_000)
     if not 0.5 < similarity <= 1:
         raise ValueError("threshold must be above 0.5 and at most 1")
+    return similarity
+
+
+def _identity() -> Column:
+    """What tells rows apart, in the order of their ids."""
+    return F.struct(*KEY, "row", "doc_id")
+
+
+def _classes(docs: DataFrame, width: int, similarity: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row with the digest of its set; the distinct sets; and the shingles of those that may have a partner."""
     texts = corpus.texts(docs, *corpus.key_columns())
     schema = f"doc_id long, {KEY_SCHEMA}, n long, set_digest binary, probes array<long>"
     sketched = corpus.map_texts(texts, partial(_sketch, width, 1 - similarity + _PROBE_MARGIN), schema)
     rows = corpus.store(sketched.withColumn("row", F.monotonically_increasing_id()), "shingle-sketches")
-    identity = F.struct(*KEY, "row", "doc_id")
 
     by_set = rows.where("n > 0").groupBy("set_digest", "n")
-    sets = by_set.agg(F.min(identity).alias("first"), F.count("*").alias("copies"))
+    sets = by_set.agg(F.min(_identity()).alias("first"), F.count("*").alias("copies"))
     sets = corpus.store(sets.withColumn("id", F.col("first.row")), "distinct-sets")
-    hopeful = _whole_sets(texts, _possible_partners(rows, sets, similarity), width)
+    return rows.drop("probes"), sets, _whole_sets(texts, _possible_partners(rows, sets, similarity), width)
+
+
+def _group(docs: DataFrame, width: int, threshold: float, boundary: int | None) -> DataFrame:
+    """Every row's key, ``row`` number and set size ``n``, with its component's size and ``first`` row."""
+    similarity = _as_fraction(threshold)
+    rows, sets, hopeful = _classes(docs, width, similarity)
     links = corpus.store(_spanning_links(hopeful, similarity, boundary), "links")
 
     edges = links.selectExpr("string(id)", "string(other)").coalesce(1 + links.count() // _LINKS_PER_TASK)
@@ -82,8 +145,8 @@ def _group(docs: DataFrame, width: int, threshold: float, boundary: int | None)
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     totals = labelled.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("component_size"))
     per_set = skew_safe_join(labelled.select("set_digest", "component"), totals, "component")
-    return skew_safe_join(rows.drop("probes"), per_set, "set_digest", "left").withColumns(
-        {"first": F.coalesce("first", identity), "component_size": F.coalesce("component_size", F.lit(1))}
+    return skew_safe_join(rows, per_set, "set_digest", "left").withColumns(
+        {"first": F.coalesce("first", _identity()), "component_size": F.coalesce("component_size", F.lit(1))}
     )
 
 
@@ -146,15 +209,23 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return corpus.store(corpus.map_texts(fetched, shingle, "id long, n long, shingles array<long>"), "shingle-sets")
 
 
+def _all_links(sets: DataFrame, similarity: Fraction, boundary: int | None) -> DataFrame:
+    """Every similar pair once. Each set is its own centre, so no pair is skipped."""
+    prefixes = corpus.store(_prefixes(sets, similarity), "prefixes")
+    boundary = choose_boundary(prefixes) if boundary is None else boundary
+    entries = _list_entries(prefixes.withColumn("centre", F.col("id")), boundary, similarity)
+    return _verified(_pairs_across_centres(entries.drop("n_own"), similarity), sets, similarity)
+
+
 def _spanning_links(sets: DataFrame, similarity: Fraction, boundary: int | None) -> DataFrame:
     """Verified pairs ``id, other`` that connect whatever all similar pairs connect."""
     prefixes = corpus.store(_prefixes(sets, similarity), "prefixes")
     boundary = choose_boundary(prefixes) if boundary is None else boundary
     candidates = _pairs_with_centres(_list_entries(prefixes, boundary, similarity), similarity)
-    to_centres = corpus.store(_verified(candidates, sets, similarity), "centres")
+    to_centres = corpus.store(_verified(candidates, sets, similarity).select("id", "other"), "centres")
     centred = prefixes.join(to_centres, "id", "left").withColumn("centre", F.coalesce("other", "id")).drop("other")
     candidates = _pairs_across_centres(_list_entries(centred, boundary, similarity).drop("n_own"), similarity)
-    return to_centres.union(_verified(candidates, sets, similarity))
+    return to_centres.union(_verified(candidates, sets, similarity).select("id", "other"))
 
 
 def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -236,6 +307,8 @@ def _pairs_across_centres(entries: DataFrame, similarity: Fraction) -> DataFrame
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """``id, other, n_shared, similarity`` of the pairs whose whole sets are similar."""
     both = skew_safe_join(skew_safe_join(pairs, sets, "id"), sets.toDF("other", "other_n", "other_shingles"), "other")
     overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    return both.where(_suffices(overlap, similarity)).select("id", "other")
+    similar = both.withColumn("n_shared", overlap).where(_suffices(F.col("n_shared"), similarity))
+    return similar.selectExpr("id", "other", "n_shared", "n_shared / (n + other_n - n_shared) AS similarity")

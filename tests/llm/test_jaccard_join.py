@@ -1,13 +1,14 @@
 """The Jaccard join against all pairs, on made-up families of texts around the threshold."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from tendershare.llm import jaccard_join
-from tendershare.llm.jaccard_join import choose_boundary, drop_near_duplicates, find_near_duplicates
+from tendershare.llm.jaccard_join import choose_boundary, drop_near_duplicates, find_near_duplicates, join_similar
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, prose, survivors
 
 
@@ -50,6 +51,37 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, boundary):
     assert bag(find_near_duplicates(documents(spark, rows), width, float(threshold), boundary)) == bag(expected)
 
 
+@pytest.mark.parametrize(("width", "threshold", "boundary"), [(3, "0.9", None), (2, "0.6", 25)])
+def test_the_join_has_every_link_of_all_pairs(spark, width, threshold, boundary):
+    rows, limit = families(), Fraction(threshold)
+    sets = [frozenset(shingles) for shingles in brute_force(rows, width, limit)[0]]
+    copies = Counter(filter(None, sets))
+    class_ids = {
+        shingles: min({row[0] for row, each in zip(rows, sets) if each == shingles} - {None}, default=None)
+        for shingles in copies
+    }
+    n_links, links = {shingles: n - 1 for shingles, n in copies.items()}, []
+    for a, b in combinations(copies, 2):
+        if (shared := len(a & b)) >= limit * (union := len(a) + len(b) - shared):
+            links.append((*sorted([class_ids[a], class_ids[b]]), shared, shared / union))
+            n_links[a] += copies[b]
+            n_links[b] += copies[a]
+
+    joined = join_similar(documents(spark, rows), width, float(threshold), boundary)
+    members, found = joined.members.collect(), joined.links.collect()
+    assert len(links) > 100
+    assert bag((link.class_id, link.other_class_id, link.n_shared, link.similarity) for link in found) == bag(links)
+    assert bag((row.doc_id, row.n_shingles, row.class_id, row.n_links) for row in members) == bag(
+        (doc_id, len(each), class_ids.get(each, doc_id), n_links.get(each, 0)) for (doc_id, _), each in zip(rows, sets)
+    )
+    classes = {(row.class_id, row.class_digest) for row in members if row.class_digest}
+    assert len(classes) == len(copies) and classes >= {end for link in found for end in (link[:2], link[2:4])}
+
+
+def test_an_empty_table_joins_to_nothing(spark):
+    assert all(table.isEmpty() for table in join_similar(documents(spark, [])))
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     rows = families()
     firsts = {min(component) for component in brute_force(rows, 5, Fraction("0.8"))[1]}
