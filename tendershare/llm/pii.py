@@ -1,8 +1,11 @@
 """Finds personal data with a semi-Markov conditional random field, on top of fixed patterns.
 
 The field scores whole candidate segments: their shape, digits, checksum, ends and neighbours. Dynamic programming then
-chooses all boundaries and kinds together. Each kind has a digit, an at sign or a form of address in or before it, so
-whole texts are searched for those, and the field reads the stretch around each. Nothing is shuffled.
+chooses all boundaries and kinds of a whole text together. Nothing is shuffled.
+
+A cue is a digit, an at sign or a form of address. If every example of a kind has one in or just before it, the field
+allows that kind only there. Where this holds for all kinds, tokens far from any cue can only be ordinary text, and the
+dynamic program steps over them with the same result. Otherwise it visits every token.
 """
 
 import re
@@ -22,36 +25,47 @@ from tendershare.llm.pii_patterns import KINDS, digits_of, find_patterns, luhn_s
 
 MAX_ENTITY_TOKENS = 16
 
-_TOKEN = re.compile(r"\w+|\S")
+_TOKEN = re.compile(r"[\[(]at[\])]|\w+|\S")
 _CUE = re.compile(r"[0-9@]|[\[(]at[\])]|\b(?:Mrs?|Ms|Dr|Prof|Sra?|Herr|Frau|Mme|Dear|[Nn]ame)\b", re.ASCII)
-_CONTEXT_CHARACTERS = 60
+# Features see this many tokens on either side of a segment, and a cue may stand as far before its entity.
+_NEIGHBOURS = 2
 _FEATURE_BITS = 17
 _EPOCHS, _EXAMPLES_PER_STEP, _LEARNING_RATE = 2, 100, 0.5
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """A weight for each hashed feature and label, and one for each pair of labels. Label 0 is ordinary text."""
+    """A weight for each hashed feature and label, one for each pair of labels, and which labels need a cue.
+
+    Label 0 is ordinary text.
+    """
 
     labels: list[str | None]
     weights: np.ndarray
     transitions: np.ndarray
+    needs_cue: np.ndarray
 
-    def scores(self, features: Iterator[np.ndarray]) -> np.ndarray:
+    def scores(self, features: Iterator[np.ndarray], cued: np.ndarray) -> np.ndarray:
         """Each segment's score under each label. Ordinary text goes token by token."""
         scores = sum(self.weights.take(each, axis=0) for each in features)
         scores[:, 1:, 0] = semi_markov.IMPOSSIBLE
+        scores[~cued[:, :, None] & self.needs_cue] = semi_markov.IMPOSSIBLE
         return scores
 
     def entities(self, texts: Sequence[str]) -> Iterator[tuple[int, str, int, int]]:
         """The number of the text, and the kind, start and end of each entity."""
         tokens = _Tokens(texts)
-        segments = semi_markov.best_segments(
-            lambda lasts: self.scores(tokens.features(lasts)), self.transitions, tokens.offsets, MAX_ENTITY_TOKENS
-        )
-        for first, last, label in segments:
+
+        def score(lasts: np.ndarray) -> np.ndarray:
+            return self.scores(tokens.features(lasts), tokens.cued(lasts))
+
+        for first, last, label in semi_markov.best_segments(score, self.transitions, tokens.offsets, MAX_ENTITY_TOKENS):
             yield tokens.text[first], self.labels[label], tokens.starts[first], tokens.ends[last]
 
+    def stays_near_cues(self) -> bool:
+        """Whether no kind can occur without a cue."""
+        return bool(self.needs_cue[1:].all())
+
 
 def fit_pii(examples: DataFrame, sample_rows: int = 4000) -> PiiModel:
     """Maximise the conditional likelihood, with AdaGrad, of at most ``sample_rows`` short annotated texts.
@@ -62,13 +76,19 @@ def fit_pii(examples: DataFrame, sample_rows: int = 4000) -> PiiModel:
     usable = examples.select("text", "spans").where("text IS NOT NULL")
     sample = corpus.bounded_sample(usable, sample_rows, "text").collect()
     labels = [None, *KINDS, *sorted({span.kind for row in sample for span in row.spans or ()}.difference(KINDS))]
-    model = PiiModel(labels, np.zeros((1 << _FEATURE_BITS, len(labels)), np.float32), np.zeros((len(labels),) * 2))
-    squares = np.full(model.weights.shape, 0.1, np.float32), np.full(model.transitions.shape, 0.1)
     firsts = range(0, len(sample), _EXAMPLES_PER_STEP)
     steps = [_annotated(sample[first : first + _EXAMPLES_PER_STEP], labels) for first in firsts]
+    needs_cue = np.arange(len(labels)) > 0
+    for tokens, (last, extent, label), _ in steps:
+        needs_cue[label[~tokens.cued(last)[np.arange(last.size), extent]]] = False
+    weights = np.zeros((1 << _FEATURE_BITS, len(labels)), np.float32)
+    model = PiiModel(labels, weights, np.zeros((len(labels),) * 2), needs_cue)
+    squares = np.full(model.weights.shape, 0.1, np.float32), np.full(model.transitions.shape, 0.1)
     for tokens, true_segments, true_moves in steps * _EPOCHS:
-        features = list(tokens.features(np.arange(tokens.offsets[-1])))
-        segments, moves = semi_markov.expected_counts(model.scores(features), model.transitions, tokens.offsets)
+        lasts = np.arange(tokens.offsets[-1])
+        features = list(tokens.features(lasts))
+        scores = model.scores(features, tokens.cued(lasts))
+        segments, moves = semi_markov.expected_counts(scores, model.transitions, tokens.offsets)
         segments[true_segments] -= 1
         last, extent, label = np.nonzero(abs(segments) > 1e-4)
         cells = np.concatenate([np.broadcast_to(each, segments.shape[:2])[last, extent] for each in features])
@@ -88,8 +108,9 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """
 
     def find(batch: pa.RecordBatch) -> dict:
-        cued = np.flatnonzero(pc.match_substring_regex(batch["text"], _CUE.pattern).to_numpy(zero_copy_only=False))
-        found = dict(zip(cued.tolist(), _spans(corpus.strings(batch.take(cued)), model)))
+        has_cue = pc.match_substring_regex(batch["text"], _CUE.pattern).to_numpy(zero_copy_only=False)
+        rows = np.flatnonzero(has_cue) if model.stays_near_cues() else np.arange(batch.num_rows)
+        found = dict(zip(rows.tolist(), _spans(corpus.strings(batch.take(rows)), model)))
         return {"spans": [found.get(row, []) for row in range(batch.num_rows)]}
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -97,7 +118,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def _spans(texts: Sequence[str], model: PiiModel) -> Iterator[list[tuple]]:
-    stretches = [(number, *stretch) for number, text in enumerate(texts) for stretch in _stretches(text)]
+    stretches = [(number, *stretch) for number, text in enumerate(texts) for stretch in _stretches(text, model)]
     learned = [[] for _ in texts]
     for stretch, kind, start, end in model.entities([texts[number][start:end] for number, start, end in stretches]):
         number, shift, _ = stretches[stretch]
@@ -111,16 +132,20 @@ def _spans(texts: Sequence[str], model: PiiModel) -> Iterator[list[tuple]]:
         yield sorted(spans, key=lambda span: (span[1], model.labels.index(span[0]), span[2]))
 
 
-def _stretches(text: str) -> list[list[int]]:
-    """The ranges around the cues, merged where they touch."""
-    stretches = []
-    for cue in _CUE.finditer(text):
-        start, end = max(cue.start() - _CONTEXT_CHARACTERS, 0), cue.end() + _CONTEXT_CHARACTERS
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = end
-        else:
-            stretches.append([start, end])
-    return stretches
+def _stretches(text: str, model: PiiModel) -> list[tuple[int, int]]:
+    """Ranges that hold every possible entity and all that its features see. Their best segmentations are the text's.
+
+    The reach of a cue is counted in runs without white space, each of which has at least one token.
+    """
+    if not model.stays_near_cues():
+        return [(0, len(text))]
+    is_space = np.strings.isspace(np.frombuffer(text.encode("utf-32-le"), "<U1"))
+    runs = np.append(np.flatnonzero(~is_space & np.append(True, is_space[:-1])), len(text))
+    cues = np.unique(runs.searchsorted(np.fromiter((cue.start() for cue in _CUE.finditer(text)), int), "right") - 1)
+    starts = runs.take(cues - (MAX_ENTITY_TOKENS - 1) - _NEIGHBOURS, mode="clip")
+    ends = runs.take(cues + MAX_ENTITY_TOKENS + 2 * _NEIGHBOURS, mode="clip")
+    touching = np.flatnonzero(starts[1:] <= ends[:-1])
+    return list(zip(np.delete(starts, touching + 1), np.delete(ends, touching)))
 
 
 class _Tokens:
@@ -135,7 +160,8 @@ class _Tokens:
         self.offsets = self.text.searchsorted(np.arange(len(texts) + 1))
         traits = np.array([_traits(token) for token in described], np.int64).reshape(-1, 7)[types]
         self._word, self._shape, self._outline, n_digits, plain, even_luhn, odd_luhn = traits.T
-        self._cue = np.array([token.isalpha() and bool(_CUE.match(token)) for token in described], bool)[types]
+        self._title = np.array([token.isalpha() and bool(_CUE.match(token)) for token in described], bool)[types]
+        self._cues = arrays.offsets_of(np.array([bool(_CUE.search(token)) for token in described], int)[types])
         self._spaced = np.append(self.starts != np.roll(self.ends, 1), True)
         self._spaced[self.offsets] = True
         self._spaces = self._spaced.cumsum()
@@ -144,6 +170,12 @@ class _Tokens:
         sums = (np.where(self._digits[1:] % 2 == parity, even_luhn, odd_luhn) for parity in (0, 1))
         self._luhn = np.stack([arrays.offsets_of(each) for each in sums])
 
+    def cued(self, lasts: np.ndarray) -> np.ndarray:
+        """Whether each segment that ends with one of these tokens has a cue in it or just before it."""
+        last = lasts[:, None]
+        since = np.maximum(last - np.arange(MAX_ENTITY_TOKENS) - _NEIGHBOURS, self.offsets[self.text[last]])
+        return self._cues[last + 1] > self._cues[since]
+
     def features(self, lasts: np.ndarray) -> Iterator[np.ndarray]:
         """Each feature's hash for every segment that ends with one of these tokens, as a matrix of token and extent."""
         last = lasts[:, None]
@@ -174,7 +206,7 @@ class _Tokens:
             (self._shape[first], self._spaced[first]),
             (self._shape[last], self._spaced[last + 1]),
             (before,),
-            (self._outline[first], neighbour(self._cue, first - 1) | neighbour(self._cue, first - 2)),
+            (self._outline[first], neighbour(self._title, first - 1) | neighbour(self._title, first - 2)),
             (before, neighbour(self._word, first - 2)),
             (neighbour(self._outline, first - 1), self._spaced[first], self._outline[first]),
             (self._outline[last], self._spaced[last + 1], after, neighbour(self._spaced, last + 2)),
@@ -193,7 +225,7 @@ def _traits(token: str) -> tuple[int, ...]:
         shape = outline = "a" if token.islower() else "Aa" if token.istitle() else "A"
     elif token == digits:
         shape, outline = f"9x{min(len(token), 20)}", "9"
-    elif len(token) > 1:
+    elif len(token) > 1 and token[0] not in "[(":
         outline = f"{'A' if token.isupper() else 'a'}{min(len(token) - len(digits), 3)}"
         shape = f"{outline}x{len(token).bit_length()}"
     else:

@@ -1,5 +1,6 @@
 """The patterns, the dynamic programs and the learned model. All personal data here is made up for the test."""
 
+import random
 import re
 from itertools import product
 
@@ -92,6 +93,41 @@ def test_the_model_adds_what_the_patterns_miss(spark, model):
     assert len(found) == len(rows) and sorted(spans) == sorted(sentences.values())
 
 
+def test_stepping_over_plain_text_equals_visiting_every_token(spark, typical_dir, model):
+    chance = random.Random(4)
+    pieces = [row.text for row in make_examples(read_table(spark, typical_dir, "documents"), n_examples=600).collect()]
+    fillers = ["plain", "Plain", "x" * 70, "\xa0", "a-b.c", "字"]
+    pieces += ["Dear " + "Abc" + "d" * 70 + " Efg", "k" * 70 + " [at] example [dot] com"] * 10
+    texts = [
+        " ".join(" ".join([*chance.choices(fillers, k=chance.randrange(70)), chance.choice(pieces)]) for _ in range(6))
+        for _ in range(150)
+    ]
+    expected = {
+        (number, kind, start, end)
+        for number, kind, start, end in model.entities(texts)
+        if not any(first <= start and end <= after for _, first, after in find_patterns(texts[number]))
+    }
+    found = pii.find_personal_data(documents(spark, enumerate(texts)), model).collect()
+    assert model.stays_near_cues() and len(expected) > 300
+    assert {(row.doc_id, *span[:3]) for row in found for span in row.spans if not span.by_pattern} == expected
+
+
+def test_a_kind_without_a_cue_is_found_anywhere(spark):
+    chance = random.Random(6)
+
+    def example(n_words: int) -> tuple[str, list[tuple]]:
+        words = chance.choices("the letter came late and Nobody read it".split(), k=n_words)
+        name = " ".join("".join(chance.choices("aeilmnor", k=6)).title() for _ in range(2))
+        before = " ".join([*words, "signed by "])
+        return f"{before}{name} today", [("name", len(before), len(before) + len(name))]
+
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    learned = pii.fit_pii(spark.createDataFrame([example(chance.randrange(9)) for _ in range(400)], schema))
+    text, spans = example(2000)
+    found = pii.find_personal_data(documents(spark, [(1, text), (2, None), (3, " ")]), learned).collect()
+    assert {row.doc_id: [span[:3] for span in row.spans] for row in found} == {1: spans, 2: [], 3: []}
+
+
 def test_held_out_spans_are_found_with_their_exact_bounds(spark, data_root, model):
     examples = make_examples(read_table(spark, str(data_root / "sf0.001"), "documents"), n_examples=5000).tail(1000)
     expected = {(number, *span) for number, row in enumerate(examples) for span in row.spans}
