@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tendershare.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tendershare.llm.simhash import HammingIndex, RollingSimHash
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, survivors
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, prose, survivors
 from tests.samples import frame
 
 ITEMS = "item_id long, text string"
@@ -54,6 +55,29 @@ def test_copied_items_are_found_wherever_and_however_they_are_written(spark, mat
     assert survivors(drop_contaminated(docs, benchmark, matching), docs) == bag(clean)
 
 
+def test_edited_items_are_found_as_by_comparing_every_window(spark):
+    chance = random.Random(11)
+    items = [prose(chance, chance.randrange(15, 120)) for _ in range(100)]
+    texts = [
+        [*prose(chance, 10), *edited(chance, items[n % 100], chance.randint(1, 3)), *prose(chance, 10)]
+        for n in range(1500)
+    ]
+
+    def best_similarity(item: list[str], text: list[str]) -> float:
+        ours, shingles = (list(zip(*(words[at:] for at in range(5)))) for words in (item, text))
+        shared = max((Counter(ours) & Counter(shingles[at : at + len(ours)])).total() for at in range(25))
+        return shared / (2 * len(ours) - shared)
+
+    similarities = {(n, n % 100): best_similarity(items[n % 100], text) for n, text in enumerate(texts)}
+    expected = {pair for pair, similarity in similarities.items() if similarity >= 0.8}
+    borderline = {pair for pair in expected if similarities[pair] < 0.85}
+    docs, benchmark = (list(enumerate(map(" ".join, each))) for each in (texts, items))
+    rows = find_contamination(documents(spark, docs), frame(spark, ITEMS, benchmark)).collect()
+    found = {(row.doc_id, match.item_id) for row in rows for match in row.matches}
+    assert found <= expected and len(borderline) > 200
+    assert len(found) >= 0.97 * len(expected) and len(found & borderline) >= 0.9 * len(borderline)
+
+
 def test_partial_copies_are_weighed_and_a_shared_template_counts_for_less(spark):
     chance = random.Random(10)
     template = prose(chance, 14)
