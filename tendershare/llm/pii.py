@@ -3,7 +3,7 @@
 The field scores whole candidate segments: their shape, digits, checksum, ends and neighbours. Dynamic programming then
 chooses all boundaries and kinds of a whole text together. Nothing is shuffled.
 
-A cue is a digit, an at sign or a form of address. If every example of a kind has one in or just before it, the field
+A cue is a digit, an at sign or a form of address. If every example of a kind has one in or just before it, decoding
 allows that kind only there. Where this holds for all kinds, tokens far from any cue can only be ordinary text, and the
 dynamic program steps over them with the same result. Otherwise it visits every token.
 """
@@ -45,11 +45,10 @@ class PiiModel:
     transitions: np.ndarray
     needs_cue: np.ndarray
 
-    def scores(self, features: Iterator[np.ndarray], cued: np.ndarray) -> np.ndarray:
+    def scores(self, features: Iterator[np.ndarray]) -> np.ndarray:
         """Each segment's score under each label. Ordinary text goes token by token."""
         scores = sum(self.weights.take(each, axis=0) for each in features)
         scores[:, 1:, 0] = semi_markov.IMPOSSIBLE
-        scores[~cued[:, :, None] & self.needs_cue] = semi_markov.IMPOSSIBLE
         return scores
 
     def entities(self, texts: Sequence[str]) -> Iterator[tuple[int, str, int, int]]:
@@ -57,7 +56,8 @@ class PiiModel:
         tokens = _Tokens(texts)
 
         def score(lasts: np.ndarray) -> np.ndarray:
-            return self.scores(tokens.features(lasts), tokens.cued(lasts))
+            barred = ~tokens.cued(lasts)[:, :, None] & self.needs_cue
+            return np.where(barred, semi_markov.IMPOSSIBLE, self.scores(tokens.features(lasts)))
 
         for first, last, label in semi_markov.best_segments(score, self.transitions, tokens.offsets, MAX_ENTITY_TOKENS):
             yield tokens.text[first], self.labels[label], tokens.starts[first], tokens.ends[last]
@@ -85,10 +85,8 @@ def fit_pii(examples: DataFrame, sample_rows: int = 4000) -> PiiModel:
     model = PiiModel(labels, weights, np.zeros((len(labels),) * 2), needs_cue)
     squares = np.full(model.weights.shape, 0.1, np.float32), np.full(model.transitions.shape, 0.1)
     for tokens, true_segments, true_moves in steps * _EPOCHS:
-        lasts = np.arange(tokens.offsets[-1])
-        features = list(tokens.features(lasts))
-        scores = model.scores(features, tokens.cued(lasts))
-        segments, moves = semi_markov.expected_counts(scores, model.transitions, tokens.offsets)
+        features = list(tokens.features(np.arange(tokens.offsets[-1])))
+        segments, moves = semi_markov.expected_counts(model.scores(features), model.transitions, tokens.offsets)
         segments[true_segments] -= 1
         last, extent, label = np.nonzero(abs(segments) > 1e-4)
         cells = np.concatenate([np.broadcast_to(each, segments.shape[:2])[last, extent] for each in features])

@@ -44,7 +44,8 @@ _FORMATS = {
         "#|##|###|19##|20##|#.#|#.#.|#.|#.##.#|$##.##|#,###|#,###,###|##%|1#:3#|0#:2#:4#|20##-0#-1#|1#/0#/20##|#######"
         '|1# March 20##|19##-20##|978-#-###-#####-#|"^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^"|^^^^^^^^|* *|* #|## * ~|@~|~#'
         "|4###############|################|5### #### #### ####|#.#.####.###"
-        "|* * *|* * *, ~ #|!!! * *|!!! * * *|* * * * * * *|!! !!-!! #.#|!!!-###|&&&&&&&&|!!!!&&&&&&&&&&&&&&&&",
+        "|* * *|* * *, ~ #|!!! * *|!!! * * *|* * * * * * *|!! !!-!! #.#|!!!-###|&&&&&&&&|!!!!&&&&&&&&&&&&&&&&"
+        "|#. * * * * * * * * * * * * * * * * * *",
     ),
 }
 # Look-alikes that come in rows, as in tables and logs.

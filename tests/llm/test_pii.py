@@ -88,6 +88,7 @@ def test_the_model_adds_what_the_patterns_miss(spark, model):
     rows = [(number, sentence.format(value)) for number, (sentence, (_, value, _)) in enumerate(sentences.items())]
     rows += [(100, "Version 2.0 came out in 2019, costs $19.99 and is 30% faster; see page 12."), *ODD_ROWS]
     rows += [(101, "See the ACME Annual Trade Report, part 3, under the code X7KQ2MPL9ZRT4WNB8C.")]
+    rows += [(102, "Section 3.\n" + "A Long Heading With Every Word In Title Case " * 3), (103, "4.0. " + "Here " * 40)]
     found = pii.find_personal_data(documents(spark, rows), model).collect()
     spans = [(s.kind, dict(rows)[row.doc_id][s.start : s.end], s.by_pattern) for row in found for s in row.spans]
     assert len(found) == len(rows) and sorted(spans) == sorted(sentences.values())
