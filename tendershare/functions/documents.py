@@ -6,6 +6,7 @@ second one arrives as it was written. That item and the array carry a random nam
 """
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,10 +62,29 @@ def json_shape(text: Column) -> Column:
     return F.regexp_replace(emptied, _NEXT_NUMBER, r"$1\0")
 
 
-def add_fields(document: Column, fields: Column) -> Column:
-    """A compact JSON object extended by the fields of the struct ``fields``, null ones included."""
-    opening = F.when(document == "{}", "{").otherwise(F.concat(F.left(document, F.length(document) - 1), F.lit(",")))
-    return F.concat(opening, F.substr(F.to_json(fields, {"ignoreNullFields": "false"}), F.lit(2)))
+def set_fields(document: Column, fields: Mapping[str, Column]) -> Column:
+    """A compact JSON object that ends with these fields, null ones included, in place of its own of the same names.
+
+    All else stays as it was written, nested fields of those names too.
+    """
+    key, content = f'"(?:{"|".join(fields)})":', F.substr(document, F.lit(2), F.length(document) - 2)
+    others = F.array_join(F.filter(_members(content), lambda member: ~member.rlike(f"^{key}")), ",")
+    kept = F.when(document.rlike(key), others).otherwise(content)
+    added = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
+    opening = once(kept, lambda text: F.when(text == "", "{").otherwise(F.concat(F.lit("{"), text, F.lit(","))))
+    return F.concat(opening, F.substr(added, F.lit(2)))
+
+
+def _members(content: Column) -> Column:
+    """The inside of a compact JSON object, split at the commas that are in no string, array or inner object."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        text = F.concat(state.text, F.when((depth == 0) & (token == ","), "\n").otherwise(token))
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    tokens = F.regexp_extract_all(content, F.lit(rf'"{_STRING_CONTENT}"|[^"{{}}\[\],]++|.'), 0)
+    return F.split(F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step).text, "\n")
 
 
 def _parse_framed(text: Column, schema: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tendershare.errors import MissingInputError, TenderShareError
 from tendershare.functions.dates import publication_day
-from tendershare.functions.documents import add_fields, is_json_object, objects_under, parse_object
+from tendershare.functions.documents import is_json_object, objects_under, parse_object, set_fields
 from tendershare.functions.evaluation import pinned
 from tendershare.functions.identifiers import supplier_cnpj
 from tendershare.session import spread
@@ -95,18 +95,18 @@ def contract_schema(names: Iterable[str]) -> str:
 def as_landed_lines(contracts: DataFrame, days: tuple[date, date] | None = None) -> DataFrame:
     """Each contract of ``read_contract_pages`` as a line of JSON, with its cleaned supplier id and its origin.
 
-    ``days`` keeps only the contracts published in that range.
+    ``days`` keeps only the contracts published in that range. What an earlier landing has added is replaced.
     """
     schema = contract_schema(["tipoPessoa", "niFornecedor", "dataPublicacaoPncp"])
     fields = contracts.withColumn("contract", pinned(F.from_json("document", schema))).selectExpr("*", "contract.*")
     if days:
         fields = fields.where(publication_day(F.col("dataPublicacaoPncp")).between(*days))
-    added = F.struct(
-        supplier_cnpj(F.col("tipoPessoa"), F.col("niFornecedor")).alias("_fornecedor_cnpj"),
-        F.expr("response_id AS _response_id"),
-        F.expr("position AS _position"),
-    )
-    return fields.select(add_fields(F.col("document"), added).alias("document"))
+    added = {
+        "_fornecedor_cnpj": supplier_cnpj(F.col("tipoPessoa"), F.col("niFornecedor")),
+        "_response_id": F.col("response_id"),
+        "_position": F.col("position"),
+    }
+    return fields.select(set_fields(F.col("document"), added).alias("document"))
 
 
 def write_contracts_jsonl(records: DataFrame, warehouse: Warehouse, name: str = "landed_contracts") -> int:

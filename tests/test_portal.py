@@ -55,6 +55,18 @@ def test_landing_keeps_every_field(spark, warehouse):
     ]
 
 
+def test_landing_again_replaces_the_fields_that_it_adds(spark, warehouse):
+    own = {"a": [{"_position": 9}, "],"], "b": '\\",\n\u2028"_position":{', "c": {"_fornecedor_cnpj": None}, "d": 1.5}
+    items = [{"_position": [1, {"x": 2}], **own, "_fornecedor_cnpj": "stale"}, {"_response_id": 8}]
+    land_contracts(warehouse, table(spark, "contract_pages", [response(1, items)]))
+    expected = [
+        json.dumps({**kept, "_fornecedor_cnpj": None, "_response_id": 1, "_position": position})
+        for position, kept in enumerate([own, {}], 1)
+    ]
+    as_pairs = json.JSONDecoder(object_pairs_hook=tuple).decode
+    assert list(map(as_pairs, landed_text(warehouse).rstrip("\n").split("\n"))) == list(map(as_pairs, expected))
+
+
 @pytest.mark.parametrize(
     ("written", "value"),
     [("1234567890123456.12345", "1234567890123456.1235"), ("0.00005", "0.0001"), ("-2.5e3", "-2500"), ('"n/a"', None)],
