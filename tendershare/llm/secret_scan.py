@@ -17,6 +17,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,10 @@ _BASE64 = (
 _TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "=\r\n")
 # The first bytes of gzip, zlib, bzip2 and xz streams.
 _COMPRESSED = re.compile(r"(?P<deflate>\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)")
+# The same streams in percent-encoding.
+_COMPRESSED_IN_URL = re.compile(
+    r"(?:%1[Ff]%8[Bb]%08|x%(?:01|5[Ee]|9[Cc]|[Dd][Aa])|BZh[1-9]1AY%26SY|%[Ff][Dd]7zXZ%00)[\w%.~/+!*'()-]+", re.A
+)
 _DECOMPRESSORS = {
     "deflate": partial(zlib.decompressobj, zlib.MAX_WBITS | 32),
     "bzip2": bz2.BZ2Decompressor,
@@ -57,6 +62,8 @@ _DECOMPRESSORS = {
 _LEGIBLE = re.compile(rb"(?:[\x20-\x7e]|[\xe2\xef][\x80-\xbf]{2}){16}")
 # What keeps a task's memory in proportion to its longest text.
 _ROOM_OF_ANY_TEXT, _COPIES_OF_A_LONG_TEXT = 64 << 20, 32
+# A stream that inflates by more than this factor may be a bomb.
+_ORDINARY_INFLATION = 50
 
 
 class Layer(NamedTuple):
@@ -77,7 +84,8 @@ def scan_secrets(docs: DataFrame, max_expansion: int = 2000) -> DataFrame:
 
     There is no limit on depth. To survive a decompression bomb, a text's layers may together be ``max_expansion``
     times its length, which is more than one level of deflate can reach, up to 64 MB plus 32 times its length. Beyond
-    that the row is returned with what was found so far and ``complete`` false.
+    that the row is returned with what was found so far and ``complete`` false. Streams that inflate unusually far are
+    opened after all other layers, so that a bomb does not hide the secrets beside it.
     """
 
     def scan(batch: pa.RecordBatch) -> dict:
@@ -91,10 +99,10 @@ def scan_secrets(docs: DataFrame, max_expansion: int = 2000) -> DataFrame:
 def find_secrets(text: str, max_expansion: int) -> tuple[list[tuple], bool]:
     """One text's secrets, and whether every layer was unwrapped."""
     edges = np.arange(len(text) + 1, dtype=np.int32)
-    worklist, seen, found = deque([Layer(text, edges[:-1], edges[1:], ())]), set(), {}
+    worklist, postponed, seen, found = deque([Layer(text, edges[:-1], edges[1:], ())]), deque(), set(), {}
     room = min(max_expansion * len(text), _ROOM_OF_ANY_TEXT + _COPIES_OF_A_LONG_TEXT * len(text))
-    while worklist:
-        layer = worklist.popleft()
+    while worklist or postponed:
+        layer = (worklist or postponed).popleft()
         for kind, start, end in _matches(layer.text):
             found.setdefault((int(layer.starts[start]), KINDS.index(kind), int(layer.ends[end - 1])), layer.encodings)
         for inner in _unwrap(layer, lambda: room):
@@ -102,7 +110,7 @@ def find_secrets(text: str, max_expansion: int) -> tuple[list[tuple], bool]:
             identity = hashlib.sha256(inner.text.encode(errors="replace")).digest(), inner.starts[0], inner.ends[-1]
             if identity not in seen:
                 seen.add(identity)
-                worklist.append(inner)
+                (postponed if _may_be_bomb(inner) else worklist).append(inner)
                 room -= len(inner.text)
     return [(KINDS[kind], start, end, found[start, kind, end]) for start, kind, end in sorted(found)], room >= 0
 
@@ -118,6 +126,7 @@ def _unwrap(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
     decodings = (
         _unescape(layer, "url", _URL_ESCAPE, _url_character),
         _unescape(layer, "unicode", _UNICODE_ESCAPE, _unicode_character),
+        _streams_in_urls(layer),
         _from_base64(layer),
         _decompress(layer, room),
     )
@@ -152,6 +161,21 @@ def _unescape(layer: Layer, encoding: str, pattern: re.Pattern, character: Calla
     yield Layer("".join(parts) + layer.text[done:], layer.starts[stays], ends[stays], (*layer.encodings, encoding))
 
 
+def _streams_in_urls(layer: Layer) -> Iterator[Layer]:
+    """Percent-encoded compressed streams as bytes, which decoding them as characters would garble."""
+    if "%" not in layer.text:
+        return
+    for match in _COMPRESSED_IN_URL.finditer(layer.text):
+        data = unquote_to_bytes(match[0].replace("+", " "))
+        yield _as_a_whole(data.decode("latin-1"), layer, *match.span(), "url")
+
+
+def _as_a_whole(text: str, outer: Layer, start: int, end: int, encoding: str) -> Layer:
+    """A layer whose every character maps to all of a stretch of the outer one."""
+    starts, ends = (np.broadcast_to(edge, len(text)) for edge in (outer.starts[start], outer.ends[end - 1]))
+    return Layer(text, starts, ends, (*outer.encodings, encoding))
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     """Decode each run in all four alignments, because letters or a path may be glued to its front."""
     wrapped, one_line = _BASE64
@@ -183,12 +207,16 @@ def _decompress(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
     except (OSError, zlib.error, lzma.LZMAError):
         return
     text = data.decode("latin-1") if len(data) > room() else _as_text(data)
-    starts, ends = (np.broadcast_to(edge, len(text)) for edge in (layer.starts[0], layer.ends[-1]))
-    yield Layer(text, starts, ends, (*layer.encodings, magic.lastgroup))
+    yield _as_a_whole(text, layer, 0, len(layer.text), magic.lastgroup)
     if rest := len(stream.unused_data):
         yield Layer(layer.text[-rest:], layer.starts[-rest:], layer.ends[-rest:], layer.encodings)
 
 
+def _may_be_bomb(layer: Layer) -> bool:
+    limit = _ORDINARY_INFLATION * len(layer.text)
+    return any(len(inner.text) > limit for inner in _decompress(layer, lambda: limit))
+
+
 def _is_compressed(data: bytes) -> bool:
     return bool(_COMPRESSED.match(data[:8].decode("latin-1")))
 
