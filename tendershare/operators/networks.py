@@ -58,22 +58,32 @@ def trade_links(mei: DataFrame) -> DataFrame:
     return materialize(named.groupBy("supplier", "agency").agg(F.expr("count(*) AS weight")), "links")
 
 
-def procurement_network_rank(mei: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank of suppliers and agencies, after a fixed number of simultaneous updates."""
+def _numbered_network(mei: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes, numbered in the order of their ids, and the links with the number and strength of either end.
+
+    The numbers are stored, so that they stay the same and iterations shuffle integers instead of text.
+    """
     links = trade_links(mei)
-    # Nodes are numbered, and the numbers stored, so that the updates shuffle integers instead of text.
     nodes = (
         links.selectExpr("stack(2, 'supplier', supplier, 'agency', agency) AS (node_type, node_id)", "weight")
         .groupBy("node_type", "node_id")
         .agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
+        .orderBy("node_id", "node_type")
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     for side in _SIDES:
-        ends = nodes.where(f"node_type = '{side}'").selectExpr("node_id", "node", "strength")
-        links = skew_safe_join(links, ends.toDF(side, f"{side}_node", f"{side}_strength"), side)
+        ends = nodes.where(f"node_type = '{side}'").select("node_id", "node", "strength")
+        named = links.withColumnRenamed(side, "node_id")
+        links = skew_safe_join(named, ends.toDF("node_id", side, f"{side}_strength"), "node_id").drop("node_id")
+    return nodes, links
+
+
+def procurement_network_rank(mei: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank of suppliers and agencies, after a fixed number of simultaneous updates."""
+    nodes, links = _numbered_network(mei)
     both_ways = """stack(2,
-        supplier_node, agency_node, weight / supplier_strength,
-        agency_node, supplier_node, weight / agency_strength
+        supplier, agency, weight / supplier_strength,
+        agency, supplier, weight / agency_strength
     ) AS (node, neighbour, chance)"""
     steps, n_nodes = materialize(links.selectExpr(both_ways), "steps"), max(nodes.count(), 1)
 
@@ -97,11 +107,9 @@ def procurement_communities(mei: DataFrame) -> DataFrame:
     One row per node: its contracts, its community (named after its busiest agency), that community's numbers of
     agencies and suppliers, and ``internal_share``, the part of the members' contracts that stay inside it.
     """
-    links = plain = trade_links(mei)
-    for side in _SIDES:
-        links = skew_safe_join(links, plain.groupBy(side).agg(F.expr(f"sum(weight) AS {side}_strength")), side)
-    links, total = materialize(links, "weighed-links"), plain.agg(F.sum("weight")).first()[0] or 1
-    agencies = links.groupBy("agency").agg(F.expr("agency AS community"), F.expr("sum(weight) AS strength"))
+    nodes, links = _numbered_network(mei)
+    agencies = nodes.where("node_type = 'agency'").selectExpr("node AS agency", "node AS community", "strength")
+    links, total = materialize(links, "numbered-links"), agencies.agg(F.sum("strength")).first()[0] or 1
     modularity, best = -1.0, ()
     while True:
         suppliers = _move(links, "supplier", agencies, total)
@@ -120,9 +128,8 @@ def procurement_communities(mei: DataFrame) -> DataFrame:
         agencies = merged.selectExpr("agency", "coalesce(partner, community) AS community", "strength")
 
     suppliers, agencies, volumes = best
-    members = suppliers.selectExpr("'supplier' AS node_type", "supplier AS node_id", "community", "strength").union(
-        agencies.selectExpr("'agency'", "agency", "community", "strength")
-    )
+    placed = suppliers.selectExpr("supplier AS node", "community").union(agencies.select("agency", "community"))
+    members = nodes.join(placed, "node")
     communities = members.groupBy("community").agg(
         F.expr("min(struct(node_type, -strength, node_id)).node_id AS community_id"),
         F.expr("count_if(node_type = 'agency') AS n_agencies"),
