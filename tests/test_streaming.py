@@ -24,6 +24,7 @@ from tendershare.streaming.contracts import (
     track_participation,
     track_revenue_alerts,
     track_versions,
+    tracked_versions,
 )
 from tendershare.streaming.landing import append_shards
 from tests import plain_csv
@@ -124,6 +125,21 @@ def test_a_small_batch_does_not_read_the_history(spark, warehouse, tmp_path, mon
     assert sum(stored_rows_read) < 150
 
 
+def test_fifty_batches_leave_few_folders_and_small_commits(spark, warehouse, tmp_path, configured):
+    (tmp_path / "contracts.parquet").mkdir()
+    for n in range(50):
+        rows = [contract(n + 1, "0" * 14, 10, "2026-05-01"), contract(0, "0" * 14, 7, "2026-05-01", version=n % 5 + 1)]
+        pq.write_table(arrow_table("contracts", rows), tmp_path / "contracts.parquet" / f"{n}.parquet")
+    arriving = normalize_contracts(Dataset(spark, str(tmp_path)).stream_table("contracts", files_per_batch=1))
+    with configured({"spark.sql.shuffle.partitions": "1"}):
+        query = track_versions(arriving, warehouse)
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == [2] * 50
+    assert tracked_versions(warehouse).count() == 51 and len(warehouse.locations("contract_versions")) < 10
+    commits = list((tmp_path / "warehouse" / "contract_versions" / "_commits").glob("*.json"))
+    assert len(commits) == 50 and max(commit.stat().st_size for commit in commits) < 3000
+
+
 def test_each_shard_is_appended_once(spark, awkward_dir, tmp_path):
     files, warehouse = plain_csv.packed_files(awkward_dir), Unreliable(spark, str(tmp_path / "warehouse"))
 
