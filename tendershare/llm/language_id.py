@@ -2,7 +2,7 @@
 
 A text is the unit-length TF-IDF vector of its hashed letter 1- to 3-grams, with the square root of each count as its
 term frequency. Document frequencies and rejection distances come from all labelled texts; only the clustering works on
-a bounded sample. Predicting shuffles nothing.
+a bounded sample. Copies of a text count once throughout, so they cannot shift the model. Predicting shuffles nothing.
 """
 
 import math
@@ -71,9 +71,10 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, sample_rows: int = 1000) -> LanguageModel:
     """Learn from the rows with a ``text`` and a ``lang``. At most ``sample_rows`` of each language are clustered."""
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    rows = corpus.texts(known, F.col("lang").cast("string").alias("lang"))
+    distinct = _distinct_texts(known)
+    rows, texts = distinct.select("text", F.explode("langs").alias("lang")), distinct.select("text")
     is_letter = characters.letters()
-    idf = _inverse_document_frequencies(rows.select("text"), is_letter)
+    idf = _inverse_document_frequencies(texts, is_letter)
 
     def vectorize(batch: pa.RecordBatch) -> dict:
         buckets, values, offsets = _unit_vectors(is_letter, idf, batch)
@@ -94,7 +95,7 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, sample_r
     found = sorted(found.collect())
     centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32).reshape(-1, _N_BUCKETS).T.copy()
     model = LanguageModel(is_letter, idf, centroids, [row.lang for row in found], np.zeros(_SIZE_CLASSES))
-    return replace(model, floors=_floors(rows.select("text"), model))
+    return replace(model, floors=_floors(texts, model))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -116,6 +117,16 @@ def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return corpus.without(docs, corpus.store(judged.where("rejected"), "rejected"))
 
 
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Each ``text`` once, with the ``langs`` of its copies. Hashes tell which texts have copies and need grouping."""
+    rows = labelled.select(corpus.text_bytes(), F.col("lang").cast("string").alias("lang"))
+    hashed, on = rows.withColumn("text_hash", F.xxhash64("text")), ["text_hash"]
+    shared = corpus.store(hashed.groupBy(on).count().where("count > 1").select(on), "repeated-hashes")
+    single, copies = (corpus.join_keys(hashed, shared, how, on) for how in ("left_anti", "inner"))
+    merged = corpus.store(copies.groupBy("text").agg(F.collect_set("lang").alias("langs")), "repeated-texts")
+    return single.select("text", F.array("lang").alias("langs")).union(merged)
+
+
 def _count_grams(is_letter: np.ndarray, batch: pa.RecordBatch) -> Vectors:
     """The n-gram counts of each text. Any run of non-letters is one blank, and no n-gram has a blank inside."""
     points, offsets = characters.code_points([f" {text.casefold()} " for text in corpus.strings(batch)])
@@ -158,12 +169,12 @@ def _inverse_document_frequencies(texts: DataFrame, is_letter: np.ndarray) -> np
 
 
 def _sample(rows: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """A little over ``per_language`` distinct rows of each language, with the ``draw`` that chose them."""
+    """A little over ``per_language`` of the distinct texts of each language, with the ``draw`` that chose them."""
     sizes = rows.groupBy("lang").count().limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"lang has over {max_languages} values; use fewer centroids per language")
     rates = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, 1.2 * per_language / size)))
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52)
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52)
     rate = rates.cast("map<string, double>")[F.col("lang")]
     return drawn.where(F.col("draw") < rate).dropDuplicates(["lang", "draw"])
 

@@ -35,6 +35,16 @@ def test_distant_and_letterless_texts_are_rejected(spark, docs):
     assert survivors(language_id.drop_unknown_languages(others, model), others) == {(1, known * 200): 2}
 
 
+def test_a_short_text_that_fills_a_third_of_the_rows_changes_nothing_for_the_others(spark, docs):
+    whole = docs.select("doc_id", "text", "lang")
+    short = whole.selectExpr("-1 - doc_id AS doc_id", "substring(text, 1, 150) AS text", "lang")
+    others, copied = whole.union(short), short.where("lang = 'en'").first()
+    copies = documents(spark, [(10**9 + n, copied.text, copied.lang) for n in range(whole.count())], "lang")
+    plain, crowded = map(language_id.fit_languages, (others, others.union(copies.select(others.columns))))
+    assert crowded.floors == pytest.approx(plain.floors)
+    assert bag(language_id.identify_languages(others, crowded)) == bag(language_id.identify_languages(others, plain))
+
+
 @pytest.mark.parametrize("lang", ["xx", None])
 def test_odd_rows_can_be_learned_from(spark, lang):
     odd = documents(spark, [(*row, lang) for row in ODD_ROWS], "lang")
