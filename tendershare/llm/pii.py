@@ -3,21 +3,18 @@
 The field scores whole candidate segments: their shape, digits, checksum, ends and neighbours. Dynamic programming then
 chooses all boundaries and kinds of a whole text together. Nothing is shuffled.
 
-A cue is a digit, an at sign or a form of address. If every example of a kind has one in or just before it, decoding
-allows that kind only there. Where this holds for all kinds, tokens far from any cue can only be ordinary text, and the
-dynamic program steps over them with the same result. Otherwise it visits every token.
+Every segment of every text is scored under every kind. A segment that scores less than its tokens do as ordinary text,
+whatever stands around it, is in no best segmentation, so the dynamic program runs only where some segment does not.
 """
 
 import re
 import zlib
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 
 from tendershare.llm import arrays, corpus, semi_markov
@@ -25,25 +22,24 @@ from tendershare.llm.pii_patterns import KINDS, digits_of, find_patterns, luhn_s
 
 MAX_ENTITY_TOKENS = 16
 
-_TOKEN = re.compile(r"[\[(]at[\])]|\w+|\S")
-_CUE = re.compile(r"[0-9@]|[\[(]at[\])]|\b(?:Mrs?|Ms|Dr|Prof|Sra?|Herr|Frau|Mme|Dear|[Nn]ame)\b", re.ASCII)
-# Features see this many tokens on either side of a segment, and a cue may stand as far before its entity.
-_NEIGHBOURS = 2
+_TOKEN = re.compile(r"([\[(]at[\])]|\w+|\S)")
+_TITLES = frozenset("mr mrs ms dr prof sr sra herr frau mme dear name".split())
+# Words that stand for signs in a spelled-out address. Like signs, they are shapes of their own.
+_SPELLED_SIGNS = ("at", "dot")
+_TOKENS_PER_BLOCK = 1 << 14
+# Far more than single-precision sums of weights can be off by.
+_ROUNDING = 0.01
 _FEATURE_BITS = 17
 _EPOCHS, _EXAMPLES_PER_STEP, _LEARNING_RATE = 2, 100, 0.5
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """A weight for each hashed feature and label, one for each pair of labels, and which labels need a cue.
-
-    Label 0 is ordinary text.
-    """
+    """A weight for each hashed feature and label, and one for each pair of labels. Label 0 is ordinary text."""
 
     labels: list[str | None]
     weights: np.ndarray
     transitions: np.ndarray
-    needs_cue: np.ndarray
 
     def scores(self, features: Iterator[np.ndarray]) -> np.ndarray:
         """Each segment's score under each label. Ordinary text goes token by token."""
@@ -54,17 +50,44 @@ class PiiModel:
     def entities(self, texts: Sequence[str]) -> Iterator[tuple[int, str, int, int]]:
         """The number of the text, and the kind, start and end of each entity."""
         tokens = _Tokens(texts)
-
-        def score(lasts: np.ndarray) -> np.ndarray:
-            barred = ~tokens.cued(lasts)[:, :, None] & self.needs_cue
-            return np.where(barred, semi_markov.IMPOSSIBLE, self.scores(tokens.features(lasts)))
-
-        for first, last, label in semi_markov.best_segments(score, self.transitions, tokens.offsets, MAX_ENTITY_TOKENS):
+        lasts, contested = np.flatnonzero(self._may_end_entity(tokens)), np.zeros(tokens.text.size, bool)
+        # The token after a segment is included, for the transition to it.
+        for shift in range(1 - MAX_ENTITY_TOKENS, 2):
+            contested[(lasts + shift).clip(0, contested.size - 1)] = True
+        kept, stretches = np.flatnonzero(contested), arrays.runs(contested, tokens.offsets)
+        offsets = arrays.offsets_of(stretches.ends - stretches.starts)
+
+        def score(places: np.ndarray) -> np.ndarray:
+            return self.scores(tokens.features(kept[places]))
+
+        for *bounds, label in semi_markov.best_segments(score, self.transitions, offsets, MAX_ENTITY_TOKENS):
+            first, last = kept[bounds]
             yield tokens.text[first], self.labels[label], tokens.starts[first], tokens.ends[last]
 
-    def stays_near_cues(self) -> bool:
-        """Whether no kind can occur without a cue."""
-        return bool(self.needs_cue[1:].all())
+    def _may_end_entity(self, tokens: "_Tokens") -> np.ndarray:
+        """Whether some segment that ends with each token would beat ordinary text, between the best labels for it."""
+
+        def total(features: Iterable[np.ndarray]) -> np.ndarray:
+            return np.ascontiguousarray(sum(self.weights.take(each, axis=0) for each in features).T)
+
+        moves, size, reach = self.transitions.astype(np.float32), tokens.text.size, MAX_ENTITY_TOKENS - 1
+        around = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1).clip(min=0) + moves[0, 0]
+        possible = np.zeros(size, bool)
+        for start in range(0, size, _TOKENS_PER_BLOCK):
+            seen = np.arange(start - reach, min(start + _TOKENS_PER_BLOCK, size)).clip(min=0)
+            lasts = seen[reach:]
+            _, examples, form = np.unique(tokens.forms[lasts], return_index=True, return_inverse=True)
+            inner = total(tokens.inner_features(lasts[examples]))
+            opening, closing = (total(each[seen] for each in side) for side in (tokens.opening, tokens.closing))
+            ordinary = total(tokens.inner_features(seen, 1))[0, 0] + opening[0] + closing[0] + moves[0, 0]
+            for label in range(1, len(self.labels)):
+                gain = np.full(lasts.size, -np.inf, np.float32)
+                for extent in range(reach, -1, -1):
+                    firsts = slice(reach - extent, seen.size - extent)
+                    np.maximum(gain, inner[label, extent].take(form) + opening[label, firsts], out=gain)
+                    gain -= ordinary[firsts]
+                possible[start : start + lasts.size] |= gain + closing[label, reach:] + around[label] > -_ROUNDING
+        return possible
 
 
 def fit_pii(examples: DataFrame, sample_rows: int = 4000) -> PiiModel:
@@ -78,11 +101,8 @@ def fit_pii(examples: DataFrame, sample_rows: int = 4000) -> PiiModel:
     labels = [None, *KINDS, *sorted({span.kind for row in sample for span in row.spans or ()}.difference(KINDS))]
     firsts = range(0, len(sample), _EXAMPLES_PER_STEP)
     steps = [_annotated(sample[first : first + _EXAMPLES_PER_STEP], labels) for first in firsts]
-    needs_cue = np.arange(len(labels)) > 0
-    for tokens, (last, extent, label), _ in steps:
-        needs_cue[label[~tokens.cued(last)[np.arange(last.size), extent]]] = False
     weights = np.zeros((1 << _FEATURE_BITS, len(labels)), np.float32)
-    model = PiiModel(labels, weights, np.zeros((len(labels),) * 2), needs_cue)
+    model = PiiModel(labels, weights, np.zeros((len(labels),) * 2))
     squares = np.full(model.weights.shape, 0.1, np.float32), np.full(model.transitions.shape, 0.1)
     for tokens, true_segments, true_moves in steps * _EPOCHS:
         features = list(tokens.features(np.arange(tokens.offsets[-1])))
@@ -106,21 +126,16 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """
 
     def find(batch: pa.RecordBatch) -> dict:
-        has_cue = pc.match_substring_regex(batch["text"], _CUE.pattern).to_numpy(zero_copy_only=False)
-        rows = np.flatnonzero(has_cue) if model.stays_near_cues() else np.arange(batch.num_rows)
-        found = dict(zip(rows.tolist(), _spans(corpus.strings(batch.take(rows)), model)))
-        return {"spans": [found.get(row, []) for row in range(batch.num_rows)]}
+        return {"spans": list(_spans(corpus.strings(batch), model))}
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
     return corpus.map_texts(corpus.texts(docs), find, schema, size=1 << 20)
 
 
 def _spans(texts: Sequence[str], model: PiiModel) -> Iterator[list[tuple]]:
-    stretches = [(number, *stretch) for number, text in enumerate(texts) for stretch in _stretches(text, model)]
     learned = [[] for _ in texts]
-    for stretch, kind, start, end in model.entities([texts[number][start:end] for number, start, end in stretches]):
-        number, shift, _ = stretches[stretch]
-        learned[number].append((kind, shift + start, shift + end))
+    for number, *span in model.entities(texts):
+        learned[number].append(span)
     for text, entities in zip(texts, learned):
         certain = sorted(find_patterns(text), key=lambda span: span[1])
         starts = np.array([start for _, start, _ in certain])
@@ -130,36 +145,22 @@ def _spans(texts: Sequence[str], model: PiiModel) -> Iterator[list[tuple]]:
         yield sorted(spans, key=lambda span: (span[1], model.labels.index(span[0]), span[2]))
 
 
-def _stretches(text: str, model: PiiModel) -> list[tuple[int, int]]:
-    """Ranges that hold every possible entity and all that its features see. Their best segmentations are the text's.
-
-    The reach of a cue is counted in runs without white space, each of which has at least one token.
-    """
-    if not model.stays_near_cues():
-        return [(0, len(text))]
-    is_space = np.strings.isspace(np.frombuffer(text.encode("utf-32-le"), "<U1"))
-    runs = np.append(np.flatnonzero(~is_space & np.append(True, is_space[:-1])), len(text))
-    cues = np.unique(runs.searchsorted(np.fromiter((cue.start() for cue in _CUE.finditer(text)), int), "right") - 1)
-    starts = runs.take(cues - (MAX_ENTITY_TOKENS - 1) - _NEIGHBOURS, mode="clip")
-    ends = runs.take(cues + MAX_ENTITY_TOKENS + 2 * _NEIGHBOURS, mode="clip")
-    touching = np.flatnonzero(starts[1:] <= ends[:-1])
-    return list(zip(np.delete(starts, touching + 1), np.delete(ends, touching)))
-
-
 class _Tokens:
     """The words, numbers and signs of some texts, with running totals from which any segment's features follow."""
 
     def __init__(self, texts: Sequence[str]):
-        described, places = {}, array("q")
-        for number, text in enumerate(texts):
-            for token in _TOKEN.finditer(text):
-                places.extend((number, *token.span(), described.setdefault(token[0], len(described))))
-        self.text, self.starts, self.ends, types = np.array(places, np.int64).reshape(-1, 4).T
+        # Each text splits into gaps and tokens in turn. An empty piece after its last gap keeps them in step.
+        pieces = list(chain.from_iterable([*_TOKEN.split(text), ""] for text in texts))
+        edges = np.fromiter(map(len, pieces), np.int64, len(pieces)).cumsum().reshape(-1, 2)
+        is_token, words = edges[:, 0] < edges[:, 1], list(filter(None, pieces[1::2]))
+        self.text = np.cumsum(~is_token)[is_token]
+        self.starts, self.ends = edges[is_token].T - arrays.offsets_of(list(map(len, texts)))[self.text]
         self.offsets = self.text.searchsorted(np.arange(len(texts) + 1))
-        traits = np.array([_traits(token) for token in described], np.int64).reshape(-1, 7)[types]
-        self._word, self._shape, self._outline, n_digits, plain, even_luhn, odd_luhn = traits.T
-        self._title = np.array([token.isalpha() and bool(_CUE.match(token)) for token in described], bool)[types]
-        self._cues = arrays.offsets_of(np.array([bool(_CUE.search(token)) for token in described], int)[types])
+        described = {token: number for number, token in enumerate(set(words))}
+        types = np.fromiter(map(described.get, words), np.int64, len(words))
+        traits = np.array([_traits(token) for token in described], np.int64).reshape(-1, 7).T.take(types, axis=1)
+        self._word, self._shape, self._outline, n_digits, plain, even_luhn, odd_luhn = traits
+        self._title = np.array([token.lower() in _TITLES for token in described], bool)[types]
         self._spaced = np.append(self.starts != np.roll(self.ends, 1), True)
         self._spaced[self.offsets] = True
         self._spaces = self._spaced.cumsum()
@@ -167,61 +168,90 @@ class _Tokens:
         # Which digits Luhn's check doubles depends on where a segment ends, so there is a total for either parity.
         sums = (np.where(self._digits[1:] % 2 == parity, even_luhn, odd_luhn) for parity in (0, 1))
         self._luhn = np.stack([arrays.offsets_of(each) for each in sums])
-
-    def cued(self, lasts: np.ndarray) -> np.ndarray:
-        """Whether each segment that ends with one of these tokens has a cue in it or just before it."""
-        last = lasts[:, None]
-        since = np.maximum(last - np.arange(MAX_ENTITY_TOKENS) - _NEIGHBOURS, self.offsets[self.text[last]])
-        return self._cues[last + 1] > self._cues[since]
+        self.opening, self.closing = self._edge_features()
+        # Tokens with equal ``forms`` end segments with equal inner features.
+        looks = _hash(0, (self._shape, self._outline, n_digits, even_luhn, odd_luhn, self._spaced[:-1]))
+        padded = np.append(np.zeros(MAX_ENTITY_TOKENS - 1, np.uint64), looks)
+        self.forms = arrays.hash_windows(padded, MAX_ENTITY_TOKENS)[: looks.size]
 
     def features(self, lasts: np.ndarray) -> Iterator[np.ndarray]:
         """Each feature's hash for every segment that ends with one of these tokens, as a matrix of token and extent."""
-        last = lasts[:, None]
-        begin, end = self.offsets[self.text[last]], self.offsets[self.text[last] + 1]
-        first = np.maximum(last - np.arange(MAX_ENTITY_TOKENS), begin)
+        first = np.maximum(lasts[:, None] - np.arange(MAX_ENTITY_TOKENS), 0)
+        yield from self.inner_features(lasts)
+        yield from (each[first] for each in self.opening)
+        yield from (each[lasts, None] for each in self.closing)
 
-        def neighbour(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-            return np.where((at >= begin) & (at < end), values.take(at, mode="clip"), 0)
+    def inner_features(self, lasts: np.ndarray, max_tokens: int = MAX_ENTITY_TOKENS) -> list[np.ndarray]:
+        """Those of ``features`` that depend on all tokens of a segment."""
+        last = lasts[:, None]
+        first = np.maximum(last - np.arange(max_tokens), 0)
+        extent, gap = last - first, self._spaced[first + 1] & (first < last)
 
         def sequence(values: np.ndarray) -> np.ndarray:
-            placed = (2 * values[first] + (self._spaced[first + 1] & (first < last))) * MAX_ENTITY_TOKENS + last - first
-            return arrays.mix(placed.view(np.uint64)).cumsum(axis=1)
+            return arrays.mix(((2 * values[first] + gap) * MAX_ENTITY_TOKENS + extent).view(np.uint64)).cumsum(axis=1)
 
         n_digits, parity = self._digits[last + 1] - self._digits[first], self._digits[last + 1] % 2
-        passes_luhn = (n_digits >= 12) & ((self._luhn[parity, last + 1] - self._luhn[parity, first]) % 10 == 0)
+        passes_luhn = n_digits >= 12
+        if passes_luhn.any():
+            passes_luhn &= (self._luhn[parity, last + 1] - self._luhn[parity, first]) % 10 == 0
         outline = sequence(self._outline)
-        before, after = neighbour(self._word, first - 1), neighbour(self._outline, last + 1)
         templates = [
             (sequence(self._shape),),
             (outline,),
-            (outline, passes_luhn),
-            (n_digits.clip(max=30), passes_luhn),
-            (last - first, n_digits > 0),
+            (2 * outline + passes_luhn,),
+            (2 * n_digits.clip(max=30) + passes_luhn,),
+            (2 * extent + (n_digits > 0),),
             (self._spaces[last] - self._spaces[first],),
-            ((self._plain[last + 1] - self._plain[first]).clip(max=6), n_digits > 0),
-            (self._word[first],),
-            (self._word[last],),
-            (self._shape[first], self._spaced[first]),
-            (self._shape[last], self._spaced[last + 1]),
+            (2 * (self._plain[last + 1] - self._plain[first]).clip(max=6) + (n_digits > 0),),
+        ]
+        return _cells(templates, 0)
+
+    def _edge_features(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The features that a segment has from starting with each token, and those from ending with it."""
+        at, begin, end = np.arange(self.text.size), self.offsets[self.text], self.offsets[self.text + 1]
+
+        def neighbour(values: np.ndarray, shift: int) -> np.ndarray:
+            return np.roll(values, -shift) * (at + shift < end if shift > 0 else at + shift >= begin)
+
+        before, spaced, spaced_after = neighbour(self._word, -1), self._spaced[:-1], self._spaced[1:]
+        opening = [
+            (self._word,),
+            (self._shape, spaced),
             (before,),
-            (self._outline[first], neighbour(self._title, first - 1) | neighbour(self._title, first - 2)),
-            (before, neighbour(self._word, first - 2)),
-            (neighbour(self._outline, first - 1), self._spaced[first], self._outline[first]),
-            (self._outline[last], self._spaced[last + 1], after, neighbour(self._spaced, last + 2)),
+            (self._outline, neighbour(self._title, -1) | neighbour(self._title, -2)),
+            (before, neighbour(self._word, -2)),
+            (neighbour(self._outline, -1), spaced, self._outline),
+        ]
+        closing = [
+            (self._word,),
+            (self._shape, spaced_after),
+            (self._outline, spaced_after, neighbour(self._outline, 1), neighbour(spaced, 2)),
         ]
-        for number, parts in enumerate(templates):
-            key = np.uint64(number << 48)
-            for part in parts:
-                key = arrays.mix(key + part.astype(np.uint64))
-            yield (key >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+        return _cells(opening, 100), _cells(closing, 200)
+
+
+def _hash(seed: int, parts: Iterable[np.ndarray]) -> np.ndarray:
+    key = np.uint64(seed << 48)
+    for part in parts:
+        key = arrays.mix(key + part.astype(np.uint64, copy=False))
+    return key
+
+
+def _cells(templates: list[tuple], first_seed: int) -> list[np.ndarray]:
+    """The row of the weights for each value of each template."""
+    shift = np.uint64(64 - _FEATURE_BITS)
+    return [(_hash(seed, parts) >> shift).view(np.int64) for seed, parts in enumerate(templates, first_seed)]
 
 
 def _traits(token: str) -> tuple[int, ...]:
     """Hashes of a token's spelling, shape and rough outline; its digits; if it is a lower-case word; its Luhn sums."""
-    digits = digits_of(token)
     if token.isalpha():
-        shape = outline = "a" if token.islower() else "Aa" if token.istitle() else "A"
-    elif token == digits:
+        word = token.lower()
+        shape = word if word in _SPELLED_SIGNS else "a" if token.islower() else "Aa" if token.istitle() else "A"
+        shape_hash = zlib.crc32(shape.encode())
+        return zlib.crc32(word.encode()), shape_hash, shape_hash, 0, shape == "a", 0, 0
+    digits = digits_of(token)
+    if token == digits:
         shape, outline = f"9x{min(len(token), 20)}", "9"
     elif len(token) > 1 and token[0] not in "[(":
         outline = f"{'A' if token.isupper() else 'a'}{min(len(token) - len(digits), 3)}"
@@ -229,7 +259,7 @@ def _traits(token: str) -> tuple[int, ...]:
     else:
         shape = outline = token
     hashes = (zlib.crc32(each.encode()) for each in (shape if digits else token.lower(), shape, outline))
-    return *hashes, len(digits), outline == "a", luhn_sum(digits), luhn_sum(digits + "0")
+    return *hashes, len(digits), False, luhn_sum(digits), luhn_sum(digits + "0")
 
 
 def _annotated(examples: Sequence[Row], labels: list[str | None]) -> tuple[_Tokens, tuple, np.ndarray]:

@@ -13,11 +13,12 @@ from tendershare.llm.pii_patterns import digits_of, find_patterns, luhn_sum
 
 # Formats of each kind, after the words that may lead up to it; None is for look-alikes that are not personal data.
 # In a format, # is a digit, ? a number up to 255, ^ a hexadecimal digit, ! a capital, & a capital or digit,
-# ~ a word and * a capitalised word.
+# ~ a word, * a capitalised word, < a word in capitals and > a given name.
 _FORMATS = {
     "email": (
         "|||mail|e-mail:|contact|write to",
-        "~@~.com|~.~@~.org|~.##@~#.~.com|~_~@~.co.uk|~ [at] ~ [dot] com|~(at)~.org|~.~ [at] ~.net|~ @ ~.com",
+        "~@~.com|~.~@~.org|~.##@~#.~.com|~_~@~.co.uk|~ [at] ~ [dot] com|~(at)~.org|~.~ [at] ~.net|~ @ ~.com"
+        "|~ at ~ dot com|~ at ~ dot org|~ dot ~ at ~ dot com|~ AT ~ DOT net|~ at ~ dot ~ dot edu",
     ),
     "ip": (
         "||from|host|IP",
@@ -28,7 +29,11 @@ _FORMATS = {
         "||call|tel.|phone:|fax",
         "+# (###) ###-####|+## ## #####-####|(###) ###-####|###-###-####|###.###.####|(##) #####-####|0# ## ## ## ##",
     ),
-    "name": ("Mr.|Mrs.|Ms.|Dr.|Prof.|Sr.|Sra.|Herr|Frau|Mme|Dear|my name is|Name:", "*|* *|* *|* * *|* *-*"),
+    "name": (
+        "Mr.|Mrs.|Ms.|Dr.|Prof.|Sr.|Sra.|Herr|Frau|Mme|Dear|my name is|Name:"
+        "|signed by|written by|sent by|thanks to|spoke with|Regards,|Sincerely,",
+        "*|* *|* *|> *|* * *|* *-*|<|< <",
+    ),
     "address": (
         "||at|lives at|address:",
         "? * Street|#### * Avenue|? * * Road|### * Lane|Rua *, ?|Calle * ?|? rue *|* Straße ?",
@@ -48,6 +53,16 @@ _FORMATS = {
         "|#. * * * * * * * * * * * * * * * * * *",
     ),
 }
+# With no words leading up to it, only its given name tells a name from any other capitalised words.
+_BARE_NAMES = "> *|> *|> * *|> *-*"
+_GIVEN_NAMES = (
+    "Maria Ana José João Carlos Juan Pedro Paulo Luis Francisco John James Robert Michael David Mary Sarah Elizabeth "
+    "Anna Hans Peter Thomas Jean Marie Pierre Sophie Mohammed Fatima"
+).split()
+# Look-alikes of names and spelled-out addresses in running text.
+_IN_PROSE = (
+    "*|* *|* *|* * *|the * *|the * * *|<|< <|~. <|~. *|~. !*|at ~ dot|the dot ~|~ dot ~|~ at ~ ~|at ~ at ~ at ~"
+)
 # Look-alikes that come in rows, as in tables and logs.
 _LISTED = "?,|#.##|^^|^^^^|^^^^^^^|a?b#|~#|~?|!#|!?!#|?:##|*"
 # Words for formats and contexts, where an excerpt has too few of its own.
@@ -81,10 +96,14 @@ def make_examples(docs: DataFrame, n_excerpts: int = 500, n_examples: int = 4000
 def _example(chance: random.Random, contexts: list[list[str]]) -> tuple[str, list[tuple[str, int, int]]]:
     words = chance.choice(contexts) if contexts and chance.random() < 0.7 else chance.sample(_PLAIN_WORDS, 12)
     at = chance.randint(_CONTEXT_WORDS, len(words) - _CONTEXT_WORDS)
-    kind = chance.choice([*_FORMATS, *[None] * 7])
+    kind = chance.choice([*_FORMATS, "email", "name", "name", *[None] * 11])
     cue, form = (chance.choice(options.split("|")) for options in _FORMATS[kind])
     if kind is None and chance.random() < 0.3:
         form = " ".join([chance.choice(_LISTED.split("|"))] * chance.randint(3, 18))
+    if kind is None and chance.random() < 0.35:
+        cue, form = "", chance.choice(_IN_PROSE.split("|"))
+    if kind == "name" and chance.random() < 0.4:
+        cue, form = "", chance.choice(_BARE_NAMES.split("|"))
     value = _fill(chance, form, [word.lower() for word in words if word.isalpha()] + _PLAIN_WORDS)
     if len(digits_of(value)) == 16 and value[-1].isdigit():
         error = 0 if kind == "card" else chance.randint(1, 9)
@@ -107,5 +126,7 @@ def _fill(chance: random.Random, form: str, words: list[str]) -> str:
         "&": lambda: chance.choice(string.ascii_uppercase + string.digits),
         "~": lambda: chance.choice(words),
         "*": lambda: chance.choice(words).capitalize(),
+        "<": lambda: chance.choice(words).upper(),
+        ">": lambda: chance.choice(_GIVEN_NAMES),
     }
     return "".join(fillers[symbol]() if symbol in fillers else symbol for symbol in form)

@@ -31,6 +31,14 @@ def segmentations(start: int, end: int, max_tokens: int, n_labels: int):
             yield [(start + extent, extent, label), *rest]
 
 
+def decode_every_token(model: pii.PiiModel, texts: list[str]):
+    tokens = pii._Tokens(texts)
+    for first, last, label in semi_markov.best_segments(
+        lambda lasts: model.scores(tokens.features(lasts)), model.transitions, tokens.offsets, pii.MAX_ENTITY_TOKENS
+    ):
+        yield tokens.text[first], model.labels[label], tokens.starts[first], tokens.ends[last]
+
+
 @settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=25))
 def test_the_linear_searches_equal_the_plain_patterns(parts):
@@ -94,6 +102,22 @@ def test_the_model_adds_what_the_patterns_miss(spark, model):
     assert len(found) == len(rows) and sorted(spans) == sorted(sentences.values())
 
 
+def test_names_and_addresses_are_found_without_a_digit_an_at_sign_or_a_capitalised_title(spark, model):
+    sentences = {
+        "The letter was signed by {} last week.": ("name", "Maria Silva"),
+        "It was written by {} in the spring.": ("name", "Alma Quennell"),
+        "We saw that {} had left.": ("name", "Carlos Quennell"),
+        "We met dr. {} in the hall.": ("name", "Silva"),
+        "Ask for MR. {} when you come.": ("name", "SMITH"),
+        "You can reach {} for more.": ("email", "jo at example dot com"),
+    }
+    texts = [sentence.format(value) for sentence, (_, value) in sentences.items()]
+    texts += ["We stayed at home and read the Annual Trade Report.", "Look at the dot on the map."]
+    found = pii.find_personal_data(documents(spark, enumerate(texts)), model).collect()
+    spans = [(span.kind, texts[row.doc_id][span.start : span.end]) for row in found for span in row.spans]
+    assert sorted(spans) == sorted(sentences.values())
+
+
 def test_stepping_over_plain_text_equals_visiting_every_token(spark, typical_dir, model):
     chance = random.Random(4)
     pieces = [row.text for row in make_examples(read_table(spark, typical_dir, "documents"), n_examples=600).collect()]
@@ -105,11 +129,11 @@ def test_stepping_over_plain_text_equals_visiting_every_token(spark, typical_dir
     ]
     expected = {
         (number, kind, start, end)
-        for number, kind, start, end in model.entities(texts)
+        for number, kind, start, end in decode_every_token(model, texts)
         if not any(first <= start and end <= after for _, first, after in find_patterns(texts[number]))
     }
     found = pii.find_personal_data(documents(spark, enumerate(texts)), model).collect()
-    assert model.stays_near_cues() and len(expected) > 300
+    assert len(expected) > 300
     assert {(row.doc_id, *span[:3]) for row in found for span in row.spans if not span.by_pattern} == expected
 
 
