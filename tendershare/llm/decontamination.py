@@ -1,25 +1,27 @@
 """Finds benchmark items inside documents: SimHash of item-sized windows, a Hamming multi-index, then an exact check.
 
 A window starts at every word of every document. Items of nearly equal length share a window size, and are indexed by
-each of their stretches of that size, so a copied item always meets its own fingerprint. The benchmark goes to the tasks
-in blocks of bounded size; documents are never shuffled.
+each of their stretches of that size, so a copied item always meets its own fingerprint. Tasks index the benchmark in
+blocks of bounded size, which are broadcast and searched one after the other; documents are never shuffled.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendershare.llm import arrays, characters, corpus
 from tendershare.llm.corpus import KEY, KEY_SCHEMA
 from tendershare.llm.simhash import HammingIndex, RollingSimHash
 from tendershare.operators.joins import skew_safe_join
+from tendershare.session import scratch_folder
 
 # A document is fingerprinted this many words at a time.
 _WORDS_PER_STEP = 1 << 14
@@ -57,18 +59,45 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    return corpus.without(docs, corpus.store(_search(docs, benchmark, matching).select(KEY), "contaminated"))
+    return corpus.without(docs, _search(docs, benchmark, matching))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    in_word = characters.word_characters()
-    items = corpus.store(_weighted_items(benchmark, in_word, matching.shingle_words), "benchmark-items")
-    n_blocks = 1 + (items.agg(F.sum("n_bytes")).first()[0] or 0) // matching.block_bytes
-    blocks = (items.where(F.pmod("text_hash", F.lit(n_blocks)) == number).collect() for number in range(n_blocks))
+    """The stored matches. Only one block is in memory, or in a plan, at a time."""
+    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "matches")
     texts = corpus.texts(docs, *corpus.key_columns()).drop("doc_id")
     schema = f"{KEY_SCHEMA}, match struct<item_id: long, start: long, end: long, similarity: double>"
-    searches = (corpus.map_texts(texts, _Block(rows, in_word, matching).search, schema) for rows in blocks)
-    return reduce(DataFrame.union, searches)
+    paths = []
+    for block in _blocks(benchmark, matching):
+        shared = spark.sparkContext.broadcast(block)
+        paths.append(f"{folder}/{len(paths)}")
+        try:
+            corpus.map_batches(texts, partial(_search_block, shared), schema).write.parquet(paths[-1])
+        finally:
+            shared.destroy()
+        del block, shared
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _search_block(pickled: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return map(cloudpickle.loads(pickled.value).search, corpus.sliced(batches))
+
+
+def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[bytes]:
+    """Each block that has items, pickled. Tasks build and store them all; one is fetched only when it is asked for."""
+    spark, in_word = benchmark.sparkSession, characters.word_characters()
+    items = corpus.store(_weighted_items(benchmark, in_word, matching.shingle_words), "benchmark-items")
+    n_blocks = 1 + (items.agg(F.sum("n_bytes")).first()[0] or 0) // matching.block_bytes
+    items = items.select(F.pmod("text_hash", F.lit(n_blocks)).alias("block"), "item_id", "words", "shared")
+
+    def build(group: pa.Table) -> pa.Table:
+        block = _Block(group.to_pylist(), in_word, matching)
+        return pa.table({"block": group["block"][:1], "pickled": [cloudpickle.dumps(block)]})
+
+    folder, schema = scratch_folder(spark, "benchmark-blocks"), "block long, pickled binary"
+    items.groupBy("block").applyInArrow(build, schema).write.parquet(folder, partitionBy="block")
+    for (number,) in sorted(items.select("block").distinct().collect()):
+        yield spark.read.schema("pickled binary").parquet(f"{folder}/block={number}").first().pickled
 
 
 def _shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -97,9 +126,9 @@ def _weighted_items(benchmark: DataFrame, in_word: np.ndarray, width: int) -> Da
 class _Block:
     """Some items, with a Hamming index for each window size."""
 
-    def __init__(self, items: Sequence[Row], in_word: np.ndarray, matching: Matching):
+    def __init__(self, items: Sequence[dict], in_word: np.ndarray, matching: Matching):
         self._in_word, self._matching = in_word, matching
-        self._items = [(item.item_id, np.array(item.words, np.int64), item.shared) for item in items]
+        self._items = [(item["item_id"], np.array(item["words"], np.int64), dict(item["shared"])) for item in items]
         by_size = defaultdict(list)
         for number, (_, words, _) in enumerate(self._items):
             size = self._window_size(words.size)

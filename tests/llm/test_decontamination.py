@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tendershare.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tendershare.llm.simhash import HammingIndex, RollingSimHash
@@ -55,6 +56,21 @@ def test_copied_items_are_found_wherever_and_however_they_are_written(spark, mat
     assert survivors(drop_contaminated(docs, benchmark, matching), docs) == bag(clean)
 
 
+def test_blocks_are_indexed_in_tasks_and_do_not_pile_up_in_the_plan(spark, monkeypatch):
+    chance = random.Random(12)
+    rows = [(number, " ".join(prose(chance, 20))) for number in range(12)]
+
+    def only_in_tasks(fingerprints: np.ndarray, radius: int) -> HammingIndex:
+        if TaskContext.get() is None:
+            raise AssertionError("an index was built outside a task")
+        return HammingIndex(fingerprints, radius)
+
+    monkeypatch.setattr("tendershare.llm.decontamination.HammingIndex", only_in_tasks)
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, rows), Matching(block_bytes=500))
+    assert "Union" not in found._jdf.queryExecution().analyzed().toString()
+    assert bag(found.select("doc_id", found.matches[0].item_id)) == bag((number, number) for number, _ in rows)
+
+
 def test_edited_items_are_found_as_by_comparing_every_window(spark):
     chance = random.Random(11)
     items = [prose(chance, chance.randrange(15, 120)) for _ in range(100)]
