@@ -47,17 +47,32 @@ def recover_suppliers_by_name(latest: DataFrame, registry: DataFrame, crowd_limi
 def similar_names(typed: DataFrame, registered: DataFrame, crowd_limit: int) -> DataFrame:
     """All ``typed, registered, distance`` within two edits, between two columns of distinct names.
 
-    A key is crowded if more than ``crowd_limit`` typed names share it. The limit changes the route, not the result.
+    A key is crowded if more than ``crowd_limit`` names of each side share it. The limit changes the route, not the
+    result.
     """
     probes, index = _part_keys(typed, _SHIFTS), _part_keys(registered, [(0, 0)])
-    crowded = materialize(probes.groupBy("key").count().where(f"count > {crowd_limit:d}").select("key"), "crowded")
-    candidates = skew_safe_join(index, skew_safe_join(probes, crowded, "key", "left_anti"), "key")
+    often_typed = _frequent_keys(probes, crowd_limit)
+    crowded = _frequent_keys(skew_safe_join(index, often_typed, "key", "left_semi"), crowd_limit)
+    candidates = _sharing_a_key(index, skew_safe_join(probes, crowded, "key", "left_anti"))
     if not crowded.isEmpty():
         sought, filed = _letter_keys(probes, crowded), _letter_keys(index, crowded)
-        candidates = candidates.unionByName(skew_safe_join(filed, sought, "key"))
+        candidates = candidates.unionByName(_sharing_a_key(filed, sought))
     return candidates.selectExpr("typed", "registered", _DISTANCE).where("distance >= 0").distinct()
 
 
+def _frequent_keys(keyed: DataFrame, limit: int) -> DataFrame:
+    return materialize(keyed.groupBy("key").count().where(f"count > {limit:d}").select("key"), "frequent-keys")
+
+
+def _sharing_a_key(filed: DataFrame, sought: DataFrame) -> DataFrame:
+    """Pair names by key, always through a shuffle.
+
+    Spark estimates a side from its names, not from the up to hundreds of keys made of each, and would broadcast far
+    more than fits in memory. Neither side is partitioned by ``key`` alone, so a hot key can still be split.
+    """
+    return filed.join(sought.hint("merge"), "key")
+
+
 def _part_keys(names: DataFrame, shifts: list[tuple[int, int]]) -> DataFrame:
     """A key per two left-out parts ``i < j``, and per change of length (``di``, ``dj``) inside them."""
     (name,) = names.columns

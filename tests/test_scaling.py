@@ -1,14 +1,16 @@
 """The properties of the physical plans on which running at scale depends. The skewed data is made up."""
 
 import re
+from itertools import product
 
 import pytest
 
-from tendershare.operators import contracts, registry
+from tendershare.operators import contracts, names, registry
 from tendershare.plans.contracts import store_mei_contracts
 from tendershare.queries import analyses, audits, indicators, matching, report
 from tendershare.queries.inputs import Inputs
-from tests.samples import table
+from tests.compare import assert_same_rows
+from tests.samples import frame, table
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -108,6 +110,22 @@ def test_matching_against_a_large_stored_registry(spark, warehouse, registry_tab
     assert n_matches == 2 * contracts.mei_contracts(skewed_contracts, listed).count() > 0
 
 
+@pytest.mark.parametrize(("n_registered", "n_key_joins"), [(3, 1), (81, 2)], ids=["few registered", "many registered"])
+def test_the_keys_of_alike_names_are_never_broadcast(spark, capsys, n_registered, n_key_joins):
+    # Made-up names that share their ending and are at least three edits apart.
+    alike = ["".join(start) + " COMERCIO DE ALIMENTOS" for start in product(["AAA", "BBB", "CCC"], repeat=4)]
+    typed = [(f"c{n}", "PJ", None, name[1:]) for n, name in enumerate(alike)]
+    latest = frame(
+        spark, "numero_controle string, tipo_pessoa string, fornecedor_cnpj string, nome_fornecedor string", typed
+    )
+    listed = frame(spark, "cnpj string, razao_social string", [(f"s{n}", alike[n]) for n in range(n_registered)])
+    found = names.recover_suppliers_by_name(latest, listed)
+    found.explain()
+    key_joins = re.findall(r"(\w+Join) .*\bkey#\d+L\], Inner", capsys.readouterr().out)
+    assert key_joins == ["SortMergeJoin"] * n_key_joins
+    assert_same_rows(found, [(f"c{n}", f"s{n}", 1) for n in range(n_registered)])
+
+
 def test_copies_of_a_contract_are_dropped_before_the_shuffle(spark, typical_dir, capsys):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(Inputs(spark, typical_dir).current, capsys))
 
