personal_data_spans: bound segment scores before scoring each kind

Symptom: Finding personal data took 840 Python CPU seconds per GB, nearly all of the query's cost.
Evidence: 40% of a profile went into scoring 16 segment lengths under every kind at every token, although under 0.1% of the tokens looked at could end an entity.
Fix: Take an upper bound over all kinds from the model's own weights, and score kind by kind only where that bound can beat ordinary text. The spans are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 874 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 66 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6755 -> 1981 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 149 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 363 -> 243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,8 +3,9 @@
 The field scores whole candidate segments: their shape, digits, checksum, ends and neighbours. Dynamic programming then
 chooses all boundaries and kinds of a whole text together. Nothing is shuffled.
 
-Every segment of every text is scored under every kind. A segment that scores less than its tokens do as ordinary text,
-whatever stands around it, is in no best segmentation, so the dynamic program runs only where some segment does not.
+Every segment of every text is weighed against ordinary text, first by an upper bound over all kinds and, where that does
+not settle it, under each kind. A segment that scores less than its tokens do as ordinary text, whatever stands around
+it, is in no best segmentation, so the dynamic program runs only where some segment does not.
 """
 
 import re
@@ -27,6 +28,8 @@ _TITLES = frozenset("mr mrs ms dr prof sr sra herr frau mme dear name".split())
 # Words that stand for signs in a spelled-out address. Like signs, they are shapes of their own.
 _SPELLED_SIGNS = ("at", "dot")
 _TOKENS_PER_BLOCK = 1 << 14
+# Segments of up to this many tokens come in few forms, so their scores are cheap to share. No result depends on it.
+_SHORT_TOKENS = 6
 # Far more than single-precision sums of weights can be off by.
 _ROUNDING = 0.01
 _FEATURE_BITS = 17
@@ -66,29 +69,45 @@ class PiiModel:
 
     def _may_end_entity(self, tokens: "_Tokens") -> np.ndarray:
         """Whether some segment that ends with each token would beat ordinary text, between the best labels for it."""
-
-        def total(features: Iterable[np.ndarray]) -> np.ndarray:
-            return np.ascontiguousarray(sum(self.weights.take(each, axis=0) for each in features).T)
-
         moves, size, reach = self.transitions.astype(np.float32), tokens.text.size, MAX_ENTITY_TOKENS - 1
         around = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1).clip(min=0) + moves[0, 0]
+        # No segment gets more from its inner features than if each of them had the largest weight.
+        ceiling = len(tokens.inner_features(np.arange(0))) * self.weights.max()
         possible = np.zeros(size, bool)
         for start in range(0, size, _TOKENS_PER_BLOCK):
             seen = np.arange(start - reach, min(start + _TOKENS_PER_BLOCK, size)).clip(min=0)
-            lasts = seen[reach:]
-            _, examples, form = np.unique(tokens.forms[lasts], return_index=True, return_inverse=True)
-            inner = total(tokens.inner_features(lasts[examples]))
-            opening, closing = (total(each[seen] for each in side) for side in (tokens.opening, tokens.closing))
-            ordinary = total(tokens.inner_features(seen, 1))[0, 0] + opening[0] + closing[0] + moves[0, 0]
-            for label in range(1, len(self.labels)):
-                gain = np.full(lasts.size, -np.inf, np.float32)
-                for extent in range(reach, -1, -1):
-                    firsts = slice(reach - extent, seen.size - extent)
-                    np.maximum(gain, inner[label, extent].take(form) + opening[label, firsts], out=gain)
-                    gain -= ordinary[firsts]
-                possible[start : start + lasts.size] |= gain + closing[label, reach:] + around[label] > -_ROUNDING
+            opening, closing = (self._total(each[seen] for each in side) for side in (tokens.opening, tokens.closing))
+            short, form = self._inner_scores(tokens, seen, _SHORT_TOKENS)
+            ordinary = short[0, 0].take(form) + opening[0] + closing[0] + moves[0, 0]
+            opening, closing = opening[1:], closing[1:] + around[1:, None]
+
+            # The bound gives each part of a segment the kind that suits it best.
+            best_short, best_opening = short[1:].max(axis=0), opening.max(axis=0)
+            bound = np.float32(-np.inf)
+            for extent in range(reach, -1, -1):
+                firsts = slice(reach - extent, seen.size - extent)
+                best_inner = best_short[extent].take(form[reach:]) if extent < _SHORT_TOKENS else ceiling
+                bound = np.maximum(bound, best_inner + best_opening[firsts]) - ordinary[firsts]
+            lasts = reach + np.flatnonzero(bound + closing[:, reach:].max(axis=0) > -_ROUNDING)
+
+            inner, form = self._inner_scores(tokens, seen[lasts], MAX_ENTITY_TOKENS)
+            gain = np.float32(-np.inf)
+            for extent in range(reach, -1, -1):
+                opened = inner[1:, extent].take(form, axis=1) + opening.take(lasts - extent, axis=1)
+                gain = np.maximum(gain, opened) - ordinary[lasts - extent]
+            possible[seen[lasts]] = (gain + closing[:, lasts]).max(axis=0) > -_ROUNDING
         return possible
 
+    def _inner_scores(self, tokens: "_Tokens", lasts: np.ndarray, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """The total weight of inner features by label, extent and form; and the form that each of the tokens ends."""
+        forms = pa.array(tokens.forms[max_tokens][lasts]).dictionary_encode()
+        form, examples = forms.indices.to_numpy().astype(np.intp), np.empty(len(forms.dictionary), np.intp)
+        examples[form] = lasts
+        return self._total(tokens.inner_features(examples, max_tokens)), form
+
+    def _total(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        return np.ascontiguousarray(sum(self.weights.take(each, axis=0) for each in features).T)
+
 
 def fit_pii(examples: DataFrame, sample_rows: int = 4000) -> PiiModel:
     """Maximise the conditional likelihood, with AdaGrad, of at most ``sample_rows`` short annotated texts.
@@ -169,10 +188,9 @@ class _Tokens:
         sums = (np.where(self._digits[1:] % 2 == parity, even_luhn, odd_luhn) for parity in (0, 1))
         self._luhn = np.stack([arrays.offsets_of(each) for each in sums])
         self.opening, self.closing = self._edge_features()
-        # Tokens with equal ``forms`` end segments with equal inner features.
+        # Tokens with equal ``forms[n]`` end segments of up to ``n`` tokens with equal inner features.
         looks = _hash(0, (self._shape, self._outline, n_digits, even_luhn, odd_luhn, self._spaced[:-1]))
-        padded = np.append(np.zeros(MAX_ENTITY_TOKENS - 1, np.uint64), looks)
-        self.forms = arrays.hash_windows(padded, MAX_ENTITY_TOKENS)[: looks.size]
+        self.forms = {n: arrays.hash_windows(np.pad(looks, (n - 1, 0)), n) for n in (_SHORT_TOKENS, MAX_ENTITY_TOKENS)}
 
     def features(self, lasts: np.ndarray) -> Iterator[np.ndarray]:
         """Each feature's hash for every segment that ends with one of these tokens, as a matrix of token and extent."""

@@ -13,7 +13,7 @@ from tendershare.llm import pii, semi_markov
 from tendershare.llm.pii_examples import make_examples
 from tendershare.llm.pii_patterns import find_patterns
 from tendershare.llm.queries import read_table
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, bag, documents
 
 PARTS = ["a", "_", "@", ".", "b.c", "+", " ", "-", "(", "1", "0255", "256", "1.2.", "4111111111111111", "555 0100", "é"]
 
@@ -137,6 +137,41 @@ def test_stepping_over_plain_text_equals_visiting_every_token(spark, typical_dir
     assert {(row.doc_id, *span[:3]) for row in found for span in row.spans if not span.by_pattern} == expected
 
 
+def test_long_segments_of_plain_prose_are_settled_by_their_bound(model, monkeypatch):
+    words = "the letter came late, and we read it. They will have more about that today".split()
+    tokens, hashed = pii._Tokens([" ".join(random.Random(7).choices(words, k=20_000))]), []
+
+    def counted(*arguments):
+        features = pii._Tokens.inner_features(tokens, *arguments)
+        hashed.append(features[0].size)
+        return features
+
+    monkeypatch.setattr(tokens, "inner_features", counted)
+    model._may_end_entity(tokens)
+    assert sum(hashed) < tokens.text.size
+
+
+@pytest.mark.parametrize("n_tokens", range(1, pii.MAX_ENTITY_TOKENS + 1))
+def test_the_bound_keeps_a_segment_that_barely_wins_by_its_shape_alone(n_tokens):
+    entity = " ".join(["Abc"] * (n_tokens - 1) + ["123"])
+    texts = [entity, "", f"{'plain ' * 30}{entity} plain", f"plain {entity}"]
+    weights = np.zeros((1 << pii._FEATURE_BITS, 2), np.float32)
+    for cells in pii._Tokens([entity]).inner_features(np.array([n_tokens - 1]))[:3]:
+        weights[cells[0, n_tokens - 1], 1] = (n_tokens + 1.1) / 3
+    by_shape = pii.PiiModel([None, "code"], weights, np.array([[1.0, 0.0], [0.0, 0.0]]))
+    found = sorted(by_shape.entities(texts))
+    assert found == sorted(decode_every_token(by_shape, texts))
+    assert [texts[number][start:end] for number, _, start, end in found] == [entity] * 3
+
+
+def test_null_and_repeated_ids_and_empty_texts_keep_their_rows(spark, model):
+    text, spans = "We met Dr. Alma Quennell in the hall.", (("name", 11, 24, False),)
+    rows = [(None, text), (1, text), (1, text), (1, "nothing here"), (2, None), (3, ""), (None, None)]
+    found = pii.find_personal_data(documents(spark, rows), model).collect()
+    assert bag((row.doc_id, *row.spans) for row in found) == bag((row[0], *spans * (row[1] == text)) for row in rows)
+    assert [list(model.entities(texts)) for texts in ([], [""], [" ", "\n"])] == [[], [], []]
+
+
 def test_a_kind_without_a_cue_is_found_anywhere(spark):
     chance = random.Random(6)
 
