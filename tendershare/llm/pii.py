personal_data_spans: split and describe tokens as arrays

Symptom: With segment scoring made cheap, most of the remaining Python CPU went into splitting texts into tokens.
Evidence: The profile had 9.1 of 17.4 s there. A Python string was made for every token and gap, and a Python call and tuple for every distinct word.
Fix: Find token bounds from character classes with NumPy, let Arrow list the distinct tokens, and describe all words together. Tokens, features and spans are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 874 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 66 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6755 -> 1981 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 149 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 363 -> 243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,18 +12,18 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from tendershare.llm import arrays, corpus, semi_markov
+from tendershare.llm import arrays, characters, corpus, semi_markov
 from tendershare.llm.pii_patterns import KINDS, digits_of, find_patterns, luhn_sum
 
 MAX_ENTITY_TOKENS = 16
 
-_TOKEN = re.compile(r"([\[(]at[\])]|\w+|\S)")
+_BRACKETED_AT = re.compile(r"[\[(]at[\])]")
 _TITLES = frozenset("mr mrs ms dr prof sr sra herr frau mme dear name".split())
 # Words that stand for signs in a spelled-out address. Like signs, they are shapes of their own.
 _SPELLED_SIGNS = ("at", "dot")
@@ -168,18 +168,13 @@ class _Tokens:
     """The words, numbers and signs of some texts, with running totals from which any segment's features follow."""
 
     def __init__(self, texts: Sequence[str]):
-        # Each text splits into gaps and tokens in turn. An empty piece after its last gap keeps them in step.
-        pieces = list(chain.from_iterable([*_TOKEN.split(text), ""] for text in texts))
-        edges = np.fromiter(map(len, pieces), np.int64, len(pieces)).cumsum().reshape(-1, 2)
-        is_token, words = edges[:, 0] < edges[:, 1], list(filter(None, pieces[1::2]))
-        self.text = np.cumsum(~is_token)[is_token]
-        self.starts, self.ends = edges[is_token].T - arrays.offsets_of(list(map(len, texts)))[self.text]
-        self.offsets = self.text.searchsorted(np.arange(len(texts) + 1))
-        described = {token: number for number, token in enumerate(set(words))}
-        types = np.fromiter(map(described.get, words), np.int64, len(words))
-        traits = np.array([_traits(token) for token in described], np.int64).reshape(-1, 7).T.take(types, axis=1)
-        self._word, self._shape, self._outline, n_digits, plain, even_luhn, odd_luhn = traits
-        self._title = np.array([token.lower() in _TITLES for token in described], bool)[types]
+        starts, ends, tokens = _tokenize(" ".join(texts))
+        text_starts = arrays.offsets_of([len(text) + 1 for text in texts])
+        self.offsets = starts.searchsorted(text_starts)
+        self.text = arrays.owners(self.offsets)
+        self.starts, self.ends = starts - text_starts[self.text], ends - text_starts[self.text]
+        traits = _traits(tokens.dictionary.to_numpy(zero_copy_only=False)).take(tokens.indices, axis=1)
+        self._word, self._shape, self._outline, n_digits, even_luhn, odd_luhn, plain, self._title = traits
         self._spaced = np.append(self.starts != np.roll(self.ends, 1), True)
         self._spaced[self.offsets] = True
         self._spaces = self._spaced.cumsum()
@@ -261,13 +256,45 @@ def _cells(templates: list[tuple], first_seed: int) -> list[np.ndarray]:
     return [(_hash(seed, parts) >> shift).view(np.int64) for seed, parts in enumerate(templates, first_seed)]
 
 
-def _traits(token: str) -> tuple[int, ...]:
-    """Hashes of a token's spelling, shape and rough outline; its digits; if it is a lower-case word; its Luhn sums."""
-    if token.isalpha():
-        word = token.lower()
-        shape = word if word in _SPELLED_SIGNS else "a" if token.islower() else "Aa" if token.istitle() else "A"
-        shape_hash = zlib.crc32(shape.encode())
-        return zlib.crc32(word.encode()), shape_hash, shape_hash, 0, shape == "a", 0, 0
+def _tokenize(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """Start, end and spelling of each bracketed "at", run of word characters, and other visible character."""
+    points, _ = characters.code_points([text])
+    alphabet = np.arange(points.max(initial=0) + 1, dtype=np.uint32).view("U1")
+    in_word = (np.strings.isalnum(alphabet) | (alphabet == "_")).take(points)
+    visible = ~np.strings.isspace(alphabet).take(points)
+    splits = np.ones(points.size + 1, bool)
+    splits[1:-1] = ~(in_word[:-1] & in_word[1:])
+    for match in _BRACKETED_AT.finditer(text):
+        splits[match.start() + 1 : match.end()] = False
+    starts, ends = np.flatnonzero(visible & splits[:-1]), np.flatnonzero(visible & splits[1:]) + 1
+    utf8 = np.frombuffer(text.encode(), np.uint8)
+    at = characters.character_offsets(utf8)
+    return starts, ends, arrays.slices(utf8, at[starts], at[ends]).cast(pa.string()).dictionary_encode()
+
+
+def _traits(tokens: np.ndarray) -> np.ndarray:
+    """By token: hashes of spelling, shape and rough outline; digits; Luhn sums; if it is a lower-case word; a title."""
+    is_word = np.fromiter(map(str.isalpha, tokens), bool)
+    traits = np.empty((8, tokens.size), np.int64)
+    traits[:, is_word] = _word_traits(tokens[is_word].tolist())
+    traits[:, ~is_word] = np.array([_other_traits(token) for token in tokens[~is_word]], np.int64).T
+    return traits
+
+
+def _word_traits(words: list[str]) -> tuple[np.ndarray, ...]:
+    def hashed(strings: list[str]) -> np.ndarray:
+        return np.fromiter(map(zlib.crc32, map(str.encode, strings)), np.int64)
+
+    spellings = list(map(str.lower, words))
+    shapes = [
+        spelling if spelling in _SPELLED_SIGNS else "a" if word.islower() else "Aa" if word.istitle() else "A"
+        for word, spelling in zip(words, spellings)
+    ]
+    shape, is_title = hashed(shapes), np.array([spelling in _TITLES for spelling in spellings], bool)
+    return np.broadcast_arrays(hashed(spellings), shape, shape, 0, 0, 0, shape == hashed(["a"]), is_title)
+
+
+def _other_traits(token: str) -> tuple[int, ...]:
     digits = digits_of(token)
     if token == digits:
         shape, outline = f"9x{min(len(token), 20)}", "9"
@@ -277,7 +304,7 @@ def _traits(token: str) -> tuple[int, ...]:
     else:
         shape = outline = token
     hashes = (zlib.crc32(each.encode()) for each in (shape if digits else token.lower(), shape, outline))
-    return *hashes, len(digits), False, luhn_sum(digits), luhn_sum(digits + "0")
+    return *hashes, len(digits), luhn_sum(digits), luhn_sum(digits + "0"), False, False
 
 
 def _annotated(examples: Sequence[Row], labels: list[str | None]) -> tuple[_Tokens, tuple, np.ndarray]:

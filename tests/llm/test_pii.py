@@ -2,6 +2,8 @@
 
 import random
 import re
+import sys
+import zlib
 from itertools import product
 
 import numpy as np
@@ -64,6 +66,30 @@ def test_long_runs_take_linear_time():
     assert find_patterns("a" * 10**6 + "@ " + "1" * 10**6 + ".1.1.1") == []
 
 
+def test_tokens_equal_those_of_the_plain_pattern_for_every_character():
+    chance = random.Random(3)
+    parts = [*PARTS, *"[]()", "at", "[at]", "(at]", "\x00", "\x1c", "\xa0", "\u0301", "²", "字", "\U0001f60a"]
+    texts = ["", "[a", "t]", *("".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(3000))]
+    texts.append("".join(f"{chr(point)}a" for point in (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    tokens, pattern = pii._Tokens(texts), re.compile(r"[\[(]at[\])]|\w+|\S")
+    expected = [(number, *match.span()) for number, text in enumerate(texts) for match in pattern.finditer(text)]
+    assert np.array_equal(np.column_stack([tokens.text, tokens.starts, tokens.ends]), expected)
+
+
+def test_words_numbers_and_signs_are_described_together():
+    described = {
+        "née": ("née", "a", "a", 0, 0, 0, True, False),
+        "59": ("9x2", "9x2", "9", 2, 10, 14, False, False),
+        "Dr": ("dr", "Aa", "Aa", 0, 0, 0, False, True),
+        "[at]": ("[at]", "[at]", "[at]", 0, 0, 0, False, False),
+        "DOT": ("dot", "dot", "dot", 0, 0, 0, False, False),
+        "X7": ("A1x2", "A1x2", "A1", 1, 7, 5, False, False),
+        "字": ("字", "A", "A", 0, 0, 0, False, False),
+    }
+    expected = [[*(zlib.crc32(each.encode()) for each in row[:3]), *row[3:]] for row in described.values()]
+    assert pii._traits(np.array(list(described), object)).T.tolist() == expected
+
+
 def test_dynamic_programs_equal_trying_every_segmentation():
     chance, offsets = np.random.default_rng(5), np.array([0, 5, 5, 6, 10])
     scores, transitions = chance.normal(size=(10, 3, 3)), chance.normal(size=(3, 3))
