@@ -130,18 +130,25 @@ def participation_by_government_level(current: DataFrame) -> DataFrame:
 
 def agency_mei_share(current: DataFrame) -> DataFrame:
     """Each agency under its most frequent name, with the part of its buying that goes to micro-entrepreneurs."""
-    agency, name, supplier = map(F.col, ("orgao_cnpj", "orgao_razao", "mei_supplier"))
     # One pass yields a row per spelling and a row per MEI supplier, spread evenly however large an agency is.
+    # The suppliers are only counted, so their rows take no amounts into the shuffle.
     partial = (
         current.where("orgao_cnpj IS NOT NULL")
-        .withColumn("mei_supplier", F.expr("IF(is_mei, fornecedor_cnpj, NULL)"))
-        .groupingSets([[agency, name], [agency, supplier]], agency, name, supplier)
-        .agg(F.expr("grouping(mei_supplier) = 1 AS by_name"), *participation_measures())
+        .withColumn("by_name", F.expr("explode(IF(is_mei, array(true, false), array(true)))"))
+        .selectExpr(
+            "orgao_cnpj",
+            "by_name",
+            "IF(by_name, orgao_razao, fornecedor_cnpj) AS label",
+            "by_name AND is_mei AS is_mei",
+            "IF(by_name, valor_global, NULL) AS valor_global",
+        )
+        .groupBy("orgao_cnpj", "by_name", "label")
+        .agg(*participation_measures())
     )
-    most_frequent = "min(IF(orgao_razao IS NULL, NULL, struct(-contratos_total, orgao_razao))).orgao_razao"
+    most_frequent = "min(IF(by_name AND label IS NOT NULL, struct(-contratos_total, label), NULL)).label"
     totals = partial.groupBy("orgao_cnpj").agg(
         F.expr(f"{most_frequent} AS orgao_razao"),
-        F.expr("count(mei_supplier) AS n_mei_suppliers"),
+        F.expr("count(IF(by_name, NULL, label)) AS n_mei_suppliers"),
         *(F.expr(f"sum(IF(by_name, {measure}, 0)) AS {measure}") for measure in _SUMS),
     )
     return with_shares(totals).selectExpr(
