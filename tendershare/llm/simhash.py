benchmark_leaks: rule out far windows before reading index lists

Symptom: Searching documents for benchmark items took 197 Python CPU seconds per GB, of 220 in all.
Evidence: About half of a profile was the Hamming search, which expanded its lists for every window with one near block, though almost none of them match.
Fix: Add up each block's distance to its nearest indexed value, and read the lists only if that sum is within the radius. Narrower list types make room for the distance tables. Every window is still fingerprinted, and the matches are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 388 -> 289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2694 -> 1820 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 96 -> 64 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 317 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,7 +4,10 @@ import numpy as np
 
 from tendershare.llm.arrays import members, offsets_of
 
-_N_BLOCKS, _BLOCK_VALUES = 4, 1 << 16
+_N_BLOCKS, _BLOCK_BITS = 4, 16
+_BLOCK_VALUES = 1 << _BLOCK_BITS
+# Rotated by each of these numbers of bits, a fingerprint falls into different blocks.
+_ROTATIONS = (0, _BLOCK_BITS // 2)
 
 
 class RollingSimHash:
@@ -33,28 +36,47 @@ class HammingIndex:
 
     Fingerprints within ``radius`` bits differ by at most a quarter of that in one of their four blocks. Each is listed
     under every block value that near to its own, so a search reads four lists and misses nothing.
+
+    However the blocks are cut, no fingerprint is nearer to a query than the nearest values of all four are together.
+    The lists are read only for the queries that such sums leave within the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius, self._lists = fingerprints, radius, []
+        self._nearest = {bits: list(map(_distances_to_nearest, _blocks(fingerprints, bits))) for bits in _ROTATIONS}
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _N_BLOCKS).astype(np.uint16)
         for block in _blocks(fingerprints):
             near = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(near, minlength=_BLOCK_VALUES)
+            offsets = offsets_of(np.bincount(near, minlength=_BLOCK_VALUES)).astype(np.min_scalar_type(near.size))
             listed = np.argsort(near, kind="stable") // flips.size
-            self._lists.append((sizes > 0, offsets_of(sizes).astype(np.int32), listed.astype(np.int32)))
+            self._lists.append((offsets, listed.astype(np.min_scalar_type(block.size))))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of queries and of indexed fingerprints within the radius. A pair may come up to four times."""
-        found = []
-        for block, (occupied, offsets, listed) in zip(_blocks(queries), self._lists):
-            hits = np.flatnonzero(occupied.take(block))
-            hit, entries = members(offsets, block[hits].astype(np.intp))
-            query, indexed = hits[hit], listed[entries]
-            near = np.flatnonzero(np.bitwise_count(queries[query] ^ self._fingerprints.take(indexed)) <= self._radius)
-            found.append((query[near], indexed[near]))
+        numbers, found = np.arange(queries.size), []
+        for bits, nearest in self._nearest.items():
+            at_least = sum(distances.take(block) for distances, block in zip(nearest, _blocks(queries, bits)))
+            possible = np.flatnonzero(at_least <= self._radius)
+            numbers, queries = numbers[possible], queries[possible]
+        for block, (offsets, listed) in zip(_blocks(queries), self._lists):
+            query, entries = members(offsets, block.astype(np.intp))
+            indexed = listed.take(entries)
+            distance = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(indexed))
+            near = np.flatnonzero(distance <= self._radius)
+            found.append((numbers[query[near]], indexed[near]))
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+def _blocks(fingerprints: np.ndarray, rotation: int = 0) -> np.ndarray:
+    if rotation:
+        fingerprints = (fingerprints << rotation) | (fingerprints >> (64 - rotation))
     return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
+
+
+def _distances_to_nearest(block: np.ndarray) -> np.ndarray:
+    """For every value that a block can have, in how many bits it differs from the nearest of the given ones."""
+    values, distances = np.arange(_BLOCK_VALUES), np.full(_BLOCK_VALUES, _BLOCK_BITS, np.uint8)
+    distances[block] = 0
+    for bit in range(_BLOCK_BITS):
+        distances = np.minimum(distances, distances.take(values ^ (1 << bit)) + 1)
+    return distances

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from tendershare.llm.arrays import members
 from tendershare.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tendershare.llm.simhash import HammingIndex, RollingSimHash
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, prose, survivors
@@ -35,6 +36,34 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert set(zip(*found)) == near
 
 
+def test_lists_are_not_read_for_queries_far_from_every_fingerprint(monkeypatch):
+    fingerprints, read = np.random.default_rng(13).integers(0, 2**64, 10_000, dtype=np.uint64), []
+
+    def counted(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners, entries = members(offsets, chosen)
+        read.append(entries.size)
+        return owners, entries
+
+    monkeypatch.setattr("tendershare.llm.simhash.members", counted)
+    found = HammingIndex(fingerprints[:30], 11).search(fingerprints)
+    assert set(zip(*found)) == {(number, number) for number in range(30)}
+    assert sum(read) < fingerprints.size / 10
+
+
+@pytest.mark.parametrize("n_indexed, n_queries", [(0, 0), (0, 3), (3, 0)])
+def test_an_empty_side_gives_no_pairs(n_indexed, n_queries):
+    found = HammingIndex(np.zeros(n_indexed, np.uint64), 11).search(np.zeros(n_queries, np.uint64))
+    assert [each.tolist() for each in found] == [[], []]
+
+
+def test_null_and_repeated_ids_and_empty_texts_keep_their_rows(spark):
+    item = " ".join(prose(random.Random(14), 20))
+    rows = [(None, item), (1, item), (1, item), (1, "nothing here"), (2, None), (3, ""), (None, None)]
+    benchmark = frame(spark, ITEMS, [(7, item), (7, item), (8, item), (9, None)])
+    found = find_contamination(documents(spark, rows), benchmark).selectExpr("doc_id", "size(matches)")
+    assert bag(found) == bag((doc_id, 2 * (text == item)) for doc_id, text in rows)
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(size_step=1, block_bytes=2500)], ids=["default", "blocks"])
 def test_copied_items_are_found_wherever_and_however_they_are_written(spark, matching):
     chance = random.Random(9)
